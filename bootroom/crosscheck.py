@@ -28,9 +28,18 @@ _VIEWS = (
 )
 
 
+def _statement(query: Callable) -> Path:
+    return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+
+
+def has_sql(query: Callable) -> bool:
+    """Whether the result of ``query`` is stated in SQL. Estimates and models are not."""
+    return _statement(query).is_file()
+
+
 def sql_for(query: Callable) -> str:
     """One self-contained statement that gives the rows of ``query``."""
-    sql = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql").read_text("utf-8")
+    sql = _statement(query).read_text("utf-8")
     for view in reversed(_VIEWS):
         if view.stem in sql:
             sql = f"WITH {view.stem} AS (\n{view.read_text('utf-8')})\nSELECT * FROM (\n{sql})\n"

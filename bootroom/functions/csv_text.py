@@ -20,6 +20,14 @@ def records_of(content: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_RECORD), 0)
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is still open at the end of one line of a file."""
+    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    closed_fields = rf'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+'
+    still_open = text.rlike(rf'\A{closed_fields}"(?:[^"]++|"")*+\z')
+    return F.when(line.contains('"'), still_open).otherwise(starts_in_quotes)
+
+
 def raw_fields_of(record: Column) -> Column:
     """The fields of one record, quotes included."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

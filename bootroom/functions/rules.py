@@ -8,6 +8,7 @@ The patterns use possessive quantifiers. They never backtrack over a run of char
 cost is linear and their stack depth constant however long a cell is.
 """
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from bootroom.functions.sqltext import literal, matches, quoted
 _LINE_END = r"\r?+\n?+"
 _UNICODE_LINE_END = r"(?:\r\n|[\n\r\x{85}\x{2028}\x{2029}])?+"
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_SPACE_OR_QUOTE = r'[\s"]++'
 
 # English month abbreviations, in calendar order.
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
@@ -26,7 +28,18 @@ _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 def matches_trimmed(cell: str, pattern: str) -> str:
     """True if ``cell``, without its outer spaces, matches the pattern in full."""
-    return matches(cell, f" *+(?:{pattern}) *+")
+    return matches(cell, f" *+{pattern} *+")
+
+
+def _digits_between(low: str, high: str) -> list[str]:
+    """Patterns that together match the digit strings from ``low`` to ``high``, which are equally long."""
+    rest = len(low) - 1
+    if low[1:] == "0" * rest and high[1:] == "9" * rest:
+        return [f"[{low[0]}-{high[0]}]" + "[0-9]" * rest]
+    if low[0] == high[0]:
+        return [low[0] + tail for tail in _digits_between(low[1:], high[1:])]
+    cut = int(high[0]) if low[1:] == "0" * rest else int(low[0]) + 1
+    return _digits_between(low, f"{cut - 1}{'9' * rest}") + _digits_between(f"{cut}{'0' * rest}", high)
 
 
 class Rule(ABC):
@@ -41,15 +54,15 @@ class Rule(ABC):
         return f"isnotnull({self.value(cell)})"
 
     def well_formed(self, cell: str) -> str:
-        """Whether a non-null cell has the right notation, even if its number is out of range."""
-        return self.keeps(cell)
+        """Whether a rejected cell has the right notation, so that only its number is out of range."""
+        return "false"
 
     def derived(self, cell: str) -> dict[str, str]:
         """Further columns that the cell yields, by the suffix they add to its column's name."""
         return {}
 
     def usual_texts(self) -> tuple[str, ...]:
-        """A short list of valid texts, which audits accept by lookup before they try the rule."""
+        """A short list of valid texts that read the same when cleaned, which audits accept by lookup."""
         return ()
 
     def __call__(self, name: str) -> Column:
@@ -140,15 +153,21 @@ class BoundedInteger(GuardedRule):
         if not 1 <= self.digits[0] <= self.digits[1] <= 9:
             raise ValueError(f"digits must be a range within 1 to 9, not {self.digits}")
 
+    def _matches(self, cell: str, number: str) -> str:
+        return matches_trimmed(cell, number + (_LINE_END if self.line_end else ""))
+
     def well_formed(self, cell: str) -> str:
-        fewest, most = self.digits
-        return matches_trimmed(cell, f"[0-9]{{{fewest},{most}}}+{_LINE_END if self.line_end else ''}")
+        return self._matches(cell, "[0-9]{%d,%d}+" % self.digits)
 
     def keeps(self, cell: str) -> str:
-        tests = [self.well_formed(cell), f"{self.convert(cell)} <= {self.high}"]
-        if self.low > 0:
-            tests.append(f"{self.convert(cell)} >= {self.low}")
-        return f"({' AND '.join(tests)})"
+        # With the limits in the pattern a cell is parsed once. The likeliest width is tried first.
+        likeliest = len(str(int(self.low + self.high) // 2))
+        alternatives = []
+        for width in sorted(range(self.digits[0], self.digits[1] + 1), key=lambda width: abs(width - likeliest)):
+            low, high = max(math.ceil(self.low), 0), min(math.floor(self.high), 10**width - 1)
+            if low <= high:
+                alternatives += _digits_between(f"{low:0{width}}", f"{high:0{width}}")
+        return self._matches(cell, f"(?:{'|'.join(alternatives)})") if alternatives else "false"
 
     def convert(self, cell: str) -> str:
         return f"try_cast({cell} AS INT)"
@@ -259,7 +278,7 @@ class YearSpan(Trimmed):
     """
 
     def convert(self, cell: str) -> str:
-        return rf"""regexp_replace({cell}, r'[\s"]++', '')"""
+        return f"regexp_replace({cell}, {literal(_SPACE_OR_QUOTE)}, '')"
 
     def derived(self, cell: str) -> dict[str, str]:
         span = self.convert(cell)

@@ -13,14 +13,14 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """Text as a string literal in which backslashes are ordinary characters."""
-    pieces = [f"r'{piece}'" for piece in text.split("'")]
-    return pieces[0] if len(pieces) == 1 else f"concat_ws(chr(39), {', '.join(pieces)})"
+    """Text as a constant that means the same however the session treats escapes and variables."""
+    is_plain = not any(character in text for character in "\\'$")
+    return f"'{text}'" if is_plain else f"string(X'{text.encode().hex()}')"
 
 
 def matches(cell: str, pattern: str) -> str:
-    """True if the whole of ``cell`` matches the Java regular expression."""
-    anchored = rf"\A(?:{pattern})\z"
+    """True if the whole of ``cell`` matches the Java pattern, whose alternatives must be in a group."""
+    anchored = rf"\A{pattern}\z"
     return f"rlike({cell}, {literal(anchored)})"
 
 
@@ -32,3 +32,8 @@ def array_of(expressions: Iterable[str]) -> str:
 def count_true(conditions: Iterable[str]) -> str:
     """How many of the conditions hold; a null condition doesn't."""
     return "(" + " + ".join(f"if({condition}, 1, 0)" for condition in conditions) + ")"
+
+
+def once(expression: str) -> str:
+    """A costly expression as a one-row generator, which Spark won't copy into later filters or lambdas."""
+    return f"explode(array({expression}))"

@@ -26,8 +26,10 @@ def ruled_columns(table: DataFrame, profile: Profile = PLAYER_PROFILE) -> list[s
 
 def to_cells(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), value: str = "raw_value") -> DataFrame:
     """One row per cell, nulls included: the ``keep`` columns, ``column_no`` and ``value``."""
-    cells = f"posexplode({array_of(map(quoted, columns))}) AS (column_no, {quoted(value)})"
-    return table.selectExpr(*map(quoted, keep), cells)
+    # In two steps, gathering and exploding get a generated method each. The outer form differs only
+    # in that Spark adds no test for an empty array, which would build the array twice.
+    gathered = table.selectExpr(*map(quoted, keep), f"{array_of(map(quoted, columns))} AS _cells")
+    return gathered.selectExpr(*map(quoted, keep), f"posexplode_outer(_cells) AS (column_no, {quoted(value)})")
 
 
 def column_name(columns: Sequence[str]) -> str:
@@ -58,14 +60,20 @@ def by_rule(columns: Sequence[str], profile: Profile, render: Callable[[Rule], s
     return f"(CASE {' '.join(branches)} END)"
 
 
-def is_kept(columns: Sequence[str], profile: Profile = PLAYER_PROFILE) -> str:
-    """Whether ``raw_value`` is non-null after cleaning; never null itself."""
+def _unless_usual(rule: Rule, result: str, otherwise: str) -> str:
+    usual = ", ".join(map(literal, rule.usual_texts()))
+    return f"if(raw_value IN ({usual}), {result}, {otherwise})" if usual else otherwise
+
+
+def cleaned_text(columns: Sequence[str], profile: Profile = PLAYER_PROFILE) -> str:
+    """The cleaned ``raw_value`` as text. Within a column, equal texts mean equal values."""
+    return by_rule(columns, profile, lambda rule: _unless_usual(rule, "raw_value", f"string({rule.value('raw_value')})"))
 
-    def keeps(rule: Rule) -> str:
-        usual = ", ".join(map(literal, rule.usual_texts()))
-        return f"(raw_value IN ({usual}) OR {rule.keeps('raw_value')})" if usual else rule.keeps("raw_value")
 
-    return f"(raw_value IS NOT NULL AND {by_rule(columns, profile, keeps)})"
+def is_kept(columns: Sequence[str], profile: Profile = PLAYER_PROFILE) -> str:
+    """Whether ``raw_value`` is non-null after cleaning; never null itself."""
+    keeps = by_rule(columns, profile, lambda rule: _unless_usual(rule, "true", rule.keeps("raw_value")))
+    return f"(raw_value IS NOT NULL AND {keeps})"
 
 
 def is_rejected(columns: Sequence[str], profile: Profile = PLAYER_PROFILE) -> str:
@@ -73,11 +81,6 @@ def is_rejected(columns: Sequence[str], profile: Profile = PLAYER_PROFILE) -> st
     return f"(raw_value IS NOT NULL AND NOT {is_kept(columns, profile)})"
 
 
-def rejected_in_row(columns: Sequence[str], profile: Profile = PLAYER_PROFILE) -> str:
-    """How many cells of a raw wide row cleaning makes null."""
-    return f"size(filter({array_of(map(quoted, columns))}, (raw_value, column_no) -> {is_rejected(columns, profile)}))"
-
-
 def count_outcomes(table: DataFrame, by: Sequence[str] = (), profile: Profile = PLAYER_PROFILE) -> DataFrame:
     """Per ``by`` group and ``column_no``, the cells that were ``missing``, ``rejected`` and ``kept``."""
     columns = ruled_columns(table, profile)

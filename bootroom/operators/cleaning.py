@@ -11,26 +11,36 @@ from bootroom.functions.sqltext import quoted
 
 logger = logging.getLogger(__name__)
 
+# Whole-stage code generation puts a projection into one method, and beyond about this many rules
+# that method is too long for the JVM to compile. Interpreted, it takes twice as long.
+_RULES_PER_METHOD = 32
+
 
 def columns_without_rule(names: Iterable[str], profile: Profile = PLAYER_PROFILE) -> list[str]:
     """The names that the profile doesn't cover. Names match exactly, case included."""
     return [name for name in names if name not in profile]
 
 
+def report_columns(names: Iterable[str], profile: Profile = PLAYER_PROFILE) -> None:
+    """Log one warning that lists the names without a rule, if there are any."""
+    if unknown := columns_without_rule(names, profile):
+        logger.warning("No cleaning rule for these columns, which stay as they are: %s", unknown)
+
+
 def clean_table(table: DataFrame, profile: Profile = PLAYER_PROFILE) -> DataFrame:
     """Clean every column by the rule bound to its name; an invalid cell becomes null.
 
     Columns keep their order. Those without a rule pass unchanged and are named in one logged
     warning. A derived column replaces an input column of the same name, or else comes last.
     """
-    _report(columns_without_rule(table.columns, profile))
+    report_columns(table.columns, profile)
     return _apply(table, profile, table.columns)
 
 
 def clean_column(table: DataFrame, name: str, profile: Profile = PLAYER_PROFILE) -> DataFrame:
     """Clean one column and leave the others raw. A name without a rule is logged and changes nothing."""
     if name not in profile:
-        _report([name])
+        report_columns([name], profile)
         return table
     if name not in table.columns:
         raise ValueError(f"The table has no column {name!r}")
@@ -47,17 +57,15 @@ def select_cleaned(table: DataFrame, *names: str, profile: Profile = PLAYER_PROF
     return _apply(select_columns(table, *names), profile, names)
 
 
-def _report(names: list[str]) -> None:
-    if names:
-        logger.warning("No cleaning rule for these columns, which stay as they are: %s", names)
-
-
 def _apply(table: DataFrame, profile: Profile, chosen: Collection[str]) -> DataFrame:
+    ruled = [name for name in chosen if name in profile]
     outputs, derived = [], {}
     for field in table.schema:
         name, cell = field.name, quoted(field.name)
-        if name in chosen and name in profile:
+        if name in ruled:
             text = cell if field.dataType == StringType() else f"string({cell})"
+            if len(ruled) > _RULES_PER_METHOD and name == ruled[-1]:
+                text = _in_short_methods(text)
             for suffix, expression in profile[name].derived(text).items():
                 derived[(name + suffix).lower()] = f"{expression} AS {quoted(name + suffix)}"
             outputs.append(f"{profile[name].value(text)} AS {cell}")
@@ -66,3 +74,8 @@ def _apply(table: DataFrame, profile: Profile, chosen: Collection[str]) -> DataF
     # Spark resolves names ignoring case, so a derived column displaces every spelling of its name.
     in_place = [derived.pop(name.lower(), output) for name, output in zip(table.columns, outputs)]
     return table.selectExpr(*in_place, *derived.values())
+
+
+def _in_short_methods(expression: str) -> str:
+    """The same value through a lambda, for which Spark generates its whole projection as many short methods."""
+    return f"get(transform(array({expression}), cell -> cell), 0)"

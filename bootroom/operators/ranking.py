@@ -14,10 +14,8 @@ from bootroom.functions.sqltext import quoted
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row with the greatest ``order`` columns, a null being least."""
-    payload = ", ".join(quoted(name) for name in rows.columns if name not in keys)
-    latest = F.expr(f"max_by(struct({payload}), struct({', '.join(map(quoted, order))})) AS latest")
-    unpacked = (quoted(name) if name in keys else f"latest.{quoted(name)}" for name in rows.columns)
-    return rows.groupBy(*map(quoted, keys)).agg(latest).selectExpr(*unpacked)
+    newest_first = [F.desc_nulls_last(quoted(name)) for name in order]
+    return top_per_group(rows, keys, newest_first, 1).drop("rank_no")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -26,5 +24,5 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     Spark applies the limit on both sides of the shuffle as long as it is within
     ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*map(quoted, keys)).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(f"rank_no <= {int(limit)}")

@@ -18,6 +18,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan's rows out over the cluster if it has too few splits to occupy half the cores.
+
+    That pays before work on every cell, which costs ten times what reading does. An input with
+    enough splits, as any large Parquet table has, is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.select().rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     # Several salts per partition, because salts land on partitions at random.
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_width(rows.sparkSession))))

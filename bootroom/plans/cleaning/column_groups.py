@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bootroom import columns
 from bootroom.operators.cleaning import select_cleaned
-from bootroom.sources.tables import read_player_rows
+from bootroom.sources.tables import read_player_rows, read_player_rows_spread
 
 
 def _cleaned(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -61,7 +61,7 @@ def clean_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 44 ratings as integers from 0 to 100."""
-    return _cleaned(spark, data_dir, *columns.RATINGS)
+    return select_cleaned(read_player_rows_spread(spark, data_dir), "row_id", *columns.RATINGS)
 
 
 def clean_totals(spark: SparkSession, data_dir: str) -> DataFrame:

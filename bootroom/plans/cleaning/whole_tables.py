@@ -7,7 +7,7 @@ from bootroom.functions.profile import MILLIONS, RATING, Profile, with_rules
 from bootroom.functions.rules import BoundedInteger, Percentage
 from bootroom.functions.sqltext import array_of, quoted
 from bootroom.operators.cleaning import clean_column, clean_table, select_cleaned, select_columns
-from bootroom.sources.tables import read_player_rows, read_table
+from bootroom.sources.tables import read_player_rows, read_player_rows_spread, read_table
 
 # What the scouting desk adds to the built-in rules: an override, a new binding and two new rules.
 SCOUTING_RULES: Profile = {
@@ -29,7 +29,7 @@ def clean_player_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``bootroom.clean_table`` gives the same table with each rating as its own int column.
     """
-    return pack_ratings(clean_table(read_player_rows(spark, data_dir)))
+    return pack_ratings(clean_table(read_player_rows_spread(spark, data_dir)))
 
 
 def clean_one_column(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("wage", "update_id")) -> DataFrame:

@@ -17,7 +17,7 @@ from bootroom.functions.sqltext import array_of, literal
 from bootroom.operators.cleaning import select_cleaned
 from bootroom.operators.moments import Moments, measure
 from bootroom.sources.scratch import materialize
-from bootroom.sources.tables import read_player_rows
+from bootroom.sources.tables import read_player_rows_spread
 
 FEATURES = ("age", *MEASURES, "overall_rating", "potential", "best_overall", *SKILLS, *SUMMARIES)
 
@@ -90,4 +90,4 @@ def _fit_of_rows(moments: Moments, features: Sequence[str]) -> Column:
 
 def flag_implausible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record, scored by how unlike a normal player its valid cells are together."""
-    return score_plausibility(select_cleaned(read_player_rows(spark, data_dir), "row_id", *SNAPSHOT_KEY, *FEATURES))
+    return score_plausibility(select_cleaned(read_player_rows_spread(spark, data_dir), "row_id", *SNAPSHOT_KEY, *FEATURES))

@@ -14,7 +14,7 @@ from bootroom.operators.linear import LinearModel, fit_discriminant, fit_regress
 from bootroom.operators.ranking import keep_latest
 from bootroom.operators.snapshots import keyed_rows, snapshots
 from bootroom.sources.scratch import materialize
-from bootroom.sources.tables import read_player_rows
+from bootroom.sources.tables import read_player_rows, read_player_rows_spread
 
 _IS_TEST = "int(regexp_extract(id, '[0-9]+', 0)) % 5 = 0 AS is_test"
 _POSITION = "upper(best_position) AS position_code"
@@ -81,12 +81,12 @@ def forecast_ratings(raw: DataFrame) -> DataFrame:
 
 def predict_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for every player, also those whose value is missing, rejected or zero."""
-    return estimate_values(read_player_rows(spark, data_dir))
+    return estimate_values(read_player_rows_spread(spark, data_dir))
 
 
 def predict_position_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's line on the pitch as their skills suggest it, to fill missing and rejected positions."""
-    return classify_lines(read_player_rows(spark, data_dir))
+    return classify_lines(read_player_rows_spread(spark, data_dir))
 
 
 def forecast_next_edition_rating(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from bootroom.operators.moments import measure, pair_sums
 from bootroom.operators.neighbours import nearest_neighbours
 from bootroom.operators.snapshots import current_players, snapshots
 from bootroom.sources.scratch import materialize, new_folder, write_table
-from bootroom.sources.tables import read_player_rows
+from bootroom.sources.tables import read_player_rows, read_player_rows_spread
 
 
 def complete_players(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -93,12 +93,12 @@ def similar_players(players: DataFrame, columns: Sequence[str], count: int = 5)
 def skill_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All skills correlated with each other and the overall rating, despite the nulls cleaning leaves."""
     columns = (*SKILLS, "overall_rating")
-    return correlations(snapshots(read_player_rows(spark, data_dir), *columns), columns)
+    return correlations(snapshots(read_player_rows_spread(spark, data_dir), *columns), columns)
 
 
 def skill_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 34 skills reduced to five principal components, with every player's scores stored."""
-    players = materialize(complete_players(read_player_rows(spark, data_dir), SKILLS), "skills")
+    players = materialize(complete_players(read_player_rows_spread(spark, data_dir), SKILLS), "skills")
     return principal_components(players, SKILLS, new_folder(spark, "component-scores"))
 
 
@@ -109,4 +109,4 @@ def playing_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every player, five others with the most similar skills, as possible replacements."""
-    return similar_players(complete_players(read_player_rows(spark, data_dir), SKILLS), SKILLS)
+    return similar_players(complete_players(read_player_rows_spread(spark, data_dir), SKILLS), SKILLS)

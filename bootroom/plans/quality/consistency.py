@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from bootroom.columns import AMOUNTS, ATTRIBUTES, DATES, RATINGS, SKILLS, SNAPSHOT_KEY, SUMMANDS, SUMMARIES, TOTALS
 from bootroom.functions.profile import RATING
-from bootroom.functions.sqltext import array_of, literal, quoted
+from bootroom.functions.sqltext import array_of, literal
 from bootroom.operators import cells
 from bootroom.operators.cleaning import clean_column, select_cleaned
 from bootroom.operators.medians import count_values, medians
 from bootroom.operators.skew import with_group_facts
 from bootroom.operators.snapshots import snapshots
-from bootroom.sources.tables import read_player_rows
+from bootroom.sources.scratch import materialize
+from bootroom.sources.tables import read_player_rows, read_player_rows_spread
 
 # Each check's name, and the condition on a cleaned row under which it is broken.
 CONTRADICTIONS = {
@@ -49,10 +50,9 @@ def conflicts(raw: DataFrame, columns: Sequence[str] = ATTRIBUTES) -> DataFrame:
     keyed = clean_column(clean_column(raw, "id"), "update_version").dropna(subset=SNAPSHOT_KEY)
     repeats = with_group_facts(keyed, SNAPSHOT_KEY, "row_id").where("group_size > 1")
     group = [*SNAPSHOT_KEY, "group_size"]
-    as_text = (f"string({quoted(name)}) AS {quoted(name)}" for name in columns)
-    texts = select_cleaned(repeats, *group, *columns).selectExpr(*group, *as_text)
     disputed = (
-        cells.to_cells(texts, columns, keep=group, value="text")
+        cells.to_cells(repeats, columns, keep=group)
+        .selectExpr("*", f"{cells.cleaned_text(columns)} AS text")
         .groupBy(*group, "column_no")
         .agg(F.count_distinct("text").alias("distinct_values"))
         .where("distinct_values > 1")
@@ -102,8 +102,8 @@ def outlying_amounts(raw: DataFrame, factor: float = 32) -> DataFrame:
     """Positive amounts more than ``factor`` times above or below the median of equally rated players."""
     peers = ["column_no", "overall_rating"]
     kept = ["row_id", "id", "overall_rating"]
-    amounts = cells.to_cells(snapshots(raw, "overall_rating", *AMOUNTS), AMOUNTS, keep=kept, value="amount")
-    amounts = amounts.where("amount > 0 AND overall_rating IS NOT NULL")
+    rated = materialize(snapshots(raw, "overall_rating", *AMOUNTS).where("overall_rating IS NOT NULL"), "amounts")
+    amounts = cells.to_cells(rated, AMOUNTS, keep=kept, value="amount").where("amount > 0")
     # At most 303 rows: three columns by 101 ratings.
     typical = medians(count_values(amounts, peers, "amount"), peers).selectExpr(*peers, "lower_median AS peer_median")
     outliers = amounts.join(F.broadcast(typical), peers).where(
@@ -116,7 +116,7 @@ def outlying_amounts(raw: DataFrame, factor: float = 32) -> DataFrame:
 
 def totals_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals in the player table that disagree with the figures they should sum."""
-    return wrong_totals(select_cleaned(read_player_rows(spark, data_dir), "row_id", *TOTALS, *SKILLS, *SUMMARIES))
+    return wrong_totals(select_cleaned(read_player_rows_spread(spark, data_dir), "row_id", *TOTALS, *SKILLS, *SUMMARIES))
 
 
 def cross_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def conflicting_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each rating's distribution moves between versions, to catch scale changes that pass the rules."""
-    return distribution_shifts(read_player_rows(spark, data_dir))
+    return distribution_shifts(read_player_rows_spread(spark, data_dir))
 
 
 def money_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,36 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bootroom.functions.profile import PLAYER_PROFILE
+from bootroom.functions.sqltext import array_of, quoted
 from bootroom.operators import cells
 from bootroom.operators.cleaning import clean_table, select_cleaned
 from bootroom.sources.scratch import materialize, new_folder, write_table
-from bootroom.sources.tables import read_player_rows
+from bootroom.sources.tables import read_player_rows_spread
 
 
-def with_status(raw: DataFrame, max_rejected: int) -> DataFrame:
-    """Add to each raw row its ``rejected_count`` and the first ``status`` that applies."""
-    rejected_count = cells.rejected_in_row(cells.ruled_columns(raw))
-    status = f"""CASE WHEN {PLAYER_PROFILE["id"].value("id")} IS NULL THEN 'no_id'
-                      WHEN {PLAYER_PROFILE["update_version"].value("update_version")} IS NULL THEN 'no_version'
-                      WHEN rejected_count > {int(max_rejected)} THEN 'too_dirty'
-                      ELSE 'accepted' END"""
-    # As a generator's output the count is computed once, even under a filter on the status.
-    counted = raw.selectExpr("*", f"explode(array({rejected_count})) AS rejected_count")
-    return counted.selectExpr("*", f"{status} AS status")
-
-
-def split_load(
-    raw: DataFrame, accepted_path: str, quarantine_path: str, max_rejected: int = 8
-) -> tuple[DataFrame, DataFrame]:
-    """Write usable rows cleaned and all others raw, to two new tables, and return both.
+def split_load(raw: DataFrame, path: str, max_rejected: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Store usable rows cleaned and all others raw, as two tables under a new path, and return both.
 
     A row is quarantined if it has no valid id, no valid version, or more than ``max_rejected``
-    rejected cells. It stays raw so that it can be repaired and loaded again.
+    rejected cells. It stays raw, in the struct ``raw``, so that it can be repaired and loaded again.
+    One job writes both tables, so the input is read once and every row lands in exactly one.
     """
-    judged = with_status(raw, max_rejected)
-    accepted = select_cleaned(judged.where("status = 'accepted'"), *judged.columns)
-    return write_table(accepted, accepted_path), write_table(judged.where("status != 'accepted'"), quarantine_path)
+    columns = [quoted(name) for name in cells.ruled_columns(raw)]
+    lost = array_of(f"raw.{name} IS NOT NULL AND {name} IS NULL" for name in columns)
+    status = f"""CASE WHEN id IS NULL THEN 'no_id'
+                      WHEN update_version IS NULL THEN 'no_version'
+                      WHEN rejected_count > {int(max_rejected)} THEN 'too_dirty'
+                      ELSE 'accepted' END"""
+    routed = (
+        select_cleaned(raw.selectExpr("*", "struct(*) AS raw"), *raw.columns, "raw")
+        .selectExpr("*", f"size(array_remove({lost}, false)) AS rejected_count")
+        .selectExpr("*", f"{status} AS status")
+        .withColumn("raw", F.expr("if(status = 'accepted', NULL, raw)"))
+    )
+    tables = routed.selectExpr("*", "if(raw IS NULL, 'accepted', 'quarantine') AS destination")
+    tables.write.mode("errorifexists").partitionBy("destination").parquet(path)
+    written = raw.sparkSession.read.schema(tables.schema).parquet(path)
+    accepted = written.where("destination = 'accepted'").drop("raw", "destination")
+    return accepted, written.where("destination = 'quarantine'").select("raw.*", "rejected_count", "status")
 
 
 def judge_deliveries(raw: DataFrame, max_percent: int = 20) -> DataFrame:
@@ -58,12 +59,11 @@ def publish_passing_deliveries(raw: DataFrame, output_path: str, max_percent: in
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the player table into accepted rows and a quarantine, and tell where each row went."""
-    folder = new_folder(spark, "screened-load")
-    tables = split_load(read_player_rows(spark, data_dir), f"{folder}/accepted", f"{folder}/quarantine")
+    tables = split_load(read_player_rows_spread(spark, data_dir), new_folder(spark, "screened-load"))
     accepted, quarantined = (table.select("row_id", "rejected_count", "status") for table in tables)
     return accepted.unionByName(quarantined)
 
 
 def delivery_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each delivery unless cleaning wiped out much of a column, as a format change does."""
-    return publish_passing_deliveries(read_player_rows(spark, data_dir), new_folder(spark, "gated-deliveries"))
+    return publish_passing_deliveries(read_player_rows_spread(spark, data_dir), new_folder(spark, "gated-deliveries"))

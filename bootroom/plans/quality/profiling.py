@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from bootroom.columns import AMOUNTS, NUMBERS, SOURCE_COLUMNS
 from bootroom.functions.profile import PLAYER_PROFILE, Profile
-from bootroom.functions.sqltext import array_of, quoted
+from bootroom.functions.sqltext import array_of
 from bootroom.operators import cells
 from bootroom.operators.cleaning import select_cleaned
 from bootroom.operators.medians import medians
 from bootroom.sources.scratch import materialize
-from bootroom.sources.tables import read_player_rows
+from bootroom.sources.tables import read_player_rows, read_player_rows_spread
 
 # Distinct-count sketches have 2^15 registers, for a standard error of 0.6%.
 _SKETCH_BITS = 15
@@ -24,9 +24,9 @@ def text_shapes(raw: DataFrame, profile: Profile = PLAYER_PROFILE) -> DataFrame:
     Texts are counted first, so shapes and rules are worked out once per distinct text.
     """
     columns = cells.ruled_columns(raw, profile)
-    shape = r"regexp_replace(regexp_replace(raw_value, '[0-9]++', '9'), r'[\p{L}\p{M}]++', 'a')"
+    shape = F.regexp_replace(F.regexp_replace("raw_value", "[0-9]++", "9"), r"[\p{L}\p{M}]++", "a")
     texts = cells.to_cells(raw, columns).where("raw_value IS NOT NULL").groupBy("column_no", "raw_value").count()
-    shapes = texts.groupBy("column_no", F.expr(f"{shape} AS shape")).agg(
+    shapes = texts.groupBy("column_no", shape.alias("shape")).agg(
         F.sum("count").alias("cell_count"),
         F.expr(f"sum(if({cells.is_kept(columns, profile)}, 0, count)) AS rejected"),
         F.min("raw_value").alias("example"),
@@ -34,14 +34,16 @@ def text_shapes(raw: DataFrame, profile: Profile = PLAYER_PROFILE) -> DataFrame:
     return cells.with_column_names(shapes, columns)
 
 
-def describe_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact counts, extremes, mean, median and sample standard deviation of numeric columns.
+def describe_numbers(raw: DataFrame, columns: Sequence[str] = NUMBERS, profile: Profile = PLAYER_PROFILE) -> DataFrame:
+    """Exact counts, extremes, mean, median and sample standard deviation of cleaned numeric columns.
 
-    One scan reduces the table to counts per value, and every statistic follows from those.
+    One scan reduces the table to counts per distinct text. Only those are cleaned, and every
+    statistic follows from the counts per value.
     """
-    doubles = table.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in columns))
-    counted = cells.to_cells(doubles, columns, value="number").groupBy("column_no", "number")
-    counts = materialize(counted.agg(F.count("*").alias("occurrences")), "value-counts")
+    number = cells.by_rule(columns, profile, lambda rule: f"double({rule.value('raw_value')})")
+    texts = cells.to_cells(raw, columns).groupBy("column_no", "raw_value").count()
+    values = texts.groupBy("column_no", F.expr(f"{number} AS number")).agg(F.sum("count").alias("occurrences"))
+    counts = materialize(values, "value-counts")
     one_row_per_column = medians(counts.where("number IS NOT NULL"), ["column_no"])
     # Moments are taken about the median, so that large values with a small spread don't cancel.
     sums = (
@@ -74,12 +76,12 @@ def describe_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def estimate_distinct(raw: DataFrame, profile: Profile = PLAYER_PROFILE) -> DataFrame:
     """Per column, non-null cells and a HyperLogLog estimate of distinct values, raw and cleaned."""
     columns = cells.ruled_columns(raw, profile)
-    cleaned_hash = cells.by_rule(columns, profile, lambda rule: f"xxhash64({rule.value('raw_value')})")
-    # Hashing gives all columns one type, and lets the sketch see empty text, which it would skip.
+    # The sketch would skip empty text, but not its hash.
     hashed = (
         cells.to_cells(raw, columns)
         .where("raw_value IS NOT NULL")
-        .selectExpr("column_no", "xxhash64(raw_value) AS raw", f"nullif({cleaned_hash}, xxhash64(NULL)) AS cleaned")
+        .selectExpr("*", f"{cells.cleaned_text(columns, profile)} AS text")
+        .selectExpr("column_no", "xxhash64(raw_value) AS raw", "if(text IS NULL, NULL, xxhash64(text)) AS cleaned")
     )
     estimates = hashed.groupBy("column_no").agg(
         F.count("raw").alias("raw_count"),
@@ -123,22 +125,22 @@ def estimate_money_percentiles(raw: DataFrame, percent_points: Sequence[int] = (
 
 def raw_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text formats in each raw column and how the rules treat them, as a basis for writing rules."""
-    return text_shapes(read_player_rows(spark, data_dir))
+    return text_shapes(read_player_rows_spread(spark, data_dir))
 
 
 def numeric_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the 63 numeric columns of the cleaned player table."""
-    return describe_numbers(select_cleaned(read_player_rows(spark, data_dir), *NUMBERS), NUMBERS)
+    return describe_numbers(read_player_rows_spread(spark, data_dir))
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of each player column before and after cleaning."""
-    return estimate_distinct(read_player_rows(spark, data_dir))
+    return estimate_distinct(read_player_rows_spread(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw texts that dominate each player column, which exposes placeholders and hot keys."""
-    return estimate_frequent(read_player_rows(spark, data_dir), SOURCE_COLUMNS)
+    return estimate_frequent(read_player_rows_spread(spark, data_dir), SOURCE_COLUMNS)
 
 
 def approx_money_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from bootroom.columns import RATINGS, STAR_SCORES
 from bootroom.functions.profile import PLAYER_PROFILE, Profile, with_limits
+from bootroom.functions.sqltext import once
 from bootroom.operators import cells
 from bootroom.operators.ranking import top_per_group
 from bootroom.sources.scratch import new_folder, write_table
-from bootroom.sources.tables import read_player_rows
+from bootroom.sources.tables import read_player_rows_spread
 
 PROPOSED_LIMITS = {
     **dict.fromkeys(RATINGS, (1, 99)),
@@ -82,45 +83,45 @@ def sample_cells(raw: DataFrame, size: int, seed: int, profile: Profile = PLAYER
     to have a chance are ranked. By Chernoff's bound that leaves too few less than once in 10^21.
     """
     columns = cells.ruled_columns(raw, profile)
-    group = ["column_no", "outcome"]
-    judged = (
-        cells.to_cells(raw, columns, keep=["row_id"])
-        .where("raw_value IS NOT NULL")
-        .selectExpr("*", f"if({cells.is_kept(columns, profile)}, 'kept', 'rejected') AS outcome")
+    one_row_per_column = cells.count_outcomes(raw, profile=profile).selectExpr(
+        "*", "least(nullif(kept, 0), nullif(rejected, 0)) AS smaller_size"
     )
-    two_rows_per_column = judged.groupBy(*group).agg(F.count("*").alias("group_size"))
-    expected_contenders = size + 50 + math.sqrt(2500 + 100 * size)
+    contends = f"(draw / pow(2, 64) + 0.5) * {{}} <= {size + 50 + math.sqrt(2500 + 100 * size)}"
     contenders = (
-        judged.join(F.broadcast(two_rows_per_column), group)
+        cells.to_cells(raw, columns, keep=["row_id"])
+        .join(F.broadcast(one_row_per_column), "column_no")
         .selectExpr("*", f"xxhash64({int(seed)}L, {cells.column_name(columns)}, row_id) AS draw")
-        .where(f"(draw / pow(2, 64) + 0.5) * group_size <= {expected_contenders}")
+        .where(f"raw_value IS NOT NULL AND {contends.format('smaller_size')}")
+        .selectExpr("*", f"{once(cells.is_kept(columns, profile))} AS is_kept")
+        .selectExpr("*", "if(is_kept, 'kept', 'rejected') AS outcome", "if(is_kept, kept, rejected) AS group_size")
+        .where(contends.format("group_size"))
     )
-    drawn = top_per_group(contenders, group, ["draw", "row_id"], size)
+    drawn = top_per_group(contenders, ["column_no", "outcome"], ["draw", "row_id"], size)
     return cells.with_column_names(drawn.select("column_no", "row_id", "outcome", "raw_value", "group_size"), columns)
 
 
 def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, rejected and kept cells per column, which the cleaned table alone cannot tell apart."""
-    return column_quality(read_player_rows(spark, data_dir))
+    return column_quality(read_player_rows_spread(spark, data_dir))
 
 
 def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every rejected cell, with its raw text and the reason, to an audit table and return it."""
-    return write_table(list_rejections(read_player_rows(spark, data_dir)), new_folder(spark, "rejected-cells"))
+    return write_table(list_rejections(read_player_rows_spread(spark, data_dir)), new_folder(spark, "rejected-cells"))
 
 
 def top_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent rejected texts of each column, which point at the rule or source to fix."""
-    return most_rejected_texts(read_player_rows(spark, data_dir))
+    return most_rejected_texts(read_player_rows_spread(spark, data_dir))
 
 
 def rule_change_impact(
     spark: SparkSession, data_dir: str, limits: Mapping[str, tuple[float, float]] = PROPOSED_LIMITS
 ) -> DataFrame:
     """What a change of limits would do to the player table, before anyone makes it."""
-    return compare_limits(read_player_rows(spark, data_dir), limits)
+    return compare_limits(read_player_rows_spread(spark, data_dir), limits)
 
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable random sample of each column's kept and rejected cells, for checking rules by eye."""
-    return sample_cells(read_player_rows(spark, data_dir), size, seed)
+    return sample_cells(read_player_rows_spread(spark, data_dir), size, seed)

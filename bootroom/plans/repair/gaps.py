@@ -12,6 +12,7 @@ from bootroom.functions.sqltext import count_true
 from bootroom.operators.cells import to_cells
 from bootroom.operators.medians import bounded_medians, count_values
 from bootroom.operators.snapshots import career, snapshots
+from bootroom.sources.scratch import materialize
 from bootroom.sources.tables import read_player_rows
 
 SECOND_READINGS: Profile = {
@@ -59,7 +60,7 @@ def fill_with_position_medians(raw: DataFrame) -> DataFrame:
     """
     columns = (*MEASURES, *SUMMARIES)
     position = f"nvl(upper(best_position), '{_NO_POSITION}') AS position"
-    players = snapshots(raw, "best_position", *columns).selectExpr("*", position)
+    players = materialize(snapshots(raw, "best_position", *columns).selectExpr("*", position), "players")
     group = ["position", "column_no"]
     counts = (
         count_values(to_cells(players, columns, keep=["position"], value="cell"), group, "cell")
@@ -67,19 +68,16 @@ def fill_with_position_medians(raw: DataFrame) -> DataFrame:
         .groupBy(*group, "number")
         .agg(F.sum("occurrences").alias("occurrences"))
     )
-    # One value with at most 28 positions by 8 columns.
-    medians = (
-        bounded_medians(counts, group)
-        .groupBy("position")
-        .agg(F.expr("map_from_entries(collect_list((column_no, lower_median))) AS by_column"))
-        .selectExpr("map_from_entries(collect_list((position, by_column)))")
-    )
-    typical = players.withColumn("medians", medians.scalar()).selectExpr(
-        "*", "medians[position] AS own", f"medians['{_ANY_POSITION}'] AS overall"
-    )
+    # At most 28 rows: one per position, and one for all players.
+    medians = bounded_medians(counts, group).groupBy("position").pivot("column_no", list(range(len(columns))))
     types = dict(players.dtypes)
-    substitutes = {name: f"cast(nvl(own[{no}], overall[{no}]) AS {types[name]})" for no, name in enumerate(columns)}
-    return _fill(typical, SNAPSHOT_KEY, substitutes, "imputed_count")
+    typical = medians.max("lower_median").selectExpr(
+        "position",
+        f"struct({', '.join(f'cast(`{no}` AS {types[name]}) AS {name}' for no, name in enumerate(columns))}) AS own",
+    )
+    overall = typical.selectExpr(f"first(own) FILTER (WHERE position = '{_ANY_POSITION}')").scalar()
+    joined = players.join(F.broadcast(typical), "position", "left").withColumn("overall", overall)
+    return _fill(joined, SNAPSHOT_KEY, {name: f"nvl(own.{name}, overall.{name})" for name in columns}, "imputed_count")
 
 
 def recover_rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:

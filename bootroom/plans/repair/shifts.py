@@ -14,7 +14,7 @@ from bootroom.functions.profile import TOTAL
 from bootroom.functions.sqltext import array_of, literal, quoted
 from bootroom.operators.cells import is_kept
 from bootroom.operators.cleaning import clean_table
-from bootroom.sources.tables import read_player_rows
+from bootroom.sources.tables import read_player_rows_spread
 
 
 def realign(raw: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, min_gain: int = 2) -> DataFrame:
@@ -93,4 +93,4 @@ def _repairs(columns: Sequence[str]) -> str:
 
 def realign_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned player table, after the fields of records that slipped by a column were moved back."""
-    return clean_table(realign(read_player_rows(spark, data_dir)))
+    return clean_table(realign(read_player_rows_spread(spark, data_dir)))

@@ -10,6 +10,7 @@ from bootroom.operators.cleaning import select_cleaned
 from bootroom.operators.medians import count_values, medians
 from bootroom.operators.ranking import top_per_group
 from bootroom.operators.snapshots import snapshots
+from bootroom.sources.scratch import materialize
 from bootroom.sources.tables import read_player_rows, read_table
 
 _MARKET = ("update_version", "position_code")
@@ -32,6 +33,7 @@ def development_by_age(raw: DataFrame) -> DataFrame:
     """Per position and age over all versions: players, mean ratings and the median positive value."""
     cohort = ["position_code", "age"]
     players = _positioned(raw, "age", "overall_rating", "potential", "value").where("age IS NOT NULL")
+    players = materialize(players, "cohorts")
     means = players.groupBy(*cohort).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("player_count"),
@@ -51,9 +53,7 @@ def unbeaten_offers(raw: DataFrame) -> DataFrame:
     every greater one, where a running minimum in order of rating shows whether it is undercut.
     """
     offer = [*_MARKET, "overall_rating", "age"]
-    players = _positioned(raw, "overall_rating", "value", "age").where(
-        "value > 0 AND age IS NOT NULL AND overall_rating IS NOT NULL"
-    )
+    players = materialize(_positioned(raw, "overall_rating", "value", "age").dropna().where("value > 0"), "offers")
     grid = players.groupBy(*offer).agg(F.min("value").alias("value"))
     best_of_their_age = _not_undercut(grid, "age")
     ages = F.sequence("age", F.lit(PLAYER_PROFILE["age"].high))

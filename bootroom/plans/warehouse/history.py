@@ -10,7 +10,7 @@ from bootroom.functions.sqltext import literal, quoted
 from bootroom.operators.cells import to_cells, with_column_names
 from bootroom.operators.cleaning import select_cleaned
 from bootroom.operators.snapshots import career, keyed_rows, snapshots
-from bootroom.sources.tables import read_player_rows
+from bootroom.sources.tables import read_player_rows, read_player_rows_spread
 
 CARD_COLUMNS = ("full_name", "team_name", "best_position", "age", "overall_rating", "potential", "value", "wage")
 
@@ -111,7 +111,7 @@ def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change log that names the columns that changed between a player's consecutive versions."""
-    return change_log(read_player_rows(spark, data_dir))
+    return change_log(read_player_rows_spread(spark, data_dir))
 
 
 def team_directory(spark: SparkSession, data_dir: str) -> DataFrame:

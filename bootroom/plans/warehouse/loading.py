@@ -13,7 +13,7 @@ from bootroom.operators.snapshots import UPDATE_ORDER, current_players, snapshot
 from bootroom.plans.cleaning.whole_tables import pack_ratings
 from bootroom.sources.published import PublishedTable
 from bootroom.sources.scratch import new_folder
-from bootroom.sources.tables import read_player_rows, read_table
+from bootroom.sources.tables import read_player_rows, read_player_rows_spread, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def merge_updates(table: PublishedTable, raw_updates: DataFrame) -> None:
 
 def publish_player_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all versions, refresh the newest, and return the stored table with packed ratings."""
-    raw = read_player_rows(spark, data_dir)
+    raw = read_player_rows_spread(spark, data_dir)
     path = new_folder(spark, "player-snapshots")
     table = publish_snapshots(raw, path)
     if versions := table.partition_values():

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", "dateFormat": "yyyy-MM-dd"}
+# Without the last of these, the parser drops NUL characters from quoted fields.
+QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+DIALECT = {**QUOTING, "header": True, "encoding": "UTF-8", "dateFormat": "yyyy-MM-dd"}
 
 # Writer options under which text keeps its outer white space.
 VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quoteAll": True}
 
-_ROW_ORDER = "_bootroom_row_order"
+# A column of this name is not written. It gives the order of the rows in a single file.
+ROW_ORDER = "_bootroom_row_order"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object) -> DataFrame:
@@ -25,6 +28,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.options(**{**DIALECT, "multiLine": True, **options}).csv(path, schema=schema)
 
 
+def with_row_order(table: DataFrame) -> DataFrame:
+    """Note the rows' present order, unless one is noted already, so that it outlasts a shuffle."""
+    return table if ROW_ORDER in table.columns else table.withColumn(ROW_ORDER, F.monotonically_increasing_id())
+
+
 def write_csv(table: DataFrame, path: str, single_file: bool = False, **options: object) -> None:
     """Write a table as a new folder of CSV files. An existing path is refused and left untouched.
 
@@ -33,8 +41,8 @@ def write_csv(table: DataFrame, path: str, single_file: bool = False, **options:
     task, while the rows are still computed in parallel. ``options`` go to Spark's CSV sink.
     """
     if single_file:
-        numbered = table.withColumn(_ROW_ORDER, F.monotonically_increasing_id())
-        table = numbered.repartition(1).sortWithinPartitions(_ROW_ORDER).drop(_ROW_ORDER)
+        table = with_row_order(table).repartition(1).sortWithinPartitions(ROW_ORDER)
+    table = table.drop(ROW_ORDER)
     # A record of one empty field would be an empty line, which readers skip.
     lone_null = {"nullValue": '""'} if len(table.columns) == 1 else {}
     table.write.mode("errorifexists").options(**{**DIALECT, **lone_null, **options}).csv(path)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bootroom.columns import FEED_COLUMNS, SOURCE_COLUMNS
 from bootroom.functions.sqltext import quoted
+from bootroom.operators.skew import spread
 
 
 def _text(*names: str) -> str:
@@ -48,6 +49,11 @@ def read_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "player_rows")
 
 
+def read_player_rows_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw deliveries, for jobs that work on most of their cells; see ``spread``."""
+    return spread(read_player_rows(spark, data_dir), "row_id")
+
+
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in ``landing_dir``, as a stream with the named table's schema."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from bootroom.session import build_session
+from tests.hostile_tables import WRITERS
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +30,13 @@ def data_root():
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def tables(request, spark, data_root, tmp_path_factory):
+    """The folder of the set of raw tables that a test names: made for the tests, or a sample."""
+    if request.param in WRITERS:
+        folder = tmp_path_factory.mktemp(request.param)
+        WRITERS[request.param](spark, folder)
+        return str(folder)
+    return f"{data_root}/{request.param}"

@@ -1,27 +1,15 @@
 """Every query that has an SQL statement gives the same rows as DuckDB."""
 
-import importlib
-import pkgutil
-from pathlib import Path
-
 import pytest
 
-from bootroom import plans
+from bootroom.catalog import find_queries
+from bootroom.crosscheck import has_sql
 from tests.support import assert_matches_sql
 
-
-def stated_queries():
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for statement in sorted(Path(module.__file__).parent.glob("*.sql")):
-            query = getattr(module, statement.stem, None)
-            if query is not None and query.__module__ == module.__name__:
-                yield pytest.param(query, id=statement.stem)
+STATED = {name: query for name, query in find_queries().items() if has_sql(query)}
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-@pytest.mark.parametrize("query", list(stated_queries()))
-def test_sample_tables(spark, data_root, query, tables):
-    if not Path(data_root, tables).is_dir():
-        pytest.skip(f"There are no {tables} tables")
-    assert_matches_sql(spark, query, f"{data_root}/{tables}")
+@pytest.mark.parametrize("tables", ["sf0.001", "hostile"], indirect=True)
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(spark, name, tables):
+    assert_matches_sql(spark, STATED[name], tables)
