@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
-_RECORD = rf"(?![\r\n]|\z){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "\ufeff"
+# A record starts at neither a line end nor the file's byte-order mark.
+_RECORD = rf"(?![\r\n]|\z|\A\x{{FEFF}}){_FIELD}(?:,{_FIELD})*+"
+
+
+def header_of(content: Column) -> Column:
+    """The first record of a whole file as unparsed text, null if it has none."""
+    return F.regexp_substr(content, F.lit(_RECORD))
 
 
 def records_of(content: Column) -> Column:
     """The records of a whole file as unparsed text, header first and empty lines skipped."""
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(F.coalesce(content, F.lit("")), F.lit(_RECORD), 0)
 
 
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:

@@ -31,7 +31,8 @@ def array_of(expressions: Iterable[str]) -> str:
 
 def count_true(conditions: Iterable[str]) -> str:
     """How many of the conditions hold; a null condition doesn't."""
-    return "(" + " + ".join(f"if({condition}, 1, 0)" for condition in conditions) + ")"
+    flags = array_of(f"({condition}) IS TRUE" for condition in conditions)
+    return f"size(array_remove({flags}, false))"
 
 
 def once(expression: str) -> str:

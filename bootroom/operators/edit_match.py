@@ -8,14 +8,19 @@ resemble each other.
 A text of length ``n`` has about ``2 n^2`` patterns with two wildcards, too many for long texts.
 Those are cut into pieces, of which two edits can spoil only two, and are compared only where they
 agree in all the others.
+
+The joins ask for a shuffle, because Spark sizes an exploded table by its input and might otherwise
+broadcast one that is hundreds of times larger than it believes.
 """
 
+from collections.abc import Callable
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bootroom.functions.sqltext import array_of
+from bootroom.operators.skew import shuffle_width
 from bootroom.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -26,12 +31,14 @@ _PIECES = 8
 def nearest_texts(texts: DataFrame, targets: DataFrame) -> DataFrame:
     """For each distinct ``text``, the ``distance`` to the nearest of the targets, and that ``target``.
 
-    ``targets`` has a ``text`` and an orderable ``target``; ties go to the greatest target. Both
+    ``targets`` has a ``text`` and an integer ``target``; ties go to the greatest target. Both
     results are null if no target is within two insertions, deletions or substitutions.
     """
-    targets = materialize(targets.groupBy("text").agg(F.max("target").alias("target")), "targets")
+    texts = texts.select("text").distinct()
+    targets = targets.groupBy("text").agg(F.max("target").alias("target"))
     # Most texts are equal to a target or one edit away, and never need the many two-edit patterns.
-    close = materialize(_best(_by_pattern(texts.select("text").distinct(), targets, _up_to_one_wildcard)), "matches")
+    close = _by_pattern(texts, targets, _up_to_one_wildcard).unionByName(texts, allowMissingColumns=True)
+    close = materialize(_best(close), "close-matches")
     open_texts = close.where("target IS NULL").select("text")
     short = _by_pattern(
         open_texts.where(f"length(text) < {LONG_TEXT}"),
@@ -41,7 +48,7 @@ def nearest_texts(texts: DataFrame, targets: DataFrame) -> DataFrame:
     long = _by_pieces(
         open_texts.where(f"length(text) >= {LONG_TEXT}"), targets.where(f"length(text) >= {LONG_TEXT - MAX_EDITS}")
     )
-    return _best(close.unionByName(short.where("target IS NOT NULL")).unionByName(long))
+    return _best(close.unionByName(short).unionByName(long))
 
 
 def _best(candidates: DataFrame) -> DataFrame:
@@ -49,10 +56,18 @@ def _best(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("text").agg(best).selectExpr("text", "-best.closeness AS distance", "best.target")
 
 
-def _by_pattern(texts: DataFrame, targets: DataFrame, patterns) -> DataFrame:
-    pattern = ["distance", "head", "middle", "tail"]
-    best_of_pattern = patterns(targets).groupBy(*pattern).agg(F.max("target").alias("target"))
-    return patterns(texts).join(best_of_pattern, pattern, "left").select("text", "distance", "target")
+def _by_pattern(texts: DataFrame, targets: DataFrame, patterns_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each pattern of each text, with the best target that has it too. Patterns travel as 128-bit hashes."""
+
+    def hashed(rows: DataFrame, payload: str) -> DataFrame:
+        # A text yields hundreds of patterns, so even few bytes of text are work for the whole cluster.
+        patterns = patterns_of(rows.repartition(shuffle_width(rows.sparkSession)))
+        halves = (f"xxhash64({half}, length(head), head, length(tail), tail, middle) AS hash_{half}" for half in (1, 2))
+        return patterns.selectExpr(payload, "distance", *halves)
+
+    pattern = ["distance", "hash_1", "hash_2"]
+    best_of_pattern = hashed(targets, "target").groupBy(*pattern).agg(F.max("target").alias("target"))
+    return hashed(texts, "text").join(best_of_pattern.hint("merge"), pattern).select("text", "distance", "target")
 
 
 # A wildcard's slot is even for a gap and odd for a character: it has ``slot DIV 2`` characters
@@ -60,6 +75,7 @@ def _by_pattern(texts: DataFrame, targets: DataFrame, patterns) -> DataFrame:
 
 
 def _up_to_one_wildcard(texts: DataFrame) -> DataFrame:
+    """Slot -1 stands for the text itself."""
     return texts.selectExpr("*", "explode(sequence(-1, 2 * length(text))) AS slot").selectExpr(
         "*",
         "if(slot < 0, 0, 1) AS distance",
@@ -87,7 +103,7 @@ def _by_pieces(texts: DataFrame, targets: DataFrame) -> DataFrame:
     probes = _signatures(texts, growths=(-1, 0, 1)).select("signature", "text").distinct()
     signed = _signatures(targets, growths=(0,)).selectExpr("signature", "text AS target_text", "target")
     distance = f"levenshtein(text, target_text, {MAX_EDITS}) AS distance"
-    return probes.join(signed, "signature").selectExpr("text", distance, "target").where("distance >= 0")
+    return probes.join(signed.hint("merge"), "signature").selectExpr("text", distance, "target").where("distance >= 0")
 
 
 def _signatures(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:

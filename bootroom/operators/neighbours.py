@@ -41,7 +41,8 @@ def nearest_neighbours(
     points = materialize(points.selectExpr("id", "cast(vector AS ARRAY<SMALLINT>) AS vector"), "points")
     # Of identical points only the first k + 1 can be anyone's neighbour, so a crowd of them costs nothing.
     distinct_enough = top_per_group(points, ["vector"], ["id"], k + 1).drop("rank_no")
-    centres, targets = _file_in_cells(distinct_enough, points.count(), seed)
+    centres, targets = _file_in_cells(points, distinct_enough, seed)
+    targets = materialize(targets, "targets")
     sizes = dict(targets.groupBy("cell").count().collect())
     if not sizes:
         return points.selectExpr("id", "1 AS rank_no", "id AS neighbour", "0D AS distance")
@@ -53,15 +54,18 @@ def nearest_neighbours(
     return best.selectExpr("id", "rank_no", "neighbour", "sqrt(squared) AS distance")
 
 
-def _file_in_cells(targets: DataFrame, point_count: int, seed: int) -> tuple[np.ndarray, DataFrame]:
-    """Cell centres learnt from a sample, and the targets with their ``cell``."""
+def _file_in_cells(points: DataFrame, targets: DataFrame, seed: int) -> tuple[np.ndarray, DataFrame]:
+    """Cell centres learnt from a sample of the distinct points, and the targets with their ``cell``."""
+    point_count = points.count()
     cells = min(math.isqrt(point_count), MAX_CELLS)
+    share = _TRAINING_POINTS_PER_CELL * cells / max(point_count, 1)
+    sample = points.select("vector").where(f"xxhash64({int(seed)}, vector) / pow(2, 64) + 0.5 <= {share}").distinct()
+    cells = min(cells, sample.count())
     if cells < 2:
         return np.zeros((1, 1)), targets.withColumn("cell", F.lit(0))
-    targets = materialize(targets, "targets").withColumn("features", array_to_vector("vector"))
-    sample = targets.sample(min(1.0, _TRAINING_POINTS_PER_CELL * cells / targets.count()), seed)
-    model = KMeans(k=cells, initMode="random", maxIter=5, seed=seed, predictionCol="cell").fit(sample)
-    return np.array(model.clusterCenters()), materialize(model.transform(targets).drop("features"), "targets")
+    features = array_to_vector("vector").alias("features")
+    model = KMeans(k=cells, initMode="random", maxIter=5, seed=seed, predictionCol="cell").fit(sample.select(features))
+    return np.array(model.clusterCenters()), model.transform(targets.select("*", features)).drop("features")
 
 
 def _cell_order(centres: np.ndarray, cells: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:

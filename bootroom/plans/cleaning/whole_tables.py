@@ -50,6 +50,11 @@ def clean_scout_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_table(read_table(spark, data_dir, "scout_sheets"))
 
 
+def clean_team_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team pages with their name and links cleaned by the same rules as in the player table."""
+    return clean_table(read_table(spark, data_dir, "team_pages"))
+
+
 def clean_with_custom_rules(spark: SparkSession, data_dir: str, rules: Profile = SCOUTING_RULES) -> DataFrame:
     """Each sheet's player id, and the columns that the caller's own rules cover."""
     sheets = read_table(spark, data_dir, "scout_sheets")

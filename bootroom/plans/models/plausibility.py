@@ -27,10 +27,10 @@ _FIT = "score DOUBLE, suspect INT, expected DOUBLE"
 def score_plausibility(cleaned: DataFrame, features: Sequence[str] = FEATURES, threshold: float = 5.0) -> DataFrame:
     """Each record's ``anomaly_score``, and for an implausible one the cell most likely at fault.
 
-    The score is the Mahalanobis distance of the record's non-null features, expressed in standard
-    deviations so that it doesn't depend on how many they are. The model is learnt from complete
-    records twice, the second time without those that the first found implausible. With too few of
-    them to learn from, or no feature in the record, the score is null and nothing is flagged.
+    The score tells, in standard deviations, how unusual the record's non-null features are together
+    or the most surprising one is given the others, whichever is more. The model is learnt from
+    complete records twice, the second time without those that the first found implausible. With too
+    few of them to learn from, or no feature in the record, the score is null and nothing is flagged.
     """
     records = materialize(cleaned.select("row_id", *SNAPSHOT_KEY, *features), "plausibility-inputs")
     complete = records.dropna(subset=features)
@@ -74,10 +74,13 @@ def _fit_of_rows(moments: Moments, features: Sequence[str]) -> Column:
                 pull[rows] -= np.einsum("rm,rmf->rf", pull[rows[:, None], absent], relief)
                 stiffness[rows] -= np.einsum("rmf,rmf->rf", coupling, relief)
         residuals = np.divide(pull, stiffness, out=np.zeros_like(pull), where=~missing)
-        suspect = (residuals * pull).argmax(axis=1)
+        surprise, known = residuals * pull, np.maximum(len(mean) - gaps, 1)
+        suspect = surprise.argmax(axis=1)
         # The Wilson-Hilferty transform makes a chi-squared distance standard normal.
-        known = np.maximum(len(mean) - gaps, 1)
-        score = (np.cbrt((offsets * pull).sum(axis=1) / known) - 1 + 2 / (9 * known)) / np.sqrt(2 / (9 * known))
+        jointly = (np.cbrt((offsets * pull).sum(axis=1) / known) - 1 + 2 / (9 * known)) / np.sqrt(2 / (9 * known))
+        # The worst of many cells is somewhat surprising by chance alone.
+        singly = np.sqrt(np.maximum(surprise.max(axis=1) - 2 * np.log(known), 0))
+        score = np.maximum(jointly, singly)
         expected = (values - residuals)[np.arange(len(values)), suspect]
         return pa.StructArray.from_arrays(
             [score.round(6), suspect.astype(np.int32), expected.round(2)],

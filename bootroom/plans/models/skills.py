@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -60,14 +61,13 @@ def principal_components(players: DataFrame, columns: Sequence[str], scores_path
         "scores", LinearModel(names, moments.mean, vectors, np.zeros(count)).scores()
     )
     write_table(scored.selectExpr("id", *(f"scores[{no}] AS component_{no + 1}" for no in range(count))), scores_path)
-    loadings = [
-        (no + 1, name, float(loading), float(max(variances[no], 0) / total_variance))
-        for no in range(count if defined else 0)
-        for name, loading in zip(names, vectors[:, no])
-    ]
-    return players.sparkSession.createDataFrame(
-        loadings, "component_no INT, skill STRING, loading DOUBLE, variance_share DOUBLE"
-    )
+    loadings = {
+        "component_no": np.arange(1, count + 1, dtype=np.int32).repeat(len(names)),
+        "skill": names * count,
+        "loading": vectors.T.ravel(),
+        "variance_share": (variances.clip(0) / (total_variance or 1)).repeat(len(names)),
+    }
+    return players.sparkSession.createDataFrame(pa.table(loadings)).where(F.lit(defined))
 
 
 def cluster_styles(players: DataFrame, columns: Sequence[str], clusters: int = 8, seed: int = 0) -> DataFrame:
@@ -75,7 +75,8 @@ def cluster_styles(players: DataFrame, columns: Sequence[str], clusters: int = 8
     points = materialize(players, "style-points").withColumn("features", array_to_vector(F.array(*columns)))
     if points.isEmpty():
         return points.selectExpr("id", "0 AS cluster_no", "0D AS distance")
-    kmeans = KMeans(k=clusters, maxIter=20, tol=0.1, seed=seed, predictionCol="cluster_no")
+    # The default block solver fails if there are fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, solver="row", maxIter=20, tol=0.1, seed=seed, predictionCol="cluster_no")
     members = kmeans.fit(points).transform(points)
     one_row_per_cluster = members.groupBy("cluster_no").agg(*(F.avg(name).alias(f"mean_{name}") for name in columns))
     squared = " + ".join(f"pow({name} - mean_{name}, 2)" for name in columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bootroom.functions.sqltext import array_of, quoted
+from bootroom.functions.sqltext import count_true, quoted
 from bootroom.operators import cells
 from bootroom.operators.cleaning import clean_table, select_cleaned
 from bootroom.sources.scratch import materialize, new_folder, write_table
@@ -18,14 +18,14 @@ def split_load(raw: DataFrame, path: str, max_rejected: int = 8) -> tuple[DataFr
     One job writes both tables, so the input is read once and every row lands in exactly one.
     """
     columns = [quoted(name) for name in cells.ruled_columns(raw)]
-    lost = array_of(f"raw.{name} IS NOT NULL AND {name} IS NULL" for name in columns)
+    lost = count_true(f"raw.{name} IS NOT NULL AND {name} IS NULL" for name in columns)
     status = f"""CASE WHEN id IS NULL THEN 'no_id'
                       WHEN update_version IS NULL THEN 'no_version'
                       WHEN rejected_count > {int(max_rejected)} THEN 'too_dirty'
                       ELSE 'accepted' END"""
     routed = (
         select_cleaned(raw.selectExpr("*", "struct(*) AS raw"), *raw.columns, "raw")
-        .selectExpr("*", f"size(array_remove({lost}, false)) AS rejected_count")
+        .selectExpr("*", f"{lost} AS rejected_count")
         .selectExpr("*", f"{status} AS status")
         .withColumn("raw", F.expr("if(status = 'accepted', NULL, raw)"))
     )

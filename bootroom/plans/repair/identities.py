@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bootroom.operators.cleaning import select_cleaned
 from bootroom.operators.components import component_roots
 from bootroom.operators.edit_match import nearest_texts
-from bootroom.operators.skew import with_group_facts
+from bootroom.operators.skew import lookup, with_group_facts
 from bootroom.sources.scratch import materialize
 from bootroom.sources.tables import read_player_rows, read_table
 
@@ -15,13 +15,11 @@ def match_teams(raw: DataFrame, team_pages: DataFrame) -> DataFrame:
     """Each team name in use, with the nearest page within two edits, ignoring case; ties to the later page."""
     in_use = select_cleaned(raw, "team_name").where("team_name != ''").groupBy("team_name").count()
     names = materialize(in_use.selectExpr("team_name", "count AS row_count", "lower(team_name) AS text"), "team-names")
-    pages = (
-        select_cleaned(team_pages, "team_page_id", "team_name")
-        .where("team_name != ''")
-        .selectExpr("lower(team_name) AS text", "struct(team_page_id, team_name AS page_name) AS target")
-    )
-    matched = names.join(nearest_texts(names, pages), "text")
-    return matched.select("team_name", "row_count", "target.team_page_id", "target.page_name", "distance")
+    pages = select_cleaned(team_pages, "team_page_id", "team_name").where("team_name != ''")
+    nearest = nearest_texts(names, pages.selectExpr("lower(team_name) AS text", "team_page_id AS target"))
+    matched = materialize(names.join(nearest, "text").withColumnRenamed("target", "team_page_id"), "team-matches")
+    named = lookup(matched, pages.withColumnRenamed("team_name", "page_name"), ["team_page_id"], spread_by="team_name")
+    return named.select("team_name", "row_count", "team_page_id", "page_name", "distance")
 
 
 def link_ids(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bootroom.columns import SOURCE_COLUMNS, SUMMANDS
-from bootroom.functions.profile import TOTAL
+from bootroom.functions.profile import PLAYER_PROFILE, TOTAL
 from bootroom.functions.sqltext import array_of, literal, quoted
 from bootroom.operators.cells import is_kept
 from bootroom.operators.cleaning import clean_table
@@ -55,7 +55,11 @@ def _with_gains(rows: DataFrame, columns: Sequence[str], min_gain: int) -> DataF
     at_home = is_kept(columns)
     slipped_right = f"(column_no > 0 AND {is_kept([columns[0], *columns[:-1]])})"
     slipped_left = f"(column_no < {last} AND {is_kept([*columns[1:], columns[-1]])})"
-    misplaced = f"filter(cells, (raw_value, column_no) -> NOT {at_home} AND ({slipped_right} OR {slipped_left}))"
+    # A cell can only tell of a slip where a neighbouring column has another rule.
+    rules = [PLAYER_PROFILE[name] for name in columns]
+    telling = ", ".join(str(no) for no in range(len(rules)) if len(set(rules[max(no - 1, 0) : no + 2])) > 1) or "NULL"
+    is_misplaced = f"column_no IN ({telling}) AND NOT {at_home} AND ({slipped_right} OR {slipped_left})"
+    misplaced = f"filter(cells, (raw_value, column_no) -> {is_misplaced})"
     fits = f"struct(int({at_home}) AS home, int({slipped_right}) AS right, int({slipped_left}) AS left)"
     suspects = rows.selectExpr(
         "*", f"if(size({misplaced}) >= {min_gain}, transform(cells, (raw_value, column_no) -> {fits}), NULL) AS fits"

@@ -23,10 +23,10 @@ def split_records(files: DataFrame) -> DataFrame:
 
     Null and empty files have neither.
     """
-    lines, header = F.col("lines"), F.col("header")
+    content, lines, header = map(F.col, ("content", "lines", "header"))
     return (
-        files.withColumn("lines", csv_text.records_of(F.col("content")))
-        .withColumn("header", F.coalesce(csv_text.cells_of(F.get(lines, 0)), F.array()))
+        files.withColumn("lines", csv_text.records_of(content))
+        .withColumn("header", F.coalesce(csv_text.cells_of(csv_text.header_of(content)), F.array()))
         .withColumn("folded", F.sort_array(F.transform(header, lambda cell: F.lower(cell))))
         # A generator is evaluated once per file, whereas a plain column would be inlined per name.
         .withColumn("repeated", F.explode(F.array(csv_text.repeats_in(F.col("folded")))))

@@ -14,9 +14,9 @@ class Folder:
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._as_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def exists(self) -> bool:
-        """Whether anything lies at the path."""
-        return self._files.exists(self._as_path(self.path))
+    def exists(self, name: str = "") -> bool:
+        """Whether the named entry exists, or else the folder itself."""
+        return self._files.exists(self._as_path(f"{self.path}/{name}"))
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob, relative to this folder and sorted."""

@@ -9,6 +9,7 @@ tells a retention job what may go. A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -62,7 +63,7 @@ class PublishedTable:
             "schema": staged.schema.jsonValue(),
             "folders": sorted(by_partition.values()),
         }
-        self._folder.create_text(f"_manifests/{manifest['number']:012d}.json", json.dumps(manifest))
+        self._folder.create_text(_manifest_name(manifest["number"]), json.dumps(manifest))
 
     def read(self) -> DataFrame:
         """The table as of the last commit. Filters on the partition column skip whole folders."""
@@ -89,8 +90,14 @@ class PublishedTable:
         return self._folder.find("".join(f"{name}=*/" for name in self._partitioning) + f"{_WRITE_ID}={write_id}")
 
     def _manifest(self) -> dict:
-        names = self._folder.find("_manifests/*.json")
-        return json.loads(self._folder.read_text(names[-1])) if names else {"number": 0, "folders": []}
+        """The newest manifest. They are numbered without gaps, so a long history needn't be listed."""
+        numbers = range(1, 2**31)
+        newest = bisect_left(numbers, True, key=lambda number: not self._folder.exists(_manifest_name(number)))
+        return json.loads(self._folder.read_text(_manifest_name(newest))) if newest else {"number": 0, "folders": []}
+
+
+def _manifest_name(number: int) -> str:
+    return f"_manifests/{number:010d}.json"
 
 
 def _partition(folder: str) -> str:
