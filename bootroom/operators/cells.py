@@ -67,7 +67,11 @@ def _unless_usual(rule: Rule, result: str, otherwise: str) -> str:
 
 def cleaned_text(columns: Sequence[str], profile: Profile = PLAYER_PROFILE) -> str:
     """The cleaned ``raw_value`` as text. Within a column, equal texts mean equal values."""
-    return by_rule(columns, profile, lambda rule: _unless_usual(rule, "raw_value", f"string({rule.value('raw_value')})"))
+
+    def as_text(rule: Rule) -> str:
+        return _unless_usual(rule, "raw_value", f"string({rule.value('raw_value')})")
+
+    return by_rule(columns, profile, as_text)
 
 
 def is_kept(columns: Sequence[str], profile: Profile = PLAYER_PROFILE) -> str:

@@ -28,7 +28,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that end's least neighbour, if it has a lesser one."""
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     upward = with_group_facts(both_ways, ["node"], "other").where("other > node")
-    return upward.selectExpr("other AS node", "least(node, group_min) AS other")
+    return upward.selectExpr("other AS node", "least(node, group_min) AS other").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def fit_regression(rows: DataFrame, features: Sequence[str], target: str) -> Lin
     return LinearModel(features, moments.mean[:-1], weights / 1000, moments.mean[-1:] / 1000)
 
 
-def fit_discriminant(rows: DataFrame, features: Sequence[str], label: str, classes: Sequence[str]) -> LinearModel | None:
+def fit_discriminant(
+    rows: DataFrame, features: Sequence[str], label: str, classes: Sequence[str]
+) -> LinearModel | None:
     """Linear discriminant analysis: one score per class, its log odds up to a constant. None without rows."""
     moments = measure(rows, [*features, *(f"{label} = {literal(name)}" for name in classes)])
     if moments.count == 0:

@@ -4,7 +4,8 @@ Each point is filed in its nearest cell and searches only its few nearest cells.
 be depends on the data, so it is measured: a fixed-size sample is searched exactly, and enough
 cells are probed to find the wanted share of its true neighbours.
 
-Nothing that is collected or broadcast grows beyond ``MAX_CELLS`` centres or the sample.
+Nothing that is collected or broadcast grows beyond ``MAX_CELLS`` centres or the sample. Code that
+runs in tasks is written as closures, so executors don't need this package installed.
 """
 
 import math
@@ -28,6 +29,8 @@ _SAMPLE_POINTS = 500
 _DISTANCES_AT_ONCE = 1 << 19
 _FOUND = "id STRING, neighbour STRING, cell INT, squared DOUBLE"
 
+CellOrder = Callable[[np.ndarray], np.ndarray]
+
 
 def nearest_neighbours(
     points: DataFrame, k: int, recall: float = 0.97, tile_points: int = TILE_POINTS, seed: int = 0
@@ -68,7 +71,7 @@ def _file_in_cells(points: DataFrame, targets: DataFrame, seed: int) -> tuple[np
     return np.array(model.clusterCenters()), model.transform(targets.select("*", features)).drop("features")
 
 
-def _cell_order(centres: np.ndarray, cells: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+def _cell_order(centres: np.ndarray, cells: np.ndarray) -> CellOrder:
     """A function that lists, for each vector, the given cells from the nearest to the farthest."""
     centres = centres[cells]
 
@@ -82,26 +85,31 @@ def _cell_order(centres: np.ndarray, cells: np.ndarray) -> Callable[[np.ndarray]
 
 def _exact_search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A function that finds each query's ``k`` nearest targets other than itself."""
-    at_once = _DISTANCES_AT_ONCE
 
     def matrix(table: pa.Table) -> np.ndarray:
         return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1).astype(float)
 
+    def least_of_each_row(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places and values of each row's k least entries, ties to the left; infinite if it has fewer."""
+        rows, places, values = np.arange(len(distances)), [], []
+        for _ in range(k):
+            places.append(distances.argmin(axis=1))
+            values.append(distances[rows, places[-1]])
+            distances[rows, places[-1]] = np.inf
+        return np.column_stack(places), np.column_stack(values)
+
     def search(queries: pa.Table, targets: pa.Table) -> pa.Table:
+        targets = targets.sort_by("id")
         nearest, squared = np.zeros((len(queries), k), int), np.full((len(queries), k), np.inf)
         if len(queries) and len(targets):
-            targets = targets.sort_by("id")
             sought, held = matrix(queries), matrix(targets)
+            sought_norms, held_norms = np.square(sought).sum(axis=1), np.square(held).sum(axis=1)
             own_place = pc.index_in(queries["id"], targets["id"]).fill_null(-1).to_numpy()
-            for rows in np.array_split(np.arange(len(queries)), len(queries) * len(targets) // at_once + 1):
-                gaps, local = sought[rows] @ (-2 * held.T) + np.square(held).sum(axis=1), np.arange(len(rows))
+            for rows in np.array_split(np.arange(len(sought)), len(sought) * len(held) // _DISTANCES_AT_ONCE + 1):
+                distances = sought_norms[rows, None] + held_norms - 2 * sought[rows] @ held.T
                 is_held = own_place[rows] >= 0
-                gaps[is_held, own_place[rows][is_held]] = np.inf
-                for rank in range(k):
-                    nearest[rows, rank] = chosen = gaps.argmin(axis=1)
-                    squared[rows, rank] = gaps[local, chosen]
-                    gaps[local, chosen] = np.inf
-            squared += np.square(sought).sum(axis=1, keepdims=True)
+                distances[is_held, own_place[rows][is_held]] = np.inf
+                nearest[rows], squared[rows] = least_of_each_row(distances)
         hits = np.nonzero(np.isfinite(squared))
         neighbours = targets.select(["id", "cell"]).take(nearest[hits])
         columns = [queries["id"].take(hits[0]), neighbours["id"], neighbours["cell"], squared[hits]]
@@ -110,7 +118,9 @@ def _exact_search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return search
 
 
-def _probes_needed(points: DataFrame, targets: DataFrame, cell_order: Callable, k: int, recall: float, seed: int) -> int:
+def _probes_needed(
+    points: DataFrame, targets: DataFrame, cell_order: CellOrder, k: int, recall: float, seed: int
+) -> int:
     """How many cells hold ``recall`` of the true neighbours of a sample of the points."""
     sample = points.orderBy(F.xxhash64(F.lit(seed), "id")).limit(_SAMPLE_POINTS).toArrow()
     search = _exact_search(k)
@@ -125,7 +135,7 @@ def _probes_needed(points: DataFrame, targets: DataFrame, cell_order: Callable,
     return math.ceil(np.quantile(depths, recall)) if depths else 1
 
 
-def _visits(points: DataFrame, cell_order: Callable, probes: int) -> DataFrame:
+def _visits(points: DataFrame, cell_order: CellOrder, probes: int) -> DataFrame:
     """Each point once for each ``cell`` that it searches."""
 
     @F.arrow_udf("array<int>")

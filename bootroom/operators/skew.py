@@ -48,9 +48,8 @@ def with_group_facts(rows: DataFrame, keys: Sequence[str], member: str) -> DataF
     """
     salted = _salted(rows, member)
     group = Window.partitionBy(*keys)
-    facts = (
-        salted.groupBy(*keys, _SALT)
-        .agg(F.min(member).alias("least"), F.count("*").alias("size"))
-        .select(*keys, _SALT, F.min("least").over(group).alias("group_min"), F.sum("size").over(group).alias("group_size"))
+    per_salt = salted.groupBy(*keys, _SALT).agg(F.min(member).alias("least"), F.count("*").alias("size"))
+    facts = per_salt.select(
+        *keys, _SALT, F.min("least").over(group).alias("group_min"), F.sum("size").over(group).alias("group_size")
     )
     return salted.join(facts, [*keys, _SALT], "left").drop(_SALT)

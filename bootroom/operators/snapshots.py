@@ -1,29 +1,56 @@
 """From raw deliveries to one cleaned record per player and version, or per player."""
 
 from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from bootroom.columns import SNAPSHOT_KEY
+from bootroom.functions.profile import PLAYER_PROFILE
 from bootroom.operators.cleaning import select_cleaned
 from bootroom.operators.ranking import keep_latest
 
 # Of two feed messages about one player, the one that is greater in these columns is the newer.
 UPDATE_ORDER = ("update_version", "scraped_at", "update_id")
 
+# For rows whose keys are cleaned already.
+_OTHER_RULES = {name: rule for name, rule in PLAYER_PROFILE.items() if name not in SNAPSHOT_KEY}
+
+
+def with_valid_keys(raw: DataFrame) -> DataFrame:
+    """The rows with a valid id and version, in which those two are cleaned and all else is still raw."""
+    valid = raw.where(" AND ".join(PLAYER_PROFILE[name].keeps(name) for name in SNAPSHOT_KEY))
+    return valid.withColumns({name: F.expr(PLAYER_PROFILE[name].convert(name)) for name in SNAPSHOT_KEY})
+
+
+def _clean_others(keyed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    identifying = [name for name in ("row_id", *SNAPSHOT_KEY) if name not in columns]
+    return select_cleaned(keyed, *identifying, *columns, profile=_OTHER_RULES)
+
 
 def keyed_rows(raw: DataFrame, *columns: str) -> DataFrame:
     """Rows with a valid id and version, cleaned: ``row_id``, those two and the given columns."""
-    wanted = [name for name in ("row_id", *SNAPSHOT_KEY) if name not in columns]
-    return select_cleaned(raw, *wanted, *columns).dropna(subset=SNAPSHOT_KEY)
+    return _clean_others(with_valid_keys(raw), columns)
 
 
 def snapshots(raw: DataFrame, *columns: str) -> DataFrame:
-    """The last delivered of the ``keyed_rows`` of each player and version."""
+    """The last delivered of the ``keyed_rows`` of each player and version.
+
+    Nearly all rows survive, so they are cleaned before the shuffle, which makes them smaller.
+    """
     return keep_latest(keyed_rows(raw, *columns), SNAPSHOT_KEY, ["row_id"])
 
 
 def current_players(raw: DataFrame, *columns: str) -> DataFrame:
-    """Each player's snapshot of their greatest version. A late delivery of an older one never wins."""
-    return keep_latest(keyed_rows(raw, *columns), ["id"], ["update_version", "row_id"])
+    """Each player's snapshot of their greatest version. A late delivery of an older one never wins.
+
+    Few rows survive, so only those are cleaned.
+    """
+    return _clean_others(keep_latest(with_valid_keys(raw), ["id"], ["update_version", "row_id"]), columns)
+
+
+def newest_updates(raw_updates: DataFrame) -> DataFrame:
+    """Each player's newest feed message, cleaned, among those with a valid id and version."""
+    newest = keep_latest(with_valid_keys(raw_updates), ["id"], UPDATE_ORDER)
+    return select_cleaned(newest, *newest.columns, profile=_OTHER_RULES)
 
 
 def career() -> WindowSpec:

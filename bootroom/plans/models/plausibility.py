@@ -93,4 +93,5 @@ def _fit_of_rows(moments: Moments, features: Sequence[str]) -> Column:
 
 def flag_implausible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record, scored by how unlike a normal player its valid cells are together."""
-    return score_plausibility(select_cleaned(read_player_rows_spread(spark, data_dir), "row_id", *SNAPSHOT_KEY, *FEATURES))
+    raw = read_player_rows_spread(spark, data_dir)
+    return score_plausibility(select_cleaned(raw, "row_id", *SNAPSHOT_KEY, *FEATURES))

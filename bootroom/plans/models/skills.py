@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bootroom.columns import SKILLS, SUMMARIES
-from bootroom.functions.sqltext import array_of, literal
+from bootroom.functions.sqltext import array_of, literal, once
 from bootroom.operators.linear import LinearModel
 from bootroom.operators.moments import measure, pair_sums
 from bootroom.operators.neighbours import nearest_neighbours
@@ -21,7 +21,9 @@ from bootroom.sources.tables import read_player_rows, read_player_rows_spread
 
 def complete_players(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``id`` and given columns of each player whose latest record has all of them."""
-    return current_players(raw, *columns).select("id", *columns).dropna()
+    is_complete = once(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+    players = current_players(raw, *columns).selectExpr("id", *columns, f"{is_complete} AS is_complete")
+    return players.where("is_complete").drop("is_complete")
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -99,7 +101,7 @@ def skill_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 34 skills reduced to five principal components, with every player's scores stored."""
-    players = materialize(complete_players(read_player_rows_spread(spark, data_dir), SKILLS), "skills")
+    players = materialize(complete_players(read_player_rows(spark, data_dir), SKILLS), "skills")
     return principal_components(players, SKILLS, new_folder(spark, "component-scores"))
 
 
@@ -110,4 +112,4 @@ def playing_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every player, five others with the most similar skills, as possible replacements."""
-    return similar_players(complete_players(read_player_rows_spread(spark, data_dir), SKILLS), SKILLS)
+    return similar_players(complete_players(read_player_rows(spark, data_dir), SKILLS), SKILLS)

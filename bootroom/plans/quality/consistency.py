@@ -9,10 +9,10 @@ from bootroom.columns import AMOUNTS, ATTRIBUTES, DATES, RATINGS, SKILLS, SNAPSH
 from bootroom.functions.profile import RATING
 from bootroom.functions.sqltext import array_of, literal
 from bootroom.operators import cells
-from bootroom.operators.cleaning import clean_column, select_cleaned
+from bootroom.operators.cleaning import select_cleaned
 from bootroom.operators.medians import count_values, medians
 from bootroom.operators.skew import with_group_facts
-from bootroom.operators.snapshots import snapshots
+from bootroom.operators.snapshots import snapshots, with_valid_keys
 from bootroom.sources.scratch import materialize
 from bootroom.sources.tables import read_player_rows, read_player_rows_spread
 
@@ -47,8 +47,7 @@ def conflicts(raw: DataFrame, columns: Sequence[str] = ATTRIBUTES) -> DataFrame:
 
     Repeats are found from the key columns alone; only their rows are cleaned and taken apart.
     """
-    keyed = clean_column(clean_column(raw, "id"), "update_version").dropna(subset=SNAPSHOT_KEY)
-    repeats = with_group_facts(keyed, SNAPSHOT_KEY, "row_id").where("group_size > 1")
+    repeats = with_group_facts(with_valid_keys(raw), SNAPSHOT_KEY, "row_id").where("group_size > 1")
     group = [*SNAPSHOT_KEY, "group_size"]
     disputed = (
         cells.to_cells(repeats, columns, keep=group)
@@ -116,7 +115,8 @@ def outlying_amounts(raw: DataFrame, factor: float = 32) -> DataFrame:
 
 def totals_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals in the player table that disagree with the figures they should sum."""
-    return wrong_totals(select_cleaned(read_player_rows_spread(spark, data_dir), "row_id", *TOTALS, *SKILLS, *SUMMARIES))
+    raw = read_player_rows_spread(spark, data_dir)
+    return wrong_totals(select_cleaned(raw, "row_id", *TOTALS, *SKILLS, *SUMMARIES))
 
 
 def cross_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:

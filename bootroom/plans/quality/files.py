@@ -10,6 +10,7 @@ from bootroom.functions.sqltext import literal
 from bootroom.operators.skew import with_group_facts
 from bootroom.plans.cleaning.deliveries import has_rule
 from bootroom.sources.delivered_files import record_blocks
+from bootroom.sources.scratch import materialize
 from bootroom.sources.tables import read_table
 
 # The rules to try on an unknown column, from the most to the least specific.
@@ -28,12 +29,13 @@ CANDIDATE_RULES: Profile = {
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: header fields, records, the short, long and multi-line ones, and the file it repeats.
 
-    Copies are recognised by the SHA-256 of the content, so no content is shuffled for that.
+    Copies are recognised by the SHA-256 of the content, taken in the same single scan.
     """
-    records = record_blocks(files).selectExpr("file_id", "size(names) AS header_fields", "explode_outer(records) AS record")
     structure = (
-        records.withColumn("fields", F.array_size(csv_text.raw_fields_of(F.col("record"))))
-        .groupBy("file_id", "header_fields")
+        record_blocks(files.selectExpr("*", "sha2(content, 256) AS digest"), "digest")
+        .selectExpr("file_id", "digest", "size(names) AS header_fields", "explode_outer(records) AS record")
+        .withColumn("fields", F.array_size(csv_text.raw_fields_of(F.col("record"))))
+        .groupBy("file_id", "digest", "header_fields")
         .agg(
             F.count("record").alias("record_count"),
             F.expr("count_if(fields < header_fields) AS short_records"),
@@ -41,9 +43,9 @@ def audit_files(files: DataFrame) -> DataFrame:
             F.expr("count_if(contains(record, chr(10))) AS multi_line_records"),
         )
     )
-    digests = files.where("content IS NOT NULL").selectExpr("file_id", "sha2(content, 256) AS digest")
-    copies = with_group_facts(digests, ["digest"], "file_id").where("group_min < file_id")
-    return structure.join(copies.selectExpr("file_id", "group_min AS copy_of"), "file_id", "left")
+    audited = with_group_facts(materialize(structure, "file-structure"), ["digest"], "file_id")
+    counts = structure.drop("digest").columns
+    return audited.selectExpr(*counts, "nullif(group_min, file_id) AS copy_of")
 
 
 def suggest_rules(
@@ -64,8 +66,8 @@ def suggest_rules(
         for label, rule in candidates.items()
     )
     tried = pooled.groupBy("column_name").agg(F.count("cell").alias("cell_count"), F.array(*trials).alias("trials"))
-    first_fit = f"get(filter(trials, trial -> cell_count > 0 AND 100 * trial.kept >= {int(min_percent)} * cell_count), 0)"
-    return tried.selectExpr("*", f"{first_fit} AS fit").selectExpr(
+    fits = f"cell_count > 0 AND 100 * trial.kept >= {int(min_percent)} * cell_count"
+    return tried.selectExpr("*", f"get(filter(trials, trial -> {fits}), 0) AS fit").selectExpr(
         "column_name", "cell_count", "fit.label AS suggested_rule", "nvl(fit.kept, 0) AS kept_count"
     )
 

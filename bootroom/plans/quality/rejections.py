@@ -84,17 +84,19 @@ def sample_cells(raw: DataFrame, size: int, seed: int, profile: Profile = PLAYER
     """
     columns = cells.ruled_columns(raw, profile)
     one_row_per_column = cells.count_outcomes(raw, profile=profile).selectExpr(
-        "*", "least(nullif(kept, 0), nullif(rejected, 0)) AS smaller_size"
+        "*",
+        "least(nullif(kept, 0), nullif(rejected, 0)) AS smaller_size",
+        f"xxhash64({int(seed)}L, {cells.column_name(columns)}) AS column_seed",
     )
-    contends = f"(draw / pow(2, 64) + 0.5) * {{}} <= {size + 50 + math.sqrt(2500 + 100 * size)}"
+    expected_contenders = size + 50 + math.sqrt(2500 + 100 * size)
     contenders = (
         cells.to_cells(raw, columns, keep=["row_id"])
         .join(F.broadcast(one_row_per_column), "column_no")
-        .selectExpr("*", f"xxhash64({int(seed)}L, {cells.column_name(columns)}, row_id) AS draw")
-        .where(f"raw_value IS NOT NULL AND {contends.format('smaller_size')}")
+        .selectExpr("*", "xxhash64(column_seed, row_id) / pow(2, 64) + 0.5 AS draw")
+        .where(f"raw_value IS NOT NULL AND draw * smaller_size <= {expected_contenders}")
         .selectExpr("*", f"{once(cells.is_kept(columns, profile))} AS is_kept")
         .selectExpr("*", "if(is_kept, 'kept', 'rejected') AS outcome", "if(is_kept, kept, rejected) AS group_size")
-        .where(contends.format("group_size"))
+        .where(f"draw * group_size <= {expected_contenders}")
     )
     drawn = top_per_group(contenders, ["column_no", "outcome"], ["draw", "row_id"], size)
     return cells.with_column_names(drawn.select("column_no", "row_id", "outcome", "raw_value", "group_size"), columns)

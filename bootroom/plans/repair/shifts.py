@@ -29,70 +29,83 @@ def realign(raw: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, min_gain: i
     ``shifted_from`` names the first column that was put right.
     """
     others = [quoted(name) for name in raw.columns if name not in columns]
-    gains = _with_gains(raw.selectExpr(*others, f"{array_of(map(quoted, columns))} AS cells"), columns, min_gain)
-    repaired = (
-        gains.selectExpr("*", "greatest(array_max(gains_right), array_max(gains_left)) AS gain")
-        .selectExpr("*", f"CASE WHEN gain >= {min_gain} THEN if(array_max(gains_right) = gain, 1, -1) ELSE 0 END AS shift")
-        .selectExpr("*", f"if(shift != 0, {_repairs(columns)}, NULL) AS repairs")
-        .selectExpr("*", "filter(repairs, repair -> repair.merit = array_max(repairs.merit)) AS best")
-        .selectExpr(
-            *others,
-            "shift",
-            f"get({array_of(map(literal, columns))}, array_min(best.start) - if(shift = 1, 1, 0)) AS shifted_from",
-            """nvl(aggregate(best.cells, get(best.cells, 0),
-                             (agreed, next) -> zip_with(agreed, next, (one, other) -> if(one = other, one, NULL))),
-                   cells) AS aligned""",
-        )
+    records = raw.selectExpr(*others, f"{array_of(map(quoted, columns))} AS cells")
+    repaired = _with_best_repairs(_with_shift(_with_fits(records, columns, min_gain), min_gain), columns)
+
+    agreed = "zip_with(so_far, next, (one, other) -> if(one = other, one, NULL))"
+    aligned = repaired.selectExpr(
+        *others,
+        "shift",
+        f"get({array_of(map(literal, columns))}, array_min(best.start) - if(shift = 1, 1, 0)) AS shifted_from",
+        f"if(shift = 0, cells, aggregate(best.cells, get(best.cells, 0), (so_far, next) -> {agreed})) AS cells",
     )
-    position = {name: number for number, name in enumerate(columns)}
-    outputs = (f"get(aligned, {position[name]}) AS {quoted(name)}" if name in position else quoted(name) for name in raw.columns)
-    return repaired.selectExpr(*outputs, "shift", "shifted_from")
+    unpacked = {name: f"get(cells, {position}) AS {quoted(name)}" for position, name in enumerate(columns)}
+    return aligned.selectExpr(*(unpacked.get(name, quoted(name)) for name in raw.columns), "shift", "shifted_from")
+
 
+def _with_fits(records: DataFrame, columns: Sequence[str], min_gain: int) -> DataFrame:
+    """Add ``fits``: per cell, whether it is valid at ``home``, or had it slipped ``right`` or ``left``.
 
-def _with_gains(rows: DataFrame, columns: Sequence[str], min_gain: int) -> DataFrame:
-    """Per direction and cell, how many more cells are valid if all from that one on are moved back."""
-    last = len(columns) - 1
+    It is null for the many records with too few misplaced cells to be worth a closer look.
+    """
     at_home = is_kept(columns)
     slipped_right = f"(column_no > 0 AND {is_kept([columns[0], *columns[:-1]])})"
-    slipped_left = f"(column_no < {last} AND {is_kept([*columns[1:], columns[-1]])})"
+    slipped_left = f"(column_no < {len(columns) - 1} AND {is_kept([*columns[1:], columns[-1]])})"
+
     # A cell can only tell of a slip where a neighbouring column has another rule.
     rules = [PLAYER_PROFILE[name] for name in columns]
-    telling = ", ".join(str(no) for no in range(len(rules)) if len(set(rules[max(no - 1, 0) : no + 2])) > 1) or "NULL"
-    is_misplaced = f"column_no IN ({telling}) AND NOT {at_home} AND ({slipped_right} OR {slipped_left})"
-    misplaced = f"filter(cells, (raw_value, column_no) -> {is_misplaced})"
-    fits = f"struct(int({at_home}) AS home, int({slipped_right}) AS right, int({slipped_left}) AS left)"
-    suspects = rows.selectExpr(
-        "*", f"if(size({misplaced}) >= {min_gain}, transform(cells, (raw_value, column_no) -> {fits}), NULL) AS fits"
-    )
-    return suspects.selectExpr(
-        "*",
-        *(
-            f"""transform(fits, (fit, start) -> aggregate(
-                    slice(fits, start + 1, {len(columns)}), 0, (gain, cell) -> gain + cell.{side} - cell.home))
-                AS gains_{side}"""
-            for side in ("right", "left")
-        ),
+    telling = ", ".join(str(no) for no in range(len(rules)) if len(set(rules[max(no - 1, 0) : no + 2])) > 1)
+    is_misplaced = f"column_no IN ({telling or 'NULL'}) AND NOT {at_home} AND ({slipped_right} OR {slipped_left})"
+    is_suspect = f"size(filter(cells, (raw_value, column_no) -> {is_misplaced})) >= {int(min_gain)}"
+
+    fit = f"struct(int({at_home}) AS home, int({slipped_right}) AS right, int({slipped_left}) AS left)"
+    return records.selectExpr("*", f"if({is_suspect}, transform(cells, (raw_value, column_no) -> {fit}), NULL) AS fits")
+
+
+def _with_shift(records: DataFrame, min_gain: int) -> DataFrame:
+    """Add ``shift``, and ``gains``: per cell, the valid cells won by moving all from there on back."""
+
+    def gains(side: str) -> str:
+        rest = "slice(fits, start + 1, size(fits))"
+        return f"transform(fits, (fit, start) -> aggregate({rest}, 0, (won, cell) -> won + cell.{side} - cell.home))"
+
+    shift = f"""CASE WHEN array_max(right_gains) >= greatest(array_max(left_gains), {int(min_gain)}) THEN 1
+                     WHEN array_max(left_gains) >= {int(min_gain)} THEN -1
+                     ELSE 0 END"""
+    return (
+        records.selectExpr("*", f"{gains('right')} AS right_gains", f"{gains('left')} AS left_gains")
+        .selectExpr("*", f"{shift} AS shift")
+        .selectExpr("*", "CASE shift WHEN 1 THEN right_gains WHEN -1 THEN left_gains END AS gains")
     )
 
 
-def _repairs(columns: Sequence[str]) -> str:
-    """Each ``start`` of the slip that has the greatest gain, with the ``cells`` it gives and its ``merit``."""
-    width = len(columns)
-    starts = f"filter(sequence(0, {width - 1}), start -> get(if(shift = 1, gains_right, gains_left), start) = gain)"
+def _with_best_repairs(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``best``: each equally likely ``start`` of the slip, with the ``cells`` that undoing it gives."""
+    starts = "filter(sequence(0, size(gains) - 1), start -> gains[start] = array_max(gains))"
+    unknown = "array(string(NULL))"
     moved_back = f"""if(shift = 1,
-        concat(slice(cells, 1, start - 1), slice(cells, start + 1, {width}), array(string(NULL))),
-        concat(slice(cells, 1, start), array(string(NULL)), slice(cells, start + 1, {width - 1} - start)))"""
-    sums = [
+        concat(slice(cells, 1, start - 1), slice(cells, start + 1, size(cells)), {unknown}),
+        concat(slice(cells, 1, start), {unknown}, slice(cells, start + 1, size(cells) - start - 1)))"""
+    trials = f"transform({starts}, start -> struct(start AS start, {moved_back} AS cells))"
+
+    doubled = "shift = 1 AND get(cells, trial.start - 1) <=> get(cells, trial.start)"
+    merit = f"2 * {_totals_that_add_up('trial.cells', columns)} + int({doubled})"
+    rated = f"transform({trials}, trial -> struct(trial.start AS start, trial.cells AS cells, {merit} AS merit))"
+    return records.selectExpr("*", f"if(shift = 0, NULL, {rated}) AS repairs").selectExpr(
+        "*", "filter(repairs, repair -> repair.merit = array_max(repairs.merit)) AS best"
+    )
+
+
+def _totals_that_add_up(cells: str, columns: Sequence[str]) -> str:
+    """How many totals in an array of raw cells equal the sum of their parts."""
+    total_and_parts = array_of(
         array_of(str(columns.index(name)) for name in (total, *parts))
         for total, parts in SUMMANDS.items()
         if {total, *parts} <= set(columns)
-    ]
-    balance = f"aggregate(places, 0L, (rest, at) -> rest + if(at = places[0], 1, -1) * {TOTAL.value('get(trial.cells, at)')})"
-    balanced = f"size(filter(cast({array_of(sums)} AS ARRAY<ARRAY<INT>>), places -> {balance} = 0))"
-    doubled = "(shift = 1 AND get(cells, trial.start - 1) <=> get(cells, trial.start))"
-    return f"""transform(
-        transform({starts}, start -> named_struct('start', start, 'cells', {moved_back})),
-        trial -> named_struct('start', trial.start, 'cells', trial.cells, 'merit', 2 * {balanced} + int({doubled})))"""
+    )
+    signed = f"if(place = places[0], 1, -1) * {TOTAL.value(f'get({cells}, place)')}"
+    balance = f"aggregate(places, 0L, (rest, place) -> rest + {signed})"
+    return f"size(filter(cast({total_and_parts} AS ARRAY<ARRAY<INT>>), places -> {balance} = 0))"
 
 
 def realign_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:

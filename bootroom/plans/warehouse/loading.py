@@ -2,14 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bootroom.columns import FEED_COLUMNS, SNAPSHOT_KEY, SOURCE_COLUMNS
+from bootroom.columns import FEED_COLUMNS, SOURCE_COLUMNS
 from bootroom.functions.sqltext import literal
 from bootroom.operators.cleaning import clean_table
-from bootroom.operators.ranking import keep_latest
-from bootroom.operators.snapshots import UPDATE_ORDER, current_players, snapshots
+from bootroom.operators.snapshots import current_players, newest_updates, snapshots
 from bootroom.plans.cleaning.whole_tables import pack_ratings
 from bootroom.sources.published import PublishedTable
 from bootroom.sources.scratch import new_folder
@@ -29,17 +28,22 @@ def publish_snapshots(raw: DataFrame, path: str, version: str | None = None) ->
     return table
 
 
+def _delivered_on(days: list[str]) -> Column:
+    dates = ", ".join(f"date({literal(day)})" for day in days)
+    return F.expr(f"load_date IN ({dates})" if days else "false")
+
+
 def load_new_deliveries(raw: DataFrame, table: PublishedTable, per_commit: int = 32) -> list[str]:
     """Clean and add the deliveries that ``table``, partitioned by ``load_date``, hasn't completed.
 
     A delivery is complete once it is committed, which happens ``per_commit`` deliveries at a time.
     Rows that a stopped run wrote without committing are never read. Returns the dates loaded.
     """
-    delivered = raw.select("load_date").distinct().selectExpr("string(load_date)")
-    pending = sorted({day for (day,) in delivered.collect()} - set(table.partition_values()))
+    new_days = raw.where(~_delivered_on(table.partition_values())).select("load_date").distinct()
+    pending = sorted(day for (day,) in new_days.selectExpr("string(load_date)").collect())
     for start in range(0, len(pending), per_commit):
         days = pending[start : start + per_commit]
-        table.publish(clean_table(raw.where(f"load_date IN ({', '.join(f'date({literal(day)})' for day in days)})")))
+        table.publish(clean_table(raw.where(_delivered_on(days))))
         logger.info("Loaded the deliveries of %s", days)
     return pending
 
@@ -69,7 +73,7 @@ def merge_updates(table: PublishedTable, raw_updates: DataFrame) -> None:
     """
     stored = table.read().drop("outcome")
     record = f"struct({', '.join(stored.columns)})"
-    newest = keep_latest(clean_table(raw_updates).dropna(subset=SNAPSHOT_KEY), ["id"], UPDATE_ORDER)
+    newest = newest_updates(raw_updates)
     outcome = """CASE WHEN stored IS NULL THEN 'inserted'
                       WHEN candidate.update_version >= stored.update_version THEN 'updated'
                       ELSE 'kept' END"""

@@ -15,5 +15,6 @@ SELECT
 FROM steps
 JOIN player_cells AS later ON later.row_id = steps.row_id
 JOIN player_cells AS earlier ON earlier.row_id = steps.previous_row_id AND earlier.column_name = later.column_name
-WHERE later.column_name NOT IN ('update_version', 'index') AND later.cleaned_value IS DISTINCT FROM earlier.cleaned_value
+WHERE later.column_name NOT IN ('update_version', 'index')
+    AND later.cleaned_value IS DISTINCT FROM earlier.cleaned_value
 GROUP BY id, update_version, previous_version, rating_change

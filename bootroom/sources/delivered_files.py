@@ -38,8 +38,8 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def record_blocks(files: DataFrame) -> DataFrame:
-    """Runs of consecutive records: ``file_id``, ``names``, ``skipped`` (records before) and ``records``.
+def record_blocks(files: DataFrame, *keep: str) -> DataFrame:
+    """Runs of consecutive records: ``file_id``, ``keep``, ``names``, ``skipped`` (records before) and ``records``.
 
     Finding record ends is cheap next to splitting and cleaning fields. The runs are dealt out over
     the cluster in between, so one very large file doesn't leave all that work to one task.
@@ -47,8 +47,8 @@ def record_blocks(files: DataFrame) -> DataFrame:
     blocks = f"""transform(
         sequence(0, greatest(size(records) - 1, 0), {RECORDS_PER_BLOCK}),
         skipped -> named_struct('skipped', skipped, 'records', slice(records, skipped + 1, {RECORDS_PER_BLOCK})))"""
-    split = split_records(files.select("file_id", "content"))
-    return split.selectExpr("file_id", "names", f"inline({blocks})").repartition("file_id", "skipped")
+    split = split_records(files)
+    return split.selectExpr("file_id", *keep, "names", f"inline({blocks})").repartition("file_id", "skipped")
 
 
 def parse_records(blocks: DataFrame, *keep: str) -> DataFrame:

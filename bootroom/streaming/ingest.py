@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bootroom.columns import SNAPSHOT_KEY
 from bootroom.operators.cleaning import clean_table
 from bootroom.operators.ranking import keep_latest
-from bootroom.operators.snapshots import UPDATE_ORDER
+from bootroom.operators.snapshots import UPDATE_ORDER, newest_updates, with_valid_keys
 from bootroom.sources.published import PublishedTable
 from bootroom.streaming.running import start
 
@@ -49,11 +48,12 @@ class LivePlayers:
 
     def upsert(self, raw_updates: DataFrame) -> None:
         """Apply a batch. The newest message wins whatever the order, so replaying a batch is harmless."""
-        updates = clean_table(raw_updates).dropna(subset=SNAPSHOT_KEY).withColumn(self._bucket, self._bucket_of_id)
+        players = newest_updates(raw_updates).withColumn(self._bucket, self._bucket_of_id)
         if self.table.exists():
-            touched = [bucket for (bucket,) in updates.select(self._bucket).distinct().collect()]
-            updates = updates.unionByName(self.table.read().where(F.col(self._bucket).isin(touched)))
-        self.table.publish(keep_latest(updates, ["id"], UPDATE_ORDER).hint("rebalance", self._bucket))
+            touched = with_valid_keys(raw_updates).select(self._bucket_of_id).distinct().collect()
+            stored = self.table.read().where(F.col(self._bucket).isin([bucket for (bucket,) in touched]))
+            players = keep_latest(players.unionByName(stored), ["id"], UPDATE_ORDER)
+        self.table.publish(players.hint("rebalance", self._bucket))
 
     def read(self) -> DataFrame:
         """One row per player, as of the last completed batch."""

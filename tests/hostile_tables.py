@@ -15,7 +15,7 @@ _RATINGS = ["0", "50", "050", "51", "60", "61", "75", "99", "100", "101", "85+2"
 _LINKS = ["https://example.com/1.png", "https://example.com/2.png", "HTTP://localhost:80", "http://192.0.2.1?q"]
 _DATES = ["Jul 1, 2020", "jul 02, 2020", "Jul 3, 2020", "Dec 31, 1969", "Jan 1, 1000", "Feb 29, 2021", "2020-07-01"]
 _AMOUNTS = ["€0", "€500", "€285K", "€1M", "€1000K", "€1.5M", "€.5K", "€64M", "€999999M"]
-_TEAMS = ["Free Agents"] * 4 + ["Öl FC", "öl fc", "Öl FC", "Oil FC", "👟 FC", "￿ FC", "A", "ab", "a,\"b\"\\"]
+_TEAMS = ["Free Agents"] * 4 + ["Öl FC", "öl fc", "O\u0308l FC", "Oil FC", "👟 FC", "\uffff FC", "A", "ab", "a,\"b\"\\"]
 
 _TEXTS = {
     **dict.fromkeys([*columns.RATINGS, "performance", "def", "shirt_number"], _RATINGS),
@@ -26,8 +26,8 @@ _TEXTS = {
     **dict.fromkeys([*columns.DATES, "date", "team_contract_end"], _DATES),
     **dict.fromkeys([*columns.AMOUNTS, "price"], _AMOUNTS),
     **dict.fromkeys(["team_name", "short_name", "trim", "remarks"], _TEAMS),
-    "id": ["7"] * 40 + ["007", "7\n", "7 ", *map(str, range(80))],
-    "update_version": ["200001"] * 3 + ["200002", "210001", "210001\n", "220001", "000009", "220001 "],
+    "id": ["7"] * 40 + ["007", "7\n", "7\u2028", *map(str, range(80))],
+    "update_version": ["200001"] * 3 + ["200002", "210001", "210001\n", "220001", "000009", "220001\u2028"],
     "full_name": [f"{name} {number}" for name in ("Éa", "ÉA") for number in range(150)],
     "age": ["15", "16", "20", "21", "65"],
     "height": ["120cm", "170.015cm", "183cm", "240.001cm", "5'9\""],
@@ -64,7 +64,7 @@ def write_hostile_tables(spark, folder):
         lines = [[cell(name) for name in [*header, "x"][: chance.randint(2, 40)]] for _ in range(chance.randrange(9))]
         text = io.StringIO()
         csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"])).writerows([header, *lines, []])
-        return chance.choice(["", "﻿"]) + text.getvalue()
+        return chance.choice(["", "\ufeff"]) + text.getvalue()
 
     spotless = [{"load_date": datetime.date(2021, 1, 1), "id": "1", "update_version": "230001"}]
     updates = [{**record(), "update_id": number} for number in range(200)]

@@ -84,7 +84,7 @@ def run_sql(sql, data_dir):
 def assert_matches_sql(spark, query, data_dir):
     """The query and its SQL have the same columns, types and rows. Only doubles may differ, by rounding."""
     actual, expected = query(spark, data_dir).toArrow(), run_sql(sql_for(query), data_dir)
-    assert dict(zip(actual.column_names, actual.schema.types)) == dict(zip(expected.column_names, expected.schema.types))
+    assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
     names = sorted(actual.column_names, key=lambda name: actual[name].type == pa.float64())
     for got, wanted in zip(_tuples(actual, names), _tuples(expected, names)):
@@ -96,5 +96,9 @@ def assert_matches_sql(spark, query, data_dir):
         assert not differing, f"{differing} in the row {got[:3]}"
 
 
+def _types(table):
+    return {field.name: field.type for field in table.schema}
+
+
 def _close(one, other):
     return one is not None and other is not None and math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)

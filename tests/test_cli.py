@@ -28,7 +28,7 @@ def test_clean_csv(spark, tmp_path, output):
 
 
 def test_clean_files(spark, tmp_path, output):
-    (tmp_path / "a.csv").write_text("﻿age,wage\n20,€1M", "utf-8")
+    (tmp_path / "a.csv").write_text("\ufeffage,wage\n20,€1M", "utf-8")
     # Made-up damage: a byte that is not valid UTF-8.
     (tmp_path / "b.csv").write_bytes(b"wage,age\r\n\x801M,30\r\n")
     main(["clean-files", f"{tmp_path}/*.csv", output])

@@ -151,7 +151,12 @@ def test_each_delivered_file_is_cleaned_by_its_own_header(spark, tmp_path):
     others = stored.where("record_no = 1").selectExpr("inline(other_cells)")
     assert rows_of(others) == [("Age ", " 21 "), ("PAC3", "2"), ("pac2", "1")]
     report = spark.read.parquet(str(tmp_path / "out" / REPORT_FOLDER))
-    assert rows_of(report) == [("Age ", 1, 1, "age"), ("PAC3", 1, 2, None), ("lonely", 1, 3, None), ("pac2", 1, 2, None)]
+    assert rows_of(report) == [
+        ("Age ", 1, 1, "age"),
+        ("PAC3", 1, 2, None),
+        ("lonely", 1, 3, None),
+        ("pac2", 1, 2, None),
+    ]
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
 
 

@@ -52,8 +52,9 @@ def test_frequent_values(spark, tables):
     for name, text, total, estimate in reported:
         assert total == counts[name].total()
         assert abs(estimate - counts[name][text]) <= 0.01 * total <= counts[name][text]
-    required = {(name, text) for name, seen in counts.items() for text, n in seen.most_common(50) if n >= 0.02 * seen.total()}
-    assert required <= {row[:2] for row in reported}
+    for name, seen in counts.items():
+        required = {(name, text) for text, count in seen.most_common(50) if count >= 0.02 * seen.total()}
+        assert required <= {row[:2] for row in reported}
 
 
 def test_a_frequent_value_among_very_many_rare_ones(spark):
@@ -74,7 +75,8 @@ def test_money_percentiles(spark, tables):
     for version, name, point, count, amount in estimates:
         ordered = sorted(amounts[version, name])
         assert count == len(ordered)
-        assert amount in {x for rank, x in enumerate(ordered, 1) if abs(rank - count * point / 100) <= 0.005 * count + 1}
+        slack = 0.005 * count + 1
+        assert amount in {value for rank, value in enumerate(ordered, 1) if abs(rank - count * point / 100) <= slack}
 
 
 @on_tables

@@ -49,8 +49,8 @@ def test_next_rating(raw):
     result = table_of(predictions.forecast_ratings(raw), "id", "edition")
     test = result[result.is_test].dropna(subset="next_rating")
     assert result.predicted_rating.between(0, 100).all()
-    error, no_change = ((guess - test.next_rating).abs().mean() for guess in (test.predicted_rating, test.overall_rating))
-    assert error < 0.8 * no_change
+    error_of_no_change = (test.overall_rating - test.next_rating).abs().mean()
+    assert (test.predicted_rating - test.next_rating).abs().mean() < 0.8 * error_of_no_change
     changed = table_of(predictions.forecast_ratings(with_held_out_changed(raw, "overall_rating", "1")), "id", "edition")
     np.testing.assert_allclose(changed[~changed.is_test].predicted_rating, result[~result.is_test].predicted_rating)
 
@@ -79,7 +79,8 @@ def test_without_training_rows_there_is_no_prediction(spark):
 def test_the_next_rating_is_the_last_of_the_very_next_edition(spark):
     career = [("190001", "50"), ("200002", "61"), ("200001", "60"), ("200003", None), ("220001", "100")]
     raw = players(spark, [{"id": "1", "update_version": version, "overall_rating": mark} for version, mark in career])
-    assert rows_of(predictions.forecast_ratings(raw), "edition", "overall_rating", "next_rating", "predicted_rating") == [
+    forecasts = predictions.forecast_ratings(raw)
+    assert rows_of(forecasts, "edition", "overall_rating", "next_rating", "predicted_rating") == [
         (19, 50, 61, 60),
         (20, 61, None, 71),
         (22, 100, None, 100),

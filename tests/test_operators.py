@@ -173,8 +173,9 @@ def check_neighbours(found, ids, vectors, k=5):
     hits = 0
     for name, rows in itertools.groupby(found, key=lambda row: row[0]):
         matches = [(distance, other) for _, _, other, distance in rows]
-        assert matches == sorted({(distances[place[name], place[other]], other) for _, other in matches if other != name})
-        hits += sum(distance <= np.sort(distances[place[name]])[wanted] for distance, _ in matches)
+        true_distances = distances[place[name]]
+        assert matches == sorted({(true_distances[place[other]], other) for _, other in matches if other != name})
+        hits += sum(distance <= np.sort(true_distances)[wanted] for distance, _ in matches)
     assert hits >= 0.9 * len(found)
 
 

@@ -31,7 +31,8 @@ def record():
 
 def realigned(spark, records):
     raw = raw_table(spark, "player_rows", [dict(zip(SOURCE_COLUMNS, cells)) for cells in records])
-    return [(shift, name, cells) for _, shift, name, *cells in rows_of(realign(raw), "row_id", "shift", "shifted_from", *SOURCE_COLUMNS)]
+    rows = rows_of(realign(raw), "row_id", "shift", "shifted_from", *SOURCE_COLUMNS)
+    return [(shift, name, cells) for _, shift, name, *cells in rows]
 
 
 # Further right there are too few changes of type left to tell a slip from ordinary dirt.

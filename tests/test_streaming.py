@@ -10,8 +10,8 @@ from bootroom.streaming import ingest, monitoring
 from tests.support import players, raw_table, rows_of, settings, utc
 
 
-def message(number, player, version, scraped_at, rating):
-    return {"update_id": number, "id": player, "update_version": version, "scraped_at": scraped_at, "overall_rating": rating}
+def message(*cells):
+    return dict(zip(("update_id", "id", "update_version", "scraped_at", "overall_rating"), cells))
 
 
 NEWEST = message(1, "7", "200002", utc(2023, 8, 2), "80")
@@ -84,4 +84,5 @@ def test_every_alert_is_raised_once(spark, run_waves, path):
     history = [{"id": "7", "overall_rating": "70"}, {"id": "7", "update_version": "210001", "overall_rating": "?"}]
     ratings = monitoring.stored_ratings(players(spark, history))
     run_waves(lambda raw, checkpoint: monitoring.raise_rating_alerts(raw, ratings, path, checkpoint))
-    assert rows_of(spark.read.parquet(path), "update_id", "stored_rating", "rating_change") == [(1, 70, 10), (5, 70, -5)]
+    alerts = spark.read.parquet(path)
+    assert rows_of(alerts, "update_id", "stored_rating", "rating_change") == [(1, 70, 10), (5, 70, -5)]
