@@ -111,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge, "data_dir", "table")
     stream = command("stream", _stream, "job", "landing_dir", "table", "checkpoint")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
-    stream.add_argument("--buckets", type=int, default=64, help="for 'latest': the table's number of buckets")
+    stream.add_argument("--buckets", type=int, default=64, help="for 'latest': a new table's number of buckets")
     stream.add_argument("--data-dir", help="for 'alerts': the folder with the player table")
     command("run", _run, "query", "data_dir", "output")
     return parser

@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bootroom.functions.profile import PLAYER_PROFILE, Profile
 from bootroom.operators.cleaning import report_columns, select_cleaned
-from bootroom.operators.skew import spread
-from bootroom.sources.csv_folder import ROW_ORDER, read_csv, with_row_order, write_csv
-from bootroom.sources.large_csv import largest_file_bytes, read_large_csv
+from bootroom.sources.csv_folder import ROW_ORDER, read_csv, write_csv
+from bootroom.sources.large_csv import read_csv_balanced
 from bootroom.sources.scratch import new_folder
 from bootroom.sources.tables import read_table
 
-LARGE_FILE_BYTES = 1 << 30
-
 
 def clean_csv(
     spark: SparkSession,
@@ -19,22 +16,17 @@ def clean_csv(
     output_path: str,
     single_file: bool = False,
     profile: Profile = PLAYER_PROFILE,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    large_file_bytes: int | None = None,
 ) -> DataFrame:
     """Clean a raw CSV export into a new CSV folder, and return that folder as a typed table.
 
     Invalid cells become null, no record is dropped, and columns without a rule are logged and kept.
     An existing ``output_path`` is refused. With ``single_file`` the records keep their order.
 
-    An export of many files is read, cleaned and written in one pass without a shuffle. A few small
-    files are first dealt out over the cluster, and files above ``large_file_bytes`` are also read
-    by many tasks at once.
+    An export of many files is read, cleaned and written in one pass without a shuffle. For one of
+    few or very large files, and for ``large_file_bytes``, see ``read_csv_balanced``.
     """
-    if largest_file_bytes(spark, input_path) > large_file_bytes:
-        raw = read_large_csv(spark, input_path)
-    else:
-        raw = read_csv(spark, input_path)
-        raw = spread(with_row_order(raw) if single_file else raw)
+    raw = read_csv_balanced(spark, input_path, large_file_bytes)
     report_columns(raw.drop(ROW_ORDER).columns, profile)
     cleaned = select_cleaned(raw, *raw.columns, profile=profile)
     write_csv(cleaned, output_path, single_file)

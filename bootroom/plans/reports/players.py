@@ -9,6 +9,7 @@ from bootroom.operators.as_of import join_as_of
 from bootroom.operators.cleaning import select_cleaned
 from bootroom.operators.medians import count_values, medians
 from bootroom.operators.ranking import top_per_group
+from bootroom.operators.skew import lookup
 from bootroom.operators.snapshots import snapshots
 from bootroom.sources.scratch import materialize
 from bootroom.sources.tables import read_player_rows, read_table
@@ -45,12 +46,13 @@ def development_by_age(raw: DataFrame) -> DataFrame:
     return means.join(F.broadcast(typical.selectExpr(*cohort, "median AS median_value")), cohort, "left")
 
 
-def unbeaten_offers(raw: DataFrame) -> DataFrame:
+def unbeaten_offers(raw: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Players whom nobody of their version and position beats on rating, price and youth at once.
 
     Only the cheapest price at each rating and age can be unbeaten, which leaves a grid of at most
     101 by 50 offers however many players there are. Each offer then competes at its own age and
     every greater one, where a running minimum in order of rating shows whether it is undercut.
+    The unbeaten offers are broadcast back to the players if there are at most ``broadcast_rows``.
     """
     offer = [*_MARKET, "overall_rating", "age"]
     players = materialize(_positioned(raw, "overall_rating", "value", "age").dropna().where("value > 0"), "offers")
@@ -58,7 +60,11 @@ def unbeaten_offers(raw: DataFrame) -> DataFrame:
     best_of_their_age = _not_undercut(grid, "age")
     ages = F.sequence("age", F.lit(PLAYER_PROFILE["age"].high))
     frontier = _not_undercut(best_of_their_age.withColumn("up_to_age", F.explode(ages)), "up_to_age")
-    unbeaten = players.join(frontier.where("up_to_age = age"), [*offer, "value"], "left_semi")
+    frontier = materialize(frontier.where("up_to_age = age").drop("up_to_age"), "frontier")
+    if frontier.count() <= broadcast_rows:
+        unbeaten = players.join(F.broadcast(frontier), frontier.columns)
+    else:
+        unbeaten = lookup(players, frontier, frontier.columns, spread_by="id", how="inner")
     return unbeaten.select("update_version", "id", "position_code", "overall_rating", "value", "age")
 
 

@@ -28,11 +28,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.options(**{**DIALECT, "multiLine": True, **options}).csv(path, schema=schema)
 
 
-def with_row_order(table: DataFrame) -> DataFrame:
-    """Note the rows' present order, unless one is noted already, so that it outlasts a shuffle."""
-    return table if ROW_ORDER in table.columns else table.withColumn(ROW_ORDER, F.monotonically_increasing_id())
-
-
 def write_csv(table: DataFrame, path: str, single_file: bool = False, **options: object) -> None:
     """Write a table as a new folder of CSV files. An existing path is refused and left untouched.
 
@@ -41,7 +36,9 @@ def write_csv(table: DataFrame, path: str, single_file: bool = False, **options:
     task, while the rows are still computed in parallel. ``options`` go to Spark's CSV sink.
     """
     if single_file:
-        table = with_row_order(table).repartition(1).sortWithinPartitions(ROW_ORDER)
+        if ROW_ORDER not in table.columns:
+            table = table.withColumn(ROW_ORDER, F.monotonically_increasing_id())
+        table = table.repartition(1).sortWithinPartitions(ROW_ORDER)
     table = table.drop(ROW_ORDER)
     # A record of one empty field would be an empty line, which readers skip.
     lone_null = {"nullValue": '""'} if len(table.columns) == 1 else {}

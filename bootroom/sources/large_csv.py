@@ -11,23 +11,40 @@ from pyspark.sql import functions as F
 
 from bootroom.functions.csv_text import ends_in_quotes
 from bootroom.functions.sqltext import quoted
+from bootroom.operators.skew import spread
 from bootroom.sources.csv_folder import QUOTING, ROW_ORDER, read_csv
 from bootroom.sources.scratch import materialize
 
+_NEVER_SPLIT_BYTES = 1 << 30
+_HAS_TEXT = "text NOT IN ('', chr(13))"
 _TEXT_IN_ORDER = "array_join(sort_array(collect_list((place, text))).text, chr(10)) AS text"
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the largest file at ``path``, from the listing alone."""
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+def read_csv_balanced(spark: SparkSession, path: str, large_file_bytes: int | None = None) -> DataFrame:
+    """The text rows that ``read_csv`` gives, spread over the cluster whatever the sizes of the files.
 
-
-def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that ``read_csv`` gives, as text, and their place in the files as ``ROW_ORDER``.
-
-    Lines must end in LF or CRLF, and compressed files split only if their codec allows it.
+    Splitting a file costs a shuffle, so it is done only to those above ``large_file_bytes``. By
+    default these are the files that would hold up the job: above 1 GB, and above twice one core's
+    share of the input. Their lines must end in LF or CRLF. ``ROW_ORDER`` tells each row's place.
     """
-    text = spark.read.text(path, lineSep="\n")
+    sizes = spark.read.format("binaryFile").load(path).selectExpr("nvl(max(length), 0)", "nvl(sum(length), 0)")
+    largest, total = sizes.first()
+    if large_file_bytes is None:
+        large_file_bytes = max(_NEVER_SPLIT_BYTES, 2 * total // spark.sparkContext.defaultParallelism)
+
+    table = read_csv(spark, path)
+    file = table.metadataColumn("_metadata")
+    place = F.struct(file["file_block_start"].alias("split"), F.monotonically_increasing_id().alias("piece"))
+    order = F.struct(file["file_path"].alias("file_path"), place.alias("place"))
+    if largest <= large_file_bytes:
+        return spread(table.withColumn(ROW_ORDER, order))
+    whole = table.where(file["file_size"] <= large_file_bytes).withColumn(ROW_ORDER, order)
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > large_file_bytes)
+    return whole.union(_parse_lines(lines, table.columns))
+
+
+def _parse_lines(text: DataFrame, columns: list[str]) -> DataFrame:
+    """The data records in files that were read as lines. Columns named by folders are carried along."""
     from_folders = text.columns[1:]
     lines = text.select(
         F.struct("_metadata.file_path", *map(quoted, from_folders)).alias("file"),
@@ -37,12 +54,12 @@ def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
         ends_in_quotes(F.col("value"), starts_in_quotes=False).alias("open_if_closed"),
         ends_in_quotes(F.col("value"), starts_in_quotes=True).alias("open_if_open"),
     )
-    records = _records(materialize(_pieces(lines), "csv-pieces")).where("NOT is_header AND text NOT IN ('', chr(13))")
+    records = _records(materialize(_pieces(lines), "csv-pieces")).where(f"NOT is_header AND {_HAS_TEXT}")
     # Like Spark's own reader, give line breaks inside the fields of a CRLF file as LF.
-    record = F.when(F.col("text").endswith("\r"), F.regexp_replace("text", r"\r(?=\n|\z)", "")).otherwise(F.col("text"))
-    schema = read_csv(spark, path).drop(*from_folders).schema.toDDL()
-    fields = F.from_csv(record, schema, QUOTING)
-    return records.withColumn("fields", fields).selectExpr(
+    record = F.col("text")
+    record = F.when(record.endswith("\r"), F.regexp_replace(record, r"\r(?=\n|\z)", "")).otherwise(record)
+    schema = ", ".join(f"{quoted(name)} STRING" for name in columns if name not in from_folders)
+    return records.withColumn("fields", F.from_csv(record, schema, QUOTING)).selectExpr(
         "fields.*", *(f"file.{quoted(name)}" for name in from_folders), f"(file.file_path, place) AS {ROW_ORDER}"
     )
 
@@ -81,7 +98,7 @@ def _pieces(lines: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "piece": F.count_if("ends_record").over(before),
-                "lines_before": F.count_if(F.expr("text NOT IN ('', chr(13))")).over(before),
+                "lines_before": F.count_if(F.expr(_HAS_TEXT)).over(before),
             }
         )
         .groupBy("file", "split", "piece", "starts_open")

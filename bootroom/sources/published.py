@@ -32,12 +32,18 @@ class StagedWrite:
 
 
 class PublishedTable:
-    """A table at ``path`` that is replaced by value of ``partition_by``, or else as a whole."""
+    """A table at ``path`` that is replaced by value of ``partition_by``, or else as a whole.
+
+    A table that exists remembers its partition column.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._partitioning = [partition_by] if partition_by else []
+        self.partition_by = self._manifest().get("partition_by", partition_by)
+        if partition_by not in (None, self.partition_by):
+            raise ValueError(f"The table at {path} is not partitioned by {partition_by}")
+        self._partitioning = [self.partition_by] if self.partition_by else []
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -60,6 +66,7 @@ class PublishedTable:
         by_partition = {_partition(name): name for name in previous["folders"] + self._folders(staged.write_id)}
         manifest = {
             "number": previous["number"] + 1,
+            "partition_by": self.partition_by,
             "schema": staged.schema.jsonValue(),
             "folders": sorted(by_partition.values()),
         }

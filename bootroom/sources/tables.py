@@ -56,4 +56,6 @@ def read_player_rows_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in ``landing_dir``, as a stream with the named table's schema."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    # By default Spark ignores a file that is dated a week before the newest, however late it arrives.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(landing_dir)

@@ -10,6 +10,8 @@ from bootroom.operators.snapshots import UPDATE_ORDER, newest_updates, with_vali
 from bootroom.sources.published import PublishedTable
 from bootroom.streaming.running import start
 
+_BUCKET_PREFIX = "bucket_of_"
+
 
 def clean_stream(raw: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append every arriving row, cleaned, to a Parquet table.
@@ -34,12 +36,12 @@ class LivePlayers:
     """A stored table with each player's newest message, in hash buckets of the id.
 
     A batch rewrites only the buckets of the players it mentions. Choose ``buckets`` so that one
-    fits a file of some hundred megabytes, and keep it for the life of the table.
+    fits a file of some hundred megabytes. A table that exists keeps the number it was made with.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
-        self._bucket = f"bucket_of_{buckets}"
-        self._bucket_of_id = F.pmod(F.hash("id"), F.lit(buckets))
+        self._bucket = PublishedTable(spark, path).partition_by or f"{_BUCKET_PREFIX}{buckets}"
+        self._bucket_of_id = F.pmod(F.hash("id"), F.lit(int(self._bucket.removeprefix(_BUCKET_PREFIX))))
         self.table = PublishedTable(spark, path, partition_by=self._bucket)
 
     def follow(self, raw_updates: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:

@@ -3,6 +3,7 @@
 import contextlib
 import datetime
 import math
+import re
 
 import duckdb
 import pyarrow as pa
@@ -82,8 +83,13 @@ def run_sql(sql, data_dir):
 
 
 def assert_matches_sql(spark, query, data_dir):
-    """The query and its SQL have the same columns, types and rows. Only doubles may differ, by rounding."""
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(sql_for(query), data_dir)
+    """The query gives the columns, types and rows of its SQL, without all-pairs joins or row-wise Python.
+
+    Only doubles may differ, in their last digits.
+    """
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    actual, expected = result.toArrow(), run_sql(sql_for(query), data_dir)
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
     names = sorted(actual.column_names, key=lambda name: actual[name].type == pa.float64())

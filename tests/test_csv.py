@@ -12,8 +12,8 @@ from bootroom.plans.cleaning.deliveries import REPORT_FOLDER
 from bootroom.plans.quality.files import audit_files, suggest_rules
 from bootroom.sources.csv_folder import ROW_ORDER, VERBATIM
 from bootroom.sources.delivered_files import RECORDS_PER_BLOCK, read_cells
-from bootroom.sources.large_csv import read_large_csv
-from tests.support import files, frame, rows_of, settings
+from bootroom.sources.large_csv import read_csv_balanced
+from tests.support import files, frame, plan_of, rows_of, settings
 
 ALPHABET = ["a", "7", " ", ",", '"', '"', "\\", "\n", "\t", "#", "é", "⚽", "👟", "\ufeff", "\u2028", "\x00"]
 OUTER_SPACE = "".join(map(chr, range(33)))
@@ -41,7 +41,7 @@ def written_text(folder):
 
 def in_splits(spark, path, split_bytes):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
-        return read_large_csv(spark, path).drop(ROW_ORDER)
+        return read_csv_balanced(spark, path, large_file_bytes=0).drop(ROW_ORDER)
 
 
 @pytest.mark.parametrize("read", [read_csv, lambda spark, path: in_splits(spark, path, 7)], ids=["whole", "split"])
@@ -67,6 +67,19 @@ def test_a_file_reads_the_same_wherever_it_is_split(spark, tmp_path, split_bytes
     assert sorted(rows_of(in_splits(spark, str(tmp_path), split_bytes)), key=repr) == sorted(expected, key=repr)
 
 
+def test_only_the_large_file_of_an_export_is_split(spark, tmp_path):
+    for name, numbers in {"a.csv": range(3), "b.csv": range(3, 500), "c.csv": range(500, 505)}.items():
+        saved(tmp_path, as_csv([["index", "_metadata"], *([number, "x\ny"] for number in numbers)]), name)
+    rows = read_csv_balanced(spark, str(tmp_path), large_file_bytes=1000).orderBy(ROW_ORDER).drop(ROW_ORDER)
+    assert rows.collect() == [(str(number), "x\ny") for number in range(505)]
+
+
+def test_an_export_of_many_files_is_not_shuffled(spark, tmp_path):
+    for number in range(spark.sparkContext.defaultParallelism):
+        saved(tmp_path, "age\n20\n", f"{number}.csv")
+    assert "Exchange" not in plan_of(read_csv_balanced(spark, str(tmp_path)))
+
+
 @pytest.mark.parametrize("width", [1, 3])
 @pytest.mark.parametrize("single_file", [False, True])
 def test_what_is_written_can_be_read_back(spark, tmp_path, single_file, width):

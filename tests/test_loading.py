@@ -44,6 +44,13 @@ def test_staged_rows_are_invisible_until_committed(spark, tmp_path):
     assert [rows_of(spark.read.parquet(folder)) for folder in table.stale_folders()] == [[(8,)], [(2,)]]
 
 
+def test_a_table_keeps_its_partition_column(spark, tmp_path):
+    PublishedTable(spark, str(tmp_path), partition_by="part").publish(frame(spark, "part STRING, x INT", [("a", 1)]))
+    assert PublishedTable(spark, str(tmp_path)).partition_by == "part"
+    with pytest.raises(ValueError, match="not partitioned by x"):
+        PublishedTable(spark, str(tmp_path), partition_by="x")
+
+
 def test_publishing_a_version_again_replaces_only_that_version(spark, tmp_path):
     first = [{"update_version": "010001", "full_name": " "}, {"update_version": "020001"}, {"update_version": "020001"}]
     loading.publish_snapshots(players(spark, first), str(tmp_path))

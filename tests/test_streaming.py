@@ -1,8 +1,11 @@
 """The streaming jobs give the same result across batches, restarts and redone batches."""
 
+import os
+import time
 from datetime import date
 
 import pytest
+from pyarrow import parquet
 
 from bootroom.sources.published import PublishedTable
 from bootroom.sources.tables import stream_table
@@ -50,6 +53,17 @@ def test_every_row_is_cleaned_exactly_once(spark, run_waves, path):
     assert stored == [*[(1, 80)] * 5, (2, None), (3, 74), (4, 1), (5, 65), (6, None)]
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path, path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number, modified in enumerate([time.time(), time.time() - 365 * 86_400]):
+        parquet.write_table(raw_table(spark, "player_updates", [NEWEST]).toArrow(), landing / f"{number}.parquet")
+        os.utime(landing / f"{number}.parquet", (modified, modified))
+        raw = stream_table(spark, str(landing), "player_updates")
+        ingest.clean_stream(raw, path, str(tmp_path / "checkpoint")).awaitTermination()
+    assert spark.read.parquet(path).count() == 2
+
+
 def test_every_message_is_stored_once(spark, run_waves, path):
     run_waves(lambda raw, checkpoint: ingest.store_updates_once(raw, path, checkpoint))
     assert rows_of(spark.read.parquet(path), "update_id") == [(number,) for number in range(1, 7)]
@@ -64,7 +78,8 @@ def test_stale_messages_never_displace_newer_ones(spark, run_waves, path):
 def test_a_batch_rewrites_only_its_own_buckets(spark, path):
     live = ingest.LivePlayers(spark, path, buckets=4)
     live.upsert(raw_table(spark, "player_updates", [{**NEWEST, "id": str(number)} for number in range(40)]))
-    live.upsert(raw_table(spark, "player_updates", [{**NEWEST, "update_id": 2}]))
+    reopened = ingest.LivePlayers(spark, path, buckets=99)
+    reopened.upsert(raw_table(spark, "player_updates", [{**NEWEST, "update_id": 2}]))
     assert (len(live.table.partition_values()), len(live.table.stale_folders())) == (4, 1)
     assert rows_of(live.read(), "update_id") == [*[(1,)] * 39, (2,)]
 
