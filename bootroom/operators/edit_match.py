@@ -1,31 +1,22 @@
-"""Exact nearest-text search within two edits, by equality joins.
+"""Exact nearest-text search within two edits, by equality joins and without forming pairs of texts.
 
-A *wildcard pattern* of a text has one character replaced by a wildcard, or a wildcard inserted.
-Two texts are within ``k`` edits exactly if they share a pattern with ``k`` wildcards. So each
-pattern needs only its best target, and no pairs of texts are ever formed, however many texts
-resemble each other.
+A *pattern* is a text in which wildcards replace characters or are inserted between them. Two texts
+are within ``k`` edits exactly if they share a pattern with ``k`` wildcards. So each pattern needs
+only its best target, however many texts resemble each other.
 
-A text of length ``n`` has about ``2 n^2`` patterns with two wildcards, too many for long texts.
-Those are cut into pieces, of which two edits can spoil only two, and are compared only where they
-agree in all the others.
-
-The joins ask for a shuffle, because Spark sizes an exploded table by its input and might otherwise
-broadcast one that is hundreds of times larger than it believes.
+A text of length ``n`` has about ``2 n^2`` patterns, but few are needed. The first edit between two
+texts can always be placed where their common prefix ends, and the last where their common suffix
+begins. So wildcards go only to a text's *forks*: the places where it parts from some text of the
+other side, reading from the front or from the back.
 """
 
-from collections.abc import Callable
-from itertools import combinations, product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bootroom.functions.sqltext import array_of
-from bootroom.operators.skew import shuffle_width
+from bootroom.operators.skew import over_groups, shuffle_width
 from bootroom.sources.scratch import materialize
 
-MAX_EDITS = 2
-LONG_TEXT = 48
-_PIECES = 8
+_PATTERN = ["distance", "hash_1", "hash_2"]
 
 
 def nearest_texts(texts: DataFrame, targets: DataFrame) -> DataFrame:
@@ -34,94 +25,85 @@ def nearest_texts(texts: DataFrame, targets: DataFrame) -> DataFrame:
     ``targets`` has a ``text`` and an integer ``target``; ties go to the greatest target. Both
     results are null if no target is within two insertions, deletions or substitutions.
     """
-    texts = texts.select("text").distinct()
-    targets = targets.groupBy("text").agg(F.max("target").alias("target"))
-    # Most texts are equal to a target or one edit away, and never need the many two-edit patterns.
-    close = _by_pattern(texts, targets, _up_to_one_wildcard).unionByName(texts, allowMissingColumns=True)
-    close = materialize(_best(close), "close-matches")
-    open_texts = close.where("target IS NULL").select("text")
-    short = _by_pattern(
-        open_texts.where(f"length(text) < {LONG_TEXT}"),
-        targets.where(f"length(text) < {LONG_TEXT + MAX_EDITS}"),
-        _two_wildcards,
+    both_sides = (
+        texts.selectExpr("text", "false AS is_target")
+        .unionByName(targets.selectExpr("text", "true AS is_target", "target"), allowMissingColumns=True)
+        .groupBy("text", "is_target")
+        .agg(F.max("target").alias("target"))
+        # The many rows that a text gives rise to carry its digest, however long the text is.
+        .withColumn("digest", F.unhex(F.sha2("text", 256)))
     )
-    long = _by_pieces(
-        open_texts.where(f"length(text) >= {LONG_TEXT}"), targets.where(f"length(text) >= {LONG_TEXT - MAX_EDITS}")
+    forked = materialize(both_sides.join(_forks(both_sides), ["digest", "is_target"], "left"), "forks")
+    sought = forked.where("NOT is_target")
+    best_of_pattern = _patterns(forked.where("is_target")).groupBy(*_PATTERN).agg(F.max("target").alias("target"))
+    # Spark sizes an exploded table by its input, and without the hint might broadcast a huge one.
+    matches = _patterns(sought).drop("target").join(best_of_pattern.hint("merge"), _PATTERN)
+    nearest = matches.groupBy("digest").agg(F.expr("max(struct(-distance AS closeness, target)) AS best"))
+    return sought.join(nearest, "digest", "left").selectExpr("text", "-best.closeness AS distance", "best.target")
+
+
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """Rows that are about to multiply, which makes even a few bytes work for the whole cluster."""
+    return rows.repartition(shuffle_width(rows.sparkSession))
+
+
+def _forks(texts: DataFrame) -> DataFrame:
+    """Per text its ``front_forks`` and ``back_forks``, each as the number of characters before it."""
+    readings = """stack(2,
+        true, xxhash64(left(text, cut)), xxhash64(substring(text, cut + 1, 1)),
+        false, xxhash64(substring(text, cut + 1)), xxhash64(substring(text, cut, least(cut, 1)))
+    ) AS (from_front, stem, next)"""
+    cuts = (
+        _dealt_out(texts)
+        .selectExpr("*", "explode(sequence(0, length(text))) AS cut")
+        .selectExpr("digest", "is_target", "cut", readings)
     )
-    return _best(close.unionByName(short).unionByName(long))
-
-
-def _best(candidates: DataFrame) -> DataFrame:
-    best = F.expr("max(struct(-distance AS closeness, target)) FILTER (WHERE target IS NOT NULL) AS best")
-    return candidates.groupBy("text").agg(best).selectExpr("text", "-best.closeness AS distance", "best.target")
-
-
-def _by_pattern(texts: DataFrame, targets: DataFrame, patterns_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each pattern of each text, with the best target that has it too. Patterns travel as 128-bit hashes."""
-
-    def hashed(rows: DataFrame, payload: str) -> DataFrame:
-        # A text yields hundreds of patterns, so even few bytes of text are work for the whole cluster.
-        patterns = patterns_of(rows.repartition(shuffle_width(rows.sparkSession)))
-        halves = (f"xxhash64({half}, length(head), head, length(tail), tail, middle) AS hash_{half}" for half in (1, 2))
-        return patterns.selectExpr(payload, "distance", *halves)
-
-    pattern = ["distance", "hash_1", "hash_2"]
-    best_of_pattern = hashed(targets, "target").groupBy(*pattern).agg(F.max("target").alias("target"))
-    return hashed(texts, "text").join(best_of_pattern.hint("merge"), pattern).select("text", "distance", "target")
-
-
-# A wildcard's slot is even for a gap and odd for a character: it has ``slot DIV 2`` characters
-# before it, and the text resumes after ``(slot + 1) DIV 2``. A pattern is the text around them.
-
-
-def _up_to_one_wildcard(texts: DataFrame) -> DataFrame:
-    """Slot -1 stands for the text itself."""
-    return texts.selectExpr("*", "explode(sequence(-1, 2 * length(text))) AS slot").selectExpr(
-        "*",
-        "if(slot < 0, 0, 1) AS distance",
-        "left(text, slot DIV 2) AS head",
-        "'' AS middle",
-        "substring(text, (slot + 1) DIV 2 + 1) AS tail",
-    )
-
-
-def _two_wildcards(texts: DataFrame) -> DataFrame:
+    continuations = {
+        f"{side}_{extreme.__name__}": (extreme, F.expr(f"if({condition}, next, NULL)"))
+        for side, condition in (("target", "is_target"), ("text", "NOT is_target"))
+        for extreme in (F.min, F.max)
+    }
+    other_side_differs = "if(is_target, next != text_min OR next != text_max, next != target_min OR next != target_max)"
     return (
-        texts.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS first")
-        .selectExpr("*", "explode(sequence(first + first % 2, 2 * length(text))) AS second")
-        .selectExpr(
-            "*",
-            "2 AS distance",
-            "left(text, first DIV 2) AS head",
-            "substring(text, (first + 1) DIV 2 + 1, second DIV 2 - (first + 1) DIV 2) AS middle",
-            "substring(text, (second + 1) DIV 2 + 1) AS tail",
+        over_groups(cuts, ["from_front", "stem"], "digest", continuations)
+        .where(other_side_differs)
+        .groupBy("digest", "is_target")
+        .agg(
+            F.expr("collect_list(cut) FILTER (WHERE from_front) AS front_forks"),
+            F.expr("collect_list(cut) FILTER (WHERE NOT from_front) AS back_forks"),
         )
     )
 
 
-def _by_pieces(texts: DataFrame, targets: DataFrame) -> DataFrame:
-    probes = _signatures(texts, growths=(-1, 0, 1)).select("signature", "text").distinct()
-    signed = _signatures(targets, growths=(0,)).selectExpr("signature", "text AS target_text", "target")
-    distance = f"levenshtein(text, target_text, {MAX_EDITS}) AS distance"
-    return probes.join(signed.hint("merge"), "signature").selectExpr("text", distance, "target").where("distance >= 0")
-
+def _patterns(forked: DataFrame) -> DataFrame:
+    """Each text's patterns with no, one or two wildcards, as 128-bit hashes.
 
-def _signatures(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:
-    """Hashes of each text without two of its pieces, where an edit may have made each piece grow."""
-    cases = (
-        f"struct({first}, {second}, {first_growth}, {second_growth})"
-        for first, second in combinations(range(_PIECES), 2)
-        for first_growth, second_growth in product(growths, repeat=2)
-    )
-
-    def start(piece: str) -> str:
-        return f"(target_length * ({piece}) DIV {_PIECES})"
+    A wildcard's slot is even for a gap and odd for a character: it has ``slot DIV 2`` characters
+    before it, and the text resumes after ``(slot + 1) DIV 2``. The second wildcard may also follow
+    the first directly, as it must where the common prefix and suffix overlap.
+    """
 
-    head = f"left(text, {start('first')})"
-    middle = f"substring(text, {start('first + 1')} + first_growth + 1, {start('second')} - {start('first + 1')})"
-    tail = f"right(text, target_length - {start('second + 1')})"
-    return (
-        texts.selectExpr("*", f"inline({array_of(cases)}) AS (first, second, first_growth, second_growth)")
-        .selectExpr("*", "bigint(length(text)) - first_growth - second_growth AS target_length")
-        .selectExpr("*", f"xxhash64(target_length, first, second, {head}, {middle}, {tail}) AS signature")
+    def none_or_one_of(slots: str, least: str) -> str:
+        possible = f"array_distinct(filter({slots}, slot -> slot >= {least} AND slot <= last_slot))"
+        return f"explode(array_append({possible}, int(NULL)))"
+
+    firsts = "flatten(transform(nvl(front_forks, array()), cut -> array(2 * cut, 2 * cut + 1)))"
+    seconds = "flatten(transform(nvl(back_forks, array()), cut -> array(2 * cut - 1, 2 * cut)))"
+    after_first = none_or_one_of(f"array_append({seconds}, first + 2 * (first % 2))", least="first + first % 2")
+    slots = forked.selectExpr("*", "2 * length(text) AS last_slot")
+    slots = _dealt_out(slots.selectExpr("*", f"{none_or_one_of(firsts, least='0')} AS first"))
+    around_wildcards = (
+        slots.selectExpr("*", f"{after_first} AS second")
+        .selectExpr("*", "nvl(first, 0) AS start", "nvl(second, last_slot) AS end")
+        .selectExpr(
+            "digest",
+            "target",
+            "int(first IS NOT NULL) + int(second IS NOT NULL) AS distance",
+            "left(text, start DIV 2) AS head",
+            "substring(text, (start + 1) DIV 2 + 1, end DIV 2 - (start + 1) DIV 2) AS middle",
+            "substring(text, (end + 1) DIV 2 + 1) AS tail",
+        )
     )
+    parts = "octet_length(head), octet_length(tail), head, middle, tail"
+    halves = (f"xxhash64({half}, {parts}) AS hash_{half}" for half in (1, 2))
+    return around_wildcards.selectExpr("digest", "target", "distance", *halves)

@@ -67,7 +67,9 @@ def _file_in_cells(points: DataFrame, targets: DataFrame, seed: int) -> tuple[np
     if cells < 2:
         return np.zeros((1, 1)), targets.withColumn("cell", F.lit(0))
     features = array_to_vector("vector").alias("features")
-    model = KMeans(k=cells, initMode="random", maxIter=5, seed=seed, predictionCol="cell").fit(sample.select(features))
+    # A task holds one block's distances to all centres, so blocks must be small where centres are many.
+    kmeans = KMeans(k=cells, initMode="random", maxIter=5, maxBlockSizeInMB=0.05, seed=seed, predictionCol="cell")
+    model = kmeans.fit(sample.select(features))
     return np.array(model.clusterCenters()), model.transform(targets.select("*", features)).drop("features")
 
 

@@ -5,9 +5,9 @@ The other side is copied only to the salts on which its key actually occurs: onc
 and at most once per salt for a hot one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
@@ -40,16 +40,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     return salted.join(answers, [*keys, _SALT], how).drop(_SALT)
 
 
-def with_group_facts(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """Give each row its group's least ``member`` as ``group_min`` and its row count as ``group_size``.
+def over_groups(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, aggregates: Mapping[str, tuple[Callable, Column]]
+) -> DataFrame:
+    """Add aggregates over each row's group, like a window that never brings a group into one task.
 
-    This is a window over the group that never brings the group into one task. Rows with a null key
-    are in no group, and get nulls.
+    ``aggregates`` maps each new column to ``F.min``, ``F.max`` or ``F.sum`` and its operand; these
+    can be taken per salt and then again over the salts. Rows with a null key get nulls.
     """
-    salted = _salted(rows, member)
+    salted = _salted(rows, spread_by)
+    partials = (take(operand).alias(name) for name, (take, operand) in aggregates.items())
+    per_salt = salted.groupBy(*keys, _SALT).agg(*partials)
     group = Window.partitionBy(*keys)
-    per_salt = salted.groupBy(*keys, _SALT).agg(F.min(member).alias("least"), F.count("*").alias("size"))
-    facts = per_salt.select(
-        *keys, _SALT, F.min("least").over(group).alias("group_min"), F.sum("size").over(group).alias("group_size")
-    )
-    return salted.join(facts, [*keys, _SALT], "left").drop(_SALT)
+    totals = per_salt.withColumns({name: take(name).over(group) for name, (take, _) in aggregates.items()})
+    return salted.join(totals, [*keys, _SALT], "left").drop(_SALT)
+
+
+def with_group_facts(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """Give each row its group's least ``member`` as ``group_min`` and its row count as ``group_size``."""
+    return over_groups(rows, keys, member, {"group_min": (F.min, F.col(member)), "group_size": (F.sum, F.lit(1))})

@@ -39,9 +39,10 @@ def recover_notations(raw: DataFrame, second_readings: Profile = SECOND_READINGS
     both = raw.selectExpr(
         "row_id",
         *(f"{PLAYER_PROFILE[name].value(name)} AS {name}" for name in second_readings),
-        *(f"{rule.value(name)} AS second_{name}" for name, rule in second_readings.items()),
+        *(f"{name} AS raw_{name}" for name in second_readings),
     )
-    return _fill(both, ["row_id"], {name: f"second_{name}" for name in second_readings}, "recovered_count")
+    substitutes = {name: rule.value(f"raw_{name}") for name, rule in second_readings.items()}
+    return _fill(both, ["row_id"], substitutes, "recovered_count")
 
 
 def carry_forward(raw: DataFrame, columns: Sequence[str] = SLOW_CHANGING) -> DataFrame:
@@ -68,16 +69,16 @@ def fill_with_position_medians(raw: DataFrame) -> DataFrame:
         .groupBy(*group, "number")
         .agg(F.sum("occurrences").alias("occurrences"))
     )
-    # At most 28 rows: one per position, and one for all players.
-    medians = bounded_medians(counts, group).groupBy("position").pivot("column_no", list(range(len(columns))))
+    # At most 224 rows: eight columns by 27 positions and all players together.
+    medians = {(row.column_no, row.position): row.lower_median for row in bounded_medians(counts, group).collect()}
     types = dict(players.dtypes)
-    typical = medians.max("lower_median").selectExpr(
-        "position",
-        f"struct({', '.join(f'cast(`{no}` AS {types[name]}) AS {name}' for no, name in enumerate(columns))}) AS own",
-    )
-    overall = typical.selectExpr(f"first(own) FILTER (WHERE position = '{_ANY_POSITION}')").scalar()
-    joined = players.join(F.broadcast(typical), "position", "left").withColumn("overall", overall)
-    return _fill(joined, SNAPSHOT_KEY, {name: f"nvl(own.{name}, overall.{name})" for name in columns}, "imputed_count")
+
+    def typical(column_no: int, name: str) -> str:
+        entries = ", ".join(f"'{code}', {median!r}D" for (no, code), median in medians.items() if no == column_no)
+        by_position = f"cast(map({entries}) AS MAP<STRING, {types[name]}>)"
+        return f"nvl({by_position}[position], {by_position}['{_ANY_POSITION}'])"
+
+    return _fill(players, SNAPSHOT_KEY, {name: typical(no, name) for no, name in enumerate(columns)}, "imputed_count")
 
 
 def recover_rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bootroom.functions import csv_text
+from bootroom.operators.skew import shuffle_width
 
 RECORDS_PER_BLOCK = 256
 
@@ -47,8 +48,8 @@ def record_blocks(files: DataFrame, *keep: str) -> DataFrame:
     blocks = f"""transform(
         sequence(0, greatest(size(records) - 1, 0), {RECORDS_PER_BLOCK}),
         skipped -> named_struct('skipped', skipped, 'records', slice(records, skipped + 1, {RECORDS_PER_BLOCK})))"""
-    split = split_records(files)
-    return split.selectExpr("file_id", *keep, "names", f"inline({blocks})").repartition("file_id", "skipped")
+    split = split_records(files).selectExpr("file_id", *keep, "names", f"inline({blocks})")
+    return split.repartition(shuffle_width(files.sparkSession), "file_id", "skipped")
 
 
 def parse_records(blocks: DataFrame, *keep: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bootroom.operators.components import component_roots
-from bootroom.operators.edit_match import LONG_TEXT, nearest_texts
+from bootroom.operators.edit_match import nearest_texts
 from bootroom.operators.medians import bounded_medians, count_values, medians
 from bootroom.operators.moments import measure
 from bootroom.operators.neighbours import nearest_neighbours
@@ -100,6 +100,16 @@ def edit_distance(one, other):
     return above[-1]
 
 
+def nearest_by_brute_force(text, targets):
+    distance, target = min((edit_distance(text, other), -number) for number, other in targets)
+    return (text, distance, -target) if distance <= 2 else (text, None, None)
+
+
+def check_nearest(spark, targets, expected):
+    texts = frame(spark, "text STRING", expected)
+    assert rows_of(nearest_texts(texts, frame(spark, "target INT, text STRING", targets))) == sorted(expected)
+
+
 def mistyped(chance, text, alphabet):
     for _ in range(chance.randrange(5)):
         at = chance.choice([0, len(text), chance.randint(0, len(text)), chance.randint(0, len(text))])
@@ -107,18 +117,33 @@ def mistyped(chance, text, alphabet):
     return text
 
 
-@pytest.mark.parametrize("lengths", [(1, 2, 3, 5, 8, 12), (LONG_TEXT - 2, LONG_TEXT - 1, LONG_TEXT, LONG_TEXT + 1, 70)])
+@pytest.mark.parametrize("lengths", [(1, 2, 3, 5, 8, 12), (46, 47, 48, 49, 70)])
 def test_nearest_texts(spark, lengths):
     chance, alphabet = random.Random(0), "ab?é👟"
     stems = ["".join(chance.choices(alphabet, k=length)) for length in lengths] + ["a" * lengths[-1]]
     targets = list(enumerate([*stems, *(mistyped(chance, stem, alphabet) for stem in stems * 2)]))
     texts = {mistyped(chance, stem, alphabet) for stem in stems * 40}
-    expected = []
-    for text in sorted(texts):
-        distance, target = min((edit_distance(text, other), -number) for number, other in targets)
-        expected.append((text, distance, -target) if distance <= 2 else (text, None, None))
-    found = nearest_texts(frame(spark, "text STRING", zip(texts)), frame(spark, "target INT, text STRING", targets))
-    assert rows_of(found) == expected
+    check_nearest(spark, targets, [nearest_by_brute_force(text, targets) for text in texts])
+
+
+def test_every_pair_of_short_texts_on_its_own(spark):
+    """Each pair has an alphabet of its own, so that no other text can lend it a fork."""
+    words = ["".join(letters) for length in range(6) for letters in itertools.product("ab", repeat=length)]
+    targets, expected = [], []
+    for number, pair in enumerate(itertools.product(words, repeat=2)):
+        own_letters = {ord("a"): 0x4E00 + 3 * number, ord("b"): 0x4E01 + 3 * number}
+        text, target = (chr(0x4E02 + 3 * number) * 3 + word.translate(own_letters) for word in pair)
+        targets.append((number, target))
+        expected.append(nearest_by_brute_force(text, targets[-1:]))
+    check_nearest(spark, targets, expected)
+
+
+def test_thousands_of_texts_that_share_a_long_wording(spark):
+    def name(number):
+        return f"{'very ' * 20}long {number:04} name"
+
+    targets = [(number, name(number)) for number in range(2000)]
+    check_nearest(spark, targets, [(f"!{name(number)}!", 2, number) for number in range(2000)])
 
 
 def test_texts_of_thousands_of_characters_are_compared_whole(spark):
