@@ -40,4 +40,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has an edge downward has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, points_down)")
-    return ends.groupBy("node").agg(F.expr("any(points_down) AND count(*) > 1 AS open")).where("open").isEmpty()
+    return ends.groupBy("node").agg(F.expr("bool_or(points_down) AND count(*) > 1 AS open")).where("open").isEmpty()

@@ -25,21 +25,30 @@ def nearest_texts(texts: DataFrame, targets: DataFrame) -> DataFrame:
     ``targets`` has a ``text`` and an integer ``target``; ties go to the greatest target. Both
     results are null if no target is within two insertions, deletions or substitutions.
     """
-    both_sides = (
-        texts.selectExpr("text", "false AS is_target")
-        .unionByName(targets.selectExpr("text", "true AS is_target", "target"), allowMissingColumns=True)
-        .groupBy("text", "is_target")
-        .agg(F.max("target").alias("target"))
-        # The many rows that a text gives rise to carry its digest, however long the text is.
-        .withColumn("digest", F.unhex(F.sha2("text", 256)))
-    )
-    forked = materialize(both_sides.join(_forks(both_sides), ["digest", "is_target"], "left"), "forks")
-    sought = forked.where("NOT is_target")
+    both_sides = texts.selectExpr("text", "true AS is_sought").unionByName(targets, allowMissingColumns=True)
+    distinct = both_sides.groupBy("text").agg(F.max("is_sought").alias("is_sought"), F.max("target").alias("target"))
+    # The many rows that a text gives rise to carry its digest, however long the text is.
+    distinct = distinct.selectExpr("*", "target IS NOT NULL AS is_target", "unhex(sha2(text, 256)) AS digest")
+    distinct = materialize(distinct, "texts")
+    # A text that is itself a target needs no search.
+    equal = distinct.where("is_sought AND is_target").selectExpr("text", "0 AS distance", "target")
+    others = distinct.where("NOT is_target").join(_search(_within_reach(distinct)), "digest", "left")
+    return equal.union(others.selectExpr("text", "-best.closeness AS distance", "best.target"))
+
+
+def _within_reach(texts: DataFrame) -> DataFrame:
+    """Without texts that are too long to match any of the other side, as a runaway cell would be."""
+    longest = texts.selectExpr("least(max(if(is_target, length(text), 0)), max(if(is_target, 0, length(text))))")
+    return texts.where(F.length("text") <= (longest.first()[0] or 0) + 2)
+
+
+def _search(texts: DataFrame) -> DataFrame:
+    """The ``best`` target, with its closeness, for the ``digest`` of each other text that has one."""
+    forked = materialize(texts.join(_forks(texts), "digest"), "forks")
     best_of_pattern = _patterns(forked.where("is_target")).groupBy(*_PATTERN).agg(F.max("target").alias("target"))
     # Spark sizes an exploded table by its input, and without the hint might broadcast a huge one.
-    matches = _patterns(sought).drop("target").join(best_of_pattern.hint("merge"), _PATTERN)
-    nearest = matches.groupBy("digest").agg(F.expr("max(struct(-distance AS closeness, target)) AS best"))
-    return sought.join(nearest, "digest", "left").selectExpr("text", "-best.closeness AS distance", "best.target")
+    matches = _patterns(forked.where("NOT is_target")).drop("target").join(best_of_pattern.hint("merge"), _PATTERN)
+    return matches.groupBy("digest").agg(F.expr("max(struct(-distance AS closeness, target)) AS best"))
 
 
 def _dealt_out(rows: DataFrame) -> DataFrame:
@@ -67,7 +76,7 @@ def _forks(texts: DataFrame) -> DataFrame:
     return (
         over_groups(cuts, ["from_front", "stem"], "digest", continuations)
         .where(other_side_differs)
-        .groupBy("digest", "is_target")
+        .groupBy("digest")
         .agg(
             F.expr("collect_list(cut) FILTER (WHERE from_front) AS front_forks"),
             F.expr("collect_list(cut) FILTER (WHERE NOT from_front) AS back_forks"),
@@ -76,32 +85,31 @@ def _forks(texts: DataFrame) -> DataFrame:
 
 
 def _patterns(forked: DataFrame) -> DataFrame:
-    """Each text's patterns with no, one or two wildcards, as 128-bit hashes.
+    """Each text's patterns with one or two wildcards, as 128-bit hashes.
 
     A wildcard's slot is even for a gap and odd for a character: it has ``slot DIV 2`` characters
     before it, and the text resumes after ``(slot + 1) DIV 2``. The second wildcard may also follow
     the first directly, as it must where the common prefix and suffix overlap.
     """
 
-    def none_or_one_of(slots: str, least: str) -> str:
-        possible = f"array_distinct(filter({slots}, slot -> slot >= {least} AND slot <= last_slot))"
-        return f"explode(array_append({possible}, int(NULL)))"
+    def possible(slots: str, least: str) -> str:
+        return f"array_distinct(filter({slots}, slot -> slot >= {least} AND slot <= last_slot))"
 
-    firsts = "flatten(transform(nvl(front_forks, array()), cut -> array(2 * cut, 2 * cut + 1)))"
-    seconds = "flatten(transform(nvl(back_forks, array()), cut -> array(2 * cut - 1, 2 * cut)))"
-    after_first = none_or_one_of(f"array_append({seconds}, first + 2 * (first % 2))", least="first + first % 2")
-    slots = forked.selectExpr("*", "2 * length(text) AS last_slot")
-    slots = _dealt_out(slots.selectExpr("*", f"{none_or_one_of(firsts, least='0')} AS first"))
+    firsts = possible("flatten(transform(front_forks, cut -> array(2 * cut, 2 * cut + 1)))", least="0")
+    at_back_forks = "flatten(transform(back_forks, cut -> array(2 * cut - 1, 2 * cut)))"
+    seconds = possible(f"array_append({at_back_forks}, first + 2 * (first % 2))", least="first + first % 2")
+    with_first = forked.selectExpr("*", "2 * length(text) AS last_slot").selectExpr("*", f"explode({firsts}) AS first")
     around_wildcards = (
-        slots.selectExpr("*", f"{after_first} AS second")
-        .selectExpr("*", "nvl(first, 0) AS start", "nvl(second, last_slot) AS end")
+        _dealt_out(with_first)
+        .selectExpr("*", f"explode(array_append({seconds}, int(NULL))) AS second")
+        .selectExpr("*", "(first + 1) DIV 2 AS resumed", "nvl(second, last_slot) AS stop")
         .selectExpr(
             "digest",
             "target",
-            "int(first IS NOT NULL) + int(second IS NOT NULL) AS distance",
-            "left(text, start DIV 2) AS head",
-            "substring(text, (start + 1) DIV 2 + 1, end DIV 2 - (start + 1) DIV 2) AS middle",
-            "substring(text, (end + 1) DIV 2 + 1) AS tail",
+            "if(second IS NULL, 1, 2) AS distance",
+            "left(text, first DIV 2) AS head",
+            "substring(text, resumed + 1, stop DIV 2 - resumed) AS middle",
+            "substring(text, (stop + 1) DIV 2 + 1) AS tail",
         )
     )
     parts = "octet_length(head), octet_length(tail), head, middle, tail"

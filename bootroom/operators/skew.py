@@ -18,6 +18,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def split_count(scan: DataFrame) -> int:
+    """How many tasks read a scan. Finding out runs no job."""
+    return scan.select().rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan's rows out over the cluster if it has too few splits to occupy half the cores.
 
@@ -25,7 +30,7 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     enough splits, as any large Parquet table has, is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.select().rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+    return scan if 2 * split_count(scan) >= cores else scan.repartition(cores, *keys)
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -53,7 +58,8 @@ def over_groups(
     per_salt = salted.groupBy(*keys, _SALT).agg(*partials)
     group = Window.partitionBy(*keys)
     totals = per_salt.withColumns({name: take(name).over(group) for name, (take, _) in aggregates.items()})
-    return salted.join(totals, [*keys, _SALT], "left").drop(_SALT)
+    # The totals may be as many as the rows, so they are never worth the risk of a broadcast.
+    return salted.join(totals.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
 
 
 def with_group_facts(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bootroom.functions.profile import PLAYER_PROFILE, Profile
 from bootroom.operators.cleaning import report_columns, select_cleaned
 from bootroom.sources.csv_folder import ROW_ORDER, read_csv, write_csv
+from bootroom.sources.folders import exact_path
 from bootroom.sources.large_csv import read_csv_balanced
 from bootroom.sources.scratch import new_folder
 from bootroom.sources.tables import read_table
@@ -30,7 +31,7 @@ def clean_csv(
     report_columns(raw.drop(ROW_ORDER).columns, profile)
     cleaned = select_cleaned(raw, *raw.columns, profile=profile)
     write_csv(cleaned, output_path, single_file)
-    return read_csv(spark, output_path, cleaned.drop(ROW_ORDER).schema)
+    return read_csv(spark, exact_path(output_path), cleaned.drop(ROW_ORDER).schema)
 
 
 def write_csv_folder(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
@@ -38,4 +39,4 @@ def write_csv_folder(spark: SparkSession, data_dir: str, single_file: bool = Fal
     sheets = read_table(spark, data_dir, "scout_sheets")
     path = new_folder(spark, "scout-sheets-csv")
     write_csv(sheets, path, single_file)
-    return read_csv(spark, path, sheets.schema)
+    return read_csv(spark, exact_path(path), sheets.schema)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bootroom.functions.sqltext import count_true, quoted
 from bootroom.operators import cells
 from bootroom.operators.cleaning import clean_table, select_cleaned
+from bootroom.sources.folders import exact_path
 from bootroom.sources.scratch import materialize, new_folder, write_table
 from bootroom.sources.tables import read_player_rows_spread
 
@@ -31,7 +32,7 @@ def split_load(raw: DataFrame, path: str, max_rejected: int = 8) -> tuple[DataFr
     )
     tables = routed.selectExpr("*", "if(raw IS NULL, 'accepted', 'quarantine') AS destination")
     tables.write.mode("errorifexists").partitionBy("destination").parquet(path)
-    written = raw.sparkSession.read.schema(tables.schema).parquet(path)
+    written = raw.sparkSession.read.schema(tables.schema).parquet(exact_path(path))
     accepted = written.where("destination = 'accepted'").drop("raw", "destination")
     return accepted, written.where("destination = 'quarantine'").select("raw.*", "rejected_count", "status")
 

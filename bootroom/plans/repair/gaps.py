@@ -1,8 +1,9 @@
 """Three ways to fill the nulls that cleaning leaves: the raw text, the player's past, their peers."""
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bootroom.columns import MEASURES, SNAPSHOT_KEY, SUMMARIES
@@ -73,12 +74,14 @@ def fill_with_position_medians(raw: DataFrame) -> DataFrame:
     medians = {(row.column_no, row.position): row.lower_median for row in bounded_medians(counts, group).collect()}
     types = dict(players.dtypes)
 
-    def typical(column_no: int, name: str) -> str:
-        entries = ", ".join(f"'{code}', {median!r}D" for (no, code), median in medians.items() if no == column_no)
-        by_position = f"cast(map({entries}) AS MAP<STRING, {types[name]}>)"
-        return f"nvl({by_position}[position], {by_position}['{_ANY_POSITION}'])"
+    def typical(column_no: int, name: str) -> Column:
+        known = {code: median for (no, code), median in medians.items() if no == column_no}
+        by_position = F.from_json(F.lit(json.dumps(known)), "MAP<STRING, DOUBLE>")
+        median = F.coalesce(by_position[F.col("position")], F.lit(known.get(_ANY_POSITION)))
+        return F.when(F.col(name).isNull(), median.cast(types[name]))
 
-    return _fill(players, SNAPSHOT_KEY, {name: typical(no, name) for no, name in enumerate(columns)}, "imputed_count")
+    substitutes = {f"typical_{name}": typical(no, name) for no, name in enumerate(columns)}
+    return _fill(players.withColumns(substitutes), SNAPSHOT_KEY, dict(zip(columns, substitutes)), "imputed_count")
 
 
 def recover_rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def _with_fits(records: DataFrame, columns: Sequence[str], min_gain: int) -> Dat
     is_misplaced = f"column_no IN ({telling or 'NULL'}) AND NOT {at_home} AND ({slipped_right} OR {slipped_left})"
     is_suspect = f"size(filter(cells, (raw_value, column_no) -> {is_misplaced})) >= {int(min_gain)}"
 
-    fit = f"struct(int({at_home}) AS home, int({slipped_right}) AS right, int({slipped_left}) AS left)"
+    fit = f"struct(int({at_home}) AS home, int({slipped_right}) AS `right`, int({slipped_left}) AS `left`)"
     return records.selectExpr("*", f"if({is_suspect}, transform(cells, (raw_value, column_no) -> {fit}), NULL) AS fits")
 
 
@@ -67,7 +67,7 @@ def _with_shift(records: DataFrame, min_gain: int) -> DataFrame:
 
     def gains(side: str) -> str:
         rest = "slice(fits, start + 1, size(fits))"
-        return f"transform(fits, (fit, start) -> aggregate({rest}, 0, (won, cell) -> won + cell.{side} - cell.home))"
+        return f"transform(fits, (fit, start) -> aggregate({rest}, 0, (won, cell) -> won + cell.`{side}` - cell.home))"
 
     shift = f"""CASE WHEN array_max(right_gains) >= greatest(array_max(left_gains), {int(min_gain)}) THEN 1
                      WHEN array_max(left_gains) >= {int(min_gain)} THEN -1

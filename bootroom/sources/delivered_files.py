@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bootroom.functions import csv_text
-from bootroom.operators.skew import shuffle_width
+from bootroom.operators.skew import split_count
 
 RECORDS_PER_BLOCK = 256
 
@@ -49,7 +49,8 @@ def record_blocks(files: DataFrame, *keep: str) -> DataFrame:
         sequence(0, greatest(size(records) - 1, 0), {RECORDS_PER_BLOCK}),
         skipped -> named_struct('skipped', skipped, 'records', slice(records, skipped + 1, {RECORDS_PER_BLOCK})))"""
     split = split_records(files).selectExpr("file_id", *keep, "names", f"inline({blocks})")
-    return split.repartition(shuffle_width(files.sparkSession), "file_id", "skipped")
+    tasks = max(split_count(files), files.sparkSession.sparkContext.defaultParallelism)
+    return split.repartition(tasks, "file_id", "skipped")
 
 
 def parse_records(blocks: DataFrame, *keep: str) -> DataFrame:

@@ -6,6 +6,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def exact_path(path: str) -> str:
+    """A path as a glob that matches only itself. Spark writes to paths, but reads from globs."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder on whichever file system its path names."""
 
@@ -21,8 +26,7 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob, relative to this folder and sorted."""
         depth = pattern.count("/") + 1
-        root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        found = self._files.globStatus(self._as_path(f"{root}/{pattern}")) or []
+        found = self._files.globStatus(self._as_path(f"{exact_path(self.path)}/{pattern}")) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
     def read_text(self, name: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bootroom.functions.sqltext import quoted
-from bootroom.sources.folders import Folder
+from bootroom.sources.folders import Folder, exact_path
 
 _WRITE_ID = "write_id"
 
@@ -81,7 +81,7 @@ class PublishedTable:
         if not manifest["folders"]:
             return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        rows = reader.parquet(*(f"{self._folder.path}/{name}" for name in manifest["folders"]))
+        rows = reader.parquet(*(exact_path(f"{self._folder.path}/{name}") for name in manifest["folders"]))
         return rows.selectExpr(*map(quoted, schema.names))
 
     def partition_values(self) -> list[str]:

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bootroom.sources.folders import exact_path
+
 
 @functools.cache
 def _local_folder() -> str:
@@ -31,7 +33,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return that table. An existing path is refused."""
     rows.write.mode("errorifexists").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(exact_path(path))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

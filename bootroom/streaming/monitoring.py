@@ -9,7 +9,7 @@ from bootroom.operators.cleaning import select_cleaned
 from bootroom.operators.ranking import keep_latest
 from bootroom.operators.skew import lookup
 from bootroom.operators.snapshots import keyed_rows
-from bootroom.sources.folders import Folder
+from bootroom.sources.folders import Folder, exact_path
 from bootroom.sources.published import PublishedTable
 from bootroom.streaming.running import start
 
@@ -58,7 +58,8 @@ def raise_rating_alerts(
         spark = batch.sparkSession
         alerts = rating_jumps(batch, ratings, threshold)
         if Folder(spark, path).exists():
-            alerts = alerts.join(spark.read.schema("update_id BIGINT").parquet(path), "update_id", "left_anti")
+            raised = spark.read.schema("update_id BIGINT").parquet(exact_path(path))
+            alerts = alerts.join(raised, "update_id", "left_anti")
         alerts.write.mode("append").parquet(path)
 
     return start(raw_updates.writeStream.foreachBatch(append_new), checkpoint, every)

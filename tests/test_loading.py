@@ -8,6 +8,7 @@ import pytest
 
 from bootroom.plans.quality.gates import publish_passing_deliveries, split_load
 from bootroom.plans.warehouse import loading
+from bootroom.sources.folders import exact_path
 from bootroom.sources.published import PublishedTable
 from bootroom.sources.scratch import materialize, shared_folder
 from tests.support import frame, players, raw_table, rows_of, settings
@@ -30,7 +31,7 @@ def stop_at_commit(monkeypatch, after):
 
 
 def test_staged_rows_are_invisible_until_committed(spark, tmp_path):
-    table = PublishedTable(spark, str(tmp_path / "a table"), partition_by="part")
+    table = PublishedTable(spark, str(tmp_path / "a [table]"), partition_by="part")
     first = table.stage(frame(spark, "part STRING, x INT", [("007", 1), ("7", 2), ("7\r\n", 3)]))
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -41,7 +42,7 @@ def test_staged_rows_are_invisible_until_committed(spark, tmp_path):
     assert rows_of(table.read()) == [("007", 1), ("7", 9), ("7\r\n", 3)]
     assert rows_of(before) == [("007", 1), ("7", 2), ("7\r\n", 3)]
     assert sorted(table.partition_values()) == ["007", "7", "7\r\n"]
-    assert [rows_of(spark.read.parquet(folder)) for folder in table.stale_folders()] == [[(8,)], [(2,)]]
+    assert [rows_of(spark.read.parquet(exact_path(folder))) for folder in table.stale_folders()] == [[(8,)], [(2,)]]
 
 
 def test_a_table_keeps_its_partition_column(spark, tmp_path):
@@ -94,7 +95,7 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
 
 def test_accepted_rows_are_cleaned_and_quarantined_rows_stay_raw(spark, tmp_path):
     raw = players(spark, [{"age": " 20", "pac": "x"}, {"age": " 2", "pac": "x"}, {"id": "?"}, {"update_version": None}])
-    accepted, quarantined = split_load(raw, str(tmp_path / "load"), max_rejected=1)
+    accepted, quarantined = split_load(raw, str(tmp_path / "load{1}"), max_rejected=1)
     assert rows_of(accepted, "row_id", "age", "pac", "rejected_count") == [(1, 20, None, 1)]
     assert rows_of(quarantined, *raw.columns) == rows_of(raw)[1:]
     assert rows_of(quarantined, "row_id", "status") == [(2, "too_dirty"), (3, "no_id"), (4, "no_version")]

@@ -146,6 +146,10 @@ def test_thousands_of_texts_that_share_a_long_wording(spark):
     check_nearest(spark, targets, [(f"!{name(number)}!", 2, number) for number in range(2000)])
 
 
+def test_null_targets_and_runaway_texts_do_no_harm(spark):
+    check_nearest(spark, [(None, "abc"), (7, "abd")], [("abc", 1, 7), ("abd" * 1_000_000, None, None)])
+
+
 def test_texts_of_thousands_of_characters_are_compared_whole(spark):
     stem = "".join(random.Random(0).choices("abc", k=7000))
     texts = [f"x{stem}y", f"x{stem[:3000]}z{stem[3000:]}y"]
