@@ -12,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_schema(*names: str) -> str:
+    """A schema in which all the named columns are text."""
+    return ", ".join(f"{quoted(name)} STRING" for name in names)
+
+
 def literal(text: str) -> str:
     """Text as a constant that means the same however the session treats escapes and variables."""
     is_plain = not any(character in text for character in "\\'$")

@@ -24,7 +24,7 @@ def columns_without_rule(names: Iterable[str], profile: Profile = PLAYER_PROFILE
 def report_columns(names: Iterable[str], profile: Profile = PLAYER_PROFILE) -> None:
     """Log one warning that lists the names without a rule, if there are any."""
     if unknown := columns_without_rule(names, profile):
-        logger.warning("No cleaning rule for these columns, which stay as they are: %s", unknown)
+        logger.warning("No cleaning rule for these columns: %s", unknown)
 
 
 def clean_table(table: DataFrame, profile: Profile = PLAYER_PROFILE) -> DataFrame:

@@ -81,7 +81,8 @@ def _with_shift(records: DataFrame, min_gain: int) -> DataFrame:
 
 def _with_best_repairs(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``best``: each equally likely ``start`` of the slip, with the ``cells`` that undoing it gives."""
-    starts = "filter(sequence(0, size(gains) - 1), start -> gains[start] = array_max(gains))"
+    # A slip to the right starts after the surplus field, so never at the first cell.
+    starts = "filter(sequence(greatest(shift, 0), size(gains) - 1), start -> gains[start] = array_max(gains))"
     unknown = "array(string(NULL))"
     moved_back = f"""if(shift = 1,
         concat(slice(cells, 1, start - 1), slice(cells, start + 1, size(cells)), {unknown}),

@@ -6,26 +6,59 @@ backslashes are ordinary characters.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from bootroom.functions.sqltext import quoted
 
 # Without the last of these, the parser drops NUL characters from quoted fields.
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 DIALECT = {**QUOTING, "header": True, "encoding": "UTF-8", "dateFormat": "yyyy-MM-dd"}
 
 # Writer options under which text keeps its outer white space.
-VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quoteAll": True}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+VERBATIM = {**_UNTRIMMED, "quoteAll": True}
+_WHITE_SPACE = "".join(map(chr, range(ord(" ") + 1)))
 
 # A column of this name is not written. It gives the order of the rows in a single file.
 ROW_ORDER = "_bootroom_row_order"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object) -> DataFrame:
-    """Read a file, folder or glob of CSV files that share one header.
+    """Read a file, folder tree or glob of CSV files that share one header.
 
-    Without a schema every column is text, named by the header. Empty fields are null, short
-    records are padded and long ones cut. ``options`` go to Spark's CSV source.
+    Without a schema every column is text, named by the header or by ``name=value`` folders, and a
+    file with another header fails the read instead of filling the wrong columns. Spark can't make
+    that check if the header has empty or repeated names. Empty fields are null, short records are
+    padded and long ones cut. ``options`` go to Spark's CSV source.
     """
-    return spark.read.options(**{**DIALECT, "multiLine": True, **options}).csv(path, schema=schema)
+    options = {**DIALECT, "multiLine": True, **options}
+    if schema is None:
+        header = read_header(spark, path, **options)
+        from_folders = _folder_columns(spark, path, header)
+        schema = StructType([StructField(name, StringType()) for name in header + from_folders])
+        options = {"recursiveFileLookup": not from_folders, "enforceSchema": _was_renamed(header), **options}
+    return spark.read.options(**options).csv(path, schema=schema)
+
+
+def read_header(spark: SparkSession, path: str, **options: object) -> list[str]:
+    """The column names in one of the files. Empty and repeated names get their position appended."""
+    options = {**DIALECT, "multiLine": True, **options, "recursiveFileLookup": True}
+    return spark.read.options(**options).csv(path).columns
+
+
+def _folder_columns(spark: SparkSession, path: str, header: list[str]) -> list[str]:
+    """The columns that only folder names give."""
+    names = spark.read.text(path).columns[1:]
+    new = [name for name in names if name.lower() not in map(str.lower, header)]
+    if new and new != names:
+        raise ValueError(f"The files at {path} hold some of the columns that their folders name, but not all: {names}")
+    return new
+
+
+def _was_renamed(header: list[str]) -> bool:
+    """Whether Spark appended positions to empty or repeated names of this header."""
+    stems = [name.lower().removesuffix(str(no)) for no, name in enumerate(header) if name.endswith(str(no))]
+    return "_c" in stems or len(set(stems)) < len(stems)
 
 
 def write_csv(table: DataFrame, path: str, single_file: bool = False, **options: object) -> None:
@@ -40,6 +73,11 @@ def write_csv(table: DataFrame, path: str, single_file: bool = False, **options:
             table = table.withColumn(ROW_ORDER, F.monotonically_increasing_id())
         table = table.repartition(1).sortWithinPartitions(ROW_ORDER)
     table = table.drop(ROW_ORDER)
+    if any(name != name.strip(_WHITE_SPACE) for name in table.columns) and not options.keys() & _UNTRIMMED.keys():
+        # The sink would trim the header too, and so pass off a raw " wage" as the cleaned "wage".
+        texts = (name for name, kind in table.dtypes if kind == "string")
+        table = table.withColumns({name: F.btrim(F.col(quoted(name)), F.lit(_WHITE_SPACE)) for name in texts})
+        options = {**_UNTRIMMED, **options}
     # A record of one empty field would be an empty line, which readers skip.
     lone_null = {"nullValue": '""'} if len(table.columns) == 1 else {}
     table.write.mode("errorifexists").options(**{**DIALECT, **lone_null, **options}).csv(path)

@@ -10,8 +10,11 @@ RECORDS_PER_BLOCK = 256
 
 
 def load_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path``, each below 2 GB, as a table. ``file_id`` is a hash of the file's path."""
-    return spark.read.format("binaryFile").load(path).selectExpr(
+    """The files in a folder tree, each below 2 GB, as a table. ``file_id`` is a hash of the file's path.
+
+    As everywhere in Spark, names that start with an underscore or a dot are not data.
+    """
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).selectExpr(
         "xxhash64(path) AS file_id",
         "path AS file_name",
         "modificationTime AS landed_at",

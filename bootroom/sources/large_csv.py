@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bootroom.functions.csv_text import ends_in_quotes
-from bootroom.functions.sqltext import quoted
+from bootroom.functions.sqltext import quoted, text_schema
 from bootroom.operators.skew import spread
-from bootroom.sources.csv_folder import QUOTING, ROW_ORDER, read_csv
+from bootroom.sources.csv_folder import QUOTING, ROW_ORDER, read_csv, read_header
 from bootroom.sources.scratch import materialize
 
 _NEVER_SPLIT_BYTES = 1 << 30
@@ -27,8 +27,8 @@ def read_csv_balanced(spark: SparkSession, path: str, large_file_bytes: int | No
     default these are the files that would hold up the job: above 1 GB, and above twice one core's
     share of the input. Their lines must end in LF or CRLF. ``ROW_ORDER`` tells each row's place.
     """
-    sizes = spark.read.format("binaryFile").load(path).selectExpr("nvl(max(length), 0)", "nvl(sum(length), 0)")
-    largest, total = sizes.first()
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    largest, total = listing.selectExpr("nvl(max(length), 0)", "nvl(sum(length), 0)").first()
     if large_file_bytes is None:
         large_file_bytes = max(_NEVER_SPLIT_BYTES, 2 * total // spark.sparkContext.defaultParallelism)
 
@@ -39,11 +39,14 @@ def read_csv_balanced(spark: SparkSession, path: str, large_file_bytes: int | No
     if largest <= large_file_bytes:
         return spread(table.withColumn(ROW_ORDER, order))
     whole = table.where(file["file_size"] <= large_file_bytes).withColumn(ROW_ORDER, order)
-    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > large_file_bytes)
-    return whole.union(_parse_lines(lines, table.columns))
+    header = read_header(spark, path)
+    from_folders = table.columns[len(header) :]
+    lines = spark.read.schema(text_schema("value", *from_folders)).option("recursiveFileLookup", not from_folders)
+    large = lines.text(path, lineSep="\n").where(F.col("_metadata.file_size") > large_file_bytes)
+    return whole.union(_parse_lines(large, header))
 
 
-def _parse_lines(text: DataFrame, columns: list[str]) -> DataFrame:
+def _parse_lines(text: DataFrame, header: list[str]) -> DataFrame:
     """The data records in files that were read as lines. Columns named by folders are carried along."""
     from_folders = text.columns[1:]
     lines = text.select(
@@ -51,15 +54,14 @@ def _parse_lines(text: DataFrame, columns: list[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("text"),
+        F.col("value").endswith("\r").alias("ends_in_cr"),
         ends_in_quotes(F.col("value"), starts_in_quotes=False).alias("open_if_closed"),
         ends_in_quotes(F.col("value"), starts_in_quotes=True).alias("open_if_open"),
     )
     records = _records(materialize(_pieces(lines), "csv-pieces")).where(f"NOT is_header AND {_HAS_TEXT}")
     # Like Spark's own reader, give line breaks inside the fields of a CRLF file as LF.
-    record = F.col("text")
-    record = F.when(record.endswith("\r"), F.regexp_replace(record, r"\r(?=\n|\z)", "")).otherwise(record)
-    schema = ", ".join(f"{quoted(name)} STRING" for name in columns if name not in from_folders)
-    return records.withColumn("fields", F.from_csv(record, schema, QUOTING)).selectExpr(
+    record = F.when(F.col("is_crlf"), F.regexp_replace("text", r"\r(?=\n|\z)", "")).otherwise(F.col("text"))
+    return records.withColumn("fields", F.from_csv(record, text_schema(*header), QUOTING)).selectExpr(
         "fields.*", *(f"file.{quoted(name)}" for name in from_folders), f"(file.file_path, place) AS {ROW_ORDER}"
     )
 
@@ -88,12 +90,14 @@ def _pieces(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file").orderBy("split")
     lines = _chained(lines, in_split)
     splits = lines.groupBy("file", "split").agg(
-        *(F.max_by(name, "place").alias(name) for name in ("open_if_closed", "open_if_open"))
+        *(F.max_by(name, "place").alias(name) for name in ("open_if_closed", "open_if_open")),
+        F.min_by("ends_in_cr", "place").alias("ends_in_cr"),
     )
+    is_crlf = F.first("ends_in_cr").over(in_file).alias("is_crlf")
     starts_open = F.lag("open_if_closed", default=False).over(in_file).alias("starts_open")
     before = in_split.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        lines.join(_chained(splits, in_file).select("file", "split", starts_open), ["file", "split"])
+        lines.join(_chained(splits, in_file).select("file", "split", starts_open, is_crlf), ["file", "split"])
         .withColumn("ends_record", F.expr("NOT if(starts_open, open_if_open, open_if_closed)"))
         .withColumns(
             {
@@ -101,10 +105,11 @@ def _pieces(lines: DataFrame) -> DataFrame:
                 "lines_before": F.count_if(F.expr(_HAS_TEXT)).over(before),
             }
         )
-        .groupBy("file", "split", "piece", "starts_open")
+        .groupBy("file", "split", "piece", "starts_open", "is_crlf")
         .agg(F.expr(_TEXT_IN_ORDER), F.max("ends_record").alias("ends_record"), F.min("lines_before").alias("before"))
         .selectExpr(
             "file",
+            "is_crlf",
             "(split, piece) AS place",
             "text",
             "split = 0 AND before = 0 AS is_header",
@@ -120,7 +125,7 @@ def _records(pieces: DataFrame) -> DataFrame:
     rejoined = (
         pieces.where("NOT (starts_record AND ends_record)")
         .withColumn("record_no", record_no)
-        .groupBy("file", "record_no")
+        .groupBy("file", "is_crlf", "record_no")
         .agg(F.min("place").alias("place"), F.expr(_TEXT_IN_ORDER), F.max("is_header").alias("is_header"))
         .drop("record_no")
     )

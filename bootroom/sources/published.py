@@ -61,14 +61,18 @@ class PublishedTable:
         return StagedWrite(write_id, rows.schema)
 
     def commit(self, staged: StagedWrite) -> None:
-        """Make staged rows visible, in one step."""
+        """Make staged rows visible, in one step. They must have the columns of the partitions that stay."""
         previous = self._manifest()
-        by_partition = {_partition(name): name for name in previous["folders"] + self._folders(staged.write_id)}
+        written = self._folders(staged.write_id)
+        replaced = set(map(_partition, written))
+        kept = [name for name in previous["folders"] if self.partition_by and _partition(name) not in replaced]
+        if kept and _columns(StructType.fromJson(previous["schema"])) != _columns(staged.schema):
+            raise ValueError(f"The rows' columns differ from those of the other partitions at {self._folder.path}")
         manifest = {
             "number": previous["number"] + 1,
             "partition_by": self.partition_by,
             "schema": staged.schema.jsonValue(),
-            "folders": sorted(by_partition.values()),
+            "folders": sorted(kept + written),
         }
         self._folder.create_text(_manifest_name(manifest["number"]), json.dumps(manifest))
 
@@ -107,5 +111,9 @@ def _manifest_name(number: int) -> str:
     return f"_manifests/{number:010d}.json"
 
 
+def _columns(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def _partition(folder: str) -> str:
     return folder.rpartition("/")[0]

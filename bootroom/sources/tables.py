@@ -3,14 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bootroom.columns import FEED_COLUMNS, SOURCE_COLUMNS
-from bootroom.functions.sqltext import quoted
+from bootroom.functions.sqltext import text_schema
 from bootroom.operators.skew import spread
 
-
-def _text(*names: str) -> str:
-    return ", ".join(f"{quoted(name)} STRING" for name in names)
-
-
 _SHEET_COLUMNS = (
     "id",
     "trim",
@@ -31,11 +26,11 @@ _SHEET_COLUMNS = (
 _PAGE_COLUMNS = ("team_name", "team_profile_url", "team_picture_url", "country", "league")
 
 SCHEMAS = {
-    "player_rows": f"row_id BIGINT, load_date DATE, scraped_at TIMESTAMP_LTZ, {_text(*SOURCE_COLUMNS)}",
-    "player_updates": f"update_id BIGINT, scraped_at TIMESTAMP_LTZ, {_text(*FEED_COLUMNS)}",
+    "player_rows": f"row_id BIGINT, load_date DATE, scraped_at TIMESTAMP_LTZ, {text_schema(*SOURCE_COLUMNS)}",
+    "player_updates": f"update_id BIGINT, scraped_at TIMESTAMP_LTZ, {text_schema(*FEED_COLUMNS)}",
     "player_files": "file_id BIGINT, file_name STRING, landed_at TIMESTAMP_LTZ, content STRING",
-    "scout_sheets": f"sheet_id BIGINT, {_text(*_SHEET_COLUMNS)}",
-    "team_pages": f"team_page_id BIGINT, {_text(*_PAGE_COLUMNS)}",
+    "scout_sheets": f"sheet_id BIGINT, {text_schema(*_SHEET_COLUMNS)}",
+    "team_pages": f"team_page_id BIGINT, {text_schema(*_PAGE_COLUMNS)}",
 }
 
 

@@ -63,7 +63,7 @@ def test_a_file_reads_the_same_wherever_it_is_split(spark, tmp_path, split_bytes
     for part in ("year=2020", "year=2021"):
         (tmp_path / part).mkdir()
         saved(tmp_path / part, as_csv([["a", "b", "c"], *records]))
-    expected = [(*(cell or None for cell in record), year) for record in records for year in (2020, 2021)]
+    expected = [(*(cell or None for cell in record), year) for record in records for year in ("2020", "2021")]
     assert sorted(rows_of(in_splits(spark, str(tmp_path), split_bytes)), key=repr) == sorted(expected, key=repr)
 
 
@@ -74,6 +74,31 @@ def test_only_the_large_file_of_an_export_is_split(spark, tmp_path):
     assert rows.collect() == [(str(number), "x\ny") for number in range(505)]
 
 
+@pytest.mark.parametrize("large_file_bytes", [0, 10**9])
+@pytest.mark.parametrize(
+    ("folder", "text"),
+    [("id=007", "note\r\n{}"), ("id=007", "id,note\r\n007,{}"), ("any/depth", "\ufeffnote,id\r\n{},007")],
+    ids=["named by the folder", "named by both", "plain folders"],
+)
+def test_folder_trees(spark, tmp_path, folder, text, large_file_bytes):
+    (tmp_path / folder).mkdir(parents=True)
+    saved(tmp_path / folder, text.format('"a\r\nb"'))
+    assert rows_of(read_csv_balanced(spark, str(tmp_path), large_file_bytes), "id", "note") == [("007", "a\nb")]
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    saved(tmp_path, "age,potential\n20,60\n", "a.csv")
+    assert rows_of(read_csv(spark, str(tmp_path)).select("potential")) == [("60",)]
+    saved(tmp_path, "potential,age\n61,21\n", "b.csv")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+def test_header_names_keep_their_outer_spaces(spark, tmp_path):
+    clean_csv(spark, saved(tmp_path, " wage,wage,a.b\n junk ,€1K,\t\n"), str(tmp_path / "out"), single_file=True)
+    assert written_text(tmp_path / "out") == [' wage,wage,a.b\njunk,1.0,""\n']
+
+
 def test_an_export_of_many_files_is_not_shuffled(spark, tmp_path):
     for number in range(spark.sparkContext.defaultParallelism):
         saved(tmp_path, "age\n20\n", f"{number}.csv")

@@ -52,6 +52,21 @@ def test_a_table_keeps_its_partition_column(spark, tmp_path):
         PublishedTable(spark, str(tmp_path), partition_by="x")
 
 
+def test_a_partition_with_other_columns_is_refused(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path), partition_by="part")
+    table.publish(frame(spark, "part STRING, x INT, y INT", [("a", 1, 2)]))
+    with pytest.raises(ValueError, match="columns differ"):
+        table.publish(frame(spark, "part STRING, x INT", [("b", 3)]))
+    assert rows_of(table.read()) == [("a", 1, 2)]
+
+
+def test_a_table_without_partitions_can_be_replaced_by_no_rows(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path))
+    table.publish(spark.range(3))
+    table.publish(spark.range(0))
+    assert rows_of(table.read()) == []
+
+
 def test_publishing_a_version_again_replaces_only_that_version(spark, tmp_path):
     first = [{"update_version": "010001", "full_name": " "}, {"update_version": "020001"}, {"update_version": "020001"}]
     loading.publish_snapshots(players(spark, first), str(tmp_path))

@@ -45,6 +45,11 @@ def test_a_doubled_field_is_taken_out(spark, record):
     assert all(name in SOURCE_COLUMNS[at : at + 2] for at, (_, name, _) in enumerate(results))
 
 
+def test_a_surplus_first_field_is_taken_out(spark, record):
+    results = realigned(spark, [[surplus, *record] for surplus in ("", None, "junk")])
+    assert results == [(1, "index", [*record[:-1], None])] * 3
+
+
 def test_after_a_lost_field_no_cell_is_left_in_a_wrong_column(spark, record):
     for shift, _, cells in realigned(spark, [record[:at] + record[at + 1 :] for at in PLACES]):
         assert shift == -1
