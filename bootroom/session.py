@@ -11,11 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM doesn't compile longer methods, and 79 rules in one generated method exceed that.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The message numbers that a stream has seen outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

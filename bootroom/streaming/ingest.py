@@ -8,7 +8,7 @@ from bootroom.operators.cleaning import clean_table
 from bootroom.operators.ranking import keep_latest
 from bootroom.operators.snapshots import UPDATE_ORDER, newest_updates, with_valid_keys
 from bootroom.sources.published import PublishedTable
-from bootroom.streaming.running import start
+from bootroom.streaming.running import start, state_layout
 
 _BUCKET_PREFIX = "bucket_of_"
 
@@ -22,14 +22,19 @@ def clean_stream(raw: DataFrame, path: str, checkpoint: str, every: str | None =
     return start(clean_table(raw).writeStream.format("parquet").option("path", path), checkpoint, every)
 
 
-def store_updates_once(raw_updates: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def store_updates_once(
+    raw_updates: DataFrame, path: str, checkpoint: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Append each message, cleaned, the first time that its ``update_id`` arrives.
 
-    A repeat may come after any delay, so all numbers seen stay in the state store. Repeats are
-    dropped within each input split first, so a flood of one message is spread over many tasks.
+    A repeat may come after any delay, so all numbers seen are kept, in RocksDB and by default in one
+    partition per core. Repeats are dropped within each input split first, so a flood of one message
+    is spread over many tasks.
     """
+    spark = raw_updates.sparkSession
     per_split = raw_updates.withColumn("split", F.spark_partition_id()).dropDuplicates(["update_id", "split"])
-    return clean_stream(per_split.drop("split").dropDuplicates(["update_id"]), path, checkpoint, every)
+    with state_layout(spark, state_partitions or spark.sparkContext.defaultParallelism, on_disk=True):
+        return clean_stream(per_split.drop("split").dropDuplicates(["update_id"]), path, checkpoint, every)
 
 
 class LivePlayers:

@@ -11,7 +11,7 @@ from bootroom.operators.skew import lookup
 from bootroom.operators.snapshots import keyed_rows
 from bootroom.sources.folders import Folder, exact_path
 from bootroom.sources.published import PublishedTable
-from bootroom.streaming.running import start
+from bootroom.streaming.running import start, state_layout
 
 
 def count_daily_quality(
@@ -19,13 +19,14 @@ def count_daily_quality(
 ) -> StreamingQuery:
     """Keep ``table`` at the missing, rejected and kept cells per UTC day of ``scraped_at`` and column.
 
-    The running counts live in the checkpointed state, one row per day and column. Each batch
-    publishes them whole, so a batch that is run again counts nothing twice.
+    The running counts live in the checkpointed state, one row per day and column however busy the
+    feed is. Each batch publishes them whole, so a batch that is run again counts nothing twice.
     """
     dated = raw_updates.where("scraped_at IS NOT NULL").selectExpr("*", f"{utc_day('scraped_at')} AS scrape_day")
     counts = cells.with_column_names(cells.count_outcomes(dated, by=["scrape_day"]), cells.ruled_columns(dated))
     writer = counts.writeStream.outputMode("complete").foreachBatch(lambda totals, _: table.publish(totals))
-    return start(writer, checkpoint, every)
+    with state_layout(raw_updates.sparkSession, partitions=4, on_disk=False):
+        return start(writer, checkpoint, every)
 
 
 def stored_ratings(raw: DataFrame) -> DataFrame:

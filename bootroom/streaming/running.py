@@ -1,9 +1,41 @@
 """How the streaming jobs are started."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream that runs ``every`` so often, such as ``"1 minute"``, or else until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def state_layout(spark: SparkSession, partitions: int, on_disk: bool) -> Iterator[None]:
+    """Decide how a stream that is started inside this block keeps its state.
+
+    A stream copies the session's settings when it starts, and its checkpoint fixes these for good.
+    They should suit the state's size, not that of batch shuffles. The session is left as it was.
+    """
+    wanted = {"spark.sql.shuffle.partitions": str(partitions), **(_STATE_ON_DISK if on_disk else {})}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

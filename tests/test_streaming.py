@@ -69,6 +69,19 @@ def test_every_message_is_stored_once(spark, run_waves, path):
     assert rows_of(spark.read.parquet(path), "update_id") == [(number,) for number in range(1, 7)]
 
 
+def test_state_is_laid_out_without_changing_the_session(spark, tmp_path, path):
+    landing = str(tmp_path / "landing")
+    raw_table(spark, "player_updates", [NEWEST]).write.parquet(landing)
+    before = spark.conf.getAll
+    raw = stream_table(spark, landing, "player_updates")
+    query = ingest.store_updates_once(raw, path, str(tmp_path / "checkpoint"), state_partitions=3)
+    assert spark.conf.getAll == before
+    query.awaitTermination()
+    states = query.lastProgress.stateOperators
+    assert [state.numShufflePartitions for state in states] == [3, 3]
+    assert all("rocksdbPutCount" in state.customMetrics for state in states)
+
+
 def test_stale_messages_never_displace_newer_ones(spark, run_waves, path):
     live = ingest.LivePlayers(spark, path)
     run_waves(live.follow)
