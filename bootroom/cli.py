@@ -122,8 +122,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, query in find_queries().items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:30}{inspect.getdoc(query).splitlines()[0]}" for name, query in find_queries().items()))
     elif args.command == "run" and args.query not in find_queries():
         parser.error(f"there is no query {args.query!r}; see 'bootroom list'")
     elif args.command == "stream" and args.job == "alerts" and not args.data_dir:

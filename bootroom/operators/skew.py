@@ -26,7 +26,7 @@ def split_count(scan: DataFrame) -> int:
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan's rows out over the cluster if it has too few splits to occupy half the cores.
 
-    That pays before work on every cell, which costs ten times what reading does. An input with
+    That pays before work on every cell, which costs several times what reading does. An input with
     enough splits, as any large Parquet table has, is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
