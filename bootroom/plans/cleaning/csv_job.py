@@ -1,10 +1,11 @@
 """The cleaning job from CSV to CSV, and plain CSV export."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from bootroom.functions.profile import PLAYER_PROFILE, Profile
 from bootroom.operators.cleaning import report_columns, select_cleaned
-from bootroom.sources.csv_folder import ROW_ORDER, read_csv, write_csv
+from bootroom.sources.csv_folder import ROW_ORDER, HeaderMismatch, read_csv, write_csv
 from bootroom.sources.folders import exact_path
 from bootroom.sources.large_csv import read_csv_balanced
 from bootroom.sources.scratch import new_folder
@@ -22,7 +23,8 @@ def clean_csv(
     """Clean a raw CSV export into a new CSV folder, and return that folder as a typed table.
 
     Invalid cells become null, no record is dropped, and columns without a rule are logged and kept.
-    An existing ``output_path`` is refused. With ``single_file`` the records keep their order.
+    An existing ``output_path`` is refused, and files with differing headers raise ``HeaderMismatch``.
+    With ``single_file`` the records keep their order.
 
     An export of many files is read, cleaned and written in one pass without a shuffle. For one of
     few or very large files, and for ``large_file_bytes``, see ``read_csv_balanced``.
@@ -30,7 +32,12 @@ def clean_csv(
     raw = read_csv_balanced(spark, input_path, large_file_bytes)
     report_columns(raw.drop(ROW_ORDER).columns, profile)
     cleaned = select_cleaned(raw, *raw.columns, profile=profile)
-    write_csv(cleaned, output_path, single_file)
+    try:
+        write_csv(cleaned, output_path, single_file)
+    except Py4JJavaError as error:
+        if "CSV header" in str(error):
+            raise HeaderMismatch(f"The files at {input_path} don't all have the same header") from error
+        raise
     return read_csv(spark, exact_path(output_path), cleaned.drop(ROW_ORDER).schema)
 
 

@@ -4,11 +4,13 @@ Files are UTF-8 and start with a header. Quoted fields may span lines and double
 backslashes are ordinary characters.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from bootroom.functions.sqltext import quoted
+from bootroom.functions.sqltext import count_true, literal, quoted
 
 # Without the last of these, the parser drops NUL characters from quoted fields.
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -23,27 +25,68 @@ _WHITE_SPACE = "".join(map(chr, range(ord(" ") + 1)))
 ROW_ORDER = "_bootroom_row_order"
 
 
+class HeaderMismatch(ValueError):
+    """The files of one export don't all have the same header."""
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object) -> DataFrame:
     """Read a file, folder tree or glob of CSV files that share one header.
 
     Without a schema every column is text, named by the header or by ``name=value`` folders, and a
-    file with another header fails the read instead of filling the wrong columns. Spark can't make
-    that check if the header has empty or repeated names. Empty fields are null, short records are
-    padded and long ones cut. ``options`` go to Spark's CSV source.
+    file whose header differs in more than case fails the read instead of filling the wrong columns.
+    Lines end in LF, CRLF or CR. Empty fields are null, short records are padded and long ones cut.
+    ``options`` go to Spark's CSV source.
     """
-    options = {**DIALECT, "multiLine": True, **options}
     if schema is None:
-        header = read_header(spark, path, **options)
-        from_folders = _folder_columns(spark, path, header)
-        schema = StructType([StructField(name, StringType()) for name in header + from_folders])
-        options = {"recursiveFileLookup": not from_folders, "enforceSchema": _was_renamed(header), **options}
-    return spark.read.options(**options).csv(path, schema=schema)
+        return CsvExport(spark, path, **options).read()
+    return spark.read.options(**{**DIALECT, "multiLine": True, **options}).csv(path, schema=schema)
 
 
-def read_header(spark: SparkSession, path: str, **options: object) -> list[str]:
-    """The column names in one of the files. Empty and repeated names get their position appended."""
-    options = {**DIALECT, "multiLine": True, **options, "recursiveFileLookup": True}
-    return spark.read.options(**options).csv(path).columns
+class CsvExport:
+    """CSV files with their column names: the ``header`` of one of them, and those that come ``from_folders``.
+
+    Empty and repeated names in the header get their position appended.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, **options: object) -> None:
+        self.spark, self.path = spark, path
+        options = {**DIALECT, "multiLine": True, **options}
+        self.header = spark.read.options(**{**options, "recursiveFileLookup": True}).csv(path).columns
+        self.from_folders = _folder_columns(spark, path, self.header)
+        self._options = {"recursiveFileLookup": not self.from_folders, **options}
+
+    def read(self, without: Sequence[str] = ()) -> DataFrame:
+        """The text rows of all files but the given ones.
+
+        Spark checks each file's header as it reads, unless names were empty or repeated. Such headers
+        are checked here, in a pass of their own.
+        """
+        spark_can_check = not _was_renamed(self.header)
+        if self._options["header"] and not spark_can_check:
+            fields = [f"_field_{number}" for number in range(len(self.header) + 1)]
+            records = self._scan(fields, without, header=False)
+            self.check_headers(records.select("_metadata.file_path", F.monotonically_increasing_id(), F.array(*fields)))
+        return self._scan(self.header, without, enforceSchema=not spark_can_check)
+
+    def check_headers(self, records: DataFrame) -> None:
+        """Raise ``HeaderMismatch`` unless each file's first record is this header.
+
+        The three columns of ``records`` are the file, the record's place in it, and its cells as an array.
+        """
+        width, was_renamed = len(self.header), _was_renamed(self.header)
+        tests = [f"get(cells, {width}) IS NULL" if was_renamed else f"size(cells) = {width}"]
+        for number, name in enumerate(self.header):
+            cell = f"lower(get(cells, {number}))"
+            renamed = f"concat(nvl({cell}, '_c'), {number})" if was_renamed else "NULL"
+            tests.append(f"lower({literal(name)}) IN ({cell}, {renamed})")
+        conforms = F.expr(f"min_by({count_true(tests)} = {len(tests)}, place) AS conforms")
+        if other := records.toDF("file", "place", "cells").groupBy("file").agg(conforms).where("NOT conforms").first():
+            raise HeaderMismatch(f"The header of {other.file} is not {self.header}")
+
+    def _scan(self, names: list[str], without: Sequence[str], **options: object) -> DataFrame:
+        schema = StructType([StructField(name, StringType()) for name in names + self.from_folders])
+        table = self.spark.read.options(**{**self._options, **options}).csv(self.path, schema=schema)
+        return table.where(~table.metadataColumn("_metadata")["file_path"].isin(without)) if without else table
 
 
 def _folder_columns(spark: SparkSession, path: str, header: list[str]) -> list[str]:

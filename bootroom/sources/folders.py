@@ -11,6 +11,24 @@ def exact_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def first_line_end(spark: SparkSession, uri: str) -> str:
+    """How the first line of a text file ends, which may be compressed: in CRLF, CR or else LF."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    path = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    stream = path.getFileSystem(settings).open(path)
+    try:
+        if codec := hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path):
+            stream = codec.createInputStream(stream)
+        seen = b""
+        while block := bytes(stream.readNBytes(1 << 14)):
+            seen = seen[-1:] + block
+            if found := re.search(rb"\r?\n|\r(?=[^\n])", seen):
+                return found[0].decode()
+        return "\r" if seen.endswith(b"\r") else "\n"
+    finally:
+        stream.close()
+
+
 class Folder:
     """A folder on whichever file system its path names."""
 
@@ -46,5 +64,14 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self._rename(draft, target)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name within this folder. An existing one is refused."""
+        target = self._as_path(f"{self.path}/{new_name}")
+        self._files.mkdirs(target.getParent())
+        self._rename(self._as_path(f"{self.path}/{name}"), target)
+
+    def _rename(self, source, target) -> None:
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(target.toString())

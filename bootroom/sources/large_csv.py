@@ -1,132 +1,194 @@
 """Read very large CSV files with multi-line fields in parallel.
 
 Spark gives each such file to one task, because a task that starts mid-file cannot know whether it
-is inside quotes. Here the file is read as plain lines, in splits. Each split works out how it ends
-for either way of starting; chaining these answers, one row per split, settles how each one starts.
-Lines are then joined into records, and only records that cross a split's edge are moved again.
+is inside quotes. Here the file is read as plain lines, in splits, twice. First each split works out
+how it ends for either way of starting; chaining these answers settles how each one starts. Then each
+split builds its records in place. Only the pieces at the edges of splits are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import groupby
+from operator import attrgetter
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bootroom.functions.csv_text import ends_in_quotes
+from bootroom.functions.csv_text import cells_of, ends_in_quotes
 from bootroom.functions.sqltext import quoted, text_schema
 from bootroom.operators.skew import spread
-from bootroom.sources.csv_folder import QUOTING, ROW_ORDER, read_csv, read_header
+from bootroom.sources.csv_folder import QUOTING, ROW_ORDER, CsvExport
+from bootroom.sources.folders import first_line_end
 from bootroom.sources.scratch import materialize
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NEVER_SPLIT_BYTES = 1 << 30
-_HAS_TEXT = "text NOT IN ('', chr(13))"
-_TEXT_IN_ORDER = "array_join(sort_array(collect_list((place, text))).text, chr(10)) AS text"
+_EDGE_RECORD_CHARS = 1 << 24
+
+_FILE = "STRUCT<file_path: STRING, from_folders: ARRAY<STRING>>"
+_PIECE = "STRUCT<number: BIGINT, starts_record: BOOLEAN, size: BIGINT, text: STRING>"
+_SURVEY = f"file {_FILE}, split BIGINT, starts_open BOOLEAN, ends_open BOOLEAN, is_odd BOOLEAN, edges ARRAY<{_PIECE}>"
+_RECORD = f"file {_FILE}, place STRUCT<split: BIGINT, number: BIGINT>, text STRING"
 
 
 def read_csv_balanced(spark: SparkSession, path: str, large_file_bytes: int | None = None) -> DataFrame:
     """The text rows that ``read_csv`` gives, spread over the cluster whatever the sizes of the files.
 
-    Splitting a file costs a shuffle, so it is done only to those above ``large_file_bytes``. By
+    Splitting a file costs a second pass, so it is done only to those above ``large_file_bytes``. By
     default these are the files that would hold up the job: above 1 GB, and above twice one core's
-    share of the input. Their lines must end in LF or CRLF. ``ROW_ORDER`` tells each row's place.
+    share of the input. That changes neither the rows nor which headers are refused. ``ROW_ORDER``
+    tells each row's place.
+
+    A file is left to Spark's reader after all if only that can tell its rows: if it ends inside quotes,
+    mixes line ends outside them, holds U+FFFF, or has a record of over 16 million characters at an edge.
     """
     listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     largest, total = listing.selectExpr("nvl(max(length), 0)", "nvl(sum(length), 0)").first()
     if large_file_bytes is None:
         large_file_bytes = max(_NEVER_SPLIT_BYTES, 2 * total // spark.sparkContext.defaultParallelism)
-
-    table = read_csv(spark, path)
-    file = table.metadataColumn("_metadata")
-    place = F.struct(file["file_block_start"].alias("split"), F.monotonically_increasing_id().alias("piece"))
-    order = F.struct(file["file_path"].alias("file_path"), place.alias("place"))
+    export = CsvExport(spark, path)
     if largest <= large_file_bytes:
-        return spread(table.withColumn(ROW_ORDER, order))
-    whole = table.where(file["file_size"] <= large_file_bytes).withColumn(ROW_ORDER, order)
-    header = read_header(spark, path)
-    from_folders = table.columns[len(header) :]
-    lines = spark.read.schema(text_schema("value", *from_folders)).option("recursiveFileLookup", not from_folders)
-    large = lines.text(path, lineSep="\n").where(F.col("_metadata.file_size") > large_file_bytes)
-    return whole.union(_parse_lines(large, header))
-
-
-def _parse_lines(text: DataFrame, header: list[str]) -> DataFrame:
-    """The data records in files that were read as lines. Columns named by folders are carried along."""
-    from_folders = text.columns[1:]
-    lines = text.select(
-        F.struct("_metadata.file_path", *map(quoted, from_folders)).alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("text"),
-        F.col("value").endswith("\r").alias("ends_in_cr"),
-        ends_in_quotes(F.col("value"), starts_in_quotes=False).alias("open_if_closed"),
-        ends_in_quotes(F.col("value"), starts_in_quotes=True).alias("open_if_open"),
-    )
-    records = _records(materialize(_pieces(lines), "csv-pieces")).where(f"NOT is_header AND {_HAS_TEXT}")
-    # Like Spark's own reader, give line breaks inside the fields of a CRLF file as LF.
-    record = F.when(F.col("is_crlf"), F.regexp_replace("text", r"\r(?=\n|\z)", "")).otherwise(F.col("text"))
-    return records.withColumn("fields", F.from_csv(record, text_schema(*header), QUOTING)).selectExpr(
-        "fields.*", *(f"file.{quoted(name)}" for name in from_folders), f"(file.file_path, place) AS {ROW_ORDER}"
+        return spread(_with_order(export.read()))
+
+    large = [file for (file,) in listing.where(f"length > {large_file_bytes}").select("_metadata.file_path").collect()]
+    # As an RDD the lines keep their splits, whatever happens to the cluster between the two passes.
+    lines = _lines(export, large).rdd
+    survey = materialize(spark.createDataFrame(lines.mapPartitions(_survey), _SURVEY), "csv-splits")
+    open_splits, edge_records, unsplit = _settle(survey)
+    split_files = sorted(set(large) - unsplit)
+    export.check_headers(edge_records.where("is_header").select("file.file_path", "place", cells_of(F.col("text"))))
+
+    inner = lines.mapPartitions(partial(_inner_records, set(split_files), open_splits))
+    records = spark.createDataFrame(inner, _RECORD, verifySchema=False)
+    records = records.union(edge_records.where("NOT is_header").drop("is_header"))
+    # Between two empty fields a record parses as it does in mid-file: a leading U+FEFF stays, for one.
+    fields = F.from_csv(F.expr("',' || text || ','"), text_schema(ROW_ORDER, *export.header), QUOTING)
+    rows = records.withColumn("fields", fields).selectExpr(
+        *(f"fields.{quoted(name)}" for name in export.header),
+        *(f"file.from_folders[{number}]" for number in range(len(export.from_folders))),
+        "(file.file_path, place)",
     )
+    return _with_order(export.read(without=split_files)).union(rows)
+
+
+def _with_order(table: DataFrame) -> DataFrame:
+    file = table.metadataColumn("_metadata")
+    place = F.struct(file["file_block_start"].alias("split"), F.monotonically_increasing_id().alias("number"))
+    return table.withColumn(ROW_ORDER, F.struct(file["file_path"].alias("file_path"), place.alias("place")))
 
 
-def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Restate ``open_if_closed`` and ``open_if_open`` from the start of the window, not of each step.
+def _lines(export: CsvExport, files: list[str]) -> DataFrame:
+    """The files' lines, each with the quote state that it leads to from either state.
 
-    A step keeps the state, flips it, or sets it regardless. So the state is that of the last step
-    that set it, or else that of the start, flipped as often as there were flips since.
+    As for Spark's own reader, a file's lines end in the way that its first does. They are also cut at
+    any bare LF, and ``line_feeds_before`` counts those since the last true line end.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flipped = F.count_if(F.expr("open_if_closed AND NOT open_if_open")).over(so_far) % 2 == 1
-    as_if_started_open = F.last(F.expr("if(open_if_closed = open_if_open, open_if_open != flipped, NULL)"), True)
-    return (
-        steps.withColumn("flipped", flipped)
-        .withColumn("as_if", as_if_started_open.over(so_far))
-        .withColumn("open_if_closed", F.expr("nvl(as_if, false) != flipped"))
-        .withColumn("open_if_open", F.expr("nvl(as_if, true) != flipped"))
-        .drop("flipped", "as_if")
+    line_ends = {file: first_line_end(export.spark, file) for file in files}
+    reader = export.spark.read.schema(text_schema("value", *export.from_folders))
+    reader = reader.option("recursiveFileLookup", not export.from_folders)
+    from_folders = F.array(*map(quoted, export.from_folders)).alias("from_folders")
+    scans = (
+        reader.text(export.path, lineSep=line_end)
+        .where(F.col("_metadata.file_path").isin([file for file in files if line_ends[file] == line_end]))
+        .select(
+            F.struct("_metadata.file_path", from_folders).alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.posexplode(F.split("value", "\n")).alias("line_feeds_before", "text"),
+        )
+        for line_end in sorted(set(line_ends.values()))
+    )
+    return reduce(DataFrame.union, scans).withColumns(
+        {
+            "open_if_closed": ends_in_quotes(F.col("text"), starts_in_quotes=False),
+            "open_if_open": ends_in_quotes(F.col("text"), starts_in_quotes=True),
+        }
     )
 
 
-def _pieces(lines: DataFrame) -> DataFrame:
-    """The lines joined into records, as far as these lie within one split."""
-    in_split = Window.partitionBy("file", "split").orderBy("place")
-    in_file = Window.partitionBy("file").orderBy("split")
-    lines = _chained(lines, in_split)
-    splits = lines.groupBy("file", "split").agg(
-        *(F.max_by(name, "place").alias(name) for name in ("open_if_closed", "open_if_open")),
-        F.min_by("ends_in_cr", "place").alias("ends_in_cr"),
+class _Cutter:
+    """Joins one split's lines into pieces. Its *edges* are the first piece and an unfinished last one."""
+
+    def __init__(self, starts_open: bool, max_chars: float):
+        self.is_open, self.is_odd, self.edges = starts_open, False, []
+        self._starts_record, self._max_chars = not starts_open, max_chars
+        self._number, self._size, self._lines = 0, -1, []
+
+    def add(self, line: Row) -> tuple[int, str] | None:
+        """The number and text of the inner record that this line completes, if any. Empty lines are no records."""
+        if (line.line_feeds_before and not self.is_open) or "\uffff" in line.text:
+            self.is_odd = True
+        if not line.text and not self.is_open:
+            return None
+        self._size += len(line.text) + 1
+        if self._size <= self._max_chars:
+            self._lines.append(line.text)
+        self.is_open = line.open_if_open if self.is_open else line.open_if_closed
+        return None if self.is_open else self._cut(is_edge=not self.edges)
+
+    def finish(self) -> None:
+        if self._size >= 0:
+            self._cut(is_edge=True)
+
+    def _cut(self, is_edge: bool) -> tuple[int, str] | None:
+        number, text = self._number, "\n".join(self._lines)
+        if is_edge:
+            self.edges.append((number, self._starts_record, self._size, text))
+        self._starts_record, self._number, self._size, self._lines = True, number + 1, -1, []
+        return None if is_edge else (number, text)
+
+
+def _survey(lines: Iterable[Row]) -> Iterator[tuple]:
+    """Two rows per split: how it ends, and its edges, if it starts outside quotes and if it starts inside."""
+    for (file, split), own_lines in groupby(lines, attrgetter("file", "split")):
+        cutters = {starts_open: _Cutter(starts_open, _EDGE_RECORD_CHARS) for starts_open in (False, True)}
+        for line in own_lines:
+            for cutter in cutters.values():
+                cutter.add(line)
+        for starts_open, cutter in cutters.items():
+            cutter.finish()
+            yield file, split, starts_open, cutter.is_open, cutter.is_odd, cutter.edges
+
+
+def _settle(survey: DataFrame) -> tuple[set[tuple[str, int]], DataFrame, set[str]]:
+    """The splits that start inside quotes, the records at the edges, and the files that can't be split.
+
+    Only a few flags per split are collected, which is less than Spark itself keeps to plan the scan.
+    """
+    is_open, unsplit, starts = {}, set(), []
+    states = survey.select("file.file_path", "split", "starts_open", "ends_open", "is_odd").collect()
+    for (file, split), ways in groupby(sorted(states), attrgetter("file_path", "split")):
+        way = list(ways)[is_open.get(file, False)]
+        is_open[file] = way.ends_open
+        starts.append((file, split, way.starts_open))
+        if way.is_odd:
+            unsplit.add(file)
+    true_starts = survey.sparkSession.createDataFrame(starts, "file_path STRING, split BIGINT, starts_open BOOLEAN")
+    pieces = (
+        survey.selectExpr("file.file_path", "file", "split", "starts_open", "inline(edges)")
+        .join(true_starts, true_starts.columns)
+        .withColumn("place", F.struct("split", "number"))
+        .withColumn("record_no", F.count_if("starts_record").over(Window.partitionBy("file").orderBy("place")))
     )
-    is_crlf = F.first("ends_in_cr").over(in_file).alias("is_crlf")
-    starts_open = F.lag("open_if_closed", default=False).over(in_file).alias("starts_open")
-    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        lines.join(_chained(splits, in_file).select("file", "split", starts_open, is_crlf), ["file", "split"])
-        .withColumn("ends_record", F.expr("NOT if(starts_open, open_if_open, open_if_closed)"))
-        .withColumns(
-            {
-                "piece": F.count_if("ends_record").over(before),
-                "lines_before": F.count_if(F.expr(_HAS_TEXT)).over(before),
-            }
-        )
-        .groupBy("file", "split", "piece", "starts_open", "is_crlf")
-        .agg(F.expr(_TEXT_IN_ORDER), F.max("ends_record").alias("ends_record"), F.min("lines_before").alias("before"))
-        .selectExpr(
-            "file",
-            "is_crlf",
-            "(split, piece) AS place",
-            "text",
-            "split = 0 AND before = 0 AS is_header",
-            "piece > 0 OR NOT starts_open AS starts_record",
-            "ends_record",
-        )
+    too_long = pieces.groupBy("file", "record_no").agg(F.sum(F.col("size") + 1).alias("size"))
+    too_long = too_long.where(F.col("size") > _EDGE_RECORD_CHARS).select("file.file_path").distinct()
+    unsplit |= {file for (file,) in too_long.collect()} | {file for file in is_open if is_open[file]}
+    records = (
+        pieces.where(~F.col("file_path").isin(list(unsplit)))
+        .groupBy("file", "record_no")
+        .agg(F.min("place").alias("place"), F.sort_array(F.collect_list(F.struct("place", "text"))).alias("pieces"))
+        .selectExpr("file", "place", "array_join(pieces.text, chr(10)) AS text", "record_no = 1 AS is_header")
     )
+    return {(file, split) for file, split, starts_open in starts if starts_open}, records, unsplit
 
 
-def _records(pieces: DataFrame) -> DataFrame:
-    """Whole records. At most the first and the last piece of a split have to be joined to others."""
-    record_no = F.count_if("starts_record").over(Window.partitionBy("file").orderBy("place"))
-    rejoined = (
-        pieces.where("NOT (starts_record AND ends_record)")
-        .withColumn("record_no", record_no)
-        .groupBy("file", "is_crlf", "record_no")
-        .agg(F.min("place").alias("place"), F.expr(_TEXT_IN_ORDER), F.max("is_header").alias("is_header"))
-        .drop("record_no")
-    )
-    return pieces.where("starts_record AND ends_record").select(*rejoined.columns).union(rejoined)
+def _inner_records(files: set[str], open_splits: set[tuple[str, int]], lines: Iterable[Row]) -> Iterator[tuple]:
+    """The records of the given files that lie between the edges of a split."""
+    for (file, split), own_lines in groupby(lines, attrgetter("file", "split")):
+        if file.file_path in files:
+            cutter = _Cutter((file.file_path, split) in open_splits, float("inf"))
+            for number, text in filter(None, map(cutter.add, own_lines)):
+                yield file, (split, number), text
