@@ -1,6 +1,7 @@
 """Read and clean many delivered CSV files whose headers differ."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,14 @@ from bootroom.functions.sqltext import array_of, literal, quoted
 from bootroom.operators.cleaning import select_cleaned, select_columns
 from bootroom.plans.cleaning.whole_tables import pack_ratings
 from bootroom.sources.delivered_files import parse_records, read_cells, record_blocks, split_records
+from bootroom.sources.folders import Folder, exact_path
 from bootroom.sources.scratch import new_folder, write_table
 from bootroom.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
 REPORT_FOLDER = "_reports/columns_without_rule"
+LONE_HEADERS_FOLDER = "_reports/files_without_records"
 
 
 def has_rule(name: str, profile: Profile) -> str:
@@ -24,9 +27,9 @@ def has_rule(name: str, profile: Profile) -> str:
     return f"{name} IN ({', '.join(map(literal, profile))})"
 
 
-def names_without_rule(files: DataFrame, profile: Profile = PLAYER_PROFILE) -> DataFrame:
-    """Each header name without a rule: how many files use it, the first one, and a likely meant name."""
-    names = split_records(files).selectExpr("file_id", "explode(array_distinct(names)) AS column_name")
+def names_without_rule(headers: DataFrame, profile: Profile = PLAYER_PROFILE) -> DataFrame:
+    """Each of the files' ``names`` without a rule: how many use it, the first one, and a likely meant name."""
+    names = headers.selectExpr("file_id", "explode(array_distinct(names)) AS column_name")
     tidied = "lower(trim(column_name))"
     return (
         names.where(f"NOT {has_rule('column_name', profile)}")
@@ -36,20 +39,22 @@ def names_without_rule(files: DataFrame, profile: Profile = PLAYER_PROFILE) -> D
     )
 
 
-def align_records(files: DataFrame, profile: Profile = PLAYER_PROFILE) -> DataFrame:
+def align_records(files: DataFrame, profile: Profile = PLAYER_PROFILE, keep: Sequence[str] = ()) -> DataFrame:
     """The records of all files as one raw table, with a text column for every name in the profile.
 
     A column that a file lacks is null. Cells under any other header are kept in ``other_cells``,
     a list of ``column_name`` and ``cell``. Headers are resolved once per block, not per record.
+    A file without records gives one row with a null ``record_no``. The files' columns in ``keep`` come along.
     """
-    blocks = record_blocks(files).selectExpr(
+    blocks = record_blocks(files, *keep).selectExpr(
         "*",
         f"transform({array_of(map(literal, profile))}, name -> int(array_position(names, name)) - 1) AS ruled_at",
         f"""filter(transform(names, (name, position) -> named_struct('name', name, 'position', position)),
                    field -> NOT {has_rule("field.name", profile)}) AS others""",
     )
-    return parse_records(blocks, "ruled_at", "others").selectExpr(
+    return parse_records(blocks, *keep, "ruled_at", "others").selectExpr(
         "file_id",
+        *keep,
         "record_no",
         *(f"get(cells, get(ruled_at, {number})) AS {quoted(name)}" for number, name in enumerate(profile)),
         """transform(others, field -> named_struct('column_name', field.name, 'cell', get(cells, field.position)))
@@ -60,13 +65,27 @@ def align_records(files: DataFrame, profile: Profile = PLAYER_PROFILE) -> DataFr
 def clean_delivered_files(files: DataFrame, output_path: str, profile: Profile = PLAYER_PROFILE) -> DataFrame:
     """Clean every record by its own file's header, store them as one new table, and return it.
 
-    Header names without a rule are listed in a report under the table. An existing ``output_path``
-    is refused.
+    Header names without a rule are listed in a report under the table, which comes from what the same
+    pass wrote. An existing ``output_path`` is refused.
     """
-    records = align_records(files, profile)
-    stored = write_table(select_cleaned(records, *records.columns, profile=profile), output_path)
+    spark, records = files.sparkSession, align_records(files, profile)
+    cleaned = select_cleaned(records, *records.columns, profile=profile)
+    sections = cleaned.selectExpr("*", "if(record_no IS NULL, 'lone_headers', 'records') AS section")
+    sections.write.mode("errorifexists").partitionBy("section").parquet(output_path)
+
+    def read(name: str) -> DataFrame:
+        return select_columns(spark.read.schema(cleaned.schema).parquet(exact_path(name)), *cleaned.columns)
+
+    output = Folder(spark, output_path)
+    if has_lone_headers := output.exists("section=lone_headers"):
+        output.move("section=lone_headers", LONE_HEADERS_FOLDER)
+    stored = read(output_path)
+    one_per_file = stored.where("record_no = 1")
+    if has_lone_headers:
+        one_per_file = one_per_file.union(read(f"{output_path}/{LONE_HEADERS_FOLDER}"))
+    headers = one_per_file.selectExpr("file_id", "other_cells.column_name AS names")
     report_path = f"{output_path}/{REPORT_FOLDER}"
-    unknown = write_table(names_without_rule(files, profile), report_path).count()
+    unknown = write_table(names_without_rule(headers, profile), report_path).count()
     if unknown:
         logger.warning("%d column names have no cleaning rule; they are listed in %s", unknown, report_path)
     return stored
@@ -85,4 +104,4 @@ def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_columns_without_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header names in the delivered files that no rule covers, so that misspellings get noticed."""
-    return names_without_rule(read_table(spark, data_dir, "player_files"))
+    return names_without_rule(split_records(read_table(spark, data_dir, "player_files")))

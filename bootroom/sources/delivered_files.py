@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bootroom.functions import csv_text
-from bootroom.operators.skew import split_count
+from bootroom.operators.skew import shuffle_width, spread
 
 RECORDS_PER_BLOCK = 256
+OVERSIZED_BYTES = 16 << 20
 
 
 def load_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -18,6 +19,7 @@ def load_folder(spark: SparkSession, path: str) -> DataFrame:
         "xxhash64(path) AS file_id",
         "path AS file_name",
         "modificationTime AS landed_at",
+        "length AS file_bytes",
         "make_valid_utf8(string(content)) AS content",
     )
 
@@ -45,20 +47,30 @@ def split_records(files: DataFrame) -> DataFrame:
 def record_blocks(files: DataFrame, *keep: str) -> DataFrame:
     """Runs of consecutive records: ``file_id``, ``keep``, ``names``, ``skipped`` (records before) and ``records``.
 
-    Finding record ends is cheap next to splitting and cleaning fields. The runs are dealt out over
-    the cluster in between, so one very large file doesn't leave all that work to one task.
+    A file is parsed in the task that reads it, unless it has more than ``OVERSIZED_BYTES``. Then that
+    task only finds its record ends, which is cheap next to splitting and cleaning fields, and its runs
+    are dealt out over the cluster. A column ``file_bytes`` lets each route skip the other's files unread.
     """
     blocks = f"""transform(
         sequence(0, greatest(size(records) - 1, 0), {RECORDS_PER_BLOCK}),
         skipped -> named_struct('skipped', skipped, 'records', slice(records, skipped + 1, {RECORDS_PER_BLOCK})))"""
-    split = split_records(files).selectExpr("file_id", *keep, "names", f"inline({blocks})")
-    tasks = max(split_count(files), files.sparkSession.sparkContext.defaultParallelism)
-    return split.repartition(tasks, "file_id", "skipped")
+    size = F.col("file_bytes") if "file_bytes" in files.columns else F.octet_length("content")
+    ordinary, oversized = (
+        split_records(route).selectExpr("file_id", *keep, "names", f"inline({blocks})")
+        for route in (
+            spread(files.where(size.isNull() | (size <= OVERSIZED_BYTES)), "file_id"),
+            files.where(size > OVERSIZED_BYTES),
+        )
+    )
+    return ordinary.union(oversized.repartition(shuffle_width(files.sparkSession), "file_id", "skipped"))
 
 
 def parse_records(blocks: DataFrame, *keep: str) -> DataFrame:
-    """One row per record of the blocks: ``file_id``, ``keep``, ``record_no`` from 1 and ``cells``."""
-    records = blocks.selectExpr("file_id", *keep, "skipped", "posexplode(records) AS (position, record)")
+    """One row per record of the blocks: ``file_id``, ``keep``, ``record_no`` from 1 and ``cells``.
+
+    A file without records gives one row in which the last two are null.
+    """
+    records = blocks.selectExpr("file_id", *keep, "skipped", "posexplode_outer(records) AS (position, record)")
     record_no = F.expr("bigint(skipped + position + 1) AS record_no")
     return records.select("file_id", *keep, record_no, csv_text.cells_of(F.col("record")).alias("cells"))
 
@@ -69,5 +81,5 @@ def read_cells(files: DataFrame) -> DataFrame:
         parse_records(record_blocks(files), "names")
         .selectExpr("file_id", "record_no", "posexplode(arrays_zip(names, cells)) AS (field_no, field)")
         .selectExpr("file_id", "record_no", "field_no", "field.names AS column_name", "field.cells AS cell")
-        .where("column_name IS NOT NULL")
+        .where("record_no IS NOT NULL AND column_name IS NOT NULL")
     )

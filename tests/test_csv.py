@@ -1,6 +1,7 @@
 """The CSV dialect, the three readers and the job from CSV to CSV. File contents are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 
@@ -10,7 +11,8 @@ from pyspark.errors import AnalysisException
 from bootroom import clean_csv, clean_delivered_files, read_csv, write_csv
 from bootroom.plans.cleaning.deliveries import REPORT_FOLDER
 from bootroom.plans.quality.files import audit_files, suggest_rules
-from bootroom.sources.csv_folder import ROW_ORDER, VERBATIM
+from bootroom.sources import delivered_files, large_csv
+from bootroom.sources.csv_folder import ROW_ORDER, VERBATIM, HeaderMismatch
 from bootroom.sources.delivered_files import RECORDS_PER_BLOCK, read_cells
 from bootroom.sources.large_csv import read_csv_balanced
 from tests.support import files, frame, plan_of, rows_of, settings
@@ -94,6 +96,59 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
+# The files of an export, and the pac and sho of the cleaned rows; None if the export must be refused.
+EXPORTS = {
+    "LF": (["pac,sho\n10,90\n11,91\n"], [(10, 90), (11, 91)]),
+    "CRLF": (["pac,sho\r\n10,90\r\n11,91"], [(10, 90), (11, 91)]),
+    "CR": (["pac,sho\r10,90\r11,91\r"], [(10, 90), (11, 91)]),
+    "a line end per file": (["pac,sho\r1,2", '"pac",sho\r\n3,4', "\n\npac,sho\n5,6", ""], [(1, 2), (3, 4), (5, 6)]),
+    "swapped names": (["pac,sho\n10,90\n", "sho,pac\n92,12\n"], None),
+    "one more name": (["pac,sho\n10,90\n", "pac,sho,pas\n1,2,3\n"], None),
+    "blank first name": ([",pac,sho\n0,10,90\n", ",pac,sho\r1,11,91"], [(10, 90), (11, 91)]),
+    "blank and swapped": ([",pac,sho\n0,10,90\n", ",sho,pac\n1,92,12\n"], None),
+    "repeated names": (["x,x,pac,sho\n,,10,90\n", "x,x,pac,sho\nx,x,pac,sho\n"], [(None, None), (10, 90)]),
+    "repeated and swapped": (["x,x,pac,sho\n,,10,90\n", "x,x,sho,pac\n,,92,12\n"], None),
+    "unclosed quote": (['pac,sho,x\n10,90,a\n11,91,"b\n12,92,c\n', "pac,sho,x\n1,2"], [(1, 2), (10, 90), (11, 91)]),
+}
+
+
+@pytest.mark.parametrize("name", EXPORTS)
+def test_the_job_does_not_depend_on_file_sizes(spark, tmp_path, name):
+    contents, expected = EXPORTS[name]
+    (tmp_path / "raw").mkdir()
+    for number, content in enumerate(contents):
+        saved(tmp_path / "raw", content, f"part {number}.csv")
+
+    def outcome(large_file_bytes):
+        paths = str(tmp_path / "raw"), str(tmp_path / f"out-{large_file_bytes}")
+        try:
+            cleaned = clean_csv(spark, *paths, large_file_bytes=large_file_bytes)
+        except HeaderMismatch:
+            return None, None
+        return rows_of(cleaned, "pac", "sho"), rows_of(cleaned)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9"}):
+        whole, split = outcome(None), outcome(0)
+    assert whole == split and whole[0] == expected
+
+
+def test_arbitrary_text_reads_the_same_whole_and_split(spark, tmp_path):
+    chance = random.Random(0)
+    for number in range(30):
+        line_end = ["\n", "\r\n", "\r"][number % 3]
+        text = "".join(chance.choices([*ALPHABET, ",", "\n", "\r"], k=400)).replace("\n", line_end)
+        ending = ['x",x', 'x",x', 'x","a\nb"', "a\nb,c", "\uffffx"][number % 5]
+        saved(tmp_path, f"a,b,c{line_end}{text}{ending}", f"{number}.csv")
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"a,b,c\r1,2\r3"))
+    assert rows_of(in_splits(spark, str(tmp_path), 250)) == rows_of(read_csv(spark, str(tmp_path)))
+
+
+def test_a_runaway_record_is_not_gathered_from_its_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "_EDGE_RECORD_CHARS", 100)
+    path = saved(tmp_path, as_csv([["a"], ["x\n" * 200], ["y"]]))
+    assert rows_of(in_splits(spark, path, 150)) == [("x\n" * 200,), ("y",)]
+
+
 def test_header_names_keep_their_outer_spaces(spark, tmp_path):
     clean_csv(spark, saved(tmp_path, " wage,wage,a.b\n junk ,€1K,\t\n"), str(tmp_path / "out"), single_file=True)
     assert written_text(tmp_path / "out") == [' wage,wage,a.b\njunk,1.0,""\n']
@@ -168,6 +223,18 @@ def test_a_delivered_file_of_many_blocks_is_read_cell_by_cell(spark, line_end):
     ]
 
 
+def test_an_oversized_delivered_file_is_spread_and_gives_the_same_rows(spark, monkeypatch):
+    delivered = files(spark, as_csv([["a", "b"], *random_records(20 * RECORDS_PER_BLOCK, 2)]), "a\n1", "a", None)
+
+    def tasks():
+        return read_cells(delivered).where("file_id = 1").selectExpr("spark_partition_id()").distinct().count()
+
+    in_place = rows_of(read_cells(delivered))
+    assert tasks() == 1
+    monkeypatch.setattr(delivered_files, "OVERSIZED_BYTES", 1000)
+    assert tasks() > 3 and rows_of(read_cells(delivered)) == in_place
+
+
 def test_a_delivered_file_may_be_very_wide(spark):
     cells = read_cells(files(spark, "a," * 20_000 + "b\n1"))
     assert rows_of(cells.where("field_no IN (0, 20000)"), "column_name", "cell") == [("a0", "1"), ("b", None)]
