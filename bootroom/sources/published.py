@@ -10,6 +10,7 @@ tells a retention job what may go. A table has one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -53,6 +54,10 @@ class PublishedTable:
         """Replace the partitions that occur in ``rows`` and leave all others untouched."""
         self.commit(self.stage(rows))
 
+    def append(self, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
+        """Add rows to those stored and, in the same step, drop the earlier rows of the named partitions."""
+        self._commit(self.stage(rows), lambda folder: _partition_value(folder) not in instead_of)
+
     def stage(self, rows: DataFrame) -> StagedWrite:
         """Write rows where readers don't see them yet."""
         write_id = f"w{uuid.uuid4().hex}"
@@ -62,10 +67,12 @@ class PublishedTable:
 
     def commit(self, staged: StagedWrite) -> None:
         """Make staged rows visible, in one step. They must have the columns of the partitions that stay."""
+        replaced = set(map(_partition_value, self._folders(staged.write_id)))
+        self._commit(staged, lambda folder: bool(self.partition_by) and _partition_value(folder) not in replaced)
+
+    def _commit(self, staged: StagedWrite, stays: Callable[[str], bool]) -> None:
         previous = self._manifest()
-        written = self._folders(staged.write_id)
-        replaced = set(map(_partition, written))
-        kept = [name for name in previous["folders"] if self.partition_by and _partition(name) not in replaced]
+        kept, written = list(filter(stays, previous["folders"])), self._folders(staged.write_id)
         if kept and _columns(StructType.fromJson(previous["schema"])) != _columns(staged.schema):
             raise ValueError(f"The rows' columns differ from those of the other partitions at {self._folder.path}")
         manifest = {
@@ -89,8 +96,8 @@ class PublishedTable:
         return rows.selectExpr(*map(quoted, schema.names))
 
     def partition_values(self) -> list[str]:
-        """The committed values of the partition column, as text."""
-        return [unquote(_partition(name).partition("=")[2]) for name in self._manifest()["folders"]]
+        """The committed values of the partition column, as text, once for each write that they hold."""
+        return list(map(_partition_value, self._manifest()["folders"]))
 
     def stale_folders(self) -> list[str]:
         """Folders of replaced or uncommitted writes, which the table as it is now doesn't use."""
@@ -115,5 +122,5 @@ def _columns(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def _partition(folder: str) -> str:
-    return folder.rpartition("/")[0]
+def _partition_value(folder: str) -> str:
+    return unquote(folder.rpartition("/")[0].partition("=")[2])

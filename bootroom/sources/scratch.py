@@ -42,3 +42,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     A written table survives the loss of executors, and Spark plans later joins by its real size.
     """
     return write_table(rows, new_folder(rows.sparkSession, label))
+
+
+def materialize_in_buckets(rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, in hash buckets of ``key``, so that joins on it needn't shuffle these rows.
+
+    Spark keeps buckets only for a table in its catalog, so the files are listed there under a new name.
+    """
+    spark, name = rows.sparkSession, f"bootroom_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, label))
+    return spark.table(name)

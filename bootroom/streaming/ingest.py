@@ -1,5 +1,9 @@
 """Clean arriving records into stored tables."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +14,6 @@ from bootroom.operators.snapshots import UPDATE_ORDER, newest_updates, with_vali
 from bootroom.sources.published import PublishedTable
 from bootroom.streaming.running import start, state_layout
 
-_BUCKET_PREFIX = "bucket_of_"
-
 
 def clean_stream(raw: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append every arriving row, cleaned, to a Parquet table.
@@ -28,26 +30,31 @@ def store_updates_once(
     """Append each message, cleaned, the first time that its ``update_id`` arrives.
 
     A repeat may come after any delay, so all numbers seen are kept, in RocksDB and by default in one
-    partition per core. Repeats are dropped within each input split first, so a flood of one message
-    is spread over many tasks.
+    partition per core. Before the shuffle each task thins out the repeats that it sees close together,
+    without any state, so a flood of one message doesn't land on one task.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"].to_numpy(zero_copy_only=False), return_index=True)[1])
+
     spark = raw_updates.sparkSession
-    per_split = raw_updates.withColumn("split", F.spark_partition_id()).dropDuplicates(["update_id", "split"])
+    distinct = raw_updates.mapInArrow(thin_out, raw_updates.schema).dropDuplicates(["update_id"])
     with state_layout(spark, state_partitions or spark.sparkContext.defaultParallelism, on_disk=True):
-        return clean_stream(per_split.drop("split").dropDuplicates(["update_id"]), path, checkpoint, every)
+        return clean_stream(distinct, path, checkpoint, every)
 
 
 class LivePlayers:
-    """A stored table with each player's newest message, in hash buckets of the id.
+    """A stored table with each player's newest message.
 
-    A batch rewrites only the buckets of the players it mentions. Choose ``buckets`` so that one
-    fits a file of some hundred megabytes. A table that exists keeps the number it was made with.
+    A batch only appends its own winners to the ``recent`` layer, and reading picks each player's
+    newest row. Every ``max_writes`` batches the recent layer is compacted into one write. It is folded
+    into the ``base`` layer only once it is a quarter of that one's size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
-        self._bucket = PublishedTable(spark, path).partition_by or f"{_BUCKET_PREFIX}{buckets}"
-        self._bucket_of_id = F.pmod(F.hash("id"), F.lit(int(self._bucket.removeprefix(_BUCKET_PREFIX))))
-        self.table = PublishedTable(spark, path, partition_by=self._bucket)
+    def __init__(self, spark: SparkSession, path: str, max_writes: int = 32) -> None:
+        self.table = PublishedTable(spark, path, partition_by="layer")
+        self._max_writes = max_writes
 
     def follow(self, raw_updates: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Keep the table up to date from a stream of raw messages."""
@@ -55,13 +62,18 @@ class LivePlayers:
 
     def upsert(self, raw_updates: DataFrame) -> None:
         """Apply a batch. The newest message wins whatever the order, so replaying a batch is harmless."""
-        players = newest_updates(raw_updates).withColumn(self._bucket, self._bucket_of_id)
-        if self.table.exists():
-            touched = with_valid_keys(raw_updates).select(self._bucket_of_id).distinct().collect()
-            stored = self.table.read().where(F.col(self._bucket).isin([bucket for (bucket,) in touched]))
-            players = keep_latest(players.unionByName(stored), ["id"], UPDATE_ORDER)
-        self.table.publish(players.hint("rebalance", self._bucket))
+        self.table.append(newest_updates(raw_updates).withColumn("layer", F.lit("recent")))
+        if self.table.partition_values().count("recent") >= self._max_writes:
+            self.compact()
+
+    def compact(self) -> None:
+        """Drop superseded rows, from the recent layer or if that is large from the whole table."""
+        rows = self.table.read()
+        sizes = dict(rows.groupBy("layer").count().collect())
+        layers = ["base", "recent"] if 4 * sizes.get("recent", 0) >= sizes.get("base", 0) else ["recent"]
+        winners = keep_latest(rows.where(F.col("layer").isin(layers)), ["id"], UPDATE_ORDER)
+        self.table.append(winners.withColumn("layer", F.lit(layers[0])), instead_of=layers)
 
     def read(self) -> DataFrame:
-        """One row per player, as of the last completed batch."""
-        return self.table.read().drop(self._bucket)
+        """One row per player, as of the last completed batch. A filter on ``id`` reaches the files."""
+        return keep_latest(self.table.read().drop("layer"), ["id"], UPDATE_ORDER)

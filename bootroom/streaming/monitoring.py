@@ -1,18 +1,25 @@
 """Watch the update feed for format changes and for implausible jumps in rating."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bootroom.functions.times import utc_day
 from bootroom.operators import cells
 from bootroom.operators.cleaning import select_cleaned
 from bootroom.operators.ranking import keep_latest
-from bootroom.operators.skew import lookup
+from bootroom.operators.skew import lookup, shuffle_width
 from bootroom.operators.snapshots import keyed_rows
 from bootroom.sources.folders import Folder, exact_path
 from bootroom.sources.published import PublishedTable
+from bootroom.sources.scratch import materialize_in_buckets
 from bootroom.streaming.running import start, state_layout
 
+MESSAGES_PER_FOLDER = 1 << 20
+
+_ALERT = """update_id BIGINT, id STRING, scraped_at TIMESTAMP_LTZ,
+            overall_rating INT, stored_rating INT, rating_change INT"""
+
 
 def count_daily_quality(
     raw_updates: DataFrame, table: PublishedTable, checkpoint: str, every: str | None = None
@@ -30,17 +37,20 @@ def count_daily_quality(
 
 
 def stored_ratings(raw: DataFrame) -> DataFrame:
-    """Each player's ``stored_rating``: the overall rating of their latest record that has one."""
+    """Each player's ``stored_rating``: the overall rating of their latest record that has one.
+
+    They are written in buckets of the id, so that a batch that looks them up shuffles only itself.
+    """
     rated = keyed_rows(raw, "overall_rating").where("overall_rating IS NOT NULL")
-    return keep_latest(rated, ["id"], ["update_version", "row_id"]).selectExpr("id", "overall_rating AS stored_rating")
+    latest = keep_latest(rated, ["id"], ["update_version", "row_id"])
+    ratings = latest.selectExpr("id", "overall_rating AS stored_rating")
+    return materialize_in_buckets(ratings, "stored-ratings", "id", shuffle_width(raw.sparkSession))
 
 
-def rating_jumps(raw_updates: DataFrame, ratings: DataFrame, threshold: int = 5) -> DataFrame:
-    """The distinct messages of a batch whose rating is ``threshold`` or more from the stored one."""
-    updates = select_cleaned(raw_updates, "update_id", "id", "scraped_at", "overall_rating")
-    messages = updates.dropna(subset=["id", "overall_rating"]).distinct()
+def rating_jumps(messages: DataFrame, ratings: DataFrame, threshold: int = 5) -> DataFrame:
+    """The cleaned messages whose rating is ``threshold`` or more from the stored one."""
     compared = lookup(messages, ratings, ["id"], spread_by="update_id", how="inner").selectExpr(
-        *updates.columns, "stored_rating", "overall_rating - stored_rating AS rating_change"
+        *messages.columns, "stored_rating", "overall_rating - stored_rating AS rating_change"
     )
     return compared.where(f"abs(rating_change) >= {int(threshold)}")
 
@@ -48,19 +58,30 @@ def rating_jumps(raw_updates: DataFrame, ratings: DataFrame, threshold: int = 5)
 def raise_rating_alerts(
     raw_updates: DataFrame, ratings: DataFrame, path: str, checkpoint: str, threshold: int = 5, every: str | None = None
 ) -> StreamingQuery:
-    """Append each of the ``rating_jumps`` to a Parquet table, once.
+    """Append each of the ``rating_jumps`` against the ``stored_ratings`` to a Parquet table, once.
 
     The table is its own memory: an alert that it already holds is not raised again, whether the
-    message was repeated or a stopped batch is being redone. ``ratings`` is read for every batch,
-    so it should be a stored table.
+    message was repeated or a stopped batch is being redone. It has a folder for each range of
+    ``MESSAGES_PER_FOLDER`` message numbers, and a batch opens only those of its own numbers.
     """
 
     def append_new(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        alerts = rating_jumps(batch, ratings, threshold)
-        if Folder(spark, path).exists():
-            raised = spark.read.schema("update_id BIGINT").parquet(exact_path(path))
-            alerts = alerts.join(raised, "update_id", "left_anti")
-        alerts.write.mode("append").parquet(path)
+        updates = select_cleaned(batch, "update_id", "id", "scraped_at", "overall_rating")
+        messages = updates.dropna(subset=["id", "overall_rating"]).distinct()
+        messages = messages.withColumn("id_range", F.expr(f"update_id DIV {MESSAGES_PER_FOLDER}")).persist()
+        try:
+            alerts = rating_jumps(messages, ratings, threshold)
+            names = [f"id_range={number}" for (number,) in messages.select("id_range").distinct().collect()]
+            if folders := [exact_path(f"{path}/{name}") for name in filter(Folder(spark, path).exists, names)]:
+                alerts = alerts.join(spark.read.schema("update_id BIGINT").parquet(*folders), "update_id", "left_anti")
+            alerts.hint("rebalance", "id_range").write.mode("append").partitionBy("id_range").parquet(path)
+        finally:
+            messages.unpersist()
 
     return start(raw_updates.writeStream.foreachBatch(append_new), checkpoint, every)
+
+
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """All alerts that ``raise_rating_alerts`` has stored."""
+    return spark.read.schema(_ALERT).parquet(exact_path(path)).drop("id_range")

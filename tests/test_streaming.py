@@ -3,6 +3,7 @@
 import os
 import time
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyarrow import parquet
@@ -10,7 +11,7 @@ from pyarrow import parquet
 from bootroom.sources.published import PublishedTable
 from bootroom.sources.tables import stream_table
 from bootroom.streaming import ingest, monitoring
-from tests.support import players, raw_table, rows_of, settings, utc
+from tests.support import plan_of, players, raw_table, rows_of, settings, utc
 
 
 def message(*cells):
@@ -69,16 +70,17 @@ def test_every_message_is_stored_once(spark, run_waves, path):
     assert rows_of(spark.read.parquet(path), "update_id") == [(number,) for number in range(1, 7)]
 
 
-def test_state_is_laid_out_without_changing_the_session(spark, tmp_path, path):
+def test_state_holds_each_number_once_and_leaves_the_session_unchanged(spark, tmp_path, path):
     landing = str(tmp_path / "landing")
-    raw_table(spark, "player_updates", [NEWEST]).write.parquet(landing)
+    messages = [{**NEWEST, "update_id": number % 50} for number in range(400)]
+    raw_table(spark, "player_updates", messages).repartition(4).write.parquet(landing)
     before = spark.conf.getAll
     raw = stream_table(spark, landing, "player_updates")
     query = ingest.store_updates_once(raw, path, str(tmp_path / "checkpoint"), state_partitions=3)
     assert spark.conf.getAll == before
     query.awaitTermination()
     states = query.lastProgress.stateOperators
-    assert [state.numShufflePartitions for state in states] == [3, 3]
+    assert [(state.numShufflePartitions, state.numRowsTotal) for state in states] == [(3, 50)]
     assert all("rocksdbPutCount" in state.customMetrics for state in states)
 
 
@@ -88,13 +90,28 @@ def test_stale_messages_never_displace_newer_ones(spark, run_waves, path):
     assert rows_of(live.read(), "id", "update_id") == [("7", 1), ("8", 6)]
 
 
-def test_a_batch_rewrites_only_its_own_buckets(spark, path):
-    live = ingest.LivePlayers(spark, path, buckets=4)
-    live.upsert(raw_table(spark, "player_updates", [{**NEWEST, "id": str(number)} for number in range(40)]))
-    reopened = ingest.LivePlayers(spark, path, buckets=99)
-    reopened.upsert(raw_table(spark, "player_updates", [{**NEWEST, "update_id": 2}]))
-    assert (len(live.table.partition_values()), len(live.table.stale_folders())) == (4, 1)
-    assert rows_of(live.read(), "update_id") == [*[(1,)] * 39, (2,)]
+def feed(spark, players, update_id):
+    """One message for each of so many players."""
+    return spark.range(players).selectExpr(
+        f"{update_id}L AS update_id", "string(id) AS id", "'200001' AS update_version", "timestamp(NULL) AS scraped_at"
+    )
+
+
+def rows_written(path):
+    return sum(parquet.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet"))
+
+
+def test_a_batch_writes_only_its_own_players(spark, path):
+    live = ingest.LivePlayers(spark, path, max_writes=3)
+    live.upsert(feed(spark, 100_000, update_id=1))
+    live.compact()
+    before = rows_written(path)
+    live.upsert(feed(spark, 100, update_id=3))
+    assert rows_written(path) == before + 100
+    live.upsert(feed(spark, 100, update_id=2))
+    live.upsert(feed(spark, 50, update_id=4))
+    assert rows_written(path) == before + 350 and live.table.partition_values() == ["base", "recent"]
+    assert rows_of(live.read().groupBy("update_id").count()) == [(1, 99_900), (3, 50), (4, 50)]
 
 
 def test_late_rows_count_in_their_own_utc_day(spark, run_waves, path):
@@ -112,5 +129,25 @@ def test_every_alert_is_raised_once(spark, run_waves, path):
     history = [{"id": "7", "overall_rating": "70"}, {"id": "7", "update_version": "210001", "overall_rating": "?"}]
     ratings = monitoring.stored_ratings(players(spark, history))
     run_waves(lambda raw, checkpoint: monitoring.raise_rating_alerts(raw, ratings, path, checkpoint))
-    alerts = spark.read.parquet(path)
+    alerts = monitoring.read_alerts(spark, path)
     assert rows_of(alerts, "update_id", "stored_rating", "rating_change") == [(1, 70, 10), (5, 70, -5)]
+
+
+def test_a_batch_does_not_open_the_alerts_of_other_ranges(spark, tmp_path, path):
+    ratings, landing = monitoring.stored_ratings(players(spark, [{"id": "7", "overall_rating": "1"}])), f"{tmp_path}/in"
+    for update_id in (1, 5 * monitoring.MESSAGES_PER_FOLDER):
+        # Made-up damage, which would fail a batch that read the earlier alerts.
+        for file in Path(path).rglob("*.parquet"):
+            file.write_bytes(b"not a table")
+        raw_table(spark, "player_updates", [{**NEWEST, "update_id": update_id}]).write.mode("append").parquet(landing)
+        raw = stream_table(spark, landing, "player_updates")
+        monitoring.raise_rating_alerts(raw, ratings, path, f"{tmp_path}/checkpoint").awaitTermination()
+    assert rows_written(f"{path}/id_range=5") == 1
+
+
+def test_the_stored_ratings_are_not_shuffled(spark):
+    ratings = monitoring.stored_ratings(players(spark, [{"overall_rating": "70"}]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(monitoring.rating_jumps(feed(spark, 9, 1).selectExpr("*", "80 AS overall_rating"), ratings))
+    above_the_scan = plan.partition("FileScan")[0].rpartition("Sort [")[2]
+    assert "Bucketed: true" in plan and "Exchange" not in above_the_scan
