@@ -45,9 +45,10 @@ def pair_sums(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Moments:
-    """Row count, means and population covariances, with each null taken as its feature's mean."""
+    """Rows, each feature's non-null values and mean, and population covariances with a null taken as the mean."""
 
     count: int
+    value_counts: np.ndarray
     mean: np.ndarray
     covariance: np.ndarray
 
@@ -63,4 +64,4 @@ def measure(rows: DataFrame, features: Sequence[str]) -> Moments:
     mean = np.diag(sums) / np.maximum(np.diag(counts), 1)
     scatter = products - sums * mean - (sums * mean).T + counts * np.outer(mean, mean)
     count = int(counts[0, 0])
-    return Moments(count, mean[1:], scatter[1:, 1:] / max(count, 1))
+    return Moments(count, np.diag(counts)[1:], mean[1:], scatter[1:, 1:] / max(count, 1))

@@ -7,37 +7,34 @@ although 12 is a common rating.
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bootroom.columns import MEASURES, SKILLS, SNAPSHOT_KEY, SUMMARIES
 from bootroom.functions.sqltext import array_of, literal
 from bootroom.operators.cleaning import select_cleaned
-from bootroom.operators.moments import Moments, measure
+from bootroom.operators.gaussian import Gaussian
 from bootroom.sources.scratch import materialize
 from bootroom.sources.tables import read_player_rows_spread
 
 FEATURES = ("age", *MEASURES, "overall_rating", "potential", "best_overall", *SKILLS, *SUMMARIES)
 
-_FIT = "score DOUBLE, suspect INT, expected DOUBLE"
 
-
-def score_plausibility(cleaned: DataFrame, features: Sequence[str] = FEATURES, threshold: float = 5.0) -> DataFrame:
+def score_plausibility(
+    cleaned: DataFrame, features: Sequence[str] = FEATURES, threshold: float = 5.0, refits: int = 2
+) -> DataFrame:
     """Each record's ``anomaly_score``, and for an implausible one the cell most likely at fault.
 
-    The score tells, in standard deviations, how unusual the record's non-null features are together
-    or the most surprising one is given the others, whichever is more. The model is learnt from
-    complete records twice, the second time without those that the first found implausible. With too
-    few of them to learn from, or no feature in the record, the score is null and nothing is flagged.
+    The score tells, in standard deviations, how unusual the record's non-null features are. The model
+    is learnt from all records, whatever they lack, so a column that is wholly null only drops out of
+    it. Each refit sharpens it, and leaves out the records found implausible so far. A record without
+    any feature has a null score and a null verdict.
     """
     records = materialize(cleaned.select("row_id", *SNAPSHOT_KEY, *features), "plausibility-inputs")
-    complete = records.dropna(subset=features)
-    rough = _fit_of_rows(measure(complete, features), features)
-    normal = complete.where(F.coalesce(rough["score"] <= threshold, F.lit(True)))
-    scored = records.withColumn("fit", _fit_of_rows(measure(normal, features), features))
-    flagged = f"nvl(fit.score > {threshold}, false)"
+    model = Gaussian.rough(records, features)
+    for _ in range(refits):
+        model = model.refit(records, threshold)
+    scored = records.withColumn("fit", model.fit_of_rows())
+    flagged = f"fit.score > {threshold}"
     return scored.selectExpr(
         "row_id",
         *SNAPSHOT_KEY,
@@ -49,48 +46,6 @@ def score_plausibility(cleaned: DataFrame, features: Sequence[str] = FEATURES, t
     )
 
 
-def _fit_of_rows(moments: Moments, features: Sequence[str]) -> Column:
-    """Per row: the score, the feature that is most surprising given the others, and its expected value."""
-    if moments.count <= 2 * len(features):
-        return F.lit(None).cast(f"STRUCT<{_FIT}>")
-    mean = moments.mean
-    # Features are whole numbers, so none is known better than to within about a point.
-    precision = np.linalg.inv(moments.covariance + 0.25 * np.eye(len(features)))
-
-    @F.arrow_udf(_FIT)
-    def fit(vectors: pa.Array) -> pa.Array:
-        values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(mean)).astype(float)
-        missing = np.isnan(values)
-        offsets = np.nan_to_num(values - mean)
-        pull, stiffness = offsets @ precision, np.tile(np.diag(precision), (len(values), 1))
-        # Null features are integrated out by a Schur complement, for all rows with equally many at once.
-        gaps = missing.sum(axis=1)
-        for count in np.unique(gaps[gaps > 0]):
-            alike = np.flatnonzero(gaps == count)
-            for rows in np.array_split(alike, len(alike) // 1024 + 1):
-                absent = np.nonzero(missing[rows])[1].reshape(-1, count)
-                coupling = precision[absent]
-                relief = np.linalg.solve(precision[absent[:, :, None], absent[:, None, :]], coupling)
-                pull[rows] -= np.einsum("rm,rmf->rf", pull[rows[:, None], absent], relief)
-                stiffness[rows] -= np.einsum("rmf,rmf->rf", coupling, relief)
-        residuals = np.divide(pull, stiffness, out=np.zeros_like(pull), where=~missing)
-        surprise, known = residuals * pull, np.maximum(len(mean) - gaps, 1)
-        suspect = surprise.argmax(axis=1)
-        # The Wilson-Hilferty transform makes a chi-squared distance standard normal.
-        jointly = (np.cbrt((offsets * pull).sum(axis=1) / known) - 1 + 2 / (9 * known)) / np.sqrt(2 / (9 * known))
-        # The worst of many cells is somewhat surprising by chance alone.
-        singly = np.sqrt(np.maximum(surprise.max(axis=1) - 2 * np.log(known), 0))
-        score = np.maximum(jointly, singly)
-        expected = (values - residuals)[np.arange(len(values)), suspect]
-        return pa.StructArray.from_arrays(
-            [score.round(6), suspect.astype(np.int32), expected.round(2)],
-            names=["score", "suspect", "expected"],
-            mask=pa.array(gaps == len(mean)),
-        )
-
-    return fit(F.expr(array_of(f"int({name})" for name in features)))
-
-
 def flag_implausible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record, scored by how unlike a normal player its valid cells are together."""
     raw = read_player_rows_spread(spark, data_dir)

@@ -128,7 +128,11 @@ def test_similar_players(spark, raw, data_dir):
     check_neighbours(found, list(complete.id), complete[list(SKILLS)].to_numpy())
 
 
-def test_planted_faults_are_flagged_and_traced_to_their_cell(raw):
+@pytest.mark.parametrize(
+    "wiped", [{}, {"composure": "true"}, {"vision": "row_id % 2 = 0", "curve": "row_id % 2 = 1"}], ids=str
+)
+def test_planted_faults_are_flagged_and_traced_to_their_cell(raw, wiped):
+    raw = raw.withColumns({name: F.expr(f"if({where}, NULL, {name})") for name, where in wiped.items()})
     cleaned = select_cleaned(raw, "row_id", *SNAPSHOT_KEY, *plausibility.FEATURES)
     # Made-up faults: some fast players get a valid but absurd sprint speed.
     planted = "row_id % 40 = 0 AND sprint_speed > 60"
@@ -140,3 +144,10 @@ def test_planted_faults_are_flagged_and_traced_to_their_cell(raw):
     assert faulty.is_implausible.mean() > 0.95 and result.drop(faulty.index).is_implausible.mean() < 0.08
     assert (faulty.suspect_column == "sprint_speed").mean() > 0.8
     assert (faulty.expected_value - list(speeds.values())).abs().median() < 3
+
+
+def test_a_few_records_are_scored_too_and_an_empty_one_gets_no_verdict(spark):
+    raw = players(spark, [{"pac": "70", "sho": "60"}, {"pac": "72"}, {}])
+    scored = plausibility.score_plausibility(select_cleaned(raw, "row_id", *SNAPSHOT_KEY, *plausibility.FEATURES))
+    verdicts = scored.selectExpr("row_id", "anomaly_score IS NULL", "is_implausible")
+    assert rows_of(verdicts) == [(1, False, False), (2, False, False), (3, True, None)]
