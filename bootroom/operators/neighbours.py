@@ -1,15 +1,15 @@
 """Approximate nearest neighbours of every point, by an inverted file of k-means cells.
 
-Each point is filed in its nearest cell and searches only its few nearest cells. How many that must
-be depends on the data, so it is measured: a fixed-size sample is searched exactly, and enough
-cells are probed to find the wanted share of its true neighbours.
+Each point is filed in its nearest cell and searches that first. The distance to its k-th neighbour
+there tells how far it must look: it then visits only the cells whose border is near enough.
 
-Nothing that is collected or broadcast grows beyond ``MAX_CELLS`` centres or the sample. Code that
-runs in tasks is written as closures, so executors don't need this package installed.
+The cells are fitted on all distinct points, and their number is the square root of that of the points.
+Only one row per cell is ever collected or broadcast. Code that runs in tasks is written as closures,
+so executors don't need this package installed.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,67 +22,55 @@ from pyspark.sql import functions as F
 from bootroom.operators.ranking import top_per_group
 from bootroom.sources.scratch import materialize
 
-MAX_CELLS = 16_384
 TILE_POINTS = 16_384
-_TRAINING_POINTS_PER_CELL = 40
-_SAMPLE_POINTS = 500
 _DISTANCES_AT_ONCE = 1 << 19
-_FOUND = "id STRING, neighbour STRING, cell INT, squared DOUBLE"
-
-CellOrder = Callable[[np.ndarray], np.ndarray]
+_FOUND = "id STRING, neighbour STRING, squared DOUBLE"
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, recall: float = 0.97, tile_points: int = TILE_POINTS, seed: int = 0
+    points: DataFrame, k: int, caution: float = 1.5, tile_points: int = TILE_POINTS, seed: int = 0
 ) -> DataFrame:
     """For points ``(id, vector)``, each ``id`` with ``k`` others: ``rank_no``, ``neighbour`` and ``distance``.
 
-    Ids are unique text and vectors hold small integers. Distances are true Euclidean ones, ties go
-    to the least id, and about ``recall`` of the rows are among the truly nearest. No task compares
-    more than about ``tile_points`` points with as many others.
+    Ids are unique text and vectors hold small integers. Distances are true Euclidean ones, and ties go
+    to the least id. No task compares more than about ``tile_points`` points with as many others.
+
+    In d dimensions, a neighbour at distance r typically lies r / sqrt(d) in any one direction. A point
+    visits a cell whose border is within ``caution`` times that. From sqrt(d) on, the search is exact.
+    Around a point the data may span fewer dimensions than the vectors have. Its own distances tell how
+    many, by the estimate of Levina and Bickel (2004).
     """
     points = materialize(points.selectExpr("id", "cast(vector AS ARRAY<SMALLINT>) AS vector"), "points")
+    centres, filed = _file_in_cells(points, seed)
     # Of identical points only the first k + 1 can be anyone's neighbour, so a crowd of them costs nothing.
-    distinct_enough = top_per_group(points, ["vector"], ["id"], k + 1).drop("rank_no")
-    centres, targets = _file_in_cells(points, distinct_enough, seed)
-    targets = materialize(targets, "targets")
-    sizes = dict(targets.groupBy("cell").count().collect())
-    if not sizes:
-        return points.selectExpr("id", "1 AS rank_no", "id AS neighbour", "0D AS distance")
-    cell_order = _cell_order(centres, np.array(sorted(sizes), np.int32))
-    # k + 1 cells hold at least k other points.
-    probes = min(max(_probes_needed(points, targets, cell_order, k, recall, seed), k + 1), len(sizes))
-    found = _search(_visits(points, cell_order, probes), targets, k, tile_points)
+    targets = materialize(top_per_group(filed, ["vector"], ["id"], k + 1).drop("rank_no"), "targets")
+    at_home = top_per_group(_search(filed, targets, k, tile_points), ["id"], ["squared", "neighbour"], k)
+    found = materialize(at_home.drop("rank_no"), "home-neighbours")
+    if len(centres) > 1:
+        radii = found.groupBy("id").agg(
+            F.expr(f"if(count(*) < {k}, NULL, sqrt(max(squared))) AS radius"),
+            F.expr(f"(ln(max(squared)) - avg(ln(squared))) * {k / max(2 * k - 2, 1)} AS per_dimension"),
+        )
+        share = f"least({caution} * sqrt(greatest(per_dimension, 1 / size(vector))), 1)"
+        reach = f"nvl(radius * {share}, double('inf')) AS reach"
+        seekers = filed.join(radii, "id", "left").selectExpr(*filed.columns, reach)
+        found = found.union(_search(_visits(seekers, centres), targets, k, tile_points))
     best = top_per_group(found, ["id"], ["squared", "neighbour"], k)
     return best.selectExpr("id", "rank_no", "neighbour", "sqrt(squared) AS distance")
 
 
-def _file_in_cells(points: DataFrame, targets: DataFrame, seed: int) -> tuple[np.ndarray, DataFrame]:
-    """Cell centres learnt from a sample of the distinct points, and the targets with their ``cell``."""
-    point_count = points.count()
-    cells = min(math.isqrt(point_count), MAX_CELLS)
-    share = _TRAINING_POINTS_PER_CELL * cells / max(point_count, 1)
-    sample = points.select("vector").where(f"xxhash64({int(seed)}, vector) / pow(2, 64) + 0.5 <= {share}").distinct()
-    cells = min(cells, sample.count())
+def _file_in_cells(points: DataFrame, seed: int) -> tuple[np.ndarray, DataFrame]:
+    """Cell centres learnt from all distinct points, and the points with their ``cell``."""
+    distinct = materialize(points.select("vector").distinct(), "distinct-points")
+    cells = math.isqrt(distinct.count())
     if cells < 2:
-        return np.zeros((1, 1)), targets.withColumn("cell", F.lit(0))
+        return np.zeros((1, 1)), points.withColumn("cell", F.lit(0))
     features = array_to_vector("vector").alias("features")
     # A task holds one block's distances to all centres, so blocks must be small where centres are many.
     kmeans = KMeans(k=cells, initMode="random", maxIter=5, maxBlockSizeInMB=0.05, seed=seed, predictionCol="cell")
-    model = kmeans.fit(sample.select(features))
-    return np.array(model.clusterCenters()), model.transform(targets.select("*", features)).drop("features")
-
-
-def _cell_order(centres: np.ndarray, cells: np.ndarray) -> CellOrder:
-    """A function that lists, for each vector, the given cells from the nearest to the farthest."""
-    centres = centres[cells]
-
-    def order(vectors: np.ndarray) -> np.ndarray:
-        if len(cells) == 1:
-            return np.tile(cells, (len(vectors), 1))
-        return cells[np.argsort(np.square(centres).sum(axis=1) - 2 * vectors @ centres.T, axis=1)]
-
-    return order
+    model = kmeans.fit(distinct.select(features))
+    filed = model.transform(points.select("*", features)).drop("features")
+    return np.array(model.clusterCenters()), materialize(filed, "filed-points")
 
 
 def _exact_search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -113,40 +101,31 @@ def _exact_search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 distances[is_held, own_place[rows][is_held]] = np.inf
                 nearest[rows], squared[rows] = least_of_each_row(distances)
         hits = np.nonzero(np.isfinite(squared))
-        neighbours = targets.select(["id", "cell"]).take(nearest[hits])
-        columns = [queries["id"].take(hits[0]), neighbours["id"], neighbours["cell"], squared[hits]]
-        return pa.table(columns, names=["id", "neighbour", "cell", "squared"])
+        columns = [queries["id"].take(hits[0]), targets["id"].take(nearest[hits]), squared[hits]]
+        return pa.table(columns, names=["id", "neighbour", "squared"])
 
     return search
 
 
-def _probes_needed(
-    points: DataFrame, targets: DataFrame, cell_order: CellOrder, k: int, recall: float, seed: int
-) -> int:
-    """How many cells hold ``recall`` of the true neighbours of a sample of the points."""
-    sample = points.orderBy(F.xxhash64(F.lit(seed), "id")).limit(_SAMPLE_POINTS).toArrow()
-    search = _exact_search(k)
-
-    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from search(sample, pa.table(batch)).to_batches()
-
-    truth = top_per_group(targets.mapInArrow(search_partition, _FOUND), ["id"], ["squared", "neighbour"], k).collect()
-    orders = dict(zip(sample["id"].to_pylist(), cell_order(np.array(sample["vector"].to_pylist(), float))))
-    depths = [np.flatnonzero(orders[row.id] == row.cell)[0] + 1 for row in truth]
-    return math.ceil(np.quantile(depths, recall)) if depths else 1
-
+def _visits(seekers: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each point once for each other ``cell`` whose border is within its ``reach``."""
+    norms = np.square(centres).sum(axis=1)
 
-def _visits(points: DataFrame, cell_order: CellOrder, probes: int) -> DataFrame:
-    """Each point once for each ``cell`` that it searches."""
+    def within_reach(values: np.ndarray, homes: np.ndarray, reaches: np.ndarray) -> list[np.ndarray]:
+        rows, distances = np.arange(len(homes)), norms - 2 * (values @ centres.T)
+        apart = np.sqrt(np.maximum(norms[homes, None] + norms - 2 * centres[homes] @ centres.T, 1e-9))
+        # A cell lies beyond the plane midway between its centre and that of the point's own.
+        is_near = (distances - distances[rows, homes, None]) / (2 * apart) <= reaches[:, None]
+        is_near[rows, homes] = False
+        return list(map(np.flatnonzero, is_near))
 
     @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        values = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(float)
-        cells = [cell_order(values[start : start + 128])[:, :probes].ravel() for start in range(0, len(values), 128)]
-        return pa.FixedSizeListArray.from_arrays(np.concatenate(cells), probes).cast(pa.list_(pa.int32()))
+    def cells_to_visit(vectors: pa.Array, homes: pa.Array, reaches: pa.Array) -> pa.Array:
+        columns = (vectors.flatten().to_numpy().reshape(len(vectors), -1), homes.to_numpy(), reaches.to_numpy())
+        runs = (np.array_split(column, len(homes) * len(centres) // _DISTANCES_AT_ONCE + 1) for column in columns)
+        return pa.array([cells for run in zip(*runs) for cells in within_reach(*run)], pa.list_(pa.int32()))
 
-    routed = materialize(points.withColumn("cells", nearest_cells("vector")), "routes")
+    routed = materialize(seekers.withColumn("cells", cells_to_visit("vector", "cell", "reach")), "routes")
     return routed.selectExpr("id", "vector", "explode(cells) AS cell")
 
 
@@ -169,4 +148,4 @@ def _search(visits: DataFrame, targets: DataFrame, k: int, tile_points: int) ->
 
     visitors = tiles(visits, "pmod(xxhash64(id), blocks)", "explode(sequence(0, shards - 1))")
     residents = tiles(targets, "explode(sequence(0, blocks - 1))", "pmod(xxhash64(id), shards)")
-    return visitors.cogroup(residents).applyInArrow(_exact_search(k), _FOUND).drop("cell")
+    return visitors.cogroup(residents).applyInArrow(_exact_search(k), _FOUND)
