@@ -10,7 +10,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bootroom.functions.sqltext import quoted
+from bootroom.sources.scratch import materialize
+
 _SALT = "_salt"
+_FILTER_WORDS = 1 << 22
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -65,3 +69,30 @@ def over_groups(
 def with_group_facts(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Give each row its group's least ``member`` as ``group_min`` and its row count as ``group_size``."""
     return over_groups(rows, keys, member, {"group_min": (F.min, F.col(member)), "group_size": (F.sum, F.lit(1))})
+
+
+def probably_among(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in a stored table, and a few others, without a shuffle.
+
+    The table is condensed to a Bloom filter of 16 bits per row, in which a key sets three bits of one
+    word. The filter never has more than ``_FILTER_WORDS``, so it can always be broadcast.
+    """
+    words = min(listed.count() // 4 + 1, _FILTER_WORDS)
+    digest = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = f"pmod(shiftright({digest}, 18), {words}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = listed.selectExpr(word, f"{bits} AS bits").groupBy("_word").agg(F.bit_or("bits").alias("_set_bits"))
+    screened = rows.selectExpr("*", word).join(F.broadcast(bloom), "_word").where(f"(({bits}) & ~_set_bits) = 0")
+    return screened.drop("_word", "_set_bits")
+
+
+def with_repeated_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """The rows that share their keys with another, with their ``group_size``.
+
+    Repeats are found from the keys alone, so that few other rows are shuffled at their full width.
+    """
+    salted = _salted(rows, spread_by)
+    per_salt = salted.groupBy(*keys, _SALT).count()
+    sizes = per_salt.withColumn("group_size", F.sum("count").over(Window.partitionBy(*keys)))
+    repeated = materialize(sizes.where("group_size > 1").drop("count"), "repeated-keys")
+    return probably_among(salted, repeated, keys).join(repeated, [*keys, _SALT]).drop(_SALT)

@@ -11,7 +11,7 @@ from bootroom.functions.sqltext import array_of, literal
 from bootroom.operators import cells
 from bootroom.operators.cleaning import select_cleaned
 from bootroom.operators.medians import count_values, medians
-from bootroom.operators.skew import with_group_facts
+from bootroom.operators.skew import with_repeated_keys
 from bootroom.operators.snapshots import snapshots, with_valid_keys
 from bootroom.sources.scratch import materialize
 from bootroom.sources.tables import read_player_rows, read_player_rows_spread
@@ -47,7 +47,7 @@ def conflicts(raw: DataFrame, columns: Sequence[str] = ATTRIBUTES) -> DataFrame:
 
     Repeats are found from the key columns alone; only their rows are cleaned and taken apart.
     """
-    repeats = with_group_facts(with_valid_keys(raw), SNAPSHOT_KEY, "row_id").where("group_size > 1")
+    repeats = with_repeated_keys(with_valid_keys(raw), SNAPSHOT_KEY, "row_id")
     group = [*SNAPSHOT_KEY, "group_size"]
     disputed = (
         cells.to_cells(repeats, columns, keep=group)
