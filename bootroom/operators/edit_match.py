@@ -10,9 +10,10 @@ begins. So wildcards go only to a text's *forks*: the places where it parts from
 other side, reading from the front or from the back.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bootroom.functions.sqltext import once
 from bootroom.operators.skew import over_groups, shuffle_width
 from bootroom.sources.scratch import materialize
 
@@ -57,15 +58,17 @@ def _dealt_out(rows: DataFrame) -> DataFrame:
 
 
 def _forks(texts: DataFrame) -> DataFrame:
-    """Per text its ``front_forks`` and ``back_forks``, each as the number of characters before it."""
-    readings = """stack(2,
-        true, xxhash64(left(text, cut)), xxhash64(substring(text, cut + 1, 1)),
-        false, xxhash64(substring(text, cut + 1)), xxhash64(substring(text, cut, least(cut, 1)))
-    ) AS (from_front, stem, next)"""
+    """Per text its ``front_forks`` and ``back_forks``, each as the number of characters before it.
+
+    A ``stem`` is a running hash of the characters read so far, so the cost is linear in a text's length.
+    """
+    readings = _dealt_out(texts).selectExpr("*", "stack(2, true, text, false, reverse(text)) AS (from_front, reading)")
+    so_far = Window.partitionBy("digest", "from_front").orderBy("read").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
-        _dealt_out(texts)
-        .selectExpr("*", "explode(sequence(0, length(text))) AS cut")
-        .selectExpr("digest", "is_target", "cut", readings)
+        readings.selectExpr("*", f"{once('length(text)')} AS length")
+        .selectExpr("*", "posexplode(array_append(regexp_extract_all(reading, '(?s).', 0), '')) AS (read, next)")
+        .selectExpr("digest", "is_target", "from_front", "read", "next", "if(from_front, read, length - read) AS cut")
+        .withColumn("stem", F.coalesce(F.bit_xor(F.xxhash64("read", "next")).over(so_far), F.lit(0)))
     )
     continuations = {
         f"{side}_{extreme.__name__}": (extreme, F.expr(f"if({condition}, next, NULL)"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bootroom.operators.cleaning import select_cleaned
 from bootroom.operators.components import component_roots
 from bootroom.operators.edit_match import nearest_texts
-from bootroom.operators.skew import with_group_facts
+from bootroom.operators.skew import lookup, with_group_facts
 from bootroom.sources.scratch import materialize
 from bootroom.sources.tables import read_player_rows, read_table
 
@@ -17,8 +17,9 @@ def match_teams(raw: DataFrame, team_pages: DataFrame) -> DataFrame:
     names = materialize(in_use.selectExpr("team_name", "count AS row_count", "lower(team_name) AS text"), "team-names")
     pages = select_cleaned(team_pages, "team_page_id", "team_name").where("team_name != ''")
     nearest = nearest_texts(names, pages.selectExpr("lower(team_name) AS text", "team_page_id AS target"))
-    found = nearest.withColumnRenamed("target", "team_page_id").join(pages, "team_page_id")
-    matched = names.join(found.withColumnRenamed("team_name", "page_name"), "text", "left")
+    nearest = materialize(nearest.withColumnRenamed("target", "team_page_id"), "nearest-pages")
+    found = lookup(nearest, pages.withColumnRenamed("team_name", "page_name"), ["team_page_id"], spread_by="text")
+    matched = lookup(names, found, ["text"], spread_by="team_name")
     return matched.select("team_name", "row_count", "team_page_id", "page_name", "distance")
 
 

@@ -3,6 +3,7 @@
 import itertools
 import random
 import statistics
+import time
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from bootroom.operators.moments import measure
 from bootroom.operators.neighbours import nearest_neighbours
 from bootroom.operators.pagerank import pagerank
 from bootroom.operators.ranking import keep_latest
-from bootroom.operators.skew import lookup, spread, with_group_facts
+from bootroom.operators.skew import lookup, probably_among, spread, with_group_facts, with_repeated_keys
 from tests.support import frame, plan_of, rows_of, settings
 
 SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -50,6 +51,19 @@ def test_group_facts_spread_a_hot_group(spark, mostly_one_key):
         assert largest_partition_share(facts) < 0.3
 
 
+def test_repeated_keys_are_screened_before_the_shuffle_and_stay_spread(spark, mostly_one_key):
+    with settings(spark, SHUFFLED_JOINS):
+        repeats = with_repeated_keys(mostly_one_key, ["key"], "id")
+        assert "BroadcastHashJoin" in plan_of(repeats).split("Exchange hashpartitioning")[1]
+        assert rows_of(repeats, "id", "group_size") == [(number, 4000) for number in range(4000)]
+        assert largest_partition_share(repeats) < 0.3
+
+
+def test_the_screen_keeps_all_listed_keys_and_few_others(spark):
+    kept = probably_among(spark.range(100_000), spark.range(0, 100_000, 20), ["id"])
+    assert kept.where("id % 20 = 0").count() == 5000 and kept.count() < 6500
+
+
 def test_only_an_input_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     ample = spark.range(100, numPartitions=cores)
@@ -157,6 +171,13 @@ def test_texts_of_thousands_of_characters_are_compared_whole(spark):
     assert rows_of(found) == [(texts[0], 2, 1), (texts[1], None, None)]
 
 
+def test_the_work_is_linear_in_the_length_of_a_text(spark):
+    one, other = ("".join(random.Random(seed).choices("abcé", k=200_000)) for seed in (1, 2))
+    started = time.monotonic()
+    check_nearest(spark, [(1, one)], [(other, None, None), (f"{one[:1000]}x{one[1000:-1]}", 2, 1)])
+    assert time.monotonic() - started < 60
+
+
 @pytest.mark.parametrize(
     ("graph", "edges_per_shard"), [("one edge", 1000), ("two-cycle", 1000), ("chain", 1000), ("hub", 1000), ("hub", 20)]
 )
@@ -193,8 +214,8 @@ def test_moments_take_a_null_as_the_mean(spark):
     np.testing.assert_allclose(moments.covariance, np.cov(filled.T, bias=True))
 
 
-def check_neighbours(found, ids, vectors, k=5):
-    """Everyone has their fill of distinct others at true distances, in order, and 90% are truly nearest."""
+def check_neighbours(found, ids, vectors, k=5, recall=0.9):
+    """Everyone has their fill of distinct others at true distances, in order, and enough are truly nearest."""
     place = {name: number for number, name in enumerate(ids)}
     distances = np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
     wanted = min(k, len(ids) - 1)
@@ -205,7 +226,7 @@ def check_neighbours(found, ids, vectors, k=5):
         true_distances = distances[place[name]]
         assert matches == sorted({(true_distances[place[other]], other) for _, other in matches if other != name})
         hits += sum(distance <= np.sort(true_distances)[wanted] for distance, _ in matches)
-    assert hits >= 0.9 * len(found)
+    assert hits >= recall * len(found)
 
 
 @pytest.mark.parametrize(("distinct", "copies"), [(1, 0), (3, 0), (6, 0), (1, 30), (1000, 500)])
@@ -215,3 +236,15 @@ def test_nearest_neighbours_without_any_cluster_structure(spark, distinct, copie
     ids = [str(number) for number in range(len(vectors))]
     points = frame(spark, "id STRING, vector ARRAY<INT>", zip(ids, vectors.tolist()))
     check_neighbours(rows_of(nearest_neighbours(points, 5, tile_points=40)), ids, vectors)
+
+
+@pytest.mark.parametrize(("shape", "caution", "recall"), [("clusters", 1.5, 0.9), ("sheet", 1.5, 0.9), ("sheet", 6, 1)])
+def test_nearest_neighbours_of_points_with_structure(spark, shape, caution, recall):
+    chance = np.random.default_rng(0)
+    vectors = {
+        "clusters": chance.integers(20, 80, (12, 34))[chance.integers(0, 12, 2000)] + chance.normal(0, 5, (2000, 34)),
+        "sheet": 50 + chance.normal(0, 3, (2000, 3)) @ chance.normal(0, 3, (3, 34)),
+    }[shape].astype(int)
+    ids = [str(number) for number in range(len(vectors))]
+    points = frame(spark, "id STRING, vector ARRAY<INT>", zip(ids, vectors.tolist()))
+    check_neighbours(rows_of(nearest_neighbours(points, 5, caution)), ids, vectors, recall=recall)
