@@ -11,7 +11,7 @@ from bootroom.functions.profile import PLAYER_PROFILE, Profile, with_limits
 from bootroom.functions.sqltext import once
 from bootroom.operators import cells
 from bootroom.operators.ranking import top_per_group
-from bootroom.sources.scratch import new_folder, write_table
+from bootroom.sources.scratch import materialize, new_folder, write_table
 from bootroom.sources.tables import read_player_rows, read_player_rows_spread
 
 PROPOSED_LIMITS = {
@@ -75,31 +75,39 @@ def compare_limits(
     return cells.for_every_column(counts, columns)
 
 
-def sample_cells(raw: DataFrame, size: int, seed: int, profile: Profile = PLAYER_PROFILE) -> DataFrame:
+def sample_cells(
+    raw: DataFrame, size: int, seed: int, profile: Profile = PLAYER_PROFILE, contenders: float | None = None
+) -> DataFrame:
     """``size`` kept and ``size`` rejected cells of each column, drawn uniformly, or all if fewer.
 
     The cells with the least hash of seed, column and ``row_id`` are drawn, so row order doesn't
     matter. To avoid sorting every cell, the groups are counted first, and only hashes low enough
-    to have a chance are ranked. By Chernoff's bound that leaves too few less than once in 10^21.
+    to have a chance are ranked: by default so many that Chernoff's bound leaves a group short less than
+    once in 10^21. The sample is counted, and drawn again from more ``contenders`` if it is short.
     """
     columns = cells.ruled_columns(raw, profile)
-    one_row_per_column = cells.count_outcomes(raw, profile=profile).selectExpr(
+    one_row_per_column = materialize(cells.count_outcomes(raw, profile=profile), "outcomes").selectExpr(
         "*",
         "least(nullif(kept, 0), nullif(rejected, 0)) AS smaller_size",
         f"xxhash64({int(seed)}L, {cells.column_name(columns)}) AS column_seed",
     )
-    expected_contenders = size + 50 + math.sqrt(2500 + 100 * size)
-    contenders = (
-        cells.to_cells(raw, columns, keep=["row_id"])
-        .join(F.broadcast(one_row_per_column), "column_no")
-        .selectExpr("*", "xxhash64(column_seed, row_id) / pow(2, 64) + 0.5 AS draw")
-        .where(f"raw_value IS NOT NULL AND draw * smaller_size <= {expected_contenders}")
-        .selectExpr("*", f"{once(cells.is_kept(columns, profile))} AS is_kept")
-        .selectExpr("*", "if(is_kept, 'kept', 'rejected') AS outcome", "if(is_kept, kept, rejected) AS group_size")
-        .where(f"draw * group_size <= {expected_contenders}")
-    )
-    drawn = top_per_group(contenders, ["column_no", "outcome"], ["draw", "row_id"], size)
-    return cells.with_column_names(drawn.select("column_no", "row_id", "outcome", "raw_value", "group_size"), columns)
+    wanted = sum(min(size, row.kept) + min(size, row.rejected) for row in one_row_per_column.collect())
+    contenders = contenders or size + 50 + math.sqrt(2500 + 100 * size)
+    while True:
+        low_enough = (
+            cells.to_cells(raw, columns, keep=["row_id"])
+            .join(F.broadcast(one_row_per_column), "column_no")
+            .selectExpr("*", "xxhash64(column_seed, row_id) / pow(2, 64) + 0.5 AS draw")
+            .where(f"raw_value IS NOT NULL AND draw * smaller_size <= {contenders}")
+            .selectExpr("*", f"{once(cells.is_kept(columns, profile))} AS is_kept")
+            .selectExpr("*", "if(is_kept, 'kept', 'rejected') AS outcome", "if(is_kept, kept, rejected) AS group_size")
+            .where(f"draw * group_size <= {contenders}")
+        )
+        drawn = top_per_group(low_enough, ["column_no", "outcome"], ["draw", "row_id"], size)
+        drawn = materialize(drawn.select("column_no", "row_id", "outcome", "raw_value", "group_size"), "sample")
+        if drawn.count() >= wanted:
+            return cells.with_column_names(drawn, columns)
+        contenders *= 4
 
 
 def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

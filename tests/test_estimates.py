@@ -101,3 +101,9 @@ def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark):
         return rows_of(rejections.sample_cells(frame(spark, "row_id BIGINT, age STRING", rows), size=3, seed=seed))
 
     assert draw(rows, seed=1) == draw(rows[::-1], seed=1) != draw(rows, seed=2)
+
+
+def test_a_short_sample_is_drawn_again(spark):
+    raw = frame(spark, "row_id BIGINT, age STRING", [(number, str(number % 100)) for number in range(2000)])
+    sample = rows_of(rejections.sample_cells(raw, size=9, seed=0, contenders=1))
+    assert len(sample) == 18 and sample == rows_of(rejections.sample_cells(raw, size=9, seed=0))
