@@ -9,27 +9,30 @@ from bootroom.functions.sqltext import array_of, count_true, literal, once, quot
 from bootroom.sources.tables import read_player_rows
 
 
-def broken_records(raw: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, min_lost: int = 6) -> DataFrame:
-    """Each broken record with its ``fault`` and the last column that holds a cell.
+def broken_records(raw: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, certain_from: int = 6) -> DataFrame:
+    """Each broken record with its ``fault``, the last column that holds a cell, and the ``lost_cells`` after it.
 
-    A record is ``empty`` if all its cells are null, a ``header_copy`` if more than half repeat their
-    column's name, and else ``cut_short`` if at least its last ``min_lost`` cells are null.
-    ``columns`` gives the order of the export.
+    Null, empty and all-space text is no cell. A record is ``empty`` if it has none, a ``header_copy``
+    if more than half repeat their column's name, and else ``cut_short`` if it lacks its last. A short
+    tail may also be missing by chance, so a cut ``is_certain`` only from ``certain_from`` lost cells
+    on. ``columns`` gives the order of the export.
     """
-    from_the_end = array_of(f"{quoted(name)} IS NOT NULL" for name in reversed(columns))
+    from_the_end = array_of(f"trim({quoted(name)}) != ''" for name in reversed(columns))
     echoes = count_true(f"{quoted(name)} = {literal(name)}" for name in columns)
-    fault = f"""CASE WHEN last_from_end = 0 THEN 'empty'
+    fault = f"""CASE WHEN lost_cells = {len(columns)} THEN 'empty'
                      WHEN 2 * {echoes} > {len(columns)} THEN 'header_copy'
-                     WHEN last_from_end > {int(min_lost)} THEN 'cut_short' END"""
+                     WHEN lost_cells > 0 THEN 'cut_short' END"""
     return (
-        raw.selectExpr("*", f"int(array_position({from_the_end}, true)) AS last_from_end")
+        raw.selectExpr("*", f"int(array_position(array_append({from_the_end}, true), true)) - 1 AS lost_cells")
         .selectExpr(
             "row_id",
             "load_date",
             f"{once(fault)} AS fault",
-            f"get({array_of(map(literal, reversed(columns)))}, last_from_end - 1) AS last_filled_column",
+            f"get({array_of(map(literal, reversed(columns)))}, lost_cells) AS last_filled_column",
+            "lost_cells",
         )
         .where("fault IS NOT NULL")
+        .selectExpr("*", f"fault != 'cut_short' OR lost_cells >= {int(certain_from)} AS is_certain")
     )
 
 

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bootroom.columns import SOURCE_COLUMNS, SUMMANDS
-from bootroom.functions.profile import PLAYER_PROFILE, TOTAL
-from bootroom.functions.sqltext import array_of, literal, quoted
+from bootroom.columns import SOURCE_COLUMNS, SUMMANDS, SUMMARIES
+from bootroom.functions.profile import PLAYER_PROFILE, RATING, TOTAL, WORK_RATE
+from bootroom.functions.sqltext import array_of, count_true, literal, quoted
 from bootroom.operators.cells import is_kept
 from bootroom.operators.cleaning import clean_table
 from bootroom.sources.tables import read_player_rows_spread
@@ -20,30 +20,63 @@ from bootroom.sources.tables import read_player_rows_spread
 def realign(raw: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, min_gain: int = 2) -> DataFrame:
     """The raw table with slipped fields moved back; ``columns`` gives their order in the export.
 
-    A record is changed only if that makes at least ``min_gain`` more of its cells valid. Within a
-    run of like columns several places of the slip gain as much. Then the one wins at which more
-    totals add up, and next one at which the surplus field repeats its neighbour. Cells that are
-    still in doubt become null rather than land in a wrong column.
+    A record is changed only if that makes at least ``min_gain`` more of its cells valid. Near its end,
+    where few columns differ in type, one is enough if ``base_stats`` bears it out. Within a run of like
+    columns several places of the slip gain as much. Then the one wins at which more totals add up, and
+    next one at which the surplus field repeats its neighbour. Cells that are still in doubt become null
+    rather than land in a wrong column.
 
-    ``shift`` is 1 for a record that had slipped right, -1 for left and otherwise 0.
-    ``shifted_from`` names the first column that was put right.
+    ``shift`` is 1 for a record that had slipped right, -1 for left and otherwise 0. ``shifted_from``
+    names the first column that was put right. A slip among the last six ratings leaves every cell
+    valid; ``tail_is_suspect`` marks the unchanged records in which ``base_stats`` can't rule one out.
     """
     others = [quoted(name) for name in raw.columns if name not in columns]
-    records = raw.selectExpr(*others, f"{array_of(map(quoted, columns))} AS cells")
-    repaired = _with_best_repairs(_with_shift(_with_fits(records, columns, min_gain), min_gain), columns)
+    slipped_late, unbalanced = _tail_tests(columns)
+    records = raw.selectExpr(
+        *others,
+        f"{array_of(map(quoted, columns))} AS cells",
+        f"{_misplaced_cells(columns)} AS misplaced",
+        f"if({slipped_late}, 1, {int(min_gain)}) AS min_gain",
+        f"{unbalanced} AS unbalanced",
+    )
+    repaired = _with_best_repairs(_with_shift(_with_fits(records, columns)), columns)
 
     agreed = "zip_with(so_far, next, (one, other) -> if(one = other, one, NULL))"
     aligned = repaired.selectExpr(
         *others,
         "shift",
+        "shift = 0 AND unbalanced AS tail_is_suspect",
         f"get({array_of(map(literal, columns))}, array_min(best.start) - if(shift = 1, 1, 0)) AS shifted_from",
         f"if(shift = 0, cells, aggregate(best.cells, get(best.cells, 0), (so_far, next) -> {agreed})) AS cells",
     )
     unpacked = {name: f"get(cells, {position}) AS {quoted(name)}" for position, name in enumerate(columns)}
-    return aligned.selectExpr(*(unpacked.get(name, quoted(name)) for name in raw.columns), "shift", "shifted_from")
+    in_order = (unpacked.get(name, quoted(name)) for name in raw.columns)
+    return aligned.selectExpr(*in_order, "shift", "shifted_from", "tail_is_suspect")
+
+
+def _tail_tests(columns: Sequence[str]) -> tuple[str, str]:
+    """Whether a record's end shows a slip across the last star score, and whether its summaries fail to add up."""
+    stars = "international_reputation"
+    if "base_stats" not in columns or tuple(columns[-7:]) != (stars, *SUMMARIES):
+        return "false", "false"
+    rest = " - ".join([TOTAL.value("base_stats"), *map(RATING.value, SUMMARIES[:-1])])
+    last = SUMMARIES[-1]
+    slipped_right = f"{WORK_RATE.keeps(stars)} AND ({rest} = {RATING.value(last)}) IS NOT TRUE"
+    slipped_left = f"{last} IS NULL AND {rest} = {RATING.value(stars)}"
+    return f"({slipped_right}) OR ({slipped_left})", f"({rest} != if({last} IS NULL, -1, {RATING.value(last)})) IS TRUE"
 
 
-def _with_fits(records: DataFrame, columns: Sequence[str], min_gain: int) -> DataFrame:
+def _misplaced_cells(columns: Sequence[str]) -> str:
+    """How many cells their own rule rejects and a neighbour's accepts. These plain tests screen every record."""
+    rules, tests = [PLAYER_PROFILE[name] for name in columns], ["false"]
+    for number, (cell, rule) in enumerate(zip(map(quoted, columns), rules)):
+        around = dict.fromkeys(rules[max(number - 1, 0) : number + 2])
+        if others := [other.keeps(cell) for other in around if other != rule]:
+            tests.append(f"{cell} IS NOT NULL AND NOT {rule.keeps(cell)} AND ({' OR '.join(others)})")
+    return count_true(tests)
+
+
+def _with_fits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``fits``: per cell, whether it is valid at ``home``, or had it slipped ``right`` or ``left``.
 
     It is null for the many records with too few misplaced cells to be worth a closer look.
@@ -51,27 +84,21 @@ def _with_fits(records: DataFrame, columns: Sequence[str], min_gain: int) -> Dat
     at_home = is_kept(columns)
     slipped_right = f"(column_no > 0 AND {is_kept([columns[0], *columns[:-1]])})"
     slipped_left = f"(column_no < {len(columns) - 1} AND {is_kept([*columns[1:], columns[-1]])})"
-
-    # A cell can only tell of a slip where a neighbouring column has another rule.
-    rules = [PLAYER_PROFILE[name] for name in columns]
-    telling = ", ".join(str(no) for no in range(len(rules)) if len(set(rules[max(no - 1, 0) : no + 2])) > 1)
-    is_misplaced = f"column_no IN ({telling or 'NULL'}) AND NOT {at_home} AND ({slipped_right} OR {slipped_left})"
-    is_suspect = f"size(filter(cells, (raw_value, column_no) -> {is_misplaced})) >= {int(min_gain)}"
-
     fit = f"struct(int({at_home}) AS home, int({slipped_right}) AS `right`, int({slipped_left}) AS `left`)"
-    return records.selectExpr("*", f"if({is_suspect}, transform(cells, (raw_value, column_no) -> {fit}), NULL) AS fits")
+    fits = f"transform(cells, (raw_value, column_no) -> {fit})"
+    return records.selectExpr("*", f"if(misplaced >= min_gain, {fits}, NULL) AS fits")
 
 
-def _with_shift(records: DataFrame, min_gain: int) -> DataFrame:
+def _with_shift(records: DataFrame) -> DataFrame:
     """Add ``shift``, and ``gains``: per cell, the valid cells won by moving all from there on back."""
 
     def gains(side: str) -> str:
         rest = "slice(fits, start + 1, size(fits))"
         return f"transform(fits, (fit, start) -> aggregate({rest}, 0, (won, cell) -> won + cell.`{side}` - cell.home))"
 
-    shift = f"""CASE WHEN array_max(right_gains) >= greatest(array_max(left_gains), {int(min_gain)}) THEN 1
-                     WHEN array_max(left_gains) >= {int(min_gain)} THEN -1
-                     ELSE 0 END"""
+    shift = """CASE WHEN array_max(right_gains) >= greatest(array_max(left_gains), min_gain) THEN 1
+                    WHEN array_max(left_gains) >= min_gain THEN -1
+                    ELSE 0 END"""
     return (
         records.selectExpr("*", f"{gains('right')} AS right_gains", f"{gains('left')} AS left_gains")
         .selectExpr("*", f"{shift} AS shift")

@@ -36,6 +36,11 @@ def players(spark, rows):
     return raw_table(spark, "player_rows", keyed)
 
 
+def records(spark, names, rows):
+    """``players`` from tuples of the columns in ``names``, which spaces separate."""
+    return players(spark, [dict(zip(names.split(), row)) for row in rows])
+
+
 def files(spark, *contents):
     return raw_table(spark, "player_files", [{"content": content} for content in contents])
 

@@ -2,15 +2,12 @@
 
 import pytest
 
+from bootroom.columns import SOURCE_COLUMNS
 from bootroom.plans.quality import consistency, profiling, structure
 from bootroom.plans.repair import gaps, identities
 from bootroom.plans.reports.players import marks_against_records, unbeaten_offers
 from bootroom.plans.warehouse import history
-from tests.support import players, raw_table, rows_of, utc
-
-
-def records(spark, names, rows):
-    return players(spark, [dict(zip(names.split(), row)) for row in rows])
+from tests.support import raw_table, records, rows_of, utc
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
@@ -69,6 +66,18 @@ def test_a_small_spread_of_large_numbers_is_exact(spark):
 
 
 def test_broken_records(spark):
-    rows = [("1", "20", None), ("2", None, None), ("id", "age", None), (None, None, None), (None, None, "€1")]
-    broken = structure.broken_records(records(spark, "id age wage", rows), ["id", "age", "wage"], min_lost=2)
-    assert rows_of(broken.drop("load_date")) == [(2, "cut_short", "id"), (3, "header_copy", "age"), (4, "empty", None)]
+    cuts = [["1"] * (79 - lost) + [None, "", "  "] * 26 for lost in (1, 2, 3, 4, 5, 6, 78)]
+    whole = [["1"] * 79, [None] * 78 + ["1"]]
+    rows = [[None] * 79, [""] * 79, ["  "] * 79, SOURCE_COLUMNS, *cuts, *whole]
+    broken = structure.broken_records(records(spark, " ".join(SOURCE_COLUMNS), rows))
+    assert rows_of(broken.drop("load_date")) == [
+        *((row_id, "empty", None, 79, True) for row_id in (1, 2, 3)),
+        (4, "header_copy", "phy", 0, True),
+        (5, "cut_short", "def_", 1, False),
+        (6, "cut_short", "dri", 2, False),
+        (7, "cut_short", "pas", 3, False),
+        (8, "cut_short", "sho", 4, False),
+        (9, "cut_short", "pac", 5, False),
+        (10, "cut_short", "international_reputation", 6, True),
+        (11, "cut_short", "index", 78, True),
+    ]

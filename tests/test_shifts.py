@@ -35,8 +35,9 @@ def realigned(spark, records):
     return [(shift, name, cells) for _, shift, name, *cells in rows]
 
 
-# Further right there are too few changes of type left to tell a slip from ordinary dirt.
-PLACES = range(SOURCE_COLUMNS.index("attacking_work_rate"))
+# Further right a slip makes no cell invalid, so it can only be suspected.
+LAST_STARS = SOURCE_COLUMNS.index("international_reputation")
+PLACES = range(LAST_STARS)
 
 
 def test_a_doubled_field_is_taken_out(spark, record):
@@ -51,16 +52,24 @@ def test_a_surplus_first_field_is_taken_out(spark, record):
 
 
 def test_after_a_lost_field_no_cell_is_left_in_a_wrong_column(spark, record):
-    for shift, _, cells in realigned(spark, [record[:at] + record[at + 1 :] for at in PLACES]):
+    for shift, _, cells in realigned(spark, [record[:at] + record[at + 1 :] for at in [*PLACES, LAST_STARS]]):
         assert shift == -1
         assert all(cell in (original, None) for cell, original in zip(cells, record))
         assert cells.count(None) <= 8
 
 
+def test_a_slip_among_the_summaries_is_suspected(spark, record):
+    doubled = [record[: at + 1] + record[at:] for at in range(LAST_STARS, 78)]
+    lost = [record[:at] + record[at + 1 :] for at in range(LAST_STARS + 1, 78)]
+    raw = raw_table(spark, "player_rows", [dict(zip(SOURCE_COLUMNS, cells)) for cells in [record, *doubled, *lost]])
+    assert rows_of(realign(raw), "row_id", "shift", "tail_is_suspect") == [(no, 0, no > 1) for no in range(1, 13)]
+
+
 def test_ordinary_dirt_is_left_alone(spark, record):
     dirty = ["N/A" if number % 3 == 0 else cell for number, cell in enumerate(record)]
     too_high = ["185" if name in ("crossing", "dribbling") else cell for name, cell in zip(SOURCE_COLUMNS, record)]
-    records = [record, dirty, too_high, record[:20] + [None] * 59, [None] * 79, list(SOURCE_COLUMNS)]
+    stray_word = [*record[:LAST_STARS], "Low", *record[LAST_STARS + 1 :]]
+    records = [record, dirty, too_high, stray_word, record[:20] + [None] * 59, [None] * 79, list(SOURCE_COLUMNS)]
     assert realigned(spark, records) == [(0, None, cells) for cells in records]
 
 
