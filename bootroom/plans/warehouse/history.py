@@ -9,23 +9,28 @@ from bootroom.columns import ATTRIBUTES, SNAPSHOT_KEY
 from bootroom.functions.sqltext import literal, quoted
 from bootroom.operators.cells import to_cells, with_column_names
 from bootroom.operators.cleaning import select_cleaned
-from bootroom.operators.snapshots import career, keyed_rows, snapshots
+from bootroom.operators.snapshots import career, snapshots, with_valid_keys
+from bootroom.sources.scratch import materialize
 from bootroom.sources.tables import read_player_rows, read_player_rows_spread
 
 CARD_COLUMNS = ("full_name", "team_name", "best_position", "age", "overall_rating", "potential", "value", "wage")
 
 
 def latest_records(raw: DataFrame, columns: Sequence[str] = CARD_COLUMNS) -> DataFrame:
-    """Each player's newest snapshot, their first version, their number of versions, and ``still_listed``."""
+    """Each player's newest snapshot, their first version, their number of versions, and ``still_listed``.
+
+    The table is read once, each task sends one row per player, and only the winning records are cleaned.
+    """
     record = f"struct(row_id, update_version, {', '.join(map(quoted, columns))})"
-    players = snapshots(raw, *columns).groupBy("id").agg(
-        F.expr(f"max_by({record}, update_version) AS latest"),
+    careers = with_valid_keys(raw).groupBy("id").agg(
+        F.expr(f"max_by({record}, (update_version, row_id)) AS latest"),
         F.min("update_version").alias("first_version"),
-        F.count("*").alias("version_count"),
+        F.expr("bigint(size(collect_set(update_version))) AS version_count"),
     )
-    newest_version = keyed_rows(raw).agg(F.max("update_version")).scalar()
-    still_listed = (F.col("latest.update_version") == newest_version).alias("still_listed")
-    return players.select("id", "latest.*", "first_version", "version_count", still_listed)
+    players = careers.select("id", "latest.*", "first_version", "version_count")
+    players = materialize(select_cleaned(players, *players.columns), "latest-players")
+    newest_version = players.agg(F.max("update_version")).scalar()
+    return players.withColumn("still_listed", F.col("update_version") == newest_version)
 
 
 def with_previous_team(raw: DataFrame, *columns: str) -> DataFrame:

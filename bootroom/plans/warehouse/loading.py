@@ -24,7 +24,9 @@ def publish_snapshots(raw: DataFrame, path: str, version: str | None = None) ->
     """
     table = PublishedTable(raw.sparkSession, path, partition_by="update_version")
     rows = snapshots(raw, *SOURCE_COLUMNS)
-    table.publish(rows if version is None else rows.where(F.col("update_version") == version))
+    rows = rows if version is None else rows.where(F.col("update_version") == version)
+    # Otherwise every task would write a file for every version.
+    table.publish(rows.hint("rebalance", "update_version"))
     return table
 
 
