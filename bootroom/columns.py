@@ -66,6 +66,9 @@ SOURCE_COLUMNS = (
 # What a record says about the player, as opposed to what identifies the record.
 ATTRIBUTES = tuple(name for name in SOURCE_COLUMNS if name not in (*SNAPSHOT_KEY, "index"))
 
+# Everything but the ratings and their totals.
+DESCRIPTIVE_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name not in (*RATINGS, *TOTALS))
+
 # The columns that the update feed carries.
 FEED_COLUMNS = (
     *SNAPSHOT_KEY,
