@@ -11,11 +11,11 @@ from bootroom.catalog import find_queries
 from bootroom.plans.cleaning.csv_job import clean_csv
 from bootroom.plans.cleaning.deliveries import clean_delivered_files
 from bootroom.plans.quality import gates
-from bootroom.plans.warehouse import loading
+from bootroom.plans.warehouse import consolidation, loading
 from bootroom.session import build_session
 from bootroom.sources.delivered_files import load_folder
 from bootroom.sources.published import PublishedTable
-from bootroom.sources.scratch import materialize, write_table
+from bootroom.sources.scratch import write_table
 from bootroom.sources.tables import read_player_rows, read_table, stream_table
 from bootroom.streaming import ingest, monitoring
 
@@ -37,6 +37,17 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     gates.split_load(read_player_rows(spark, args.data_dir), args.output, args.max_rejected)
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the quarantined rows whose id and version can be recovered to the accepted table."""
+    gates.release_mendable(spark, args.table, args.max_rejected)
+
+
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Combine the feed, the player table and the delivered files cell by cell into a new table."""
+    sources = (read_table(spark, args.data_dir, name) for name in ("player_updates", "player_rows", "player_files"))
+    write_table(consolidation.consolidate(*sources), args.output)
+
+
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the deliveries that pass the quality gate, and print every verdict."""
     verdicts = gates.publish_passing_deliveries(read_player_rows(spark, args.data_dir), args.output, args.max_percent)
@@ -70,11 +81,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.job == "updates":
         query = ingest.store_updates_once(raw, args.table, args.checkpoint, args.every)
     elif args.job == "latest":
-        query = ingest.LivePlayers(spark, args.table, args.buckets).follow(raw, args.checkpoint, args.every)
+        query = ingest.LivePlayers(spark, args.table, args.max_writes).follow(raw, args.checkpoint, args.every)
     elif args.job == "quality":
         query = monitoring.count_daily_quality(raw, PublishedTable(spark, args.table), args.checkpoint, args.every)
     else:
-        ratings = materialize(monitoring.stored_ratings(read_player_rows(spark, args.data_dir)), "stored-ratings")
+        ratings = monitoring.stored_ratings(read_player_rows(spark, args.data_dir))
         query = monitoring.raise_rating_alerts(raw, ratings, args.table, args.checkpoint, every=args.every)
     query.awaitTermination()
 
@@ -100,9 +111,9 @@ def _parser() -> argparse.ArgumentParser:
         "--single-file", action="store_true", help="write one file, with the records in their input order"
     )
     command("clean-files", _clean_files, "input", "output")
-    command("quarantine", _quarantine, "data_dir", "output").add_argument(
-        "--max-rejected", type=int, default=8, help="the most rejected cells that an accepted row may have"
-    )
+    for judging in (command("quarantine", _quarantine, "data_dir", "output"), command("replay", _replay, "table")):
+        judging.add_argument("--max-rejected", type=int, default=8, help="the most rejected cells of an accepted row")
+    command("consolidate", _consolidate, "data_dir", "output")
     command("gate", _gate, "data_dir", "output").add_argument(
         "--max-percent", type=int, default=20, help="the largest share of one column that a delivery may lose"
     )
@@ -111,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge, "data_dir", "table")
     stream = command("stream", _stream, "job", "landing_dir", "table", "checkpoint")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
-    stream.add_argument("--buckets", type=int, default=64, help="for 'latest': a new table's number of buckets")
+    stream.add_argument("--max-writes", type=int, default=32, help="for 'latest': the batches between compactions")
     stream.add_argument("--data-dir", help="for 'alerts': the folder with the player table")
     command("run", _run, "query", "data_dir", "output")
     return parser

@@ -4,37 +4,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bootroom.functions.sqltext import count_true, quoted
+from bootroom.functions.times import utc_day
 from bootroom.operators import cells
 from bootroom.operators.cleaning import clean_table, select_cleaned
-from bootroom.sources.folders import exact_path
+from bootroom.operators.skew import lookup
+from bootroom.sources.folders import Folder
+from bootroom.sources.published import PublishedTable
 from bootroom.sources.scratch import materialize, new_folder, write_table
 from bootroom.sources.tables import read_player_rows_spread
 
 
-def split_load(raw: DataFrame, path: str, max_rejected: int = 8) -> tuple[DataFrame, DataFrame]:
-    """Store usable rows cleaned and all others raw, as two tables under a new path, and return both.
+def _cleaned_beside_raw(raw: DataFrame) -> DataFrame:
+    return select_cleaned(raw.selectExpr("*", "struct(*) AS raw"), *raw.columns, "raw")
 
-    A row is quarantined if it has no valid id, no valid version, or more than ``max_rejected``
-    rejected cells. It stays raw, in the struct ``raw``, so that it can be repaired and loaded again.
-    One job writes both tables, so the input is read once and every row lands in exactly one.
-    """
-    columns = [quoted(name) for name in cells.ruled_columns(raw)]
+
+def _routed(records: DataFrame, max_rejected: int, passing: str) -> DataFrame:
+    """Add each record's ``rejected_count``, ``status`` and ``destination``. Only quarantined ones stay ``raw``."""
+    columns = [quoted(name) for name in cells.ruled_columns(records.select("raw.*"))]
     lost = count_true(f"raw.{name} IS NOT NULL AND {name} IS NULL" for name in columns)
     status = f"""CASE WHEN id IS NULL THEN 'no_id'
                       WHEN update_version IS NULL THEN 'no_version'
                       WHEN rejected_count > {int(max_rejected)} THEN 'too_dirty'
-                      ELSE 'accepted' END"""
-    routed = (
-        select_cleaned(raw.selectExpr("*", "struct(*) AS raw"), *raw.columns, "raw")
-        .selectExpr("*", f"{lost} AS rejected_count")
+                      ELSE '{passing}' END"""
+    return (
+        records.selectExpr("*", f"{lost} AS rejected_count")
         .selectExpr("*", f"{status} AS status")
-        .withColumn("raw", F.expr("if(status = 'accepted', NULL, raw)"))
+        .withColumn("raw", F.expr(f"if(status = '{passing}', NULL, raw)"))
+        .selectExpr("*", "if(raw IS NULL, 'accepted', 'quarantine') AS destination")
     )
-    tables = routed.selectExpr("*", "if(raw IS NULL, 'accepted', 'quarantine') AS destination")
-    tables.write.mode("errorifexists").partitionBy("destination").parquet(path)
-    written = raw.sparkSession.read.schema(tables.schema).parquet(exact_path(path))
-    accepted = written.where("destination = 'accepted'").drop("raw", "destination")
-    return accepted, written.where("destination = 'quarantine'").select("raw.*", "rejected_count", "status")
+
+
+def read_load(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows and the quarantine of a load that was split."""
+    stored = PublishedTable(spark, path).read()
+    accepted = stored.where("destination = 'accepted'").drop("raw", "destination")
+    return accepted, stored.where("destination = 'quarantine'").select("raw.*", "rejected_count", "status")
+
+
+def split_load(raw: DataFrame, path: str, max_rejected: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Store usable rows cleaned and all others raw, as two tables under a new path, and return both.
+
+    A row is quarantined if it has no valid id, no valid version, or more than ``max_rejected``
+    rejected cells. It stays raw, so that it can be repaired and loaded again. One job writes both
+    tables, so the input is read once and every row lands in exactly one.
+    """
+    if Folder(raw.sparkSession, path).exists():
+        raise FileExistsError(path)
+    table = PublishedTable(raw.sparkSession, path, partition_by="destination")
+    table.publish(_routed(_cleaned_beside_raw(raw), max_rejected, passing="accepted"))
+    return read_load(raw.sparkSession, path)
+
+
+def _with_majority(records: DataFrame, voters: DataFrame, column: str, by: str) -> DataFrame:
+    """Fill a null ``column`` with the value of more than half of the voters that agree with the record in ``by``."""
+    votes = voters.groupBy(F.expr(f"{by} AS _peers"), column).count().where("_peers IS NOT NULL")
+    winner = F.expr(f"if(2 * max(count) > sum(count), max_by({column}, count), NULL) AS _usual")
+    majorities = votes.groupBy("_peers").agg(winner)
+    informed = lookup(records.selectExpr("*", f"{by} AS _peers"), majorities, ["_peers"], spread_by="row_id")
+    return informed.withColumn(column, F.coalesce(column, "_usual")).drop("_peers", "_usual")
+
+
+def release_mendable(spark: SparkSession, path: str, max_rejected: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Recover the keys of quarantined rows, move those that then pass to the accepted table, and return both.
+
+    A missing id becomes that of most accepted rows with the same profile link, and a missing version
+    that of most accepted rows scraped on the same UTC day. Moved rows have the status ``released``
+    and never vote, so running this again changes nothing. Both tables change in one commit, and the
+    rows accepted before are not rewritten.
+    """
+    accepted, quarantined = read_load(spark, path)
+    voters = accepted.where("status = 'accepted'")
+    records = materialize(_cleaned_beside_raw(quarantined.drop("rejected_count", "status")), "quarantined")
+    records = _with_majority(records, voters, "id", by="profile_url")
+    records = _with_majority(records, voters, "update_version", by=utc_day("scraped_at"))
+    PublishedTable(spark, path).append(_routed(records, max_rejected, passing="released"), instead_of=["quarantine"])
+    return read_load(spark, path)
 
 
 def judge_deliveries(raw: DataFrame, max_percent: int = 20) -> DataFrame:
@@ -65,6 +109,15 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.unionByName(quarantined)
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the player table, release the quarantined rows whose keys can be recovered, and list every row."""
+    path = new_folder(spark, "replayed-load")
+    split_load(read_player_rows_spread(spark, data_dir), path)
+    accepted, quarantined = release_mendable(spark, path)
+    keyed = accepted.select("row_id", "status", "id", "update_version")
+    return keyed.unionByName(quarantined.select("row_id", "status"), allowMissingColumns=True)
+
+
 def delivery_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each delivery unless cleaning wiped out much of a column, as a format change does."""
     return publish_passing_deliveries(read_player_rows_spread(spark, data_dir), new_folder(spark, "gated-deliveries"))

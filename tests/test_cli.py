@@ -35,12 +35,18 @@ def test_clean_files(spark, tmp_path, output):
     assert rows_of(spark.read.parquet(output), "age", "wage") == [(20, 1000), (30, None)]
 
 
-@pytest.mark.parametrize("command", [["quarantine"], ["run", "team_directory"]])
+@pytest.mark.parametrize("command", [["quarantine"], ["consolidate"], ["run", "team_directory"]])
 def test_commands_that_write_a_new_table(spark, small, output, command):
     main([*command, small, output])
     assert spark.read.parquet(output).count() > 0
 
 
+def test_replay_follows_quarantine(spark, small, output):
+    main(["quarantine", small, output])
+    main(["replay", output])
+    assert PublishedTable(spark, output).read().where("status = 'released'").count() > 0
+
+
 def test_gate_prints_its_verdicts(spark, small, output, capsys):
     main(["gate", small, output])
     verdicts = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
@@ -58,7 +64,7 @@ def test_streams(spark, small, tmp_path, output, job):
     landing = tmp_path / "landing"
     landing.mkdir()
     shutil.copy(f"{small}/{'player_rows' if job == 'players' else 'player_updates'}.parquet", landing)
-    main(["stream", job, str(landing), output, str(tmp_path / "checkpoint"), "--data-dir", small, "--buckets", "2"])
+    main(["stream", job, str(landing), output, str(tmp_path / "checkpoint"), "--data-dir", small, "--max-writes", "1"])
     table = PublishedTable(spark, output).read() if job in ("latest", "quality") else spark.read.parquet(output)
     assert table.count() > 0
 

@@ -6,12 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from bootroom.plans.quality.gates import publish_passing_deliveries, split_load
+from bootroom.plans.quality.gates import publish_passing_deliveries, release_mendable, split_load
 from bootroom.plans.warehouse import loading
 from bootroom.sources.folders import exact_path
 from bootroom.sources.published import PublishedTable
 from bootroom.sources.scratch import materialize, shared_folder
-from tests.support import frame, players, raw_table, rows_of, settings
+from tests.support import frame, players, raw_table, rows_of, settings, utc
 
 
 def data_files(folder):
@@ -77,6 +77,14 @@ def test_publishing_a_version_again_replaces_only_that_version(spark, tmp_path):
     assert untouched and data_files(tmp_path / "update_version=010001") == untouched
 
 
+def test_the_number_of_published_files_does_not_follow_that_of_tasks(spark, tmp_path):
+    raw = players(spark, [{"update_version": f"20000{number % 3}"} for number in range(300)])
+    many_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
+        loading.publish_snapshots(raw, str(tmp_path))
+    assert len(data_files(tmp_path)) == 3
+
+
 def test_a_stopped_load_resumes_without_doubling_or_rewriting(spark, tmp_path, monkeypatch):
     raw = players(spark, [{"load_date": date(2020, 1, day)} for day in (1, 1, 2, 2, 3)])
     table = PublishedTable(spark, str(tmp_path), partition_by="load_date")
@@ -116,6 +124,32 @@ def test_accepted_rows_are_cleaned_and_quarantined_rows_stay_raw(spark, tmp_path
     assert rows_of(quarantined, "row_id", "status") == [(2, "too_dirty"), (3, "no_id"), (4, "no_version")]
 
 
+def test_a_replay_needs_a_strict_majority_and_can_be_repeated(spark, tmp_path):
+    one, other, day = "http://example.com/1", "http://example.com/2", utc(2020, 7, 1, 23, 59)
+    voters = [{"id": key, "profile_url": url, "scraped_at": day} for key, url in zip("77878", [one] * 3 + [other] * 2)]
+    damaged = [
+        {"id": "?", "profile_url": one, "update_version": "?", "scraped_at": utc(2020, 7, 1), "age": " 20", "pac": "x"},
+        {"id": None, "profile_url": other},
+        {"id": None, "profile_url": one, "update_version": None, "scraped_at": utc(2020, 7, 2)},
+        {"id": None, "profile_url": one, "age": "x", "pac": "x"},
+        {"id": "7", "profile_url": other, "update_version": None, "scraped_at": day},
+        {"id": None},
+    ]
+    raw, path = players(spark, voters + damaged), str(tmp_path / "load")
+    split_load(raw, path)
+    untouched = data_files(f"{path}/destination=accepted")
+    for _ in range(2):
+        accepted, quarantined = release_mendable(spark, path, max_rejected=1)
+        assert accepted.count() == 7 and untouched.items() <= data_files(path).items()
+        released = rows_of(accepted.where("status = 'released'"), "row_id", "id", "update_version", "age")
+        assert released == [(6, "7", "200001", 20), (10, "7", "200001", None)]
+        statuses = rows_of(quarantined, "row_id", "status")
+        assert statuses == [(7, "no_id"), (8, "no_version"), (9, "too_dirty"), (11, "no_id")]
+        assert rows_of(quarantined, *raw.columns) == rows_of(raw.where("row_id IN (7, 8, 9, 11)"))
+    with pytest.raises(FileExistsError):
+        split_load(raw, path)
+
+
 def test_a_delivery_may_lose_exactly_a_fifth_of_a_column(spark, tmp_path):
     ages = {1: ["20"] * 4 + ["x"], 2: ["20"] * 3 + ["x"]}
     raw = players(spark, [{"load_date": date(2020, 1, day), "age": age} for day in ages for age in ages[day]])

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from bootroom.catalog import find_queries
+from bootroom.plans.cleaning.deliveries import align_records
+from bootroom.sources.delivered_files import OVERSIZED_BYTES, read_cells
+from bootroom.sources.tables import read_table
 from tests.support import plan_of, settings
 
 # As on a large table: many splits, and nothing small enough to be broadcast unasked.
@@ -30,6 +33,8 @@ BUDGETS = {
     "approx_frequent_values": ([79], 1),
     "approx_money_quantiles": ([4], 1),
     "report_columns_without_rule": ([2], 1),
+    "deduce_cells_from_totals": ([50], 0),
+    "discover_column_dependencies": ([26], 3),
     "team_directory": ([5], 2),
     "team_squad_summary": ([9], 2),
     "top_players_by_position": ([9], 2),
@@ -45,3 +50,12 @@ def test_scans_and_shuffles(spark, data_dir, name):
         plan = plan_of(find_queries()[name](spark, data_dir))
     scans = [len(columns.split(",")) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
     assert (scans, len(re.findall(r"\bExchange\b", plan))) == BUDGETS[name]
+
+
+@pytest.mark.parametrize("read", [read_cells, align_records])
+def test_only_oversized_delivered_files_are_shuffled(spark, data_dir, read):
+    with settings(spark, LIKE_A_LARGE_TABLE):
+        plan = plan_of(read(read_table(spark, data_dir, "player_files")))
+    ordinary, oversized, _ = plan.split("FileScan")
+    assert "Exchange" not in ordinary and f"<= {OVERSIZED_BYTES}" in ordinary
+    assert f"> {OVERSIZED_BYTES}" in oversized.partition("Exchange")[2]
