@@ -52,10 +52,10 @@ def map_chunks(texts: DataFrame, work: Callable[[pa.RecordBatch], Columns], sche
     return map_partitions(texts, lambda batches: (work(chunk) for batch in batches for chunk in chunks(batch)), schema)
 
 
-def beside_texts(narrow: DataFrame) -> DataFrame:
-    """Prepare a stored table of a few numbers per row for a join with the texts.
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Prepare a stored table of a few numbers per row for a join with a far larger one, such as the texts.
 
     It is counted, and broadcast if it has at most ``BROADCAST_ROWS``, which saves shuffling the
-    texts. A larger one is joined by sorting and merging, with the same result.
+    other. A larger one is joined by sorting and merging, with the same result.
     """
     return narrow.hint("broadcast" if narrow.count() <= BROADCAST_ROWS else "merge")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bootroom.llm.arrays import ranges, scramble
-from bootroom.llm.batches import Columns, beside_texts, id_and_text, map_chunks, utf8
+from bootroom.llm.batches import Columns, broadcast_if_small, id_and_text, map_chunks, utf8
 from bootroom.llm.words import SHINGLE_WORDS, hashed_shingle_sets, shingle_hashes, shingle_set
 from bootroom.sources.scratch import materialize
 
@@ -157,5 +157,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     """
     known_as = F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
     matches = find_items(docs.select(known_as.alias("doc_id"), "text"), items, **options)
-    tainted = beside_texts(materialize(matches.select("doc_id").distinct(), "contaminated"))
+    tainted = broadcast_if_small(materialize(matches.select("doc_id").distinct(), "contaminated"))
     return docs.join(tainted, known_as == tainted["doc_id"], "left_anti")

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bootroom.llm.batches import beside_texts, id_and_text, map_chunks, utf8
+from bootroom.llm.batches import broadcast_if_small, id_and_text, map_chunks, utf8
 from bootroom.llm.jaccard.allocation import candidate_blocks
 from bootroom.llm.jaccard.segments import Banding
 from bootroom.llm.jaccard.short_lists import settle
@@ -57,7 +57,7 @@ def _seats(texts: DataFrame, members: DataFrame, banding: Banding) -> DataFrame:
     # Listing the exceptions keeps the table that meets the texts small: an id's row stays unless named here.
     exceptions = members.where(~is_set | (F.col("n_rows") > 1))
     exceptions = exceptions.select("doc_id", is_set.alias("is_set"), F.col("text_hash").alias("chosen"))
-    distinct_texts = texts.join(beside_texts(exceptions), "doc_id", "left")
+    distinct_texts = texts.join(broadcast_if_small(exceptions), "doc_id", "left")
     distinct_texts = distinct_texts.where("coalesce(is_set AND text_hash = chosen, true)").select("doc_id", "text")
     candidates, crowded = settle(distinct_texts, sets, banding)
 
@@ -65,7 +65,7 @@ def _seats(texts: DataFrame, members: DataFrame, banding: Banding) -> DataFrame:
     both_sides = "explode(array_distinct(array(low, high))) AS side"
     seats = pairs.selectExpr("false AS of_blocks", "*", both_sides).withColumn("doc_id", F.col("side"))
     if not crowded.isEmpty():
-        crowded_texts = texts.join(beside_texts(crowded.select(_ROW)), _ROW, "left_semi")
+        crowded_texts = texts.join(broadcast_if_small(crowded.select(_ROW)), _ROW, "left_semi")
         blocks, block_pairs = candidate_blocks(crowded_texts, crowded, banding)
         block_sides = block_pairs.selectExpr("true AS of_blocks", "*", both_sides)
         seats = seats.unionByName(block_sides.join(blocks.withColumnRenamed("block", "side"), "side"))
@@ -75,7 +75,7 @@ def _seats(texts: DataFrame, members: DataFrame, banding: Banding) -> DataFrame:
 def _groups(docs: DataFrame, banding: Banding) -> DataFrame:
     texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
     members = _members(texts, banding)
-    seated = texts.join(beside_texts(_seats(texts, members, banding)), _ROW).drop("text_hash")
+    seated = texts.join(broadcast_if_small(_seats(texts, members, banding)), _ROW).drop("text_hash")
     links = materialize(verify(seated, banding), "links")
     roots = component_roots(links.selectExpr("doc_id AS node", "tile_root AS other"))
     per_set = (
@@ -116,11 +116,11 @@ def drop_near_duplicates(docs: DataFrame, min_percent: int = 75, shingle_words:
     groups = _groups(docs, Banding(min_percent, shingle_words))
     exceptions = groups.selectExpr("doc_id", "doc_id = component_id AS stays").where("NOT stays OR n_rows > 1")
     exceptions = materialize(exceptions, "duplicates")
-    kept = docs.join(beside_texts(exceptions.select("doc_id")), "doc_id", "left_anti").select(docs["*"])
+    kept = docs.join(broadcast_if_small(exceptions.select("doc_id")), "doc_id", "left_anti").select(docs["*"])
     repeated = exceptions.where("stays").select("doc_id")
     if repeated.isEmpty():
         return kept
     rank = F.struct(F.length(utf8()), F.xxhash64(utf8()), F.to_json(F.struct("*")))
     rows = docs.select("doc_id", F.struct("*").alias("row"), rank.alias("rank"))
-    rows = rows.join(beside_texts(repeated), "doc_id", "left_semi")
+    rows = rows.join(broadcast_if_small(repeated), "doc_id", "left_semi")
     return kept.union(rows.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bootroom.llm.batches import beside_texts, utf8
+from bootroom.llm.batches import broadcast_if_small, utf8
 from bootroom.sources.folders import exact_path
 from bootroom.sources.scratch import materialize, write_table
 
@@ -70,7 +70,7 @@ def route(docs: DataFrame, directory: DataFrame) -> DataFrame:
     # Only the slots that hold a row are resolved, and the texts then meet each slot's answer once.
     slots = addressed.select(slot).distinct().withColumn("shard", F.explode(prefixes))
     slots = materialize(slots.join(directory, "shard", "left_semi"), "slots")
-    return addressed.select("row", slot).join(beside_texts(slots), "slot").select("shard", "row")
+    return addressed.select("row", slot).join(broadcast_if_small(slots), "slot").select("shard", "row")
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
