@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bootroom.operators.skew import with_group_facts
-from bootroom.sources.scratch import materialize
+from bootroom.sources.scratch import discard, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     downward = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     edges = materialize(downward.distinct(), "edges")
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
+        for step in (_large_star, _small_star):
+            before, edges = edges, materialize(step(edges), "edges")
+            discard(before)
     return edges.withColumnRenamed("other", "root")
 
 

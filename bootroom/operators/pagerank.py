@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bootroom.operators.skew import lookup
-from bootroom.sources.scratch import materialize
+from bootroom.sources.scratch import discard, materialize
 
 EDGES_PER_SHARD = 1_000_000
 _STEPS = 8
@@ -33,11 +33,13 @@ def pagerank(
     widest = routes.agg(F.max("shards")).first()[0]
     if widest is None:
         return nodes.selectExpr("node", "weight_in", "weight_out", "0D AS score")
-    last = f"mass_{_STEPS}"
+    last, spent = f"mass_{_STEPS}", []
     for _ in range(_MAX_PLANS):
         for step in range(_STEPS):
             masses = _hand_on(masses, routes, step, sharded=widest > 1)
         masses = materialize(masses, "masses")
+        discard(*spent)
+        spent = [masses]
         total, largest_change, products = _progress(masses)
         if largest_change <= tolerance:
             scores = masses.select("node", (F.col(last) / total).alias("score"))

@@ -72,6 +72,10 @@ class Folder:
         self._files.mkdirs(target.getParent())
         self._rename(self._as_path(f"{self.path}/{name}"), target)
 
+    def remove(self) -> None:
+        """Remove this folder with all that it holds."""
+        self._files.delete(self._as_path(self.path), True)
+
     def _rename(self, source, target) -> None:
         if self._files.exists(target) or not self._files.rename(source, target):
             raise FileExistsError(target.toString())

@@ -4,10 +4,14 @@ import functools
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bootroom.sources.folders import exact_path
+from bootroom.sources.folders import Folder, exact_path
+
+# The folder of each table that this process has materialized and not yet discarded.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @functools.cache
@@ -41,7 +45,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     A written table survives the loss of executors, and Spark plans later joins by its real size.
     """
-    return write_table(rows, new_folder(rows.sparkSession, label))
+    folder = new_folder(rows.sparkSession, label)
+    table = write_table(rows, folder)
+    _OWN_FOLDERS[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and nothing will read again. Any other is refused."""
+    for table in tables:
+        if table not in _OWN_FOLDERS:
+            raise ValueError("Only a table that materialize returned can be discarded")
+        Folder(table.sparkSession, _OWN_FOLDERS.pop(table)).remove()
 
 
 def materialize_in_buckets(rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:

@@ -10,7 +10,7 @@ from bootroom.plans.quality.gates import publish_passing_deliveries, release_men
 from bootroom.plans.warehouse import loading
 from bootroom.sources.folders import exact_path
 from bootroom.sources.published import PublishedTable
-from bootroom.sources.scratch import materialize, shared_folder
+from bootroom.sources.scratch import discard, materialize, shared_folder
 from tests.support import frame, players, raw_table, rows_of, settings, utc
 
 
@@ -158,12 +158,17 @@ def test_a_delivery_may_lose_exactly_a_fifth_of_a_column(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "age") == [(None,), *[(20,)] * 4]
 
 
-def test_working_tables_go_to_the_configured_folder(spark, tmp_path):
+def test_working_tables_go_to_the_configured_folder_and_only_they_are_discarded(spark, tmp_path):
     spark = spark.newSession()
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         spark.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert materialize(spark.range(3), "numbers").count() == 3
+    numbers = materialize(spark.range(3), "numbers")
+    assert numbers.count() == 3
+    with pytest.raises(ValueError):
+        discard(spark.read.parquet(*numbers.inputFiles()))
     assert data_files(tmp_path)
+    discard(numbers)
+    assert tmp_path.exists() and not data_files(tmp_path)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
