@@ -31,7 +31,7 @@ _EDGE_RECORD_CHARS = 1 << 24
 
 _FILE = "STRUCT<file_path: STRING, from_folders: ARRAY<STRING>>"
 _PIECE = "STRUCT<number: BIGINT, starts_record: BOOLEAN, size: BIGINT, text: STRING>"
-_SURVEY = f"file {_FILE}, split BIGINT, starts_open BOOLEAN, ends_open BOOLEAN, is_odd BOOLEAN, edges ARRAY<{_PIECE}>"
+_OUTLINE = f"file {_FILE}, split BIGINT, starts_open BOOLEAN, ends_open BOOLEAN, is_odd BOOLEAN, edges ARRAY<{_PIECE}>"
 _RECORD = f"file {_FILE}, place STRUCT<split: BIGINT, number: BIGINT>, text STRING"
 
 
@@ -57,8 +57,8 @@ def read_csv_balanced(spark: SparkSession, path: str, large_file_bytes: int | No
     large = [file for (file,) in listing.where(f"length > {large_file_bytes}").select("_metadata.file_path").collect()]
     # As an RDD the lines keep their splits, whatever happens to the cluster between the two passes.
     lines = _lines(export, large).rdd
-    survey = materialize(spark.createDataFrame(lines.mapPartitions(_survey), _SURVEY), "csv-splits")
-    open_splits, edge_records, unsplit = _settle(survey)
+    outlines = materialize(spark.createDataFrame(lines.mapPartitions(_outline), _OUTLINE), "csv-splits")
+    open_splits, edge_records, unsplit = _settle(outlines)
     split_files = sorted(set(large) - unsplit)
     export.check_headers(edge_records.where("is_header").select("file.file_path", "place", cells_of(F.col("text"))))
 
@@ -141,7 +141,7 @@ class _Cutter:
         return None if is_edge else (number, text)
 
 
-def _survey(lines: Iterable[Row]) -> Iterator[tuple]:
+def _outline(lines: Iterable[Row]) -> Iterator[tuple]:
     """Two rows per split: how it ends, and its edges, if it starts outside quotes and if it starts inside."""
     for (file, split), own_lines in groupby(lines, attrgetter("file", "split")):
         cutters = {starts_open: _Cutter(starts_open, _EDGE_RECORD_CHARS) for starts_open in (False, True)}
@@ -153,22 +153,22 @@ def _survey(lines: Iterable[Row]) -> Iterator[tuple]:
             yield file, split, starts_open, cutter.is_open, cutter.is_odd, cutter.edges
 
 
-def _settle(survey: DataFrame) -> tuple[set[tuple[str, int]], DataFrame, set[str]]:
+def _settle(outlines: DataFrame) -> tuple[set[tuple[str, int]], DataFrame, set[str]]:
     """The splits that start inside quotes, the records at the edges, and the files that can't be split.
 
     Only a few flags per split are collected, which is less than Spark itself keeps to plan the scan.
     """
     is_open, unsplit, starts = {}, set(), []
-    states = survey.select("file.file_path", "split", "starts_open", "ends_open", "is_odd").collect()
+    states = outlines.select("file.file_path", "split", "starts_open", "ends_open", "is_odd").collect()
     for (file, split), ways in groupby(sorted(states), attrgetter("file_path", "split")):
         way = list(ways)[is_open.get(file, False)]
         is_open[file] = way.ends_open
         starts.append((file, split, way.starts_open))
         if way.is_odd:
             unsplit.add(file)
-    true_starts = survey.sparkSession.createDataFrame(starts, "file_path STRING, split BIGINT, starts_open BOOLEAN")
+    true_starts = outlines.sparkSession.createDataFrame(starts, "file_path STRING, split BIGINT, starts_open BOOLEAN")
     pieces = (
-        survey.selectExpr("file.file_path", "file", "split", "starts_open", "inline(edges)")
+        outlines.selectExpr("file.file_path", "file", "split", "starts_open", "inline(edges)")
         .join(true_starts, true_starts.columns)
         .withColumn("place", F.struct("split", "number"))
         .withColumn("record_no", F.count_if("starts_record").over(Window.partitionBy("file").orderBy("place")))
