@@ -5,20 +5,24 @@ crowded sets are indexed here. They come in groups of thousands. Their candidate
 listed pair by pair: sets that look up the same lists form blocks, and the candidates are pairs of blocks.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bootroom.llm.arrays import bounds_of, ranges, row_numbers
-from bootroom.llm.batches import Columns, map_chunks
+from bootroom.llm.batches import Columns, broadcast_if_small, map_chunks
 from bootroom.llm.jaccard.segments import Banding, signatures
-from bootroom.operators.skew import over_groups
+from bootroom.operators.skew import lookup, over_groups, shuffle_width
 from bootroom.sources.scratch import materialize
 
 BLOCK_BYTES = 1 << 20
 BLOCK_SETS = 1024
 
+_FINEST_CUT = 12
+
 
 def _index_entries(banding: Banding, chunk: pa.RecordBatch) -> Columns:
     """Every segment's subset, empty ones too, and every subset with one shingle deleted."""
@@ -83,27 +87,46 @@ def _allocated_lookups(index: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(lookups: DataFrame, crowded: DataFrame) -> DataFrame:
-    """A ``block`` of bounded size for each set that has a lookup; the others have no partner."""
-    anchors = lookups.groupBy("doc_id").agg(F.min("least_holder").alias("anchor"))
-    anchored = materialize(anchors.join(crowded.select("doc_id", "n_bytes"), "doc_id"), "anchors")
-    weight = F.greatest("n_bytes", F.lit(BLOCK_BYTES // BLOCK_SETS))
-    weighed = over_groups(anchored, ["anchor"], "doc_id", {"weight": (F.sum, weight)})
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / BLOCK_BYTES))
-    return materialize(weighed.select("doc_id", F.xxhash64("anchor", part).alias("block")), "blocks")
+def _meeting(lookups: DataFrame, index: DataFrame, labels: DataFrame) -> DataFrame:
+    """For sets labelled ``(doc_id, label)``, the pairs of labels ``(low, high)`` that may hold a link."""
+    labels = broadcast_if_small(labels.toDF("doc_id", "label"))
+
+    def by_label(entries: DataFrame, name: str) -> DataFrame:
+        return entries.join(labels, "doc_id").select("signature", "is_deletion", F.col("label").alias(name)).distinct()
+
+    found = by_label(lookups, "seeker").join(by_label(index, "holder"), ["signature", "is_deletion"])
+    pairs = found.groupBy(F.least("seeker", "holder").alias("low"), F.greatest("seeker", "holder").alias("high"))
+    # Both ends of a true link find each other.
+    seekers = pairs.agg(F.min("seeker").alias("first"), F.max("seeker").alias("last"))
+    return seekers.where("first = low AND last = high").select("low", "high")
+
+
+def _blocks(lookups: DataFrame, index: DataFrame, crowded: DataFrame) -> DataFrame:
+    """A ``block`` of bounded size for each set that has a lookup; the others have no partner.
+
+    Sets gather under the least holder of their lists. Each such gathering then joins the heaviest that
+    it meets, because a large block would otherwise be sent to every stray set around it. The resulting
+    crowds are cut into blocks, finer than they must be while that gives idle tasks a tile.
+    """
+    weight = F.greatest("n_bytes", F.lit(BLOCK_BYTES // BLOCK_SETS)).alias("weight")
+    sets = lookups.groupBy("doc_id").agg(F.min("least_holder").alias("anchor"))
+    sets = materialize(sets.join(crowded.select("doc_id", weight), "doc_id"), "anchors")
+    weights = sets.groupBy(F.col("anchor").alias("other")).agg(F.sum("weight").alias("weight"))
+    met = _meeting(lookups, index, sets.select("doc_id", "anchor"))
+    met = materialize(met.selectExpr("stack(2, low, high, high, low) AS (anchor, other)"), "meetings")
+    choices = lookup(met, weights, ["other"], "anchor").unionByName(weights.withColumn("anchor", F.col("other")))
+    crowds = choices.groupBy("anchor").agg(F.expr("max_by(other, (weight, other)) AS crowd"))
+    sets = materialize(lookup(sets, crowds, ["anchor"], "doc_id"), "crowds")
+
+    weighed = over_groups(sets, ["crowd"], "doc_id", {"blocks": (F.sum, F.col("weight") / BLOCK_BYTES)})
+    to_fill_the_tasks = F.least(F.col("blocks") * _FINEST_CUT, F.lit(2 * math.isqrt(shuffle_width(sets.sparkSession))))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.greatest("blocks", to_fill_the_tasks)))
+    return materialize(weighed.select("doc_id", F.xxhash64("crowd", part).alias("block")), "blocks")
 
 
 def candidate_blocks(texts: DataFrame, crowded: DataFrame, banding: Banding) -> tuple[DataFrame, DataFrame]:
     """The crowded sets' ``(doc_id, block)``, and the block pairs ``(low, high)`` that may hold a link."""
     index = _index(texts, banding)
     lookups = materialize(_allocated_lookups(index), "lookups")
-    blocks = _blocks(lookups, crowded)
-
-    def by_block(entries: DataFrame, name: str) -> DataFrame:
-        return entries.join(blocks, "doc_id").select("signature", "is_deletion", F.col("block").alias(name)).distinct()
-
-    found = by_block(lookups, "seeker").join(by_block(index, "holder"), ["signature", "is_deletion"])
-    pairs = found.groupBy(F.least("seeker", "holder").alias("low"), F.greatest("seeker", "holder").alias("high"))
-    # Both ends of a true link find each other.
-    seekers = pairs.agg(F.min("seeker").alias("first"), F.max("seeker").alias("last"))
-    return blocks, seekers.where("first = low AND last = high").select("low", "high")
+    blocks = _blocks(lookups, index, crowded)
+    return blocks, _meeting(lookups, index, blocks)

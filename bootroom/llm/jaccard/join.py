@@ -65,7 +65,7 @@ def _seats(texts: DataFrame, members: DataFrame, banding: Banding) -> DataFrame:
     both_sides = "explode(array_distinct(array(low, high))) AS side"
     seats = pairs.selectExpr("false AS of_blocks", "*", both_sides).withColumn("doc_id", F.col("side"))
     if not crowded.isEmpty():
-        crowded_texts = texts.join(broadcast_if_small(crowded.select(_ROW)), _ROW, "left_semi")
+        crowded_texts = texts.join(broadcast_if_small(crowded.select(_ROW)), _ROW, "left_semi").distinct()
         blocks, block_pairs = candidate_blocks(crowded_texts, crowded, banding)
         block_sides = block_pairs.selectExpr("true AS of_blocks", "*", both_sides)
         seats = seats.unionByName(block_sides.join(blocks.withColumnRenamed("block", "side"), "side"))
