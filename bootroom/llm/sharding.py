@@ -3,17 +3,19 @@
 A row's address is a 62-bit hash. A *bucket* holds the rows whose addresses share a prefix, and is named
 by a 1 followed by that prefix, so bucket 1 is everything and bucket b splits into 2b and 2b + 1.
 Only oversized buckets split. As a corpus grows, the shards that still fit therefore keep their names
-and their rows. The *directory* has one entry per shard, keyed by its prefix, so that one very deep
-bucket doesn't double it again and again.
+and their rows. The *directory* maps each prefix of the greatest depth in use, a *slot*, to its shard.
+Slots without rows are left out, so that one very deep bucket doesn't double it again and again.
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bootroom.llm.batches import broadcast_if_small, utf8
+from bootroom.operators.skew import shuffle_width
 from bootroom.sources.folders import exact_path
 from bootroom.sources.scratch import materialize, write_table
 
@@ -21,6 +23,7 @@ SHARD_BYTES = 16 << 20
 
 _ADDRESS_BITS = 62
 _BITS_PER_PASS = 6
+_BYTES_PER_TASK = 256 << 20
 _TOTALS = ("sum(n_docs) AS n_docs", "sum(n_bytes) AS n_bytes", "min(least) AS least", "max(greatest) AS greatest")
 
 
@@ -30,12 +33,29 @@ def _address() -> Column:
     return F.shiftrightunsigned(digest, 64 - _ADDRESS_BITS) + (1 << _ADDRESS_BITS)
 
 
-def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
+class Directory(NamedTuple):
+    """The global ``depth``, ``slots(slot, shard)`` and ``shards(shard, depth, n_docs, n_bytes, oversized)``."""
+
+    depth: int
+    slots: DataFrame
+    shards: DataFrame
+
+    def route(self, docs: DataFrame) -> DataFrame:
+        """Each row of the corpus as the struct ``row``, with its ``shard``. Every task gets whole shards."""
+        count, size = self.shards.selectExpr("count(*)", "nvl(sum(n_bytes), 0)").first()
+        tasks = max(min(count, max(2 * shuffle_width(docs.sparkSession), size // _BYTES_PER_TASK)), 1)
+        slot = F.shiftright(_address(), _ADDRESS_BITS - self.depth).alias("slot")
+        rows = docs.select(F.struct("*").alias("row"), slot).join(broadcast_if_small(self.slots), "slot")
+        # Addresses are uniform, so equal stretches of them make equal tasks.
+        start = F.expr("shard / pow(2, length(bin(shard)) - 1) - 1")
+        return rows.repartitionById(tasks, (start * tasks).cast("int")).select("shard", "row")
+
+
+def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> Directory:
     """Split buckets until the texts of each, in ``docs(doc_id, text)``, have at most ``max_bytes`` of UTF-8.
 
-    Returns a stored table of ``shard``, ``depth``, ``n_docs``, ``n_bytes`` and ``oversized``. Sizes are
-    first added up per *cell*, a bucket deep enough to need no split. That decides many levels of splits
-    in one pass: a cell's shard is the shallowest bucket above it that needs none either.
+    Sizes are first added up per *cell*, a bucket deep enough to need no split. That decides many levels
+    of splits in one pass: a cell's shard is the shallowest bucket above it that needs none either.
 
     A null text has no bytes, and a null id is hashed like any other. No bit can divide one text, or
     rows equal in id and text; if they exceed the limit, they are alone in a shard marked ``oversized``.
@@ -58,38 +78,33 @@ def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     )
     halves = buckets.where(must_split).selectExpr("explode(array(2 * shard, 2 * shard + 1)) AS shard")
     shards = buckets.where(~must_split).join(halves.union(docs.sparkSession.range(1, 2)), "shard", "left_semi")
-    return materialize(shards.selectExpr("* EXCEPT (least, greatest)", f"n_bytes > {max_bytes} AS oversized"), "shards")
+    shards = shards.selectExpr("shard", "depth", "n_docs", "n_bytes", f"n_bytes > {max_bytes} AS oversized")
+    return _directory(materialize(shards, "shards"), cells)
 
 
-def route(docs: DataFrame, directory: DataFrame) -> DataFrame:
-    """Each row as the struct ``row``, with its ``shard``: its one prefix, among the depths in use, that is listed."""
-    depths = [row.depth for row in directory.select("depth").distinct().collect()] or [0]
-    addressed = docs.select(F.struct("*").alias("row"), _address().alias("address"))
-    slot = F.shiftright("address", _ADDRESS_BITS - max(depths)).alias("slot")
-    prefixes = F.array(*(F.shiftright("slot", max(depths) - depth) for depth in depths))
-    # Only the slots that hold a row are resolved, and the texts then meet each slot's answer once.
-    slots = addressed.select(slot).distinct().withColumn("shard", F.explode(prefixes))
-    slots = materialize(slots.join(directory, "shard", "left_semi"), "slots")
-    return addressed.select("row", slot).join(broadcast_if_small(slots), "slot").select("shard", "row")
+def _directory(shards: DataFrame, cells: DataFrame) -> Directory:
+    depths = [row.depth for row in shards.select("depth").distinct().collect()] or [0]
+    slots = cells.select(F.shiftright("least", _ADDRESS_BITS - max(depths)).alias("slot")).distinct()
+    above = slots.withColumn("shard", F.explode(F.array(*(F.shiftright("slot", max(depths) - own) for own in depths))))
+    return Directory(max(depths), materialize(above.join(shards, "shard", "left_semi"), "slots"), shards)
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write one Parquet file per shard under ``<path>/data``, then the directory, and return the directory.
+    """Write one Parquet file per shard under ``<path>/data``, and return the directory's ``shards``.
 
-    The files have all columns of ``docs``. The directory, ``<path>/directory``, is written last and
-    marks the shards as complete. A path that holds shards already is refused.
+    The files have all columns of ``docs``. The list of shards, ``<path>/shards``, is written last and
+    marks them as complete. A path that holds shards already is refused.
     """
-    directory = build_directory(docs, max_bytes)
-    folder_name = _free_name(docs.columns)
-    rows = route(docs, directory).repartition("shard").select(F.col("shard").alias(folder_name), "row.*")
+    directory, folder_name = build_directory(docs, max_bytes), _free_name(docs.columns)
+    rows = directory.route(docs).select(F.col("shard").alias(folder_name), "row.*")
     rows.write.mode("errorifexists").partitionBy(folder_name).parquet(f"{path}/data")
-    return write_table(directory.withMetadata("shard", {"row_schema": docs.schema.toDDL()}), f"{path}/directory")
+    return write_table(directory.shards.withMetadata("shard", {"row_schema": docs.schema.toDDL()}), f"{path}/shards")
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """What ``write_shards`` wrote, as ``shard`` and the struct ``row``. A filter on ``shard`` skips the other files."""
-    directory = spark.read.parquet(exact_path(f"{path}/directory"))
-    schema = StructType.fromDDL(directory.schema["shard"].metadata["row_schema"])
+    shards = spark.read.parquet(exact_path(f"{path}/shards"))
+    schema = StructType.fromDDL(shards.schema["shard"].metadata["row_schema"])
     folder_name = _free_name(schema.names)
     stored = spark.read.schema(schema.add(folder_name, "long")).parquet(exact_path(f"{path}/data"))
     return stored.selectExpr(f"{folder_name} AS shard", f"struct(* EXCEPT ({folder_name})) AS row")

@@ -27,7 +27,7 @@ def test_the_directory_is_that_of_splitting_bucket_by_bucket(spark, limit):
     docs = documents(spark, uneven_texts(600) + ODD_TEXTS)
     sizes = rows_of(docs.select(_address(), "text").toDF("address", "text"))
     sizes = [(address, len((text or "").encode())) for address, text in sizes]
-    assert rows_of(build_directory(docs, limit)) == sorted(split_one_bit_at_a_time(sizes, limit))
+    assert rows_of(build_directory(docs, limit).shards) == sorted(split_one_bit_at_a_time(sizes, limit))
 
 
 @pytest.mark.parametrize("broadcast_rows", [10**6, -1])
@@ -49,7 +49,7 @@ def test_shards_hold_every_row_once_in_one_file_each(spark, tmp_path, monkeypatc
 
 def test_growth_only_splits_shards(spark):
     before, after = (
-        {shard for shard, in rows_of(build_directory(documents(spark, ["x" * 50] * count), 2000), "shard")}
+        {shard for shard, in rows_of(build_directory(documents(spark, ["x" * 50] * count), 2000).shards, "shard")}
         for count in (600, 700)
     )
     assert before & after and before != after
