@@ -164,8 +164,8 @@ def resample(
     """Draw ``k`` rows of ``docs(doc_id, text)`` that resemble those marked in ``labels(doc_id, is_target)``.
 
     At most ``max_examples`` labels are used, chosen by hash; the raw model and the draw cover all rows.
-    By default ``k`` is the number of documents whose log weight is nearer to that of the typical target
-    example than to that of the typical other example. Lacking either kind, it is all of them.
+    By default ``k`` is the number of documents above the log weight that best parts the target examples
+    from the others. Lacking either kind, or if no cut does better than none, it is all of them.
 
     Texts without words, null ones too, have no weight and are never drawn. Labels with a null are
     ignored, and an id is a target only if all its labels say so. Repeated rows count each time, and
@@ -182,10 +182,12 @@ def resample(
 
 
 def _count_like_target(weights: DataFrame, examples: DataFrame) -> int:
+    """Only one number and one flag per example are collected."""
     weighed = weights.where("log_weight IS NOT NULL")
-    per_example = weighed.join(F.broadcast(examples), "doc_id").groupBy("doc_id", "is_target")
-    labelled = per_example.agg(F.max("log_weight").alias("log_weight"))
-    medians = dict(labelled.groupBy("is_target").agg(F.median("log_weight")).collect())
-    if len(medians) < 2:
-        return weighed.count()
-    return weighed.where(F.col("log_weight") >= (medians[True] + medians[False]) / 2).count()
+    per_example = weighed.join(F.broadcast(examples), "doc_id").groupBy("doc_id", "is_target").max("log_weight")
+    labelled = sorted((log_weight, not is_target) for _, is_target, log_weight in per_example.collect())
+    gains = np.cumsum([0, *(1 if is_other else -1 for _, is_other in labelled)])
+    below = gains.argmax()
+    if 0 < below < len(labelled):
+        weighed = weighed.where(F.col("log_weight") >= (labelled[below - 1][0] + labelled[below][0]) / 2)
+    return weighed.count()
