@@ -18,6 +18,9 @@ Nearly all are one part. The log is shuffled once, by conversation and part, for
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bootroom.llm.batches import broadcast_if_small
+from bootroom.sources.scratch import materialize
+
 TURNS_PER_PART = 256
 
 # A turn is written as <|role|>, a line break, its text, </s> and a line break.
@@ -111,33 +114,43 @@ def masked_text(text: Column, loss_spans: Column) -> Column:
     return F.concat_ws("", F.transform(loss_spans, lambda span: unescape(F.substr(text, span.start + 1, span.length))))
 
 
+def _digests(parts: Column) -> Column:
+    listing, loss = F.concat_ws("", parts.listing), F.concat_ws("", parts.loss)
+    return F.struct(
+        F.sha2(listing, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+    )
+
+
 def audit_chats(formatted: DataFrame) -> DataFrame:
     """Read rendered conversations back and digest them, to compare with their source.
 
     Returns per ``conv_id``: ``n_turns``, ``turns_sha256`` (of role, line break, text and line break for
-    each turn), ``loss_chars`` and ``loss_sha256`` (of ``masked_text``), and ``formatted_chars``. A
-    SHA-256 cannot be taken in pieces, so this check, unlike formatting, holds a conversation in one row.
+    each turn), ``loss_chars`` and ``loss_sha256`` (of ``masked_text``), and ``formatted_chars``.
+
+    A conversation of one part is digested where it lies. Spark can't take a SHA-256 in pieces, so for
+    a longer one this check, unlike formatting, has to bring the parts together in one row.
     """
+    longer = formatted.where("part IS DISTINCT FROM 0").selectExpr("conv_id AS long_id", "true AS is_long").distinct()
+    longer = broadcast_if_small(materialize(longer, "long-conversations"))
     read_back = F.struct(
         F.isnull("part").alias("last"),
         "part",
         F.expr(r"concat_ws('', transform(turns, turn -> turn.role || '\n' || turn.text || '\n')) AS listing"),
         masked_text(F.col("text"), F.col("loss_spans")).alias("loss"),
     )
-    whole = (
-        formatted.withColumn("turns", parse_turns(F.col("text")))
+    in_place = F.get(F.collect_list(F.when(F.isnull("is_long"), _digests(F.array("read_back")))), 0)
+    gathered = _digests(F.sort_array(F.collect_list(F.when(F.col("is_long"), F.col("read_back")))))
+    return (
+        formatted.join(longer, F.expr("conv_id <=> long_id"), "left")
+        .withColumn("turns", parse_turns(F.col("text")))
+        .withColumn("read_back", read_back)
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(read_back)).alias("parts"),
+            F.coalesce(in_place, gathered).alias("digests"),
             F.sum(F.length("text")).alias("formatted_chars"),
         )
-    )
-    return whole.selectExpr(
-        "conv_id",
-        "n_turns",
-        "sha2(concat_ws('', parts.listing), 256) AS turns_sha256",
-        "bigint(length(concat_ws('', parts.loss))) AS loss_chars",
-        "sha2(concat_ws('', parts.loss), 256) AS loss_sha256",
-        "formatted_chars",
+        .select("conv_id", "n_turns", "digests.*", "formatted_chars")
     )

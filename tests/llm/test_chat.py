@@ -50,6 +50,8 @@ def test_a_hand_worked_conversation(spark):
     assert len(re.findall(r"\bExchange\b", plan)) == 1 and not re.search("Python|Arrow", plan)
     text = "<|user|>\nHello 😀</s>\n<|assistant|>\nHi <\\/s></s>\n"
     assert rows_of(formatted) == [(1, 0, text, [{"start": 35, "length": 8}])]
+    listing = "user\nHello 😀\nassistant\nHi </s>\n"
+    assert rows_of(audit_chats(formatted)) == [(1, 2, digest(listing), 7, digest("Hi </s>"), len(text))]
 
 
 def test_folding_agrees_with_replaying_the_log(spark):
