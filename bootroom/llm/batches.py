@@ -4,16 +4,18 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bootroom.llm.arrays import from_binary, run_bounds
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 BROADCAST_ROWS = 1_000_000
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, object]
 
 
@@ -27,6 +29,15 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send 2 MB to Python at a time, unless the session sets a limit of its own.
+
+    By default a batch is 10,000 texts, and both sides hold copies of it outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "2m")
+
+
 def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows with about ``CHUNK_BYTES`` of ``text`` each."""
     _, bounds = from_binary(batch["text"])
@@ -44,6 +55,7 @@ def map_partitions(
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
 
+    bound_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

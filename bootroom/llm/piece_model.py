@@ -25,7 +25,7 @@ _CHARACTER_MAP, _ADD_PREFIX, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
 _NO_RULES = bytes([_CHARACTER_MAP << 3 | 2, 0, _ADD_PREFIX << 3, 0, _SQUEEZE_SPACES << 3, 0])
 _WITHOUT_NORMALISER = bytes([_NORMALISER << 3 | 2, len(_NO_RULES)]) + _NO_RULES
 
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 32 << 20
 _MEMO_ENTRY_BYTES = 120
 
 
