@@ -4,6 +4,7 @@ import contextlib
 import datetime
 import math
 import re
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -82,8 +83,8 @@ def plan_of(result):
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         return connection.sql(sql).to_arrow_table()
 
 
