@@ -5,10 +5,13 @@ import pytest
 
 from bootroom.llm.license_templates import Template
 from bootroom.llm.licenses import scan_licenses
+from bootroom.llm.queries import license_labels
 from bootroom.llm.template_automata import Automaton
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, documents, lower_ascii, with_clashing_columns
 from tests.support import frame, rows_of
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
 # Each markup with the same language as a regular expression over one-letter words.
 LANGUAGES = {
     "a <<beginOptional>>b <<beginOptional>>c<<endOptional>><<endOptional>> a": "a(bc?)?a",
@@ -61,8 +64,7 @@ def test_a_match_never_runs_into_the_next_text(spark):
 def test_odd_tables(spark):
     rows = [(None, "MIT License"), (-1, "x"), (-1, "x"), *enumerate(ODD_TEXTS)]
     docs = with_clashing_columns(frame(spark, DOCS, rows), "matches", "labels", "n_words")
-    word = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-    expected = [(i, len(re.findall(word, lower_ascii(text))), float(i is None)) for i, text in rows]
+    expected = [(i, len(re.findall(WORD, lower_ascii(text))), float(i is None)) for i, text in rows]
     assert rows_of(scan_licenses(docs), "doc_id", "n_words", "coverage") == expected
     assert scan_licenses(docs.limit(0)).isEmpty()
 
@@ -71,3 +73,18 @@ def test_odd_tables(spark):
 def test_bad_markup_is_refused(markup):
     with pytest.raises(ValueError):
         Automaton([markup])
+
+
+def test_mentions_are_counted_at_every_place(spark, data_dir, tmp_path):
+    phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+    rng, parts = random.Random(0), ["MIT ", "license", "-apache\n", " general public ", "é", " ", "License, "]
+    texts = [text for text, in rows_of(spark.read.parquet(f"{data_dir}/documents.parquet"), "text")]
+    texts += [*ODD_TEXTS, *("".join(rng.choices(parts, k=30)) for _ in range(300))]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(license_labels(spark, str(tmp_path)))
+    for doc_id, text in enumerate(texts):
+        words, row = re.findall(WORD, lower_ascii(text)), found[doc_id]
+        places = {i: key for key, own in phrases.items() for i in range(len(words)) if words[i : i + len(own)] == own}
+        edges = min(places, default=None), max(places, default=None)
+        assert row[1:6] == (len(words), len(places), *edges, ",".join(sorted(set(places.values()))))
+        assert set(places.values()) <= set(row.labels.split(",")) and bool(row.labels) == (0 < row.score <= 1)

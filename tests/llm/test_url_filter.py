@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bootroom.llm import url_filter
-from bootroom.llm.queries import URL_RULES
+from bootroom.llm.queries import URL_RULES, url_verdicts
 from bootroom.llm.url_filter import judge_urls
 from tests.llm.corpus import lower_ascii, with_clashing_columns
-from tests.support import frame, plan_of, rows_of
+from tests.support import assert_matches_sql, frame, plan_of, rows_of
 
 PAGES, RULES = "page_id BIGINT, url STRING", "host STRING, path STRING, verdict STRING"
 
@@ -80,3 +80,7 @@ def test_odd_tables(spark):
     assert judge_urls(pages.limit(0), rules).isEmpty() and judge_urls(pages.limit(0), rules.limit(0)).isEmpty()
     with pytest.raises(ValueError):
         judge_urls(pages, rules, "maybe")
+
+
+def test_the_sample_pages(spark, data_dir):
+    assert_matches_sql(spark, url_verdicts, data_dir)
