@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from bootroom.functions.sqltext import quoted
 from bootroom.sources.scratch import materialize
 
+BROADCAST_ROWS = 1_000_000
+
 _SALT = "_salt"
 _FILTER_WORDS = 1 << 22
 
@@ -96,3 +98,12 @@ def with_repeated_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) ->
     sizes = per_salt.withColumn("group_size", F.sum("count").over(Window.partitionBy(*keys)))
     repeated = materialize(sizes.where("group_size > 1").drop("count"), "repeated-keys")
     return probably_among(salted, repeated, keys).join(repeated, [*keys, _SALT]).drop(_SALT)
+
+
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Prepare a stored table of a few numbers per row for a join with a far larger one.
+
+    It is counted, and broadcast if it has at most ``BROADCAST_ROWS``, which saves shuffling the
+    other. A larger one is joined by sorting and merging, with the same result.
+    """
+    return narrow.hint("broadcast" if narrow.count() <= BROADCAST_ROWS else "merge")
