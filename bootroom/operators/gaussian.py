@@ -1,22 +1,17 @@
 """A multivariate Gaussian over integer features, fitted to and applied on rows with any nulls."""
 
-import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bootroom.functions.sqltext import array_of
 from bootroom.operators.moments import measure
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Features are whole numbers, so none is known better than to within about a point.
 _LEAST_VARIANCE = 0.25
 _ROWS_AT_ONCE = 1024

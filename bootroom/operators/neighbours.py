@@ -4,8 +4,7 @@ Each point is filed in its nearest cell and searches that first. The distance to
 there tells how far it must look: it then visits only the cells whose border is near enough.
 
 The cells are fitted on all distinct points, and their number is the square root of that of the points.
-Only one row per cell is ever collected or broadcast. Code that runs in tasks is written as closures,
-so executors don't need this package installed.
+Only one row per cell is ever collected or broadcast.
 """
 
 import math

@@ -6,13 +6,11 @@ how it ends for either way of starting; chaining these answers settles how each
 split builds its records in place. Only the pieces at the edges of splits are shuffled.
 """
 
-import sys
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
 from operator import attrgetter
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +21,6 @@ from bootroom.sources.csv_folder import QUOTING, ROW_ORDER, CsvExport
 from bootroom.sources.folders import first_line_end
 from bootroom.sources.scratch import materialize
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _NEVER_SPLIT_BYTES = 1 << 30
 _EDGE_RECORD_CHARS = 1 << 24
 

@@ -7,16 +7,19 @@ from tests.hostile_tables import WRITERS
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "bootroom-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+def spark(tmp_path_factory):
+    """A session whose workers start outside the repository and so, as on a cluster, can't import it."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("session"))
+        session = build_session(
+            "bootroom-tests",
+            {
+                "spark.master": "local[*]",
+                "spark.driver.memory": "6g",
+                "spark.sql.shuffle.partitions": "8",
+                "spark.ui.showConsoleProgress": "false",
+            },
+        )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
