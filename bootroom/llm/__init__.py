@@ -3,10 +3,3 @@
 Nothing else in the library imports this package. Every operator reads only the columns it names, so
 other columns may have any name, and an empty table gives an empty result with the usual schema.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

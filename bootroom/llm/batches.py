@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from bootroom.llm.arrays import from_binary, run_bounds
 
 CHUNK_BYTES = 1 << 19
-BROADCAST_ROWS = 1_000_000
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -62,12 +61,3 @@ def map_partitions(
 def map_chunks(texts: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to every chunk of a table whose ``text`` is bytes. Nothing is shuffled."""
     return map_partitions(texts, lambda batches: (work(chunk) for batch in batches for chunk in chunks(batch)), schema)
-
-
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Prepare a stored table of a few numbers per row for a join with a far larger one, such as the texts.
-
-    It is counted, and broadcast if it has at most ``BROADCAST_ROWS``, which saves shuffling the
-    other. A larger one is joined by sorting and merging, with the same result.
-    """
-    return narrow.hint("broadcast" if narrow.count() <= BROADCAST_ROWS else "merge")

@@ -18,7 +18,7 @@ Nearly all are one part. The log is shuffled once, by conversation and part, for
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bootroom.llm.batches import broadcast_if_small
+from bootroom.operators.skew import broadcast_if_small
 from bootroom.sources.scratch import materialize
 
 TURNS_PER_PART = 256

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bootroom.llm.arrays import ranges, scramble
-from bootroom.llm.batches import Columns, broadcast_if_small, id_and_text, map_chunks, utf8
+from bootroom.llm.batches import Columns, id_and_text, map_chunks, utf8
 from bootroom.llm.words import SHINGLE_WORDS, hashed_shingle_sets, shingle_hashes, shingle_set
+from bootroom.operators.skew import broadcast_if_small
 from bootroom.sources.scratch import materialize
 
 _MATCHES = "doc_id BIGINT, item_id BIGINT, shared_shingles BIGINT, item_shingles BIGINT"

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bootroom.llm.arrays import bounds_of, ranges, row_numbers
-from bootroom.llm.batches import Columns, broadcast_if_small, map_chunks
+from bootroom.llm.batches import Columns, map_chunks
 from bootroom.llm.jaccard.segments import Banding, signatures
-from bootroom.operators.skew import lookup, over_groups, shuffle_width
+from bootroom.operators.skew import broadcast_if_small, lookup, over_groups, shuffle_width
 from bootroom.sources.scratch import materialize
 
 BLOCK_BYTES = 1 << 20

@@ -8,14 +8,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bootroom.llm.batches import broadcast_if_small, id_and_text, map_chunks, utf8
+from bootroom.llm.batches import id_and_text, map_chunks, utf8
 from bootroom.llm.jaccard.allocation import candidate_blocks
 from bootroom.llm.jaccard.segments import Banding
 from bootroom.llm.jaccard.short_lists import settle
 from bootroom.llm.jaccard.verification import verify
 from bootroom.llm.words import SHINGLE_WORDS, hashed_shingle_sets
 from bootroom.operators.components import component_roots
-from bootroom.operators.skew import lookup, with_group_facts
+from bootroom.operators.skew import broadcast_if_small, lookup, with_group_facts
 from bootroom.sources.scratch import materialize
 
 _ROW = ["doc_id", "text_hash"]

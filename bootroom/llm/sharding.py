@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bootroom.llm.batches import broadcast_if_small, utf8
-from bootroom.operators.skew import shuffle_width
+from bootroom.llm.batches import utf8
+from bootroom.operators.skew import broadcast_if_small, shuffle_width
 from bootroom.sources.folders import exact_path
 from bootroom.sources.scratch import materialize, write_table
 

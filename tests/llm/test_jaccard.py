@@ -9,6 +9,7 @@ from bootroom.llm import batches
 from bootroom.llm.jaccard import allocation, drop_near_duplicates, join, near_duplicate_groups, short_lists
 from bootroom.llm.jaccard.segments import Banding
 from bootroom.llm.queries import near_duplicates
+from bootroom.operators import skew
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, edited, prose, shingles, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -57,7 +58,7 @@ def test_groups_and_link_counts_are_those_of_brute_force(spark, percent, width):
 def test_small_blocks_and_merge_joins_give_the_same_when_every_set_is_crowded(spark, monkeypatch):
     monkeypatch.setattr(short_lists, "SHORT_LIST", 0)
     monkeypatch.setattr(allocation, "BLOCK_BYTES", 2048)
-    monkeypatch.setattr(batches, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(batches, "CHUNK_BYTES", 4096)
     texts = mixed_corpus(1)
     assert rows_of(near_duplicate_groups(documents(spark, texts))) == brute_force(dict(enumerate(texts)))

@@ -3,8 +3,8 @@ import random
 import pytest
 from pyspark.errors import AnalysisException
 
-from bootroom.llm import batches
 from bootroom.llm.sharding import _address, build_directory, read_shards, write_shards
+from bootroom.operators import skew
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -32,7 +32,7 @@ def test_the_directory_is_that_of_splitting_bucket_by_bucket(spark, limit):
 
 @pytest.mark.parametrize("broadcast_rows", [10**6, -1])
 def test_shards_hold_every_row_once_in_one_file_each(spark, tmp_path, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(batches, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     rows = [*enumerate(uneven_texts(200)), *((None, f"no {i}") for i in range(100)), (7, None), *[(-1, "x" * 900)] * 3]
     docs = with_clashing_columns(frame(spark, DOCS, rows), "Shard", "slot", "row", "address")
     directory = write_shards(docs, str(tmp_path / "out"), 2000)
