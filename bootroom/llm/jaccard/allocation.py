@@ -16,7 +16,7 @@ from bootroom.llm.arrays import bounds_of, ranges, row_numbers
 from bootroom.llm.batches import Columns, map_chunks
 from bootroom.llm.jaccard.segments import Banding, signatures
 from bootroom.operators.skew import broadcast_if_small, lookup, over_groups, shuffle_width
-from bootroom.sources.scratch import materialize
+from bootroom.sources.scratch import discard, materialize
 
 BLOCK_BYTES = 1 << 20
 BLOCK_SETS = 1024
@@ -57,7 +57,9 @@ def _index(texts: DataFrame, banding: Banding) -> DataFrame:
         "least_holder": (F.min, F.col("doc_id")),
     }
     counted = over_groups(entries, ["signature"], "doc_id", lists)
-    return materialize(counted.where("n_subsets > 0 AND n_subsets + n_deletions > 1"), "index")
+    index = materialize(counted.where("n_subsets > 0 AND n_subsets + n_deletions > 1"), "index")
+    discard(entries)
+    return index
 
 
 def _allocated_lookups(index: DataFrame) -> DataFrame:
@@ -129,4 +131,6 @@ def candidate_blocks(texts: DataFrame, crowded: DataFrame, banding: Banding) ->
     index = _index(texts, banding)
     lookups = materialize(_allocated_lookups(index), "lookups")
     blocks = _blocks(lookups, index, crowded)
-    return blocks, _meeting(lookups, index, blocks)
+    pairs = materialize(_meeting(lookups, index, blocks), "block-pairs")
+    discard(index, lookups)
+    return blocks, pairs

@@ -14,7 +14,7 @@ from bootroom.llm.piece_encoding import encode_pieces
 from bootroom.llm.quality_rules import keep_passing
 from bootroom.llm.queries import ROUND_TRIP_DIGESTS
 from bootroom.llm.tables import read_corpus_table, read_target_labels
-from bootroom.sources.scratch import materialize
+from bootroom.sources.scratch import discard, materialize
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, spent = read_corpus_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
+        discard(*spent)
+        spent = [docs]
     return docs
