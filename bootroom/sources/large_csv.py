@@ -177,7 +177,8 @@ def _settle(outlines: DataFrame) -> tuple[set[tuple[str, int]], DataFrame, set[s
         .agg(F.min("place").alias("place"), F.sort_array(F.collect_list(F.struct("place", "text"))).alias("pieces"))
         .selectExpr("file", "place", "array_join(pieces.text, chr(10)) AS text", "record_no = 1 AS is_header")
     )
-    return {(file, split) for file, split, starts_open in starts if starts_open}, records, unsplit
+    open_splits = {(file, split) for file, split, starts_open in starts if starts_open}
+    return open_splits, materialize(records, "csv-edges"), unsplit
 
 
 def _inner_records(files: set[str], open_splits: set[tuple[str, int]], lines: Iterable[Row]) -> Iterator[tuple]:
