@@ -11,10 +11,6 @@ from bootroom.functions.sqltext import quoted
 
 logger = logging.getLogger(__name__)
 
-# Whole-stage code generation puts a projection into one method, and beyond about this many rules
-# that method is too long for the JVM to compile. Interpreted, it takes twice as long.
-_RULES_PER_METHOD = 32
-
 
 def columns_without_rule(names: Iterable[str], profile: Profile = PLAYER_PROFILE) -> list[str]:
     """The names that the profile doesn't cover. Names match exactly, case included."""
@@ -64,8 +60,6 @@ def _apply(table: DataFrame, profile: Profile, chosen: Collection[str]) -> DataF
         name, cell = field.name, quoted(field.name)
         if name in ruled:
             text = cell if field.dataType == StringType() else f"string({cell})"
-            if len(ruled) > _RULES_PER_METHOD and name == ruled[-1]:
-                text = _in_short_methods(text)
             for suffix, expression in profile[name].derived(text).items():
                 derived[(name + suffix).lower()] = f"{expression} AS {quoted(name + suffix)}"
             outputs.append(f"{profile[name].value(text)} AS {cell}")
@@ -74,8 +68,3 @@ def _apply(table: DataFrame, profile: Profile, chosen: Collection[str]) -> DataF
     # Spark resolves names ignoring case, so a derived column displaces every spelling of its name.
     in_place = [derived.pop(name.lower(), output) for name, output in zip(table.columns, outputs)]
     return table.selectExpr(*in_place, *derived.values())
-
-
-def _in_short_methods(expression: str) -> str:
-    """The same value through a lambda, for which Spark generates its whole projection as many short methods."""
-    return f"get(transform(array({expression}), cell -> cell), 0)"

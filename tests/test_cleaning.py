@@ -61,3 +61,10 @@ def test_selections_and_filters_reach_the_scan(spark, data_dir):
     plan = plan_of(clean_table(read_player_rows(spark, data_dir)).where("row_id > 5").select("age", "pac"))
     assert "ReadSchema: struct<row_id:bigint,age:string,pac:string>" in plan
     assert "GreaterThan(row_id,5)" in plan
+
+
+@pytest.mark.parametrize("dropped", [[], ["phy"]])
+def test_the_session_refuses_generated_methods_too_long_for_the_jvm_to_compile(spark, data_dir, dropped):
+    cleaned = clean_table(read_player_rows(spark, data_dir)).drop(*dropped)
+    longest = cleaned._jdf.queryExecution().debug().codegenToSeq().head()._3().maxMethodCodeSize()
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000 < longest
