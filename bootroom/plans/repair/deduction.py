@@ -14,21 +14,22 @@ MEMBERS = (*TOTALS, *SKILLS, *SUMMARIES)
 _GREATEST_TOTAL = 2**31 - 1
 
 # Only group totals are in two equations. So the longest chain of deductions is: some group totals
-# from their skills, the last one from total_stats, and a skill from that.
-_STEPS = 3
+# from their skills, the last one from total_stats, and a skill from that. A rating leads to nothing more.
+_STEPS = (TOTALS, TOTALS, (*SKILLS, *SUMMARIES))
 
 
 def _deduced(name: str) -> str:
     """The value that a null cell's equations propose for it, if they agree and it is in range."""
     proposals = [f"_rest_{total}" for total, parts in SUMMANDS.items() if name in parts]
     proposals += [f"-_rest_{name}"] * (name in SUMMANDS)
-    value, agree = f"coalesce({', '.join(proposals)})", f"({proposals[0]} = {proposals[-1]}) IS NOT FALSE"
+    value = f"coalesce({', '.join(proposals)})"
+    agree = f"({' = '.join(proposals)}) IS NOT FALSE" if len(proposals) > 1 else "true"
     high = _GREATEST_TOTAL if name in TOTALS else RATING.high
     return f"if({agree} AND {value} >= 0 AND {value} <= {high}, int({value}), NULL)"
 
 
-def _step(rows: DataFrame) -> DataFrame:
-    """Let every equation with exactly one null member propose the value that makes it hold."""
+def _step(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Fill the named cells: every equation with exactly one null member proposes the value that makes it hold."""
     rests = {
         f"_rest_{total}": F.expr(
             f"""if({" + ".join(f"int({name} IS NULL)" for name in (total, *parts))} = 1,
@@ -36,7 +37,7 @@ def _step(rows: DataFrame) -> DataFrame:
         )
         for total, parts in SUMMANDS.items()
     }
-    filled = {name: F.expr(f"nvl({name}, {_deduced(name)})") for name in MEMBERS}
+    filled = {name: F.expr(f"nvl({name}, {_deduced(name)})") for name in names}
     return rows.withColumns(rests).withColumns(filled).drop(*rests)
 
 
@@ -47,8 +48,8 @@ def deduce_cells(cleaned: DataFrame) -> DataFrame:
     or the value is out of range. Non-null cells never change, and nothing is shuffled.
     """
     rows = cleaned.withColumn("_were_null", F.expr(array_of(f"{name} IS NULL" for name in MEMBERS)))
-    for _ in range(_STEPS):
-        rows = _step(rows)
+    for names in _STEPS:
+        rows = _step(rows, names)
     cells = array_of(
         f"""if(_were_null[{number}] AND {name} IS NOT NULL,
                named_struct('column_name', {literal(name)}, 'deduced_value', {name}), NULL)"""
