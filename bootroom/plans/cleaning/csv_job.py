@@ -35,7 +35,7 @@ def clean_csv(
     try:
         write_csv(cleaned, output_path, single_file)
     except Py4JJavaError as error:
-        if "CSV header" in str(error):
+        if "CSVHeaderChecker" in str(error):
             raise HeaderMismatch(f"The files at {input_path} don't all have the same header") from error
         raise
     return read_csv(spark, exact_path(output_path), cleaned.drop(ROW_ORDER).schema)

@@ -106,6 +106,7 @@ EXPORTS = {
     "one more name": (["pac,sho\n10,90\n", "pac,sho,pas\n1,2,3\n"], None),
     "blank first name": ([",pac,sho\n0,10,90\n", ",pac,sho\r1,11,91"], [(10, 90), (11, 91)]),
     "blank and swapped": ([",pac,sho\n0,10,90\n", ",sho,pac\n1,92,12\n"], None),
+    "blank in one file": (["x,pac,sho\n0,10,90\n", ",pac,sho\n"], None),
     "repeated names": (["x,x,pac,sho\n,,10,90\n", "x,x,pac,sho\nx,x,pac,sho\n"], [(None, None), (10, 90)]),
     "repeated and swapped": (["x,x,pac,sho\n,,10,90\n", "x,x,sho,pac\n,,92,12\n"], None),
     "unclosed quote": (['pac,sho,x\n10,90,a\n11,91,"b\n12,92,c\n', "pac,sho,x\n1,2"], [(1, 2), (10, 90), (11, 91)]),
