@@ -40,8 +40,8 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    # Several salts per partition, because salts land on partitions at random.
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_width(rows.sparkSession))))
+    # Salts land on partitions at random, so a narrow shuffle needs more salts than it has partitions.
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(max(shuffle_width(rows.sparkSession), 32))))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
