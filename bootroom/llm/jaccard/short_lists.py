@@ -21,7 +21,7 @@ from bootroom.sources.scratch import materialize
 
 SHORT_LIST = 8
 
-_SHINGLES_PER_TASK = 1_500_000
+_SHINGLES_PER_TASK = 750_000
 _POSTING = {"signature": np.int64, "doc_id": np.int64, "band": np.int8}
 _AGREEMENT = {"doc_id": np.int64, "band": np.int8, "other_xor_id": np.int64, "subsets": np.int32}
 
