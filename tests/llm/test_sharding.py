@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.errors import AnalysisException
 
-from bootroom.llm.sharding import _address, build_directory, read_shards, write_shards
+from bootroom.llm.__main__ import main
+from bootroom.llm.sharding import SHARD_BYTES, _address, build_directory, read_shards, write_shards
 from bootroom.operators import skew
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, with_clashing_columns
 from tests.support import frame, rows_of
@@ -59,3 +60,11 @@ def test_growth_only_splits_shards(spark):
 def test_an_empty_table(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "out")).isEmpty()
     assert read_shards(spark, str(tmp_path / "out")).isEmpty()
+
+
+def test_the_sample_corpus_from_the_command_line(spark, data_root, tmp_path):
+    main(["document_shards", f"{data_root}/sf0.1", str(tmp_path / "out")])
+    placed, docs = spark.read.parquet(str(tmp_path / "out")), spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    assert rows_of(placed, "doc_id", "n_bytes") == rows_of(docs.selectExpr("doc_id", "octet_length(text)"))
+    sizes = dict(rows_of(placed.groupBy("prefix").sum("n_bytes")))
+    assert len(sizes) > 1 and max(sizes.values()) <= SHARD_BYTES and sum(0.5 ** len(prefix) for prefix in sizes) == 1
