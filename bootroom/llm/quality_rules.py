@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bootroom.sources.scratch import materialize
+
 # When each rule fails. A rule's place is its bit in stored ledgers, so new rules go at the end.
 RULES = {
     "too_short": "n_words < 20",
@@ -93,11 +95,19 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW_WORDS, _let(windows, count)).otherwise(0)
 
 
-def _measurements(parts: Column) -> Column:
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+
+
+def _bare(word: Column) -> Column:
+    return F.lower(F.rtrim(word, F.lit(".,;:!?")))
+
+
+def _measurements(parts: Column, abusive_words: Sequence[str]) -> Column:
     def unusual(characters):
         return F.length(F.regexp_replace(parts.unusual, f"[^{characters}]+", ""))
 
-    abusive = F.filter(parts.words, lambda word: F.lower(F.rtrim(word, F.lit(".,;:!?"))).isin(ABUSIVE_WORDS))
+    abusive = F.filter(parts.words, lambda word: _bare(word).isin(*abusive_words))
     counts = {
         "n_words": F.size(parts.words),
         "word_chars": F.length(F.concat_ws("", parts.words)),
@@ -113,21 +123,41 @@ def _measurements(parts: Column) -> Column:
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _judged(docs: DataFrame, carried: Column) -> DataFrame:
+def _judged(docs: DataFrame, carried: Column, abusive_words: Sequence[str]) -> DataFrame:
     """The ``carried`` column, the measurements and ``failure_bits``."""
     text = F.coalesce("text", F.lit(""))
     parts = F.struct(
-        F.regexp_extract_all(text, F.lit(r"\S+"), 0).alias("words"),
+        _words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
         F.regexp_replace(text, "[a-z ]+", "").alias("unusual"),
     )
     # A generator's output is computed once; a projection would be copied into every filter on it.
-    measured = docs.select(carried, F.inline(F.transform(F.array(parts), _measurements)))
+    measured = docs.select(carried, F.inline(F.array(_let(parts, lambda own: _measurements(own, abusive_words)))))
     bits = sum(F.when(F.expr(fails), rule_bit(name)).otherwise(0) for name, fails in RULES.items())
     return measured.withColumn("failure_bits", bits.cast("long"))
 
 
-def build_ledger(docs: DataFrame) -> DataFrame:
+def abusive_words_from(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> list[str]:
+    """``ABUSIVE_WORDS``, and the words of any language that ``labels(doc_id, toxic)`` show to be like them.
+
+    At most ``max_examples`` labels are used, chosen by hash; those with a null are ignored. A word is
+    added if nine tenths of the examples that hold it are toxic, and by Chernoff's bound chance would
+    explain that less than once in a million.
+    """
+    votes = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic) = 1) AS toxic"))
+    examples = materialize(votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "examples")
+    usual = examples.agg(F.avg("toxic")).first()[0]
+    if usual in (None, 0, 1):
+        return list(ABUSIVE_WORDS)
+    held = F.explode(F.array_distinct(F.transform(_words(F.col("text")), _bare))).alias("word")
+    words = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id").select("toxic", held)
+    shares = words.groupBy("word").agg(F.count("*").alias("n"), F.avg("toxic").alias("share"))
+    surprise = f"n * (share * ln(share / {usual}) + nvl((1 - share) * ln((1 - share) / (1 - {usual})), 0))"
+    telling = shares.where(f"share >= 0.9 AND share > {usual} AND {surprise} >= ln(1e6)")
+    return sorted({*ABUSIVE_WORDS, *(row.word for row in telling.collect())})
+
+
+def build_ledger(docs: DataFrame, abusive_words: Sequence[str] = ABUSIVE_WORDS) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: its id, its measurements and ``failure_bits``.
 
     Words are runs of anything but ASCII white space, and lines count only if they hold a word.
@@ -136,7 +166,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
 
     A null text measures as an empty one, which is too short. Null and repeated ids pass through.
     """
-    return _judged(docs, F.col("doc_id"))
+    return _judged(docs, F.col("doc_id"), abusive_words)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -177,6 +207,8 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     )
 
 
-def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+def keep_passing(
+    docs: DataFrame, policy: Policy = CURRENT_POLICY, abusive_words: Sequence[str] = ABUSIVE_WORDS
+) -> DataFrame:
     """The rows of ``docs`` that a policy keeps, each judged by its own text, in one scan without a shuffle."""
-    return _judged(docs, F.struct("*").alias("row")).where(policy.failures() == 0).select("row.*")
+    return _judged(docs, F.struct("*").alias("row"), abusive_words).where(policy.failures() == 0).select("row.*")

@@ -9,7 +9,7 @@ from bootroom.llm.jaccard import near_duplicate_groups
 from bootroom.llm.license_templates import MENTIONS
 from bootroom.llm.licenses import scan_licenses
 from bootroom.llm.piece_encoding import encode_pieces
-from bootroom.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
+from bootroom.llm.quality_rules import BASE_POLICY, abusive_words_from, apply_policy, build_ledger
 from bootroom.llm.sharding import read_shards, write_shards
 from bootroom.llm.tables import read_corpus_table, read_target_labels
 from bootroom.llm.token_counts import count_tokens
@@ -63,7 +63,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quality ledger of all documents, and judge it by the base policy and the current one."""
-    ledger = materialize(build_ledger(read_corpus_table(spark, data_dir, "documents")), "ledger")
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    ledger = materialize(build_ledger(docs, abusive_words_from(docs, labels)), "ledger")
     judged = apply_policy(ledger).withColumn("base_failed", BASE_POLICY.failures() != 0)
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(name for name in judged.columns if name not in first))

@@ -11,7 +11,7 @@ from bootroom.llm.decontamination import drop_contaminated
 from bootroom.llm.importance import resample
 from bootroom.llm.jaccard import drop_near_duplicates
 from bootroom.llm.piece_encoding import encode_pieces
-from bootroom.llm.quality_rules import keep_passing
+from bootroom.llm.quality_rules import abusive_words_from, keep_passing
 from bootroom.llm.queries import ROUND_TRIP_DIGESTS
 from bootroom.llm.tables import read_corpus_table, read_target_labels
 from bootroom.sources.scratch import discard, materialize
@@ -24,7 +24,7 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the current policy passes, each by its own text. Null and empty texts go."""
-    return keep_passing(docs)
+    return keep_passing(docs, abusive_words=abusive_words_from(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

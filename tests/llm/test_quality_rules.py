@@ -3,12 +3,14 @@ import re
 from collections import Counter
 
 from bootroom.llm.quality_rules import (
+    ABUSIVE_WORDS,
     BASE_POLICY,
     CURRENT_POLICY,
     FORM_POLICY,
     RULES,
     Policy,
     ablations,
+    abusive_words_from,
     apply_policy,
     build_ledger,
     keep_passing,
@@ -82,6 +84,17 @@ def test_filtering_keeps_columns_and_measures_once_in_the_jvm(spark):
     assert plan.count("regexp_extract_all") == 1 and not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_abusive_words_of_other_languages_are_learnt_from_labels(spark):
+    # "Grok" is a made-up insult; "rare" is in too few toxic texts to tell.
+    texts = [" ".join(CLEAN) + " Grok, grok!" * (i < 12) + " rare" * (i < 3) for i in range(100)]
+    docs = with_clashing_columns(documents(spark, [*texts, None]), "toxic", "word")
+    votes = [*((i, int(i < 12)) for i in range(1, 101)), (None, 1), (0, None)]
+    labels = frame(spark, "doc_id BIGINT, toxic INT", votes)
+    words = abusive_words_from(docs, labels)
+    assert set(words) == {*ABUSIVE_WORDS, "grok"} and abusive_words_from(docs, labels.limit(0)) == ABUSIVE_WORDS
+    assert rows_of(keep_passing(docs, abusive_words=words), "doc_id") == [(i,) for i in range(12, 100)]
+
+
 def test_an_empty_table(spark):
     assert ablations(build_ledger(documents(spark, []))).isEmpty()
 
