@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bootroom.operators.cleaning import clean_table
 from bootroom.operators.ranking import keep_latest
-from bootroom.operators.snapshots import UPDATE_ORDER, newest_updates, with_valid_keys
+from bootroom.operators.snapshots import UPDATE_ORDER, newest_updates
 from bootroom.sources.published import PublishedTable
 from bootroom.streaming.running import start, state_layout
 
