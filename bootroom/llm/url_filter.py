@@ -25,6 +25,7 @@ VERDICTS = ("allow", "block")
 _A_TO_Z = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SAMPLE_PER_RANGE = 32
 _CUT_BYTES = 512
+_COPIES_AT_ONCE = 1 << 12
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -57,19 +58,21 @@ def _intervals(rules: DataFrame) -> DataFrame:
 
 
 def _points(pages: DataFrame, depths: list[int]) -> DataFrame:
-    """Each page's keys for its domains at the depths that rules have, and one at depth 0 that counts the row."""
+    """Each page's keys for its domains at the depths that rules have, and one at depth 0 that counts the row.
+
+    A page carries the number of its input split, so that very many equal rows don't all meet in one task.
+    """
     parsed = pages.select("page_id", *split_url("url")).withColumn("labels", _reversed_labels("host"))
     own_depths = F.filter(F.lit([0, *depths]), lambda depth: depth <= F.size("labels"))
-    return parsed.withColumn("depth", F.explode(own_depths)).select(
-        _key(F.slice("labels", 1, "depth")), "depth", F.struct("page_id", "host", "path").alias("page")
-    )
+    page = F.struct("page_id", "host", "path", F.spark_partition_id().alias("split")).alias("page")
+    return parsed.withColumn("depth", F.explode(own_depths)).select(_key(F.slice("labels", 1, "depth")), "depth", page)
 
 
 def _into_ranges(rows: DataFrame) -> DataFrame:
     """Send each point to its range of ``(key, tie)`` and each interval to every range that it meets."""
     width = shuffle_width(rows.sparkSession)
     places = rows.select(F.substring("key", 1, _CUT_BYTES).alias("key"), "tie")
-    sample = places.orderBy(F.xxhash64("key", "tie")).take(_SAMPLE_PER_RANGE * width)
+    sample = places.orderBy(F.rand(seed=0)).take(_SAMPLE_PER_RANGE * width)
     ordered = sorted((bytes(key), tie) for key, tie in sample)
     cuts = [ordered[len(ordered) * number // width] for number in range(1, width) if ordered]
 
@@ -105,6 +108,12 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield points.set_column(points.schema.get_field_index("rule"), "rule", pa.array(innermost, batch["rule"].type))
 
 
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row ``times`` times, in two steps, so that no array is as long as that."""
+    runs = rows.withColumn("left", F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_AT_ONCE))))
+    return runs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_AT_ONCE)))))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Judge each row of ``pages(page_id, url)`` by ``rules(host, path, verdict)``.
 
@@ -123,6 +132,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ordered = _into_ranges(both.withColumn("tie", F.xxhash64("page"))).sortWithinPartitions("key", F.isnull("rule"))
     judged = ordered.mapInArrow(_sweep, ordered.schema).groupBy("page")
     winners = judged.agg(F.max("rule").alias("rule"), F.count_if(F.col("depth") == 0).alias("rows"))
-    return winners.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
-        "page.*", F.col("rule.name").alias("rule"), F.coalesce("rule.verdict", F.lit(default)).alias("verdict")
+    verdict = F.coalesce("rule.verdict", F.lit(default)).alias("verdict")
+    return _repeated(winners, F.col("rows")).select(
+        "page.page_id", "page.host", "page.path", F.col("rule.name").alias("rule"), verdict
     )

@@ -57,7 +57,9 @@ def test_hand_worked_addresses(spark):
     assert rows_of(judged) == [(number, *expected) for number, expected in enumerate(cases.values())]
 
 
-def test_one_very_common_address_is_spread_over_the_ranges(spark, monkeypatch):
+@pytest.mark.parametrize("page_id", ["id", "bigint(NULL)"])
+def test_one_very_common_address_is_spread_over_the_ranges(spark, monkeypatch, page_id):
+    monkeypatch.setattr(url_filter, "_COPIES_AT_ONCE", 64)
     into_ranges, sizes = url_filter._into_ranges, []
 
     def measured(rows):
@@ -65,7 +67,7 @@ def test_one_very_common_address_is_spread_over_the_ranges(spark, monkeypatch):
         return into_ranges(rows)
 
     monkeypatch.setattr(url_filter, "_into_ranges", measured)
-    pages = spark.range(8000).selectExpr("id AS page_id", "'http://hot.net/' AS url")
+    pages = spark.range(8000, numPartitions=32).selectExpr(f"{page_id} AS page_id", "'http://hot.net/' AS url")
     assert judge_urls(pages, spark.sql(URL_RULES)).where("verdict = 'block'").count() == 8000
     assert max(sizes) < sum(sizes) / 4
 
