@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from bootroom.llm.batches import utf8
 from bootroom.operators.skew import broadcast_if_small, shuffle_width
 from bootroom.sources.folders import exact_path
-from bootroom.sources.scratch import materialize, write_table
+from bootroom.sources.scratch import discard, materialize, write_table
 
 SHARD_BYTES = 16 << 20
 
@@ -27,50 +27,77 @@ _BYTES_PER_TASK = 256 << 20
 _TOTALS = ("sum(n_docs) AS n_docs", "sum(n_bytes) AS n_bytes", "min(least) AS least", "max(greatest) AS greatest")
 
 
+def _deepest_bucket(*keys: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*keys), 64 - _ADDRESS_BITS) + (1 << _ADDRESS_BITS)
+
+
 def _address() -> Column:
     """The name of the deepest possible bucket of a row."""
-    digest = F.xxhash64(F.col("doc_id").cast("long"), utf8())
-    return F.shiftrightunsigned(digest, 64 - _ADDRESS_BITS) + (1 << _ADDRESS_BITS)
+    return _deepest_bucket(F.col("doc_id").cast("long"), utf8())
 
 
 class Directory(NamedTuple):
-    """The global ``depth``, ``slots(slot, shard)`` and ``shards(shard, depth, n_docs, n_bytes, oversized)``."""
+    """The global ``depth``, ``slots(slot, shard)`` and ``shards(shard, depth, n_docs, n_bytes, oversized)``.
+
+    ``rows(row, address, n_bytes)`` is the corpus that it was built for.
+    """
 
     depth: int
     slots: DataFrame
     shards: DataFrame
+    rows: DataFrame
 
-    def route(self, docs: DataFrame) -> DataFrame:
+    def route(self) -> DataFrame:
         """Each row of the corpus as the struct ``row``, with its ``shard``. Every task gets whole shards."""
         count, size = self.shards.selectExpr("count(*)", "nvl(sum(n_bytes), 0)").first()
-        tasks = max(min(count, max(2 * shuffle_width(docs.sparkSession), size // _BYTES_PER_TASK)), 1)
-        slot = F.shiftright(_address(), _ADDRESS_BITS - self.depth).alias("slot")
-        rows = docs.select(F.struct("*").alias("row"), slot).join(broadcast_if_small(self.slots), "slot")
+        tasks = max(min(count, max(2 * shuffle_width(self.rows.sparkSession), size // _BYTES_PER_TASK)), 1)
+        slot = F.shiftright("address", _ADDRESS_BITS - self.depth).alias("slot")
+        rows = self.rows.select("row", slot).join(broadcast_if_small(self.slots), "slot")
         # Addresses are uniform, so equal stretches of them make equal tasks.
         start = F.expr("shard / pow(2, length(bin(shard)) - 1) - 1")
         return rows.repartitionById(tasks, (start * tasks).cast("int")).select("shard", "row")
 
 
+def _cells(rows: DataFrame, must_split: Column, max_bytes: int) -> tuple[int, DataFrame]:
+    """A depth at which no bucket must split, and the totals of the buckets at that depth."""
+    sizes = materialize(rows.select("address", "n_bytes"), "sizes")
+    singles = sizes.selectExpr("1 AS n_docs", "n_bytes", "address AS least", "address AS greatest")
+    depth, cells = math.ceil((sizes.agg(F.sum("n_bytes")).first()[0] or 0) / max_bytes).bit_length(), None
+    while cells is None or not cells.where(must_split).isEmpty():
+        depth = min(depth + _BITS_PER_PASS, _ADDRESS_BITS)
+        by_cell = singles.groupBy(F.shiftright("least", _ADDRESS_BITS - depth).alias("cell"))
+        cells = materialize(by_cell.agg(*map(F.expr, _TOTALS)), "cells")
+    discard(sizes)
+    return depth, cells
+
+
+def _scattered(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each row at a crowded ``address`` one of its own. Those rows are stored, so that every read agrees."""
+    crowded = broadcast_if_small(crowded)
+    own_address = _deepest_bucket("address", F.monotonically_increasing_id())
+    repeats = materialize(rows.join(crowded, "address", "left_semi").withColumn("address", own_address), "repeats")
+    return rows.join(crowded, "address", "left_anti").unionByName(repeats)
+
+
 def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> Directory:
     """Split buckets until the texts of each, in ``docs(doc_id, text)``, have at most ``max_bytes`` of UTF-8.
 
     Sizes are first added up per *cell*, a bucket deep enough to need no split. That decides many levels
     of splits in one pass: a cell's shard is the shallowest bucket above it that needs none either.
 
-    A null text has no bytes, and a null id is hashed like any other. No bit can divide one text, or
-    rows equal in id and text; if they exceed the limit, they are alone in a shard marked ``oversized``.
-    Buckets without rows are no shards.
+    A null text has no bytes, and a null id is hashed like any other. Rows equal in id and text stay
+    together if they fit a shard, and are otherwise dealt over all shards. No bit can divide one text;
+    if it exceeds the limit, it is alone in a shard marked ``oversized``. Buckets without rows are no shards.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    sizes = materialize(docs.select(_address().alias("address"), F.length(utf8()).alias("n_bytes")), "sizes")
-    rows = sizes.selectExpr("1 AS n_docs", "n_bytes", "address AS least", "address AS greatest")
+    rows = docs.select(F.struct("*").alias("row"), _address().alias("address"), F.length(utf8()).alias("n_bytes"))
     must_split = F.expr(f"n_bytes > {max_bytes} AND least < greatest")
-    depth, cells = math.ceil((sizes.agg(F.sum("n_bytes")).first()[0] or 0) / max_bytes).bit_length(), None
-    while cells is None or not cells.where(must_split).isEmpty():
-        depth = min(depth + _BITS_PER_PASS, _ADDRESS_BITS)
-        by_cell = rows.groupBy(F.shiftright("least", _ADDRESS_BITS - depth).alias("cell"))
-        cells = materialize(by_cell.agg(*map(F.expr, _TOTALS)), "cells")
+    depth, cells = _cells(rows, must_split, max_bytes)
+    crowded = cells.where(f"n_bytes > {max_bytes} AND n_docs > 1").selectExpr("least AS address")
+    if not crowded.isEmpty():
+        rows = _scattered(rows, crowded)
+        depth, cells = _cells(rows, must_split, max_bytes)
     buckets = (
         cells.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(depth))))
         .groupBy(F.expr(f"shiftright(least, {_ADDRESS_BITS} - depth) AS shard"), "depth")
@@ -79,14 +106,14 @@ def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> Directory:
     halves = buckets.where(must_split).selectExpr("explode(array(2 * shard, 2 * shard + 1)) AS shard")
     shards = buckets.where(~must_split).join(halves.union(docs.sparkSession.range(1, 2)), "shard", "left_semi")
     shards = shards.selectExpr("shard", "depth", "n_docs", "n_bytes", f"n_bytes > {max_bytes} AS oversized")
-    return _directory(materialize(shards, "shards"), cells)
+    return _directory(materialize(shards, "shards"), cells, rows)
 
 
-def _directory(shards: DataFrame, cells: DataFrame) -> Directory:
+def _directory(shards: DataFrame, cells: DataFrame, rows: DataFrame) -> Directory:
     depths = [row.depth for row in shards.select("depth").distinct().collect()] or [0]
     slots = cells.select(F.shiftright("least", _ADDRESS_BITS - max(depths)).alias("slot")).distinct()
     above = slots.withColumn("shard", F.explode(F.array(*(F.shiftright("slot", max(depths) - own) for own in depths))))
-    return Directory(max(depths), materialize(above.join(shards, "shard", "left_semi"), "slots"), shards)
+    return Directory(max(depths), materialize(above.join(shards, "shard", "left_semi"), "slots"), shards, rows)
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -96,7 +123,7 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> Da
     marks them as complete. A path that holds shards already is refused.
     """
     directory, folder_name = build_directory(docs, max_bytes), _free_name(docs.columns)
-    rows = directory.route(docs).select(F.col("shard").alias(folder_name), "row.*")
+    rows = directory.route().select(F.col("shard").alias(folder_name), "row.*")
     rows.write.mode("errorifexists").partitionBy(folder_name).parquet(f"{path}/data")
     return write_table(directory.shards.withMetadata("shard", {"row_schema": docs.schema.toDDL()}), f"{path}/shards")
 

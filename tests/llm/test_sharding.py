@@ -48,6 +48,18 @@ def test_shards_hold_every_row_once_in_one_file_each(spark, tmp_path, monkeypatc
         write_shards(docs, str(tmp_path / "out"), 2000)
 
 
+@pytest.mark.parametrize("broadcast_rows", [10**6, -1])
+def test_a_row_repeated_beyond_the_limit_is_dealt_over_the_shards(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    docs = frame(spark, DOCS, [*enumerate(["x" * 50] * 400), *[(None, "y" * 50)] * 200, *[(-1, "z" * 50)] * 3])
+    directory = write_shards(docs, str(tmp_path / "out"), 2000)
+    stored = read_shards(spark, str(tmp_path / "out"))
+    assert rows_of(stored.select("row.*")) == rows_of(docs)
+    assert rows_of(stored.groupBy("shard").count()) == rows_of(directory, "shard", "n_docs")
+    assert directory.where("oversized OR n_bytes > 2000").isEmpty()
+    assert stored.where("row.doc_id = -1").select("shard").distinct().count() == 1
+
+
 def test_growth_only_splits_shards(spark):
     before, after = (
         {shard for shard, in rows_of(build_directory(documents(spark, ["x" * 50] * count), 2000).shards, "shard")}
