@@ -7,7 +7,7 @@ asking what each rule is worth, reads the small ledger and never the texts. Ever
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bootroom.sources.scratch import materialize
@@ -33,6 +33,9 @@ ABUSIVE_WORDS = """
 
 WINDOW_WORDS = 8
 
+_SHINGLE_WORDS = 5
+_SKETCH_LENGTH = 4
+
 
 def rule_bit(name: str) -> int:
     """The bit that stands for a rule in ``failure_bits``."""
@@ -137,21 +140,45 @@ def _judged(docs: DataFrame, carried: Column, abusive_words: Sequence[str]) -> D
     return measured.withColumn("failure_bits", bits.cast("long"))
 
 
+def _weighted_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """One row per chosen id that has words: ``toxic``, its distinct ``words`` and its ``weight``.
+
+    Texts that share one of their least shingle hashes are taken for copies, and share a weight of 1.
+    """
+
+    def describe(words):
+        first_words = F.slice(words, 1, F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        shingles = F.transform(first_words, lambda _, i: F.xxhash64(F.slice(words, i + 1, _SHINGLE_WORDS)))
+        sketch = F.slice(F.sort_array(F.array_distinct(shingles)), 1, _SKETCH_LENGTH)
+        return F.struct(F.array_distinct(F.transform(words, _bare)).alias("words"), sketch.alias("sketch"))
+
+    votes = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic) = 1) AS toxic"))
+    chosen = F.broadcast(votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    per_id = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "toxic")
+    described = per_id.agg(F.array(_let(_words(F.max("text")), describe)).alias("facts"))
+    examples = materialize(described.select("doc_id", "toxic", F.inline("facts")), "examples")
+    hashes = examples.select("doc_id", F.explode("sketch").alias("hash"))
+    holders = hashes.withColumn("holders", F.count("*").over(Window.partitionBy("hash")))
+    return examples.join(F.broadcast(holders.groupBy("doc_id").agg(F.expr("1 / max(holders) AS weight"))), "doc_id")
+
+
 def abusive_words_from(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> list[str]:
     """``ABUSIVE_WORDS``, and the words of any language that ``labels(doc_id, toxic)`` show to be like them.
 
     At most ``max_examples`` labels are used, chosen by hash; those with a null are ignored. A word is
     added if nine tenths of the examples that hold it are toxic, and by Chernoff's bound chance would
     explain that less than once in a million.
+
+    Copies and near copies count as one example, or every word of a much-copied toxic text would be
+    taken for an insult. Of rows that share an id, the greatest text counts.
     """
-    votes = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic) = 1) AS toxic"))
-    examples = materialize(votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "examples")
-    usual = examples.agg(F.avg("toxic")).first()[0]
+    examples = _weighted_examples(docs, labels, max_examples)
+    toxic_share = F.expr("sum(toxic * weight) / sum(weight) AS share")
+    usual = examples.agg(toxic_share).first()[0]
     if usual in (None, 0, 1):
         return list(ABUSIVE_WORDS)
-    held = F.explode(F.array_distinct(F.transform(_words(F.col("text")), _bare))).alias("word")
-    words = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id").select("toxic", held)
-    shares = words.groupBy("word").agg(F.count("*").alias("n"), F.avg("toxic").alias("share"))
+    words = examples.select("toxic", "weight", F.explode("words").alias("word"))
+    shares = words.groupBy("word").agg(F.sum("weight").alias("n"), toxic_share)
     surprise = f"n * (share * ln(share / {usual}) + nvl((1 - share) * ln((1 - share) / (1 - {usual})), 0))"
     telling = shares.where(f"share >= 0.9 AND share > {usual} AND {surprise} >= ln(1e6)")
     return sorted({*ABUSIVE_WORDS, *(row.word for row in telling.collect())})

@@ -17,7 +17,7 @@ from bootroom.llm.quality_rules import (
     rule_bit,
 )
 from bootroom.llm.queries import quality_verdicts
-from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, documents, with_clashing_columns, words_of
+from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns, words_of
 from tests.support import frame, plan_of, rows_of
 
 MEASURES = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -86,7 +86,8 @@ def test_filtering_keeps_columns_and_measures_once_in_the_jvm(spark):
 
 def test_abusive_words_of_other_languages_are_learnt_from_labels(spark):
     # "Grok" is a made-up insult; "rare" is in too few toxic texts to tell.
-    texts = [" ".join(CLEAN) + " Grok, grok!" * (i < 12) + " rare" * (i < 3) for i in range(100)]
+    texts = [" ".join(random.Random(i).sample(CLEAN, len(CLEAN))) for i in range(100)]
+    texts = [text + " Grok, grok!" * (i < 12) + " rare" * (i < 3) for i, text in enumerate(texts)]
     docs = with_clashing_columns(documents(spark, [*texts, None]), "toxic", "word")
     votes = [*((i, int(i < 12)) for i in range(1, 101)), (None, 1), (0, None)]
     labels = frame(spark, "doc_id BIGINT, toxic INT", votes)
@@ -95,6 +96,16 @@ def test_abusive_words_of_other_languages_are_learnt_from_labels(spark):
     assert rows_of(keep_passing(docs, abusive_words=words), "doc_id") == [(i,) for i in range(12, 100)]
 
 
+def test_the_words_of_a_much_copied_toxic_text_are_not_taken_for_insults(spark):
+    # "Grok" is a made-up insult. A third of the examples are near copies of one text, and one row repeats.
+    rng = random.Random(0)
+    copied = prose(rng, 200)
+    texts = [prose(rng, 100) for _ in range(400)] + [edited(rng, copied, 2) for _ in range(200)]
+    rows = [(i, " ".join(["grok"] * (i >= 370) + words)) for i, words in enumerate(texts)]
+    labels = frame(spark, "doc_id BIGINT, toxic INT", [(i, int(i >= 370)) for i, _ in rows])
+    assert set(abusive_words_from(frame(spark, DOCS, rows + [rows[380]] * 200), labels)) == {*ABUSIVE_WORDS, "grok"}
+
+
 def test_an_empty_table(spark):
     assert ablations(build_ledger(documents(spark, []))).isEmpty()
 
