@@ -7,6 +7,9 @@ the log weights and taking the k largest draws k documents by weight, without re
 The n-grams are the single and paired words and word shapes. A shape keeps a word's punctuation and
 its runs of capitals, other letters and digits, so ``Hello,`` is ``Aa,``; a word that repeats the one
 before it has a shape of its own. Shapes let the models judge words that neither has seen.
+
+Every text is counted, but the members of a large group of copies or near copies count less. Otherwise
+the raw model would learn their wording by heart, and reject them all, however good the text.
 """
 
 import string
@@ -18,13 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bootroom.llm.arrays import from_binary, row_sums, scramble, to_binary
-from bootroom.llm.batches import chunks, map_partitions, utf8
-from bootroom.llm.words import split_words
+from bootroom.llm.batches import chunks, map_chunks, map_partitions, utf8
+from bootroom.llm.words import SHINGLE_WORDS, shingle_hashes, split_words
 from bootroom.sources.scratch import materialize
 
 BUCKETS = 1 << 14
 NOMINAL_WORDS = 128
+GROUP_SHARE = 1e-4
 
+_SKETCH_FACTORS = scramble(np.arange(1, 5)) | np.uint64(1)
 _PRIOR_COUNT = 10
 _LOG_UNIT = 1 << 24
 _LOG_LIMIT = 20
@@ -63,18 +68,42 @@ def _features(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return [grams.view(np.int64) & (BUCKETS - 1) for grams in (spellings, shapes, *pairs)], words.bounds
 
 
+def _sketches(texts: pa.Array) -> np.ndarray:
+    """A few min-hashes of each text that has words: a row per hash function, a column per text."""
+    hashes, bounds = shingle_hashes(texts, SHINGLE_WORDS)
+    starts = bounds[:-1][np.diff(bounds) > 0]
+    return np.stack([np.minimum.reduceat(hashes * factor, starts) for factor in _SKETCH_FACTORS]).view(np.int64)
+
+
+def _copy_discounts(texts: DataFrame) -> dict[int, float]:
+    """For each common min-hash, the factor that brings its texts down to ``GROUP_SHARE`` of all, or to one.
+
+    At most ``1 / GROUP_SHARE`` values of a hash function can be that common, whatever the table's size.
+    """
+    allowance = max(texts.count() * GROUP_SHARE, 1)
+    held = map_chunks(texts, lambda chunk: {"hash": _sketches(chunk["text"]).ravel()}, "hash BIGINT")
+    common = held.groupBy("hash").count().where(F.col("count") > allowance)
+    return {value: allowance / holders for value, holders in common.collect()}
+
+
 def _bucket_counts(docs: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in all the texts. Every task adds up its own first."""
+    """How often each bucket occurs in all the texts, copies discounted. Every task adds up its own first."""
+    texts = docs.select(utf8().alias("text"))
+    discounts = _copy_discounts(texts)
+
+    def count_chunk(chunk):
+        grams, bounds = _features(chunk["text"])
+        lengths = np.diff(bounds)
+        factors = [min(discounts.get(value, 1.0) for value in own) for own in _sketches(chunk["text"]).T.tolist()]
+        per_word = np.repeat(factors, lengths[lengths > 0])
+        return sum(np.bincount(buckets, per_word, BUCKETS) for buckets in grams)
 
     def count(batches):
-        counts = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for chunk in chunks(batch):
-                counts += sum(np.bincount(buckets, minlength=BUCKETS) for buckets in _features(chunk["text"])[0])
+        counts = sum((count_chunk(chunk) for batch in batches for chunk in chunks(batch)), np.zeros(BUCKETS))
         yield {"bucket": np.flatnonzero(counts), "n": counts[counts > 0]}
 
-    per_task = map_partitions(docs.select(utf8().alias("text")), count, "bucket BIGINT, n BIGINT")
-    totals = np.zeros(BUCKETS, np.int64)
+    per_task = map_partitions(texts, count, "bucket BIGINT, n DOUBLE")
+    totals = np.zeros(BUCKETS)
     for bucket, total in per_task.groupBy("bucket").sum("n").collect():
         totals[bucket] = total
     return totals
@@ -165,16 +194,18 @@ def resample(
 
     At most ``max_examples`` labels are used, chosen by hash; the raw model and the draw cover all rows.
     By default ``k`` is the number of documents above the log weight that best parts the target examples
-    from the others. Lacking either kind, or if no cut does better than none, it is all of them.
+    from the others. A model favours the texts it has counted, so a quarter of the targets is held out
+    for that. Lacking either kind, or if no cut does better than none, ``k`` is all the documents.
 
     Texts without words, null ones too, have no weight and are never drawn. Labels with a null are
     ignored, and an id is a target only if all its labels say so. Repeated rows count each time, and
     tie: they are drawn together, even beyond ``k``. Rows without an id are weighed like any other.
     """
     votes = labels.select("doc_id", "is_target").dropna().groupBy("doc_id").agg(F.min("is_target").alias("is_target"))
-    examples = materialize(votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "examples")
+    chosen = votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    examples = materialize(chosen.selectExpr("*", "is_target AND pmod(xxhash64(doc_id), 4) > 0 AS fitted"), "examples")
     texts = docs.select("doc_id", "text")
-    model = ImportanceModel.fit(texts, texts.join(F.broadcast(examples.where("is_target")), "doc_id", "left_semi"))
+    model = ImportanceModel.fit(texts, texts.join(F.broadcast(examples.where("fitted")), "doc_id", "left_semi"))
     weights = materialize(texts.select("doc_id", model.log_weight().alias("log_weight")), "weights")
     if k is None:
         k = _count_like_target(weights, examples)
@@ -182,11 +213,13 @@ def resample(
 
 
 def _count_like_target(weights: DataFrame, examples: DataFrame) -> int:
-    """Only one number and one flag per example are collected."""
+    """Only one number and two flags per example are collected. The held-out targets stand for all targets."""
     weighed = weights.where("log_weight IS NOT NULL")
-    per_example = weighed.join(F.broadcast(examples), "doc_id").groupBy("doc_id", "is_target").max("log_weight")
-    labelled = sorted((log_weight, not is_target) for _, is_target, log_weight in per_example.collect())
-    gains = np.cumsum([0, *(1 if is_other else -1 for _, is_other in labelled)])
+    per_example = weighed.join(F.broadcast(examples), "doc_id").groupBy("doc_id", "is_target", "fitted")
+    rows = per_example.agg(F.max("log_weight").alias("log_weight")).drop("doc_id").collect()
+    labelled = sorted((row.log_weight, not row.is_target) for row in rows if not row.fitted)
+    loss = sum(row.is_target for row in rows) / max(sum(not is_other for _, is_other in labelled), 1)
+    gains = np.cumsum([0, *(1 if is_other else -loss for _, is_other in labelled)])
     below = gains.argmax()
     if 0 < below < len(labelled):
         weighed = weighed.where(F.col("log_weight") >= (labelled[below - 1][0] + labelled[below][0]) / 2)
