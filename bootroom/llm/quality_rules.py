@@ -33,6 +33,7 @@ ABUSIVE_WORDS = """
 
 WINDOW_WORDS = 8
 
+_PROBED_WORDS = (2, 5, 7)
 _SHINGLE_WORDS = 5
 _SKETCH_LENGTH = 4
 
@@ -76,26 +77,38 @@ def _covered_words(starts: Column) -> Column:
     return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
 
-def _repeated_starts(ordered: Column) -> Column:
-    """The places of the sorted ``(wording, place)`` windows that equal a neighbour."""
+def _sharing(items: Column, key) -> Column:
+    """The items whose ``key`` another has too. Items must sort by their key first."""
 
-    def repeats(window, i):
-        return (window.wording == F.get(ordered, i - 1).wording) | (window.wording == F.get(ordered, i + 1).wording)
+    def like_a_neighbour(ordered):
+        return F.filter(ordered, lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
 
-    return F.sort_array(F.filter(ordered, repeats).place)
+    return _let(F.sort_array(items), like_a_neighbour)
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Texts without one are not sorted."""
+    """How many words lie in a window that occurs twice or more.
 
-    def count(windows):
-        placed = F.transform(windows, lambda wording, i: F.struct(wording.alias("wording"), i.alias("place")))
-        covered = _let(_let(F.sort_array(placed), _repeated_starts), _covered_words)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
+    Equal windows agree in their *probe*, a hash of four of their words. So only the few windows that
+    share a probe are spelt out and compared, and a text without such windows is not even sorted.
+    """
+
+    def probe(first_word, place):
+        return F.xxhash64(first_word, *(F.get(words, place + step) for step in _PROBED_WORDS))
+
+    def spell_out(probe_and_place):
+        place = probe_and_place.bitwiseAND((1 << 31) - 1).cast("int")
+        wording = F.concat_ws(" ", *(F.get(words, place + step) for step in range(WINDOW_WORDS)))
+        return F.struct(wording.alias("wording"), place.alias("place"))
+
+    def count(probes):
+        placed = F.transform(probes, lambda own, place: F.shiftleft(own, 32) + place)
+        suspects = F.transform(_sharing(placed, lambda packed: F.shiftright(packed, 32)), spell_out)
+        starts = F.sort_array(_sharing(suspects, lambda window: window.wording).place)
+        return F.when(F.size(F.array_distinct(probes)) < F.size(probes), _let(starts, _covered_words)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)))
-    return F.when(F.size(words) > WINDOW_WORDS, _let(windows, count)).otherwise(0)
+    probes = F.transform(F.slice(words, 1, F.size(words) - WINDOW_WORDS + 1), probe)
+    return F.when(F.size(words) > WINDOW_WORDS, _let(probes, count)).otherwise(0)
 
 
 def _words(text: Column) -> Column:
