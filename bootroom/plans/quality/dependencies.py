@@ -6,23 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bootroom.columns import DESCRIPTIVE_COLUMNS
-from bootroom.functions.sqltext import array_of, literal, once, quoted
+from bootroom.functions.sqltext import array_of, literal
 from bootroom.operators.cleaning import select_cleaned
+from bootroom.operators.value_pairs import COUNTS, group_counts
 from bootroom.sources.tables import read_player_rows_spread
 
-_COUNTS = {
-    "pair_count": "sum(size)",
-    "group_count": "count(size)",
-    "broken_groups": "count_if(variants > 1)",
-    "violating_rows": "sum(size - majority)",
-}
-
-
-def _compact(name: str) -> str:
-    """A cell in at most 16 bytes: its text if that is shorter, and else the text's digest."""
-    text = f"binary(string({quoted(name)}))"
-    return f"if(length({text}) < 16, {text}, unhex(md5({text})))"
-
 
 def dependencies(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ordered pair of columns, how nearly the ``determinant`` fixes the ``dependent``.
@@ -31,32 +19,17 @@ def dependencies(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``broken_groups`` have several dependent values, and removing ``violating_rows`` would mend them.
     ``strength`` is 1 less their share of the rows that could violate, and null if none could.
 
-    Value pairs are counted once for both directions. Every step adds up before it shuffles, so a
-    value that most rows share costs no more than any other.
+    The table is read twice, first to find the values that many rows share; see ``operators.value_pairs``.
     """
     width = len(columns)
-    value_pairs = (
-        cleaned.selectExpr(f"{once(array_of(map(_compact, columns)))} AS cells")
-        .selectExpr("cells", "posexplode(cells) AS (a, a_value)")
-        .where("a_value IS NOT NULL")
-        .selectExpr("a", "a_value", "posexplode(cells) AS (b, b_value)")
-        .where("a < b AND b_value IS NOT NULL")
-        .groupBy("a", "b", "a_value", "b_value")
-        .count()
-    )
-    groups = (
-        value_pairs.selectExpr("count", "stack(2, a, b, a_value, b, a, b_value) AS (a, b, value)")
-        .groupBy("a", "b", "value")
-        .agg(F.sum("count").alias("size"), F.max("count").alias("majority"), F.count("*").alias("variants"))
-    )
     every_pair = cleaned.sparkSession.range(0, width * width, numPartitions=1)
     every_pair = every_pair.selectExpr(f"int(id DIV {width}) AS a", f"int(id % {width}) AS b").where("a != b")
-    counts = groups.unionByName(every_pair, allowMissingColumns=True).groupBy("a", "b")
+    counts = group_counts(cleaned, columns).unionByName(every_pair, allowMissingColumns=True).groupBy("a", "b")
     names = array_of(map(literal, columns))
-    return counts.agg(*(F.expr(f"nvl({count}, 0) AS {name}") for name, count in _COUNTS.items())).selectExpr(
+    return counts.agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in COUNTS)).selectExpr(
         f"get({names}, a) AS determinant",
         f"get({names}, b) AS dependent",
-        *_COUNTS,
+        *COUNTS,
         "1 - try_divide(violating_rows, pair_count - group_count) AS strength",
     )
 
