@@ -214,7 +214,9 @@ class Measure(GuardedRule):
 
     def keeps(self, cell: str) -> str:
         number = f"try_cast({self._number(cell)} AS FLOAT)"
-        return f"({self.well_formed(cell)} AND {number} >= float({self.low}) AND {number} <= float({self.high}))"
+        in_range = f"{number} >= float({self.low}) AND {number} <= float({self.high})"
+        # Behind a mere AND, Spark would run the repeated cast first, and each one that fails costs an exception.
+        return f"(CASE WHEN {self.well_formed(cell)} THEN {in_range} WHEN isnotnull({cell}) THEN false END)"
 
     def convert(self, cell: str) -> str:
         return f"float(try_cast({self._number(cell)} AS DECIMAL(38, 2)))"

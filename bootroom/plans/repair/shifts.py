@@ -32,26 +32,31 @@ def realign(raw: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, min_gain: i
     """
     others = [quoted(name) for name in raw.columns if name not in columns]
     slipped_late, unbalanced = _tail_tests(columns)
+    cells, least_gain = array_of(map(quoted, columns)), f"if({slipped_late}, 1, {int(min_gain)})"
+    # The first and the last projection each hold a lambda. Without one, Spark would put the tests of
+    # all columns into a single generated method, which is too long for the JVM to compile.
     records = raw.selectExpr(
         *others,
-        f"{array_of(map(quoted, columns))} AS cells",
-        f"{_misplaced_cells(columns)} AS misplaced",
-        f"if({slipped_late}, 1, {int(min_gain)}) AS min_gain",
+        f"{cells} AS cells",
+        f"if({_misplaced_cells(columns)} >= {least_gain}, {_fits(cells, columns)}, NULL) AS fits",
+        f"{least_gain} AS min_gain",
         f"{unbalanced} AS unbalanced",
     )
-    repaired = _with_best_repairs(_with_shift(_with_fits(records, columns)), columns)
+    repaired = _with_best_repairs(_with_shift(records), columns)
 
     agreed = "zip_with(so_far, next, (one, other) -> if(one = other, one, NULL))"
     aligned = repaired.selectExpr(
         *others,
         "shift",
         "shift = 0 AND unbalanced AS tail_is_suspect",
-        f"get({array_of(map(literal, columns))}, array_min(best.start) - if(shift = 1, 1, 0)) AS shifted_from",
+        "best.start AS starts",
         f"if(shift = 0, cells, aggregate(best.cells, get(best.cells, 0), (so_far, next) -> {agreed})) AS cells",
     )
     unpacked = {name: f"get(cells, {position}) AS {quoted(name)}" for position, name in enumerate(columns)}
     in_order = (unpacked.get(name, quoted(name)) for name in raw.columns)
-    return aligned.selectExpr(*in_order, "shift", "shifted_from", "tail_is_suspect")
+    first_moved = "array_min(transform(starts, start -> start - if(shift = 1, 1, 0)))"
+    shifted_from = f"get({array_of(map(literal, columns))}, {first_moved}) AS shifted_from"
+    return aligned.selectExpr(*in_order, "shift", shifted_from, "tail_is_suspect")
 
 
 def _tail_tests(columns: Sequence[str]) -> tuple[str, str]:
@@ -76,25 +81,21 @@ def _misplaced_cells(columns: Sequence[str]) -> str:
     return count_true(tests)
 
 
-def _with_fits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``fits``: per cell, whether it is valid at ``home``, or had it slipped ``right`` or ``left``.
-
-    It is null for the many records with too few misplaced cells to be worth a closer look.
-    """
+def _fits(cells: str, columns: Sequence[str]) -> str:
+    """Per cell of an array, whether it is valid at ``home``, or had it slipped ``right`` or ``left``."""
     at_home = is_kept(columns)
     slipped_right = f"(column_no > 0 AND {is_kept([columns[0], *columns[:-1]])})"
     slipped_left = f"(column_no < {len(columns) - 1} AND {is_kept([*columns[1:], columns[-1]])})"
     fit = f"struct(int({at_home}) AS home, int({slipped_right}) AS `right`, int({slipped_left}) AS `left`)"
-    fits = f"transform(cells, (raw_value, column_no) -> {fit})"
-    return records.selectExpr("*", f"if(misplaced >= min_gain, {fits}, NULL) AS fits")
+    return f"transform({cells}, (raw_value, column_no) -> {fit})"
 
 
 def _with_shift(records: DataFrame) -> DataFrame:
     """Add ``shift``, and ``gains``: per cell, the valid cells won by moving all from there on back."""
 
     def gains(side: str) -> str:
-        rest = "slice(fits, start + 1, size(fits))"
-        return f"transform(fits, (fit, start) -> aggregate({rest}, 0, (won, cell) -> won + cell.`{side}` - cell.home))"
+        one_more = f"(won, cell) -> concat(array(won[0] + cell.`{side}` - cell.home), won)"
+        return f"aggregate(reverse(fits), array(0), {one_more}, won -> slice(won, 1, size(won) - 1))"
 
     shift = """CASE WHEN array_max(right_gains) >= greatest(array_max(left_gains), min_gain) THEN 1
                     WHEN array_max(left_gains) >= min_gain THEN -1

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bootroom import PLAYER_PROFILE, with_limits, with_rules
-from bootroom.functions.rules import BoundedInteger, Euros, Expression, Matching, OneOf, Percentage
+from bootroom.functions.rules import BoundedInteger, Euros, Expression, Matching, Measure, OneOf, Percentage
 from bootroom.plans.repair.gaps import SECOND_READINGS
 from tests import support
 from tests.support import frame
@@ -176,3 +176,13 @@ def test_mistakes_in_rules_are_refused():
         BoundedInteger(0, 1, digits=(1, 10))
     with pytest.raises(ValueError, match="full_name"):
         with_limits({"full_name": (0, 1)})
+
+
+def test_a_measure_in_another_unit_is_never_cast(spark):
+    class Strict(Measure):
+        def _number(self, cell):
+            return f"if(endswith({cell}, 'cm'), {super()._number(cell)}, raise_error('cast in vain'))"
+
+    cells = spark.range(4).selectExpr("id", "get(array('180cm', '300cm', '75kg', NULL), int(id)) AS cell")
+    kept = cells.repartition(1).selectExpr("id", f"{Strict('cm', 120, 240).keeps('cell')} AS kept")
+    assert support.rows_of(kept) == [(0, True), (1, False), (2, False), (3, None)]

@@ -5,7 +5,7 @@ import pytest
 from bootroom.columns import SKILL_GROUPS, SKILLS, SOURCE_COLUMNS, SUMMARIES
 from bootroom.plans.repair.shifts import realign, realign_shifted_rows
 from bootroom.sources.tables import read_player_rows
-from tests.support import raw_table, rows_of
+from tests.support import plan_of, raw_table, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +80,11 @@ def test_the_sample_table_keeps_its_rows_and_loses_its_slips(spark, data_dir):
     assert len(result) == raw.count()
     assert slipped and all(result[row_id] == 1 for (row_id,) in slipped)
     assert sum(map(abs, result.values())) <= 1.2 * len(slipped) + 1
+
+
+def test_the_rules_of_all_columns_are_not_fused_into_one_method(spark, tmp_path):
+    raw_table(spark, "player_rows", [{}]).write.parquet(f"{tmp_path}/player_rows.parquet")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.debug.maxToStringFields": "200"}):
+        steps = plan_of(realign_shifted_rows(spark, str(tmp_path))).splitlines()
+    fused = ["*" in step.partition("Project [")[0] for step in steps if "Project [" in step and "RLIKE" in step]
+    assert fused and not any(fused)
