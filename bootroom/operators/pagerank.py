@@ -4,6 +4,9 @@ The scores are proportional to the solution of ``mass = 1 + damping * received(m
 node without edges out simply hands on nothing. That form needs no global sum per step, so several
 steps run as one Spark plan. The plan keeps every step's masses, and the next plan starts from
 their blend of least residual (reduced-rank extrapolation), which saves most of the steps.
+
+Every join sorts and merges. Left to choose, Spark would broadcast whichever table looks small, and
+so collect all edges or scores in one process again in every plan.
 """
 
 import numpy as np
@@ -43,7 +46,7 @@ def pagerank(
         total, largest_change, products = _progress(masses)
         if largest_change <= tolerance:
             scores = masses.select("node", (F.col(last) / total).alias("score"))
-            return nodes.drop("shards").join(scores, "node")
+            return nodes.drop("shards").join(scores.hint("merge"), "node")
         blend = " + ".join(f"{weight!r}D * mass_{step + 1}" for step, weight in enumerate(_blend(products)))
         masses = masses.selectExpr("node", "shards", f"{blend} AS mass_0")
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_PLANS * _STEPS} steps")
@@ -60,7 +63,8 @@ def _nodes(edges: DataFrame, edges_per_shard: int) -> DataFrame:
 
 def _routes(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The share of a node's mass that goes to each target, and a route to itself for its history."""
-    outward = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], spread_by="target").selectExpr(
+    leaving = edges.withColumnRenamed("source", "node").hint("merge")
+    outward = lookup(leaving, nodes, ["node"], spread_by="target").selectExpr(
         "node",
         "pmod(xxhash64(target), shards) AS shard",
         "target",
@@ -75,7 +79,7 @@ def _hand_on(masses: DataFrame, routes: DataFrame, step: int, sharded: bool) ->
     """Add ``mass_<step + 1>``. Without shards the join reuses the previous step's partitioning."""
     if sharded:
         masses = masses.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-    sent = masses.drop("shards").join(routes, ["node", "shard"] if sharded else ["node"])
+    sent = masses.drop("shards").join(routes.hint("merge"), ["node", "shard"] if sharded else ["node"])
     history = ["shards", *(f"mass_{earlier}" for earlier in range(step + 1))]
     return sent.groupBy(F.expr("target AS node")).agg(
         *(F.expr(f"max({name}) FILTER (WHERE is_self) AS {name}") for name in history),

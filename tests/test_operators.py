@@ -203,6 +203,12 @@ def test_pagerank_solves_its_equations(spark, graph, edges_per_shard):
     np.testing.assert_allclose(scores, expected, rtol=1e-7)
 
 
+def test_pagerank_broadcasts_no_table(spark):
+    ring = frame(spark, "source INT, target INT, weight BIGINT", [(node, (node + 1) % 4, 2) for node in range(4)])
+    with settings(spark, {"spark.sql.maxBroadcastTableSize": "1"}):
+        np.testing.assert_allclose(rows_of(pagerank(ring), "score"), [[0.25]] * 4, rtol=1e-7)
+
+
 def test_moments_take_a_null_as_the_mean(spark):
     chance = np.random.default_rng(0)
     values = np.where(chance.random((500, 3)) < 0.2, np.nan, chance.integers(-100, 100, (500, 3)))
