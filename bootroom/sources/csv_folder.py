@@ -24,6 +24,8 @@ _WHITE_SPACE = "".join(map(chr, range(ord(" ") + 1)))
 # A column of this name is not written. It gives the order of the rows in a single file.
 ROW_ORDER = "_bootroom_row_order"
 
+CELLS_PER_FILE = 8_000_000
+
 
 class HeaderMismatch(ValueError):
     """The files of one export don't all have the same header."""
@@ -108,6 +110,7 @@ def write_csv(table: DataFrame, path: str, single_file: bool = False, **options:
     """Write a table as a new folder of CSV files. An existing path is refused and left untouched.
 
     Null is an empty field and empty text is two quotes; text loses its outer white space.
+    Spark reads a multi-line file in one task, so a new file is begun after ``CELLS_PER_FILE`` cells.
     ``single_file`` gives one file in the table's row order. Only the writing is then left to one
     task, while the rows are still computed in parallel. ``options`` go to Spark's CSV sink.
     """
@@ -115,6 +118,8 @@ def write_csv(table: DataFrame, path: str, single_file: bool = False, **options:
         if ROW_ORDER not in table.columns:
             table = table.withColumn(ROW_ORDER, F.monotonically_increasing_id())
         table = table.repartition(1).sortWithinPartitions(ROW_ORDER)
+    elif int(table.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) <= 0:
+        options = {"maxRecordsPerFile": CELLS_PER_FILE // max(len(table.columns), 1), **options}
     table = table.drop(ROW_ORDER)
     if any(name != name.strip(_WHITE_SPACE) for name in table.columns) and not options.keys() & _UNTRIMMED.keys():
         # The sink would trim the header too, and so pass off a raw " wage" as the cleaned "wage".

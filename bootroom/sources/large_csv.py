@@ -34,17 +34,16 @@ def read_csv_balanced(spark: SparkSession, path: str, large_file_bytes: int | No
     """The text rows that ``read_csv`` gives, spread over the cluster whatever the sizes of the files.
 
     Splitting a file costs a second pass, so it is done only to those above ``large_file_bytes``. By
-    default these are the files that would hold up the job: above 1 GB, and above twice one core's
-    share of the input. That changes neither the rows nor which headers are refused. ``ROW_ORDER``
-    tells each row's place.
+    default that is 1 GB, so what one task reads doesn't grow with the export. Splitting changes
+    neither the rows nor which headers are refused. ``ROW_ORDER`` tells each row's place.
 
     A file is left to Spark's reader after all if only that can tell its rows: if it ends inside quotes,
     mixes line ends outside them, holds U+FFFF, or has a record of over 16 million characters at an edge.
     """
     listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    largest, total = listing.selectExpr("nvl(max(length), 0)", "nvl(sum(length), 0)").first()
+    largest = listing.selectExpr("nvl(max(length), 0)").first()[0]
     if large_file_bytes is None:
-        large_file_bytes = max(_NEVER_SPLIT_BYTES, 2 * total // spark.sparkContext.defaultParallelism)
+        large_file_bytes = _NEVER_SPLIT_BYTES
     export = CsvExport(spark, path)
     if largest <= large_file_bytes:
         return spread(_with_order(export.read()))

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from bootroom import clean_csv, clean_delivered_files, read_csv, write_csv
 from bootroom.plans.cleaning.deliveries import REPORT_FOLDER
 from bootroom.plans.quality.files import audit_files, suggest_rules
-from bootroom.sources import delivered_files, large_csv
+from bootroom.sources import csv_folder, delivered_files, large_csv
 from bootroom.sources.csv_folder import ROW_ORDER, VERBATIM, HeaderMismatch
 from bootroom.sources.delivered_files import RECORDS_PER_BLOCK, read_cells
 from bootroom.sources.large_csv import read_csv_balanced
@@ -161,6 +161,26 @@ def test_an_export_of_many_files_is_not_shuffled(spark, tmp_path):
     assert "Exchange" not in plan_of(read_csv_balanced(spark, str(tmp_path)))
 
 
+def test_large_files_are_split_however_many_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "_NEVER_SPLIT_BYTES", 500)
+    file_count = spark.sparkContext.defaultParallelism
+    for number in range(file_count):
+        saved(tmp_path, "age\n" + "20\n" * 300, f"{number}.csv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        rows = read_csv_balanced(spark, str(tmp_path)).selectExpr("spark_partition_id() AS task")
+        sizes = [size for (size,) in rows_of(rows.groupBy("task").count(), "count")]
+    assert sum(sizes) == 300 * file_count and max(sizes) < 200
+
+
+@pytest.mark.parametrize(("single_file", "sizes"), [(False, [10, 10, 5]), (True, [25])])
+def test_written_files_are_bounded_unless_one_is_asked_for(spark, tmp_path, monkeypatch, single_file, sizes):
+    monkeypatch.setattr(csv_folder, "CELLS_PER_FILE", 20)
+    table = spark.range(0, 25, numPartitions=1).selectExpr("string(id) AS id", "'x' AS note")
+    write_csv(table, str(tmp_path / "out"), single_file)
+    assert [text.count("\n") - 1 for text in written_text(tmp_path / "out")] == sizes
+    assert rows_of(read_csv(spark, str(tmp_path / "out"))) == rows_of(table)
+
+
 @pytest.mark.parametrize("width", [1, 3])
 @pytest.mark.parametrize("single_file", [False, True])
 def test_what_is_written_can_be_read_back(spark, tmp_path, single_file, width):
