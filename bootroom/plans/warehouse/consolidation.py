consolidate_player_sources: shuffle less with each cell

Symptom: Combining the feed, the main table and the delivered files shuffled 538 MB for 83 MB of input.
Evidence: One exchange wrote 527 MB for 682,921 rows, because every cell travelled with its own four-field rank and its source.
Fix: Combine the main table on its own, ranked by row_id alone, and join it to the other sources on the partitioning both sides already have; cell sources and contract dates are worked out after the shuffle. Tasks still combine repeats first, and nothing is broadcast.
Effect: at 1 GB of input CPU 2066 -> 1972 s, shuffle 5.41 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.71 GB, longest task 66 -> 60 s, peak JVM execution memory of a task 554 -> 520 MB; at 6 GB of input CPU 10084 -> 8389 s, shuffle 32.39 -> 22.99 GB, spill 27.83 -> 0.00 GB, read 10.60 -> 10.60 GB, longest task 115 -> 97 s, peak JVM execution memory of a task 1015 -> 738 MB; with hot keys, at 1 GB of input CPU 2083 -> 2005 s, shuffle 5.41 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.71 GB, longest task 66 -> 68 s, peak JVM execution memory of a task 554 -> 520 MB.

@@ -6,28 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bootroom.columns import ATTRIBUTES, SNAPSHOT_KEY, SOURCE_COLUMNS
-from bootroom.functions.sqltext import array_of, count_true, literal, quoted
-from bootroom.operators.cleaning import select_cleaned
+from bootroom.functions.sqltext import count_true, literal, quoted
+from bootroom.operators.cleaning import clean_column, select_cleaned
 from bootroom.operators.snapshots import with_valid_keys
 from bootroom.plans.cleaning.deliveries import align_records
 from bootroom.plans.cleaning.whole_tables import pack_ratings
 from bootroom.sources.scratch import new_folder, write_table
 from bootroom.sources.tables import read_player_rows_spread, read_table
 
-# The sources from the least to the most trusted, each with the time and two numbers that order its records.
+# The sources from the most to the least trusted, each with the rank that orders its records. No rank is null.
 _SOURCES = {
-    "files": ("landed_at", "file_id", "record_no"),
-    "rows": ("timestamp(NULL)", "row_id", "0L"),
-    "updates": ("scraped_at", "update_id", "0L"),
+    "updates": "struct(scraped_at, update_id)",
+    "rows": f"nvl(row_id, {-(2**63)}L)",
+    "files": "struct(landed_at, file_id, record_no)",
 }
 _CONTRACT_DATES = ("team_contract_start", "team_contract_end")
 
 
 def _ranked(raw: DataFrame, source: str) -> DataFrame:
-    moment, number, place = _SOURCES[source]
-    rank = f"struct({list(_SOURCES).index(source)} AS source, {moment} AS moment, {number} AS number, {place} AS place)"
-    cells = (quoted(name) for name in (*SNAPSHOT_KEY, *ATTRIBUTES) if name in raw.columns)
-    return raw.selectExpr(f"{rank} AS rank", *cells)
+    """The cleaned records that have valid keys. The rank and the cells are named after the source: ``rows_age``."""
+    names = [name for name in ATTRIBUTES if name in raw.columns]
+    ranked = raw.selectExpr(f"{_SOURCES[source]} AS rank", *map(quoted, (*SNAPSHOT_KEY, *names)))
+    records = select_cleaned(with_valid_keys(ranked), *ranked.columns)
+    return records.selectExpr(*SNAPSHOT_KEY, *(f"{quoted(name)} AS {source}_{name}" for name in ("rank", *names)))
+
+
+def _latest_cells(**tables: DataFrame) -> DataFrame:
+    """One row per id and version, with each named source's latest valid cells and its count of records."""
+    ranked = (_ranked(table, source) for source, table in tables.items())
+    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ranked)
+    kinds = dict(records.dtypes)
+
+    def latest(source: str, name: str) -> str:
+        cell = f"{source}_{name}"
+        test = "!= ''" if kinds[cell] == "string" else "IS NOT NULL"
+        return f"max_by({cell}, if({cell} {test}, {source}_rank, NULL)) AS {cell}"
+
+    cells = (latest(source, name) for source in tables for name in ATTRIBUTES if f"{source}_{name}" in kinds)
+    counts = (f"count({source}_rank) AS {source}_count" for source in tables)
+    return records.groupBy(*SNAPSHOT_KEY).agg(*map(F.expr, (*cells, *counts)))
 
 
 def consolidate(raw_updates: DataFrame, raw_rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -40,26 +57,21 @@ def consolidate(raw_updates: DataFrame, raw_rows: DataFrame, files: DataFrame) -
 
     Each task combines its own records first, so a much-repeated player sends one row per task.
     """
-    tables = {
-        "files": align_records(files, keep=["landed_at"]),
-        "rows": raw_rows,
-        "updates": raw_updates.distinct(),
-    }
-    ranked = (_ranked(table, source) for source, table in tables.items())
-    raw = with_valid_keys(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ranked))
-    records = select_cleaned(raw, *raw.columns)
-    kinds = dict(records.dtypes)
-
-    def if_supplied(name: str, value: str) -> str:
-        test = "!= ''" if kinds[name] == "string" else "IS NOT NULL"
-        return f"if({quoted(name)} {test}, {value}, NULL)"
+    # Every cell is shuffled with its rank. Combined on its own, the main table needs just one number for that.
+    main = _latest_cells(rows=raw_rows)
+    others = _latest_cells(updates=raw_updates.distinct(), files=align_records(files, keep=["landed_at"]))
+    offers = main.join(others, list(SNAPSHOT_KEY), "full")
 
-    deciders = {**{name: name for name in ATTRIBUTES}, **dict.fromkeys(_CONTRACT_DATES, "team_contract")}
-    best = [f"max_by({quoted(name)}, {if_supplied(by, 'rank')}) AS {quoted(name)}" for name, by in deciders.items()]
-    labels = array_of(map(literal, _SOURCES))
-    sources = (f"get({labels}, max({if_supplied(name, 'rank.source')})) AS {quoted(name)}" for name in ATTRIBUTES)
-    summary = ("count(*) AS record_count", f"struct({', '.join(sources)}) AS cell_sources")
-    combined = records.groupBy(*SNAPSHOT_KEY).agg(*map(F.expr, (*best, *summary)))
+    best, sources = [], []
+    for name in ATTRIBUTES:
+        offered = {source: f"{source}_{name}" for source in _SOURCES if f"{source}_{name}" in offers.columns}
+        cases = (f"WHEN {cell} IS NOT NULL THEN {literal(source)}" for source, cell in offered.items())
+        best.append(f"coalesce({', '.join(offered.values())}) AS {quoted(name)}")
+        sources.append(f"CASE {' '.join(cases)} END AS {quoted(name)}")
+    record_count = " + ".join(f"nvl({source}_count, 0)" for source in _SOURCES)
+    summary = (f"{record_count} AS record_count", f"struct({', '.join(sources)}) AS cell_sources")
+    # Cleaning a cleaned contract leaves its text as it is and adds its dates.
+    combined = clean_column(offers.selectExpr(*SNAPSHOT_KEY, *best, *summary), "team_contract")
     cells = (quoted(name) for name in SOURCE_COLUMNS if name != "index")
     return combined.selectExpr(*cells, *_CONTRACT_DATES, "record_count", "cell_sources")
 
@@ -73,7 +85,7 @@ def consolidate_player_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     supplied = (
         f"{count_true(f'cell_sources.{quoted(name)} = {literal(source)}' for name in ATTRIBUTES)} AS from_{source}"
-        for source in reversed(_SOURCES)
+        for source in _SOURCES
     )
     stored = write_table(combined, new_folder(spark, "consolidated-players"))
     counted = pack_ratings(stored).selectExpr("* EXCEPT (record_count)", "record_count", *supplied)
